@@ -6,9 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from bondmill.model import Entity
 from bondmill.plans.report.datasets import publish_report
-from bondmill.plans.warehouse.load import load_delivery
+from bondmill.plans.warehouse.load import (
+    VIOLATIONS,
+    load_all_or_nothing,
+    load_delivery,
+    load_in_installments,
+)
 from bondmill.sources.delivery import read_delivery
 from bondmill.sources.scratch import scratch_scope
 from bondmill.sources.store import TableStore
@@ -16,6 +20,10 @@ from bondmill.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 
+class DeliveryRejected(Exception):
+    """An all-or-nothing load found violations and left the warehouse as it was."""
+
+
 def run_warehouse_job(
     warehouse: TableStore,
     delivery_folder: str,
@@ -23,18 +31,31 @@ def run_warehouse_job(
     truncate: bool = False,
     cdi: DataFrame | None = None,
     report_to: TableStore | None = None,
-) -> dict[Entity, DataFrame]:
-    """Load the four CSV files in ``delivery_folder`` and return the inserted rows.
+    all_or_nothing: bool = False,
+    installments: int | None = None,
+    hold_orphans: bool = False,
+) -> None:
+    """Load the four CSV files in ``delivery_folder``.
 
-    The three switches: ``truncate`` empties the warehouse first, a ``cdi`` series gives new
-    contracts an estimated yield, and ``report_to`` receives the report datasets afterwards.
+    ``truncate`` empties the warehouse first, a ``cdi`` series gives new contracts an estimated
+    yield, and ``report_to`` receives the report datasets afterwards. Bad records are quarantined
+    and the rest is published at once, unless one of the last three options chooses another way.
     """
+    if all_or_nothing + (installments is not None) + hold_orphans > 1:
+        raise ValueError("Choose at most one of all_or_nothing, installments and hold_orphans")
     with scratch_scope():
         delivery = read_delivery(warehouse.spark, delivery_folder)
-        inserted = load_delivery(warehouse, delivery, truncate=truncate, cdi=cdi)
+        switches = {"truncate": truncate, "cdi": cdi}
+        if all_or_nothing:
+            if not load_all_or_nothing(warehouse, delivery, **switches).committed:
+                raise DeliveryRejected(f"Nothing was loaded; see the table '{VIOLATIONS}'")
+        elif installments is not None:
+            for entity, number in load_in_installments(warehouse, delivery, installments, **switches):
+                log.info("Published installment %d of %d of %s", number, installments, entity.name)
+        else:
+            load_delivery(warehouse, delivery, hold_orphans=hold_orphans, **switches)
     if report_to is not None:
         report_after_load(warehouse, report_to)
-    return inserted
 
 
 def report_after_load(warehouse: TableStore, report_to: TableStore) -> None:

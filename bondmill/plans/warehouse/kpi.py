@@ -27,9 +27,6 @@ def rebuild_kpi(release: Release) -> DataFrame:
 
 def add_to_kpi(release: Release, new_contracts: DataFrame) -> None:
     """Count just-inserted contracts in the KPI, rewriting only the months in which they start."""
-    if KPI_TABLE not in release.tables:
-        rebuild_kpi(release)
-        return
     additions = monthly_totals(new_contracts).withColumn("touched", F.lit(True))
     months = (
         additions.unionByName(release.read(KPI_TABLE), allowMissingColumns=True)

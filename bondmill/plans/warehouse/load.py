@@ -2,6 +2,10 @@
 
 A load only inserts. Stored rows never change, and of several records with one new id the first
 accepted one wins, so loading the same delivery again changes nothing.
+
+All loaders take the same two switches: ``truncate`` empties the warehouse first, and with a ``cdi``
+series new contracts get an estimated yield. They differ in what they do about bad records and in
+how much they publish at a time.
 """
 
 from __future__ import annotations
@@ -18,8 +22,9 @@ from bondmill.operators.dedup import first_per_key
 from bondmill.operators.joins import absent_from, lookup
 from bondmill.plans.rates.yields import with_estimated_yield
 from bondmill.plans.warehouse.kpi import KPI_TABLE, add_to_kpi, rebuild_kpi
-from bondmill.plans.warehouse.quarantine import quarantine, quarantine_rows
-from bondmill.plans.warehouse.schema import SOURCE_LINE, prepare_for_load, truncate_tables
+from bondmill.plans.warehouse.pending import hold_and_release, released
+from bondmill.plans.warehouse.quarantine import QUARANTINE, newly_rejected, quarantine_rows
+from bondmill.plans.warehouse.schema import SOURCE_LINE, prepare_for_load
 from bondmill.plans.warehouse.validation import (
     UNKNOWN_PARENT,
     accepted,
@@ -35,25 +40,25 @@ VIOLATIONS = "violations"
 
 
 def load_delivery(
-    store: TableStore, delivery: Delivery, *, truncate: bool = False, cdi: DataFrame | None = None
-) -> dict[Entity, DataFrame]:
-    """Insert what is new and valid, quarantine the rest, and return the inserted rows.
-
-    ``truncate`` empties the warehouse first. With a ``cdi`` series, new contracts get an estimated
-    yield. Tables, quarantine and KPI are published together, so a failed load leaves no trace.
+    store: TableStore,
+    delivery: Delivery,
+    *,
+    truncate: bool = False,
+    cdi: DataFrame | None = None,
+    hold_orphans: bool = False,
+) -> None:
+    """Insert what is new and valid, and quarantine the rest.
+
+    With ``hold_orphans``, records whose parent has not been sent wait for a later delivery instead.
+    Tables, quarantine and KPI are published together, so a failed load changes nothing.
     """
     with scratch_scope(), store.change() as release:
-        prepare_for_load(release)
-        if truncate:
-            truncate_tables(release)
-        checked = check_delivery(release, delivery)
-        quarantine(release, {entity: rejected(records) for entity, records in checked.items()})
-        inserted = for_each_frame(
-            checked, lambda entity, records: _insert(release, entity, accepted(records), cdi)
-        )
+        prepare_for_load(release, truncate=truncate)
+        if hold_orphans:
+            delivery = released(hold_and_release(release, delivery), delivery)
+        _append_checked(release, check_delivery(release, delivery), cdi)
         if truncate or CONTRACTS in delivery:
             rebuild_kpi(release)
-    return inserted
 
 
 @dataclass(frozen=True)
@@ -82,9 +87,7 @@ def load_all_or_nothing(
     """
     with scratch_scope():
         release = store.latest()
-        prepare_for_load(release)
-        if truncate:
-            truncate_tables(release)
+        prepare_for_load(release, truncate=truncate)
         checked = check_delivery(release, delivery)
         violating = {entity: _violating(release, entity, rows) for entity, rows in checked.items()}
         violations = release.replace(VIOLATIONS, quarantine_rows(violating))
@@ -92,31 +95,40 @@ def load_all_or_nothing(
             with store.change() as untouched:
                 untouched.tables[VIOLATIONS] = release.tables[VIOLATIONS]
             return Attempt(False, violations)
-        for_each_frame(checked, lambda entity, rows: _insert(release, entity, accepted(rows), cdi))
+        new = {entity.table: _new_rows(release, entity, rows, cdi) for entity, rows in checked.items()}
+        for_each_frame(new, release.append)
         rebuild_kpi(release)
         release.publish()
     return Attempt(True, violations)
 
 
 def load_in_installments(
-    store: TableStore, delivery: Delivery, installments: int, *, cdi: DataFrame | None = None
+    store: TableStore,
+    delivery: Delivery,
+    installments: int,
+    *,
+    truncate: bool = False,
+    cdi: DataFrame | None = None,
 ) -> Iterator[tuple[Entity, int]]:
     """Load a very large delivery piece by piece, yielding each entity and installment when done.
 
     Parents come first, and every installment is published with a matching KPI, so a run that dies
-    keeps its work and leaves a consistent warehouse. To finish, load the same delivery again in
-    any way: the tables themselves tell what is still missing.
+    keeps its work and leaves a consistent warehouse. To finish, load the same delivery again
+    without ``truncate``: the tables themselves tell what is still missing.
     """
+    if installments < 1:
+        raise ValueError("A load needs at least one installment")
     release = store.latest()
-    prepare_for_load(release)
+    prepare_for_load(release, truncate=truncate)
     checked = check_delivery(release, delivery)
-    quarantine(release, {entity: rejected(records) for entity, records in checked.items()})
+    release.append(QUARANTINE, newly_rejected(release, checked))
     installment = F.pmod(F.xxhash64("id"), F.lit(installments)) + 1
     for entity, records in checked.items():
         for number in range(1, installments + 1):
-            inserted = _insert(release, entity, accepted(records).where(installment == number), cdi)
-            if entity is CONTRACTS:
-                add_to_kpi(release, inserted)
+            part = records.where(installment == number)
+            release.append(entity.table, _new_rows(release, entity, part, cdi))
+            if truncate or entity is CONTRACTS:
+                rebuild_kpi(release)
             release.publish()
             yield entity, number
 
@@ -125,29 +137,33 @@ def insert_contract_feed(release: Release, records: DataFrame) -> DataFrame:
     """Insert new contracts from a feed that may run ahead of the customers, and return them.
 
     Records that cannot be stored are quarantined; customer ids are not checked. If the warehouse
-    has a KPI table, the months of the new contracts are brought up to date.
+    has a KPI table, only the months of the new contracts are brought up to date.
     """
     prepare_for_load(release)
-    checked = records.withColumn("reason", unstorable_reason(CONTRACTS))
-    quarantine(release, {CONTRACTS: rejected(checked)})
-    inserted = _insert(release, CONTRACTS, accepted(checked))
+    checked = {CONTRACTS: records.withColumn("reason", unstorable_reason(CONTRACTS))}
+    inserted = _append_checked(release, checked)[CONTRACTS.table]
     if KPI_TABLE in release.tables:
         add_to_kpi(release, inserted)
     return inserted
 
 
-def _insert(
-    release: Release, entity: Entity, records: DataFrame, cdi: DataFrame | None = None
-) -> DataFrame:
-    first = first_per_key(records.drop("enviado_em"), ["id"], ["linha"])
+def _append_checked(
+    release: Release, checked: Delivery, cdi: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    new = {entity.table: _new_rows(release, entity, rows, cdi) for entity, rows in checked.items()}
+    return for_each_frame({**new, QUARANTINE: newly_rejected(release, checked)}, release.append)
+
+
+def _new_rows(release: Release, entity: Entity, checked: DataFrame, cdi: DataFrame | None) -> DataFrame:
+    first = first_per_key(accepted(checked).drop("enviado_em"), ["id"], ["linha"])
     rows = cleaned(absent_from(first, release.read(entity.table), ["id"]), entity)
     if entity is CONTRACTS and cdi is not None:
         rows = with_estimated_yield(rows, cdi)
-    return release.append(entity.table, rows.withColumnRenamed("linha", SOURCE_LINE))
+    return rows.withColumnRenamed("linha", SOURCE_LINE)
 
 
 def _violating(release: Release, entity: Entity, checked: DataFrame) -> DataFrame:
-    """A database skips a record whose id is stored before it ever looks for that record's parent."""
+    """A database skips a record whose id is stored before it looks for that record's parent."""
     if entity.parent is None:
         return rejected(checked)
     stored = release.read(entity.table).select("id", F.lit(True).alias("is_stored"))

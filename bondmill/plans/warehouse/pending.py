@@ -39,10 +39,12 @@ def hold_and_release(release: Release, delivery: Delivery) -> Delivery:
     return scheduled | for_each_frame({entity: new[entity] for entity in PAYOUTS}, schedule)
 
 
-def released(scheduled: Delivery) -> Delivery:
-    """The scheduled records that are ready to load, as a delivery."""
+def released(scheduled: Delivery, delivery: Delivery) -> Delivery:
+    """What goes on to the load: records with a load day, and those without an id to quarantine."""
     return {
-        entity: records.where(F.col("load_day").isNotNull()).select(*entity.raw_layout)
+        entity: records.dropna(subset=["load_day"])
+        .select(*entity.raw_layout)
+        .unionByName(delivery[entity].where(F.col("id").isNull()))
         for entity, records in scheduled.items()
     }
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bondmill.model import Delivery
 from bondmill.operators.frames import union_all
+from bondmill.plans.warehouse.validation import rejected
 from bondmill.sources.store import Release
 
 QUARANTINE = "quarantine"
@@ -33,15 +34,13 @@ def quarantine_rows(rejects: Delivery) -> DataFrame:
     )
 
 
-def quarantine(release: Release, rejects: Delivery) -> None:
-    """Add the records that are not in the quarantine yet.
+def newly_rejected(release: Release, checked: Delivery) -> DataFrame:
+    """The quarantine rows of the rejected records that the release does not hold yet.
 
     ``linha`` starts over in every delivery, so a record is known by its content as well.
     """
-    release.ensure(QUARANTINE, QUARANTINE_LAYOUT)
-    known = release.read(QUARANTINE)
-    unseen = quarantine_rows(rejects).join(known, ["entity", "linha", "record"], "left_anti")
-    release.append(QUARANTINE, unseen)
+    rejects = quarantine_rows({entity: rejected(records) for entity, records in checked.items()})
+    return rejects.join(release.read(QUARANTINE), ["entity", "linha", "record"], "left_anti")
 
 
 def quarantine_summary(release: Release) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from bondmill.concurrency import for_each_frame
 from bondmill.model import CONTRACTS, ENTITIES, YIELD, Entity, Layout
+from bondmill.plans.warehouse.kpi import KPI_TABLE, rebuild_kpi
+from bondmill.plans.warehouse.quarantine import QUARANTINE, QUARANTINE_LAYOUT
 from bondmill.sources.dataset import Dataset
 from bondmill.sources.store import Release, TableStore
 
@@ -26,16 +29,17 @@ def upgrade_tables(release: Release, entities: Iterable[Entity] = ENTITIES) -> N
         release.ensure(entity.table, current_layout(entity))
 
 
-def prepare_for_load(release: Release) -> None:
-    """Upgrade the tables and give them the column that traces a row to its delivered record."""
+def prepare_for_load(release: Release, *, truncate: bool = False) -> None:
+    """Upgrade the tables and add what a load records: source lines and the quarantine.
+
+    ``truncate`` also empties the four tables, keeping their layouts.
+    """
     upgrade_tables(release)
+    release.ensure(QUARANTINE, QUARANTINE_LAYOUT)
     for entity in ENTITIES:
         release.ensure(entity.table, {SOURCE_LINE: "bigint"})
-
-
-def truncate_tables(release: Release) -> None:
-    for entity in ENTITIES:
-        release.truncate(entity.table)
+        if truncate:
+            release.truncate(entity.table)
 
 
 def read_tables(release: Release) -> dict[Entity, DataFrame]:
@@ -47,6 +51,16 @@ def adopt_tables(store: TableStore, data: Dataset, entities: Iterable[Entity] =
     with store.change() as release:
         for entity in entities:
             release.adopt(entity.table, data.path(entity.table), entity.stored_layout)
+        if KPI_TABLE in release.tables:
+            rebuild_kpi(release)
+
+
+def import_tables(store: TableStore, tables: Mapping[Entity, DataFrame]) -> None:
+    """Start a warehouse from a copy of tables kept elsewhere, such as in a database."""
+    with store.change() as release:
+        prepare_for_load(release, truncate=True)
+        for_each_frame({entity.table: rows for entity, rows in tables.items()}, release.append)
+        rebuild_kpi(release)
 
 
 def trial_warehouse(data: Dataset, entities: Iterable[Entity] = ENTITIES) -> TableStore:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from bondmill.operators.skew import find_hot_keys
 
+# Pieces land on partitions at random, so it takes many per partition to even out.
+_PIECES_PER_PARTITION = 16
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -35,7 +38,7 @@ def lookup(
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"The key columns {list(keys)} have different types on the two sides")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(hot.matches, partitions).otherwise(1).cast("bigint")
+    salts = hot.pieces(_PIECES_PER_PARTITION * partitions)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

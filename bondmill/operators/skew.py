@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,23 +18,40 @@ _SAMPLE_HITS = 50
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the most frequent keys. They steer how work is split and never change a result."""
+    """The hashes of the most frequent keys, with their counts in a sample.
+
+    They steer how work is split and never change a result.
+    """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    counts: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.counts)
 
     @property
     def complete(self) -> bool:
         """False if there may be more hot keys than are listed."""
-        return len(self.hashes) < MAX_LISTED_KEYS
+        return len(self.counts) < MAX_LISTED_KEYS
 
     @property
     def matches(self) -> Column:
         """Whether a row's key is listed; never null."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return self._is_among(self.counts)
+
+    def pieces(self, budget: int) -> Column:
+        """Into how many pieces to cut a row's key: 1, or a hot key's share of ``budget``.
+
+        Shares are raised to a power of two, so that a few set lookups cover all keys.
+        """
+        total, by_pieces = sum(self.counts.values()), defaultdict(list)
+        for key_hash, count in self.counts.items():
+            by_pieces[2 ** (budget * count // total).bit_length()].append(key_hash)
+        choices = (F.when(self._is_among(hashes), pieces) for pieces, hashes in by_pieces.items())
+        return F.coalesce(*choices, F.lit(1)).cast("bigint")
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.xxhash64(*self.keys).isin(*hashes)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -43,4 +61,4 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction=share, seed=0)
     frequent = sample.groupBy("hash").count().where(F.col("count") >= hot_rows * share)
     largest = frequent.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect()
-    return HotKeys(keys, [row["hash"] for row in largest])
+    return HotKeys(keys, dict(largest))

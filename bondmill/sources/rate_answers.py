@@ -18,6 +18,7 @@ from bondmill.model import Layout
 ANSWER_LAYOUT = {"resposta_id": "bigint", "serie": "int", "http_status": "int", "corpo": "string"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BODY, _END_MARKER = "body", "end of the landed body"
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,11 @@ def parse_answers(answers: DataFrame) -> DataFrame:
 
     A bad element is skipped without harming its neighbours, and still counts in ``element_no``.
     """
-    elements = answers.where(F.col("http_status").between(200, 399)).select(
-        "resposta_id", "serie", F.posexplode(_elements(F.col("corpo"))).alias("index", "element")
+    array = F.when(F.map_keys("parsed") == F.lit([_BODY, _END_MARKER]), F.col("parsed")[_BODY])
+    elements = (
+        answers.where(F.col("http_status").between(200, 399))
+        .withColumn("parsed", _enclosed(F.col("corpo")))
+        .select("resposta_id", "serie", F.posexplode(array).alias("index", "element"))
     )
     members = elements.withColumns(
         {
@@ -62,21 +66,20 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     ).dropna(subset=["data", "valor"])
 
 
-def _elements(body: Column) -> Column:
-    """The elements of a body that is one well-formed JSON array; else null.
+def _enclosed(body: Column) -> Column:
+    """The body parsed as the first member of an object, with a marker as the second.
 
     On its own, ``from_json`` takes a bare object for an array and ignores text after the closing
-    bracket. As a member of an enclosing object, the body gets away with neither.
+    bracket. Here, only exactly one well-formed array leaves exactly these two members.
     """
-    enclosed = F.concat(F.lit('{"elements":'), body, F.lit("}"))
+    text = F.concat(F.lit(f'{{"{_BODY}":'), body, F.lit(f',"{_END_MARKER}":[]}}'))
 
     def parsed(kind: str) -> Column:
-        return F.from_json(enclosed, f"elements array<{kind}>", _STRICT_JSON)["elements"]
+        return F.from_json(text, f"map<string,array<{kind}>>", _STRICT_JSON)
 
     # One element with a repeated key fails the fast parse of the whole array.
-    one_by_one = F.transform(parsed("string"), F.try_parse_json)
-    is_closed = F.rtrim(body, F.lit(" \t\r\n")).endswith("]")
-    return F.when(is_closed, F.coalesce(parsed("variant"), one_by_one))
+    one_by_one = F.transform_values(parsed("string"), lambda _, items: F.transform(items, F.try_parse_json))
+    return F.coalesce(parsed("variant"), one_by_one)
 
 
 def _rate(element: Column, text: Column) -> Column:

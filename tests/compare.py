@@ -25,8 +25,11 @@ def fetch(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """Same columns, types and rows in any order. Doubles may differ in their last digits."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
+    """Check columns, types and rows, in any order, and return the number of rows.
+
+    Doubles may differ in their last digits.
+    """
     with open_tables(folder) as connection:
         relation = connection.sql(sql)
         kinds = [str(kind).lower() for kind in relation.types]
@@ -34,6 +37,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         expected = relation.fetchall()
     assert frame.dtypes == layout, f"{frame.dtypes} != {layout}"
     assert_same_rows(fetch(frame), expected)
+    return len(expected)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

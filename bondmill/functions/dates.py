@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bondmill.functions.text import trimmed
+from bondmill.functions.text import is_written_as, parse_if_written_as
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+_ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DAY_FIRST_DATE = "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 
 
 def parse_iso_date(text: Column | str) -> Column:
     """A real day written exactly ``yyyy-MM-dd`` once trimmed; anything else is null."""
-    day = trimmed(text)
-    return F.when(day.rlike(_ISO_DATE), day.try_cast("date"))
+    return parse_if_written_as(text, _ISO_DATE, "date")
 
 
 def parse_day_first_date(text: Column) -> Column:
     """A real day written exactly ``dd/MM/yyyy``; anything else is null."""
     iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_DAY_FIRST_DATE), iso.try_cast("date"))
+    return F.when(is_written_as(text, _DAY_FIRST_DATE), iso.try_cast("date"))
 
 
 def month_start(day: Column | str) -> Column:

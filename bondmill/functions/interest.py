@@ -9,6 +9,8 @@ from bondmill.model import YIELD
 
 # Enough for full double precision even with ten thousand years of monthly payments.
 _NEWTON_STEPS = 16
+# The error after a step is about the square of that step.
+_SETTLED = 1e-8
 _NEAR_ZERO = 1e-9
 
 
@@ -48,14 +50,20 @@ def annuity_growth(periods: Column, multiple: Column) -> Column:
     """
     n, target = periods.cast("double"), F.log(multiple)
 
-    def improve(x: Column, _: Column) -> Column:
+    def improved(x: Column) -> Column:
         size, middle = F.abs(x), (n + 1) / 2
         whole, single = -F.expm1(-n * size), -F.expm1(-size)
         log_sum = F.greatest(x, n * x) + F.log(whole / single)
         slope = middle + F.signum(x) * (n / whole - 1 / single - (n - 1) / 2)
-        tangent_at_zero = (target - F.log(n)) / middle
-        return F.when(n * size < _NEAR_ZERO, tangent_at_zero).otherwise(
-            x - (log_sum - target) / slope
-        )
+        from_zero = (target - F.log(n)) / middle
+        return F.when(n * size < _NEAR_ZERO, from_zero).otherwise(x - (log_sum - target) / slope)
 
-    return F.exp(F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), F.lit(0.0), improve))
+    def guesses(latest: Column, earlier: Column) -> Column:
+        return F.struct(latest.alias("latest"), earlier.alias("earlier"))
+
+    def step(state: Column, _: Column) -> Column:
+        is_settled = n * F.abs(state.latest - state.earlier) < _SETTLED
+        return F.when(is_settled, state).otherwise(guesses(improved(state.latest), state.latest))
+
+    start = guesses(F.lit(0.0), F.lit(1.0))
+    return F.exp(F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), start, step).latest)

@@ -10,9 +10,10 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_BLANK = r"\p{IsWhite_Space}"
 
-INTEGER_PATTERN = r"\A-?[0-9]++\z"
-DECIMAL_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+INTEGER = r"-?[0-9]++"
+DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -29,14 +30,23 @@ def clean_text(text: Column | str) -> Column:
     return empty_to_null(trimmed(text))
 
 
+def is_written_as(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches. Unlike ``$``, this allows no final line break."""
+    return text.rlike(rf"\A{pattern}\z")
+
+
+def parse_if_written_as(text: Column | str, pattern: str, kind: str) -> Column:
+    """The trimmed text as type ``kind`` if all of it matches and it fits that type; else null."""
+    padded = rf"\A{_BLANK}*+({pattern}){_BLANK}*+\z"
+    return empty_to_null(F.regexp_extract(text, padded, 1)).try_cast(kind)
+
+
 def parse_number(text: Column | str, kind: str) -> Column:
     """Read plain digits as the integer or decimal type ``kind``; anything else is null.
 
     Decimals are rounded half away from zero, and values out of the type's range are null.
     """
-    digits = trimmed(text)
-    pattern = DECIMAL_PATTERN if kind.startswith("decimal") else INTEGER_PATTERN
-    return F.when(digits.rlike(pattern), digits.try_cast(kind))
+    return parse_if_written_as(text, DECIMAL if kind.startswith("decimal") else INTEGER, kind)
 
 
 def comparable_text(text: Column | str) -> Column:
@@ -45,6 +55,6 @@ def comparable_text(text: Column | str) -> Column:
     Null and blank text give the empty string. Spark has no function for Unicode form NFC, so
     this calls the ICU library that Spark ships for its collations.
     """
-    spaced = F.regexp_replace(trimmed(text), f"[{WHITE_SPACE}]+", " ")
+    spaced = F.regexp_replace(trimmed(text), f"{_BLANK}+", " ")
     lowered = F.coalesce(F.lower(spaced), F.lit(""))
     return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), lowered, F.lit(False))

@@ -33,7 +33,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, onward, ["low"], spread_by="high").select(
+    return lookup(links, onward, ["low"]).select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -41,7 +41,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's link to its lowest neighbour, and tie its other low neighbours to that."""
     other = F.col("low") != F.col("lowest")
-    tied = lookup(links, _lowest_neighbours(links), ["high"], spread_by="low").select(
+    tied = lookup(links, _lowest_neighbours(links), ["high"]).select(
         F.when(other, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | other).alias("moved"),

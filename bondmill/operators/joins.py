@@ -7,41 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondmill.operators.sizing import fits_broadcast
 from bondmill.operators.skew import find_hot_keys
 
-# Pieces land on partitions at random, so it takes many per partition to even out.
-_PIECES_PER_PARTITION = 16
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    A small table is broadcast. Otherwise both sides are shuffled, and the rows of each hot key are
-    spread over all partitions by a hash of ``spread_by``, a column that tells them apart. Only the
-    table rows of hot keys are copied. The key columns must have the same types on both sides, and
+    A small table is broadcast. Otherwise only the table rows of the hot keys are, of which there is
+    a fixed greatest number: the rows of those keys stay where they are, and the rest is shuffled.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
+    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    table = narrowed_to(table, rows, keys)
+        return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(rows.select(keys)):
+        return rows.join(narrowed_to(table, rows, keys), keys, how)
     hot = find_hot_keys(rows, keys)
     if not hot:
-        return rows.join(table, list(keys), how)
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"The key columns {list(keys)} have different types on the two sides")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = hot.pieces(_PIECES_PER_PARTITION * partitions)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(table, keys, how)
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"The key columns {keys} must have the same types on both sides")
+    in_place = rows.where(hot.matches).join(F.broadcast(table.where(hot.matches)), keys, how)
+    return rows.where(~hot.matches).join(table, keys, how).union(in_place)
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

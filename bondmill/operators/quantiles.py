@@ -37,7 +37,7 @@ def exact_quantiles(
     brackets = materialize(_brackets(values, list(quantiles.values())))
     # Everything below a bracket collapses into one row with a null value, which sorts first.
     counted = (
-        lookup(values, brackets, ["group"], spread_by="value", how="inner")
+        lookup(values, brackets, ["group"], how="inner")
         .select("group", "size", "value", F.inline("brackets"))
         .where(F.col("value") <= F.col("high"))
         .withColumn("value", F.when(F.col("value") >= F.col("low"), F.col("value")))

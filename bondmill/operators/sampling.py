@@ -22,5 +22,5 @@ def draw_with_replacement(population: DataFrame, key: str, draws: int, seed: int
     tickets = population.sparkSession.range(1, draws + 1).select(
         F.col("id").alias("draw_no"), Draws(seed, "id").integer("pick", 1, size).alias("_position")
     )
-    drawn = lookup(tickets, numbered, ["_position"], spread_by="draw_no", how="inner")
+    drawn = lookup(tickets, numbered, ["_position"], how="inner")
     return drawn.drop("_position")

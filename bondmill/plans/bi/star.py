@@ -73,7 +73,7 @@ class Star:
         if not attributes:
             return self.contracts
         customers = self.customers.select("cliente_id", *attributes)
-        joined = lookup(self.contracts, customers, ["cliente_id"], spread_by="contrato_id")
+        joined = lookup(self.contracts, customers, ["cliente_id"])
         return joined.select(*self.contracts.columns, *attributes)
 
 

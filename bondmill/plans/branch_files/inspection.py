@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondmill.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, clean_text
+from bondmill.functions.text import DECIMAL, INTEGER, clean_text, is_written_as
 from bondmill.model import ENTITIES
 from bondmill.sources.csv_text import is_ragged, parse_files, parse_records, split_fields
 
@@ -51,8 +51,8 @@ def column_types(files: DataFrame) -> DataFrame:
     )
     width = (
         F.when(text.isNull(), 0)
-        .when(text.rlike(INTEGER_PATTERN), 1)
-        .when(text.rlike(DECIMAL_PATTERN), 2)
+        .when(is_written_as(text, INTEGER), 1)
+        .when(is_written_as(text, DECIMAL), 2)
         .otherwise(3)
     )
     return fields.groupBy("arquivo_id", "nome_arquivo", "column_name").agg(

@@ -25,8 +25,8 @@ def with_gap_flag(value: Column) -> Column:
 
 def one_hot(text: str, values: Sequence[str]) -> Column:
     """An indicator per listed value, ignoring case. Anything else is all zeros."""
-    known = [value.upper() for value in values]
-    return F.transform(F.lit(known), lambda value: value.eqNullSafe(F.upper(text)).cast("double"))
+    spelled = F.upper(text)
+    return F.array(*(spelled.eqNullSafe(value.upper()) for value in values)).cast("array<double>")
 
 
 def age_curve() -> Column:

@@ -30,13 +30,13 @@ def identity_clusters(records: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("lowest"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup(traits, shared, ["trait"], spread_by="id", how="inner")
+    links = lookup(traits, shared, ["trait"], how="inner")
     roots = component_roots(links, "id", "lowest").toDF("id", "cluster_id")
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     members = people.join(roots, "id", "left").select(
         "id", F.coalesce("cluster_id", "id").alias("cluster_id")
     )
-    return lookup(members, sizes, ["cluster_id"], spread_by="id").select(
+    return lookup(members, sizes, ["cluster_id"]).select(
         "id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )
 

@@ -83,7 +83,7 @@ def oversized_redemptions(contracts: DataFrame, redemptions: DataFrame, spreads:
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         medians = materialize(exact_quantiles(rows, ["kind"], value, {name: 0.5}))
-        return lookup(rows, medians, ["kind"], spread_by="id", how="inner")
+        return lookup(rows, medians, ["kind"], how="inner")
 
     observed, median = F.col("payout_ratio"), F.col("median_ratio")
     centred = with_median(ratios, "payout_ratio", "median_ratio")

@@ -120,7 +120,7 @@ def repurchases(contracts: DataFrame, redemptions: DataFrame, within_days: int =
     is_alone_first = counts_itself & (F.col("first.day") == F.col("start")) & (F.col("first.bought") == 1)
     wait = F.when(is_alone_first, F.col("first.next_day")).otherwise(F.col("first.day")) - F.col("day")
     own_value = amount_or_zero(F.when(counts_itself, F.col("valor_mensal")))
-    return lookup(redeemed, outlook, ["cliente_id", "day"], spread_by="id").select(
+    return lookup(redeemed, outlook, ["cliente_id", "day"]).select(
         F.col("id").alias("resgate_id"),
         "cliente_id",
         (F.coalesce("bought", F.lit(0)) - counts_itself.cast("int")).alias("new_contracts"),

@@ -13,13 +13,13 @@ from bondmill.operators.joins import lookup
 def with_customer(contracts: DataFrame, customers: DataFrame, *columns: Column | str) -> DataFrame:
     """Every contract once, with these columns of its customer; null without a stored customer."""
     holders = customers.select(F.col("id").alias("cliente_id"), *columns)
-    return lookup(contracts, holders, ["cliente_id"], spread_by="id")
+    return lookup(contracts, holders, ["cliente_id"])
 
 
 def with_contract(payments: DataFrame, contracts: DataFrame, *columns: Column | str) -> DataFrame:
     """The payments of these contracts, each with these columns of its contract."""
     owners = contracts.select(F.col("id").alias("contrato_id"), *columns)
-    return lookup(payments, owners, ["contrato_id"], spread_by="id", how="inner")
+    return lookup(payments, owners, ["contrato_id"], how="inner")
 
 
 def all_payments(prizes: DataFrame, redemptions: DataFrame) -> DataFrame:

@@ -167,6 +167,6 @@ def _violating(release: Release, entity: Entity, checked: DataFrame) -> DataFram
     if entity.parent is None:
         return rejected(checked)
     stored = release.read(entity.table).select("id", F.lit(True).alias("is_stored"))
-    return lookup(rejected(checked), stored, ["id"], spread_by="linha").where(
+    return lookup(rejected(checked), stored, ["id"]).where(
         (F.col("reason") != UNKNOWN_PARENT) | F.col("is_stored").isNull()
     )

@@ -68,6 +68,6 @@ def _with_load_day(
         release.read(entity.parent.table).select(key), allowMissingColumns=True
     ).withColumn("parent_loads", F.lit(True))
     can_load = F.col(entity.parent_key).isNull() | F.col("parent_loads")
-    return lookup(records, parents, [entity.parent_key], spread_by="id").select(
+    return lookup(records, parents, [entity.parent_key]).select(
         *records.columns, F.when(can_load, F.greatest("sent_day", "parent_day")).alias("load_day")
     )

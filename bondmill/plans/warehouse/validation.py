@@ -12,7 +12,7 @@ from bondmill.functions.dates import parse_iso_date
 from bondmill.functions.money import overflows
 from bondmill.functions.text import clean_text, trimmed
 from bondmill.model import CONTRACTS, CUSTOMERS, MONEY, PAYOUTS, Delivery, Entity
-from bondmill.operators.joins import lookup, narrowed_to
+from bondmill.operators.joins import absent_from, lookup
 from bondmill.sources.scratch import materialize
 from bondmill.sources.store import Release
 
@@ -61,22 +61,18 @@ def rejected(checked: DataFrame) -> DataFrame:
 def check_delivery(release: Release, delivery: Delivery) -> Delivery:
     """The records as delivered, parents first, with the ``reason`` to reject each or null.
 
-    A parent is known if it is stored or on an accepted record of this delivery. Each input is
-    scanned in full here, so a broken file stops a load before it writes anything.
+    A parent is known if it is stored or on an accepted record of this delivery.
     """
     checked: dict[Entity, DataFrame] = {}
 
     def check(entity: Entity, records: DataFrame) -> DataFrame:
         reason = unstorable_reason(entity)
-        if entity.parent is None:
-            return materialize(records.withColumn("reason", reason.when(state_too_long(), STATE_TOO_LONG)))
-        parents = _known_parents(release, entity, records, checked.get(entity.parent))
-        orphan = F.col(entity.parent_key).isNotNull() & F.col("parent_known").isNull()
-        return materialize(
-            lookup(records, parents, [entity.parent_key], spread_by="linha").select(
-                *records.columns, reason.when(orphan, UNKNOWN_PARENT).alias("reason")
-            )
-        )
+        if entity is CUSTOMERS:
+            return records.withColumn("reason", reason.when(state_too_long(), STATE_TOO_LONG))
+        unknown = _unknown_parents(release, entity, records, checked.get(entity.parent))
+        marked = lookup(records, unknown.withColumn("is_orphan", F.lit(True)), [entity.parent_key])
+        reason = reason.when(F.col("is_orphan"), UNKNOWN_PARENT)
+        return marked.select(*records.columns, reason.alias("reason"))
 
     for generation in _GENERATIONS:
         delivered = {entity: delivery[entity] for entity in generation if entity in delivery}
@@ -84,11 +80,12 @@ def check_delivery(release: Release, delivery: Delivery) -> Delivery:
     return checked
 
 
-def _known_parents(
+def _unknown_parents(
     release: Release, entity: Entity, records: DataFrame, checked_parents: DataFrame | None
 ) -> DataFrame:
-    key = F.col("id").alias(entity.parent_key)
-    ids = narrowed_to(release.read(entity.parent.table).select(key), records, [entity.parent_key])
+    """Only distinct ids are shuffled here. Few are unknown, so the records usually need not be."""
+    wanted = records.select(F.col(entity.parent_key).alias("id")).dropna().distinct()
+    unknown = absent_from(wanted, release.read(entity.parent.table), ["id"])
     if checked_parents is not None:
-        ids = ids.union(accepted(checked_parents).select(key)).distinct()
-    return ids.withColumn("parent_known", F.lit(True))
+        unknown = unknown.join(accepted(checked_parents).select("id").distinct(), "id", "left_anti")
+    return materialize(unknown.toDF(entity.parent_key))

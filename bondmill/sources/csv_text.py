@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondmill.operators.sizing import spread_if_small
+
 FILE_LAYOUT = {"arquivo_id": "bigint", "nome_arquivo": "string", "conteudo": "string"}
 
 # Every repetition is possessive, so matching needs neither backtracking nor stack.
@@ -39,7 +41,7 @@ def _unquoted(field: Column) -> Column:
 def parse_files(files: DataFrame) -> DataFrame:
     """Per file, its ``header`` names and the text of the ``records`` after it."""
     lines = F.col("lines")
-    split = files.withColumn("lines", split_records(F.col("conteudo")))
+    split = spread_if_small(files).withColumn("lines", split_records(F.col("conteudo")))
     return split.select(
         "arquivo_id",
         "nome_arquivo",

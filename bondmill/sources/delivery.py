@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from bondmill.concurrency import for_each_frame
 from bondmill.functions.text import trimmed
 from bondmill.model import ENTITIES, Delivery, Entity
-from bondmill.operators.frames import conform
+from bondmill.operators.frames import conform, empty_table
 from bondmill.sources.csv_files import read_csv_by_header, write_csv
 from bondmill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Wide enough that an oversized amount reaches validation, which quarantines it.
 _ANY_AMOUNT = "decimal(38,2)"
 
@@ -26,21 +29,24 @@ def write_delivery(delivery: Mapping[Entity, DataFrame], folder: str) -> None:
 def read_delivery(
     spark: SparkSession, folder: str, entities: Sequence[Entity] = ENTITIES
 ) -> Delivery:
-    """Read the delivered files into the entities' declared raw layouts.
+    """Parse the delivered files, once, into scratch tables in the entities' declared raw layouts.
 
     Columns are matched by header name; unknown ones are dropped and absent ones are null. Files
-    without a ``linha`` column are numbered in file order. A missing file stops the job at once,
-    and so does a ragged record or an unreadable number when its file is scanned.
+    without a ``linha`` column are numbered in file order. A missing file, a ragged record or an
+    unreadable number raises an error here, before a job has written anything.
     """
     files = {entity: read_csv_by_header(spark, f"{folder}/{entity.file_name}") for entity in entities}
-    return {entity: _typed(records, entity) for entity, records in files.items()}
+    return for_each_frame(files, _parse)
 
 
-def _typed(records: DataFrame, entity: Entity) -> DataFrame:
+def _parse(entity: Entity, text: DataFrame) -> DataFrame:
     layout = {**entity.raw_layout, entity.amount: _ANY_AMOUNT}
-    present = [name for name in layout if name in records.columns]
-    typed = records.select(*(_strict_cast(name, layout[name], entity) for name in present))
-    return conform(_with_line_numbers(typed) if present and "linha" not in present else typed, layout)
+    columns = [_strict_cast(name, kind, entity) for name, kind in layout.items() if name in text.columns]
+    if not columns:
+        log.warning("%s has no known column; none of its records is read", entity.file_name)
+        return empty_table(text.sparkSession, layout)
+    typed = text.select(*columns)
+    return conform(materialize(typed) if "linha" in typed.columns else _numbered(typed), layout)
 
 
 def _strict_cast(name: str, kind: str, entity: Entity) -> Column:
@@ -49,25 +55,21 @@ def _strict_cast(name: str, kind: str, entity: Entity) -> Column:
         return F.col(name)
     text = trimmed(name)
     # Spreadsheets and pandas write whole numbers as 12.0 once their column has a gap.
-    whole = F.regexp_replace(text, r"\.0*\z", "")
-    complaint = F.concat(F.lit(f"{entity.file_name}: {name} is not a {kind}: "), text)
-    value = F.coalesce(text.try_cast(kind), whole.try_cast(kind), F.raise_error(complaint))
-    return F.when(text != "", value).alias(name)
+    tidied = F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
+    complaint = F.raise_error(F.concat(F.lit(f"{entity.file_name}: {name} is not a {kind}: "), text))
+    second_try = F.when(text != "", F.coalesce(tidied, complaint))
+    return F.coalesce(F.col(name).try_cast(kind), second_try).alias(name)
 
 
-def _with_line_numbers(records: DataFrame) -> DataFrame:
+def _numbered(records: DataFrame) -> DataFrame:
     """Number records from 1, by file name and then by position in the file.
 
     One task reads a whole file, so its positions are consecutive. The offsets have one row per
     file, no more than the listing that Spark already holds in memory.
     """
-    located = materialize(
-        records.withColumns(
-            {"_file": F.input_file_name(), "_position": F.monotonically_increasing_id()}
-        )
-    )
+    place = {"_file": F.input_file_name(), "_position": F.monotonically_increasing_id()}
+    located = materialize(records.withColumns(place))
     files = located.groupBy("_file").agg(F.count("*").alias("size"), F.max("_position").alias("end"))
     offset = F.sum("size").over(Window.orderBy("_file")) - F.col("end")
-    offsets = files.select("_file", offset.alias("_offset"))
-    numbered = located.join(F.broadcast(offsets), "_file")
+    numbered = located.join(F.broadcast(files.select("_file", offset.alias("_offset"))), "_file")
     return numbered.select((F.col("_position") + F.col("_offset")).alias("linha"), *records.columns)

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.functions.dates import parse_day_first_date
-from bondmill.functions.text import DECIMAL_PATTERN
+from bondmill.functions.text import DECIMAL, is_written_as
 from bondmill.model import Layout
+from bondmill.operators.sizing import spread_if_small
 
 ANSWER_LAYOUT = {"resposta_id": "bigint", "serie": "int", "http_status": "int", "corpo": "string"}
 
+_ELEMENT = "struct<data:string,valor:variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BODY, _END_MARKER = "body", "end of the landed body"
 
@@ -45,44 +47,35 @@ def parse_answers(answers: DataFrame) -> DataFrame:
 
     A bad element is skipped without harming its neighbours, and still counts in ``element_no``.
     """
-    array = F.when(F.map_keys("parsed") == F.lit([_BODY, _END_MARKER]), F.col("parsed")[_BODY])
-    elements = (
-        answers.where(F.col("http_status").between(200, 399))
-        .withColumn("parsed", _enclosed(F.col("corpo")))
-        .select("resposta_id", "serie", F.posexplode(array).alias("index", "element"))
+    answered = spread_if_small(answers.where(F.col("http_status").between(200, 399)))
+    elements = answered.select(
+        "resposta_id", "serie", F.posexplode(_elements(F.col("corpo"))).alias("index", "element")
     )
-    members = elements.withColumns(
-        {
-            "day": F.try_variant_get("element", "$.data", "string"),
-            "number": F.try_variant_get("element", "$.valor", "string"),
-        }
-    )
-    return members.select(
+    return elements.select(
         "resposta_id",
         (F.col("index") + 1).alias("element_no"),
         "serie",
-        parse_day_first_date(F.col("day")).alias("data"),
-        _rate(F.col("element"), F.col("number")).alias("valor"),
+        parse_day_first_date(F.col("element.data")).alias("data"),
+        _rate(F.col("element.valor")).alias("valor"),
     ).dropna(subset=["data", "valor"])
 
 
-def _enclosed(body: Column) -> Column:
-    """The body parsed as the first member of an object, with a marker as the second.
-
-    On its own, ``from_json`` takes a bare object for an array and ignores text after the closing
-    bracket. Here, only exactly one well-formed array leaves exactly these two members.
-    """
-    text = F.concat(F.lit(f'{{"{_BODY}":'), body, F.lit(f',"{_END_MARKER}":[]}}'))
+def _elements(body: Column) -> Column:
+    """The elements of a body that is exactly one well-formed JSON array; else null."""
 
-    def parsed(kind: str) -> Column:
-        return F.from_json(text, f"map<string,array<{kind}>>", _STRICT_JSON)
+    def parsed(text: Column, kind: str) -> Column:
+        return F.try_variant_get(F.try_parse_json(text), "$", kind)
 
+    # Spark's JSON functions ignore text after the closing bracket, but not inside an outer object.
+    enclosed = F.concat(F.lit(f'{{"{_BODY}":'), body, F.lit(f',"{_END_MARKER}":0}}'))
+    is_one_value = F.json_object_keys(enclosed) == F.lit([_BODY, _END_MARKER])
     # One element with a repeated key fails the fast parse of the whole array.
-    one_by_one = F.transform_values(parsed("string"), lambda _, items: F.transform(items, F.try_parse_json))
-    return F.coalesce(parsed("variant"), one_by_one)
+    texts = F.from_json(body, "array<string>", _STRICT_JSON)
+    one_by_one = F.transform(texts, lambda text: parsed(text, _ELEMENT))
+    return F.when(is_one_value, F.coalesce(parsed(body, f"array<{_ELEMENT}>"), one_by_one))
 
 
-def _rate(element: Column, text: Column) -> Column:
+def _rate(value: Column) -> Column:
     """A string of plain digits, or a JSON number, which may also have an exponent."""
-    has_exponent = F.schema_of_variant(F.try_variant_get(element, "$.valor", "variant")) == "DOUBLE"
-    return F.when(text.rlike(DECIMAL_PATTERN) | has_exponent, text.try_cast("double"))
+    is_number = is_written_as(value.cast("string"), DECIMAL) | (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(is_number, value.try_cast("double"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondmill.model import Delivery
+from bondmill.operators.sizing import spread_if_small
 from bondmill.sources.delivery import write_delivery
 from bondmill.sources.scratch import scratch_path, scratch_scope
 
@@ -20,7 +21,7 @@ def delivered_files(spark: SparkSession, delivery: Delivery) -> Iterator[str]:
     """A scratch folder with the records as CSV files. The block is a scratch scope."""
     with scratch_scope():
         folder = scratch_path(spark, "delivery")
-        write_delivery(delivery, folder)
+        write_delivery({entity: spread_if_small(rows) for entity, rows in delivery.items()}, folder)
         yield folder
 
 

@@ -52,7 +52,7 @@ def _located(prizes: DataFrame, warehouse: Release) -> DataFrame:
         F.col("id").alias("contrato_id"), "cliente_id", F.lit(True).alias("known")
     )
     # Written out so that the next lookup knows how small the batch is.
-    held = materialize(lookup(prizes, holders, ["contrato_id"], spread_by="id"))
+    held = materialize(lookup(prizes, holders, ["contrato_id"]))
     return with_customer(held, warehouse.read(CUSTOMERS.table), upper_cased("estado")).select(
         F.col("known").isNotNull().alias("known"),
         "estado",

@@ -32,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make a few rows take the paths that large tables take: shuffled, salted and sliced."""
+    """Make a few rows take the paths that large tables take: shuffled, split and sliced."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -51,17 +51,17 @@ def test_one_row_per_key_is_taken_whole(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, how):
+def test_a_lookup_split_by_hot_keys_equals_a_plain_join(spark, how):
     random = Random(1)
     rows = spark.createDataFrame([(skewed_key(random), n) for n in range(900)], "key bigint, n int")
     table = spark.range(0, 80, 2).selectExpr("id AS key", "id * 10 AS value")
-    assert_same_rows(fetch(lookup(rows, table, ["key"], spread_by="n", how=how)), fetch(rows.join(table, "key", how)))
+    assert_same_rows(fetch(lookup(rows, table, ["key"], how=how)), fetch(rows.join(table, "key", how)))
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_lookup_spreads_a_hot_key_over_all_tasks(spark, hot_key):
     rows = spark.range(6_000).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) AS key")
-    joined = lookup(rows, spark.range(6_000).selectExpr("id AS key", "1 AS one"), ["key"], spread_by="id")
+    joined = lookup(rows, spark.range(6_000).selectExpr("id AS key", "1 AS one"), ["key"])
     sizes = Counter(row[0] for row in fetch(joined.select(F.spark_partition_id(), "one")))
     assert max(sizes.values()) < 1.2 * 6_000 / 8
 

@@ -148,6 +148,12 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return row_counts({name: release.read(name) for name in release.tables})
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that a stream or many loads have left in many small folders."""
+    with TableStore(spark, args.store).change() as release:
+        release.compact(args.table)
+
+
 def _answers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(ANSWER_LAYOUT)).parquet(path)
 
@@ -230,6 +236,7 @@ def build_parser() -> ArgumentParser:
 
     command(query, "tables").add_argument("name", choices=QUERIES, metavar="name")
     command(show, "store").add_argument("table", nargs="?")
+    command(compact, "store").add_argument("table")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 

@@ -66,4 +66,5 @@ def annuity_growth(periods: Column, multiple: Column) -> Column:
         return F.when(is_settled, state).otherwise(guesses(improved(state.latest), state.latest))
 
     start = guesses(F.lit(0.0), F.lit(1.0))
-    return F.exp(F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), start, step).latest)
+    solved = F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), start, step)
+    return F.when(periods == 1, multiple).otherwise(F.exp(solved.latest))

@@ -143,3 +143,5 @@ REDEMPTIONS = _payout("resgates", "fact_resgate", "data_resgate")
 ENTITIES = (CUSTOMERS, CONTRACTS, PRIZES, REDEMPTIONS)
 FACTS = (CONTRACTS, PRIZES, REDEMPTIONS)
 PAYOUTS = (PRIZES, REDEMPTIONS)
+# The entities of one generation depend only on earlier generations, so they can be handled together.
+GENERATIONS = ((CUSTOMERS,), (CONTRACTS,), PAYOUTS)

@@ -21,6 +21,8 @@ _ACCURACY = 10_000
 _MARGIN = 10 / _ACCURACY
 # In smaller groups the margin is under four rows, so the bracket is the whole group.
 _SMALL_GROUP = 4 / _MARGIN
+# In larger groups a bracket may hold over a million distinct values, too many for one task.
+_HUGE_GROUP = 1_000_000 / (2 * _MARGIN)
 
 
 def exact_quantiles(
@@ -44,7 +46,9 @@ def exact_quantiles(
         .groupBy("group", "size", "q", "value")
         .count()
     )
-    ranked = Ordering(["group", "q"], ["value"]).add(counted, through=running_sum(F.col("count")))
+    has_huge_group = not brackets.where(F.col("size") > _HUGE_GROUP).isEmpty()
+    ordering = Ordering(["group", "q"], ["value"], sliced=has_huge_group)
+    ranked = ordering.add(counted, through=running_sum(F.col("count")))
     found = [_interpolated(q).alias(name) for name, q in quantiles.items()]
     return ranked.groupBy("group", "size").agg(*found).select("group.*", *quantiles)
 

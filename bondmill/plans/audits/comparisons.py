@@ -27,10 +27,8 @@ def missing_parents(stored: Stored, delivery: Delivery) -> DataFrame:
     def orphans(layer: str, entity: Entity, children: DataFrame, parents: DataFrame) -> DataFrame:
         wanted = children.dropna(subset=[entity.parent_key]).groupBy(entity.parent_id)
         totals = wanted.agg(F.count("*").alias("row_count"), total(entity.amount).alias("amount_total"))
-        missing = totals.join(parents.withColumn("found", F.lit(True)), "parent_id", "left")
-        return missing.where(F.col("found").isNull()).select(
-            F.lit(layer).alias("layer"), entity.label, *totals.columns
-        )
+        missing = totals.join(parents, "parent_id", "left_anti")
+        return missing.select(F.lit(layer).alias("layer"), entity.label, "*")
 
     findings = []
     for entity in FACTS:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.model import BOND_TYPES
+from bondmill.operators.sizing import spread_if_small
 from bondmill.plans.models.features import (
     STATES,
     age_curve,
@@ -71,7 +72,8 @@ def redemption_probabilities(
     contracts: DataFrame, redemptions: DataFrame, customers: DataFrame, test_year: int, model_path: str
 ) -> DataFrame:
     """Learn from contracts started before ``test_year`` and score all; with none, give even odds."""
-    labelled = materialize(labelled_contracts(contracts, redemptions, customers, test_year))
+    labelled = labelled_contracts(contracts, redemptions, customers, test_year)
+    labelled = spread_if_small(materialize(labelled))
     examples = labelled.where(F.col("subset") == "train")
     if examples.isEmpty():
         scored = labelled.withColumn("probability", F.lit(0.5))

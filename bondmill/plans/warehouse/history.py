@@ -23,18 +23,20 @@ def status_history(records: DataFrame) -> DataFrame:
 
 
 def _periods(sent: DataFrame, ordering: Ordering) -> DataFrame:
-    marked = ordering.add(sent, before=previous_row("status")).select(
-        *sent.columns, (~F.col("before.status").eqNullSafe(F.col("status"))).alias("opens")
-    )
-    numbered = ordering.add(marked, period=running_sum(F.col("opens").cast("int")))
+    opens = ~F.col("before.status").eqNullSafe(F.col("status"))
+    paired = ordering.add(sent, before=previous_row("status"))
+    numbered = ordering.add(paired, period=running_sum(opens.cast("int")))
     # The record that opens a period is also handed one period back, to close that one.
-    steps = F.when(F.col("opens") & (F.col("period") > 1), F.lit([0, 1])).otherwise(F.lit([0]))
+    steps = F.when(opens & (F.col("period") > 1), F.lit([0, 1])).otherwise(F.lit([0]))
     own, day = F.col("back") == 0, F.col("enviado_em").cast("date")
     return (
         numbered.withColumn("back", F.explode(steps))
-        .groupBy("id", (F.col("period") - F.col("back")).cast("int").alias("period_no"))
+        .groupBy(
+            "id",
+            (F.col("period") - F.col("back")).cast("int").alias("period_no"),
+            F.when(own, F.col("status")).otherwise(F.col("before.status")).alias("status"),
+        )
         .agg(
-            F.max(F.when(own, F.col("status"))).alias("status"),
             F.min(day).alias("valid_from"),
             F.max(F.when(~own, day)).alias("valid_to"),
             F.count_if(own).alias("records"),

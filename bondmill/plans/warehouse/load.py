@@ -10,14 +10,14 @@ how much they publish at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.concurrency import for_each_frame
-from bondmill.model import CONTRACTS, Delivery, Entity
+from bondmill.model import CONTRACTS, GENERATIONS, Delivery, Entity
 from bondmill.operators.dedup import first_per_key
 from bondmill.operators.joins import absent_from, lookup
 from bondmill.plans.rates.yields import with_estimated_yield
@@ -27,11 +27,10 @@ from bondmill.plans.warehouse.quarantine import QUARANTINE, newly_rejected, quar
 from bondmill.plans.warehouse.schema import SOURCE_LINE, prepare_for_load
 from bondmill.plans.warehouse.validation import (
     UNKNOWN_PARENT,
-    accepted,
+    Checked,
     check_delivery,
+    check_storable,
     cleaned,
-    rejected,
-    unstorable_reason,
 )
 from bondmill.sources.scratch import scratch_scope
 from bondmill.sources.store import Release, TableStore
@@ -56,7 +55,8 @@ def load_delivery(
         prepare_for_load(release, truncate=truncate)
         if hold_orphans:
             delivery = released(hold_and_release(release, delivery), delivery)
-        _append_checked(release, check_delivery(release, delivery), cdi)
+        checked = check_delivery(release, delivery)
+        _append_new(release, checked, cdi, quarantined=newly_rejected(release, checked))
         if truncate or CONTRACTS in delivery:
             rebuild_kpi(release)
 
@@ -89,16 +89,15 @@ def load_all_or_nothing(
         release = store.latest()
         prepare_for_load(release, truncate=truncate)
         checked = check_delivery(release, delivery)
-        violating = {entity: _violating(release, entity, rows) for entity, rows in checked.items()}
+        violating = {entity: _violating(release, entity, checked[entity].rejected) for entity in checked}
         violations = release.replace(VIOLATIONS, quarantine_rows(violating))
         if not violations.isEmpty():
             with store.change() as untouched:
                 untouched.tables[VIOLATIONS] = release.tables[VIOLATIONS]
             return Attempt(False, violations)
-        new = {entity.table: _new_rows(release, entity, rows, cdi) for entity, rows in checked.items()}
-        for_each_frame(new, release.append)
+        _append_new(release, checked, cdi)
         rebuild_kpi(release)
-        release.publish()
+        store.publish(release)
     return Attempt(True, violations)
 
 
@@ -125,11 +124,11 @@ def load_in_installments(
     installment = F.pmod(F.xxhash64("id"), F.lit(installments)) + 1
     for entity, records in checked.items():
         for number in range(1, installments + 1):
-            part = records.where(installment == number)
+            part = records.accepted.where(installment == number)
             release.append(entity.table, _new_rows(release, entity, part, cdi))
             if truncate or entity is CONTRACTS:
                 rebuild_kpi(release)
-            release.publish()
+            store.publish(release)
             yield entity, number
 
 
@@ -140,33 +139,45 @@ def insert_contract_feed(release: Release, records: DataFrame) -> DataFrame:
     has a KPI table, only the months of the new contracts are brought up to date.
     """
     prepare_for_load(release)
-    checked = {CONTRACTS: records.withColumn("reason", unstorable_reason(CONTRACTS))}
-    inserted = _append_checked(release, checked)[CONTRACTS.table]
+    checked = {CONTRACTS: check_storable(records, CONTRACTS)}
+    inserted = _append_new(release, checked, quarantined=newly_rejected(release, checked))[CONTRACTS.table]
     if KPI_TABLE in release.tables:
         add_to_kpi(release, inserted)
     return inserted
 
 
-def _append_checked(
-    release: Release, checked: Delivery, cdi: DataFrame | None = None
+def _append_new(
+    release: Release,
+    checked: Mapping[Entity, Checked],
+    cdi: DataFrame | None = None,
+    quarantined: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    new = {entity.table: _new_rows(release, entity, rows, cdi) for entity, rows in checked.items()}
-    return for_each_frame({**new, QUARANTINE: newly_rejected(release, checked)}, release.append)
+    """Append the new rows, parents first, and return them by table."""
+    waves = [
+        {
+            entity.table: _new_rows(release, entity, checked[entity].accepted, cdi)
+            for entity in generation
+            if entity in checked
+        }
+        for generation in GENERATIONS
+    ]
+    if quarantined is not None:
+        next(wave for wave in waves if wave)[QUARANTINE] = quarantined
+    return {table: rows for wave in waves for table, rows in for_each_frame(wave, release.append).items()}
 
 
-def _new_rows(release: Release, entity: Entity, checked: DataFrame, cdi: DataFrame | None) -> DataFrame:
-    first = first_per_key(accepted(checked).drop("enviado_em"), ["id"], ["linha"])
+def _new_rows(release: Release, entity: Entity, accepted: DataFrame, cdi: DataFrame | None) -> DataFrame:
+    first = first_per_key(accepted.drop("enviado_em"), ["id"], ["linha"])
     rows = cleaned(absent_from(first, release.read(entity.table), ["id"]), entity)
     if entity is CONTRACTS and cdi is not None:
         rows = with_estimated_yield(rows, cdi)
     return rows.withColumnRenamed("linha", SOURCE_LINE)
 
 
-def _violating(release: Release, entity: Entity, checked: DataFrame) -> DataFrame:
+def _violating(release: Release, entity: Entity, rejected: DataFrame) -> DataFrame:
     """A database skips a record whose id is stored before it looks for that record's parent."""
     if entity.parent is None:
-        return rejected(checked)
+        return rejected
     stored = release.read(entity.table).select("id", F.lit(True).alias("is_stored"))
-    return lookup(rejected(checked), stored, ["id"]).where(
-        (F.col("reason") != UNKNOWN_PARENT) | F.col("is_stored").isNull()
-    )
+    is_excused = (F.col("reason") == UNKNOWN_PARENT) & F.col("is_stored").isNotNull()
+    return lookup(rejected, stored, ["id"]).where(~is_excused)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondmill.model import Delivery
+from bondmill.model import Delivery, Entity
 from bondmill.operators.frames import union_all
-from bondmill.plans.warehouse.validation import rejected
+from bondmill.plans.warehouse.validation import Checked
 from bondmill.sources.store import Release
 
 QUARANTINE = "quarantine"
@@ -34,12 +36,12 @@ def quarantine_rows(rejects: Delivery) -> DataFrame:
     )
 
 
-def newly_rejected(release: Release, checked: Delivery) -> DataFrame:
+def newly_rejected(release: Release, checked: Mapping[Entity, Checked]) -> DataFrame:
     """The quarantine rows of the rejected records that the release does not hold yet.
 
     ``linha`` starts over in every delivery, so a record is known by its content as well.
     """
-    rejects = quarantine_rows({entity: rejected(records) for entity, records in checked.items()})
+    rejects = quarantine_rows({entity: records.rejected for entity, records in checked.items()})
     return rejects.join(release.read(QUARANTINE), ["entity", "linha", "record"], "left_anti")
 
 

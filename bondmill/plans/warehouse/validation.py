@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from bondmill.concurrency import for_each_frame
 from bondmill.functions.dates import parse_iso_date
 from bondmill.functions.money import overflows
 from bondmill.functions.text import clean_text, trimmed
-from bondmill.model import CONTRACTS, CUSTOMERS, MONEY, PAYOUTS, Delivery, Entity
+from bondmill.model import CUSTOMERS, GENERATIONS, MONEY, Delivery, Entity
 from bondmill.operators.joins import absent_from, lookup
 from bondmill.sources.scratch import materialize
 from bondmill.sources.store import Release
@@ -23,8 +24,13 @@ STATE_TOO_LONG = "state_too_long"
 AMOUNT_OVERFLOW = "amount_overflow"
 UNKNOWN_PARENT = "unknown_parent"
 
-# The entities of one generation depend only on those of earlier ones.
-_GENERATIONS = ((CUSTOMERS,), (CONTRACTS,), PAYOUTS)
+
+@dataclass(frozen=True)
+class Checked:
+    """An entity's records as delivered, split in two. The rejected ones have a ``reason``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
 
 
 def cleaned(
@@ -50,42 +56,45 @@ def storable(records: DataFrame, entity: Entity) -> DataFrame:
     return records.where(unstorable_reason(entity).isNull())
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull()).drop("reason")
-
+def check_storable(records: DataFrame, entity: Entity) -> Checked:
+    """Reject only what cannot be stored at all."""
+    return Checked(storable(records, entity), _with_reason(records, unstorable_reason(entity)))
 
-def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull())
 
-
-def check_delivery(release: Release, delivery: Delivery) -> Delivery:
-    """The records as delivered, parents first, with the ``reason`` to reject each or null.
+def check_delivery(release: Release, delivery: Delivery) -> dict[Entity, Checked]:
+    """Check keys, column domains and parents of the whole delivery, parents first.
 
     A parent is known if it is stored or on an accepted record of this delivery.
     """
-    checked: dict[Entity, DataFrame] = {}
+    checked: dict[Entity, Checked] = {}
 
-    def check(entity: Entity, records: DataFrame) -> DataFrame:
-        reason = unstorable_reason(entity)
+    def check(entity: Entity, records: DataFrame) -> Checked:
         if entity is CUSTOMERS:
-            return records.withColumn("reason", reason.when(state_too_long(), STATE_TOO_LONG))
+            reason = unstorable_reason(entity).when(state_too_long(), STATE_TOO_LONG)
+            return Checked(records.where(reason.isNull()), _with_reason(records, reason))
+        key = [entity.parent_key]
         unknown = _unknown_parents(release, entity, records, checked.get(entity.parent))
-        marked = lookup(records, unknown.withColumn("is_orphan", F.lit(True)), [entity.parent_key])
-        reason = reason.when(F.col("is_orphan"), UNKNOWN_PARENT)
-        return marked.select(*records.columns, reason.alias("reason"))
+        marked = lookup(records, unknown.withColumn("is_orphan", F.lit(True)), key)
+        reason = unstorable_reason(entity).when(F.col("is_orphan"), UNKNOWN_PARENT)
+        accepted = lookup(storable(records, entity), unknown, key, "left_anti")
+        return Checked(accepted, _with_reason(marked, reason).drop("is_orphan"))
 
-    for generation in _GENERATIONS:
+    for generation in GENERATIONS:
         delivered = {entity: delivery[entity] for entity in generation if entity in delivery}
         checked.update(for_each_frame(delivered, check))
     return checked
 
 
+def _with_reason(records: DataFrame, reason: Column) -> DataFrame:
+    return records.withColumn("reason", reason).dropna(subset=["reason"])
+
+
 def _unknown_parents(
-    release: Release, entity: Entity, records: DataFrame, checked_parents: DataFrame | None
+    release: Release, entity: Entity, records: DataFrame, parents: Checked | None
 ) -> DataFrame:
     """Only distinct ids are shuffled here. Few are unknown, so the records usually need not be."""
     wanted = records.select(F.col(entity.parent_key).alias("id")).dropna().distinct()
     unknown = absent_from(wanted, release.read(entity.parent.table), ["id"])
-    if checked_parents is not None:
-        unknown = unknown.join(accepted(checked_parents).select("id").distinct(), "id", "left_anti")
+    if parents is not None:
+        unknown = unknown.join(parents.accepted.select("id").distinct(), "id", "left_anti")
     return materialize(unknown.toDF(entity.parent_key))

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loads and streams run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

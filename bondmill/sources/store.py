@@ -52,6 +52,8 @@ class TableStore:
             return Release(self)
         saved = json.loads(self.files.read_text(f"{self.root}/_releases/{name}"))
         tables = {table: Table(**entry) for table, entry in saved["tables"].items()}
+        for table in tables.values():
+            table.folders = [self._from_saved(folder) for folder in table.folders]
         return Release(self, saved["number"], tables, saved["applied_batches"])
 
     def read(self, name: str) -> DataFrame:
@@ -62,7 +64,25 @@ class TableStore:
         """Yield the latest release to edit, and publish it unless the block raises."""
         release = self.latest()
         yield release
-        release.publish()
+        self.publish(release)
+
+    def publish(self, release: Release) -> None:
+        """Show all edits at once. Raises ``FileExistsError`` if another job published first."""
+        tables = {
+            name: {**asdict(table), "folders": [self._to_saved(folder) for folder in table.folders]}
+            for name, table in release.tables.items()
+        }
+        saved = {"number": release.number + 1, "tables": tables, "applied_batches": release.applied_batches}
+        path = f"{self.root}/_releases/{release.number + 1:010d}.json"
+        self.files.create_text(path, json.dumps(saved, indent=1))
+        release.number += 1
+
+    def _to_saved(self, folder: str) -> str:
+        """The store's own folders are saved relative to it, so that it can be copied elsewhere."""
+        return "." + folder.removeprefix(self.root) if folder.startswith(f"{self.root}/") else folder
+
+    def _from_saved(self, folder: str) -> str:
+        return self.root + folder.removeprefix(".") if folder.startswith("./") else folder
 
 
 @dataclass
@@ -75,6 +95,8 @@ class Release:
     applied_batches: dict[str, int] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise FileNotFoundError(f"No table {name} in {self.store.root}")
         return self._read(self.tables[name], self.tables[name].folders)
 
     def is_on_disk(self, name: str) -> bool:
@@ -126,16 +148,9 @@ class Release:
         folders = table.folders + self._write_partitions(name, rows, column)
         table.folders = list({folder.rsplit("/", 1)[1]: folder for folder in folders}.values())
 
-    def publish(self) -> None:
-        """Show all edits at once. Raises ``FileExistsError`` if another job published first."""
-        saved = {
-            "number": self.number + 1,
-            "tables": {name: asdict(table) for name, table in self.tables.items()},
-            "applied_batches": self.applied_batches,
-        }
-        path = f"{self.store.root}/_releases/{self.number + 1:010d}.json"
-        self.store.files.create_text(path, json.dumps(saved, indent=1))
-        self.number += 1
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in many small folders."""
+        self.replace(name, self.read(name).hint("rebalance"), self.tables[name].file_format)
 
     def _new_folder(self, name: str) -> str:
         return f"{self.store.root}/{name}/{self.number + 1:010d}-{uuid.uuid4().hex[:12]}"

@@ -39,7 +39,7 @@ def apply_batch(store: TableStore, job: str, step: BatchStep, batch: DataFrame,
         if number > applied:
             step(release, rows)
             release.applied_batches[job] = number
-            release.publish()
+            store.publish(release)
 
 
 def accumulate(

@@ -39,13 +39,15 @@ def test_a_refresh_replaces_the_tables_but_never_shrinks_the_calendar(spark, sto
 
     paid = {"contrato_id": 7, "data_resgate": "2025-12-01", "valor": Decimal(5)}
     oversized = {"id": 3, "valor": Decimal(10**10)}
-    refresh("first", RUN_DATE, resgates=[{"id": 1, **paid}, {"id": 2, **paid}, {"id": 2}, {"id": None}, oversized])
+    sent = [{"id": 1, **paid}, {"id": 2, **paid}, {"id": 2}, {"id": None}, oversized]
+    refresh("first", RUN_DATE, resgates=sent)
     other_session = spark.newSession()
     view = other_session.table("analytics.fact_resgate")
     assert view.columns == ["contrato_id", "data_resgate", "valor_resgate"]
     assert fetch(view) == [(7, date(2025, 12, 1), 5)] * 2
     assert "data_ref" in store.read(REDEMPTIONS.name).columns
-    assert dict(fetch(store.read(ROWS_LOADED))) == {"clientes": 0, "contratos": 0, "premios": 0, "resgates": 2}
+    loaded = dict(fetch(store.read(ROWS_LOADED)))
+    assert loaded == {"clientes": 0, "contratos": 0, "premios": 0, "resgates": 2}
     reasons = dict(fetch(store.read(QUARANTINE).select("linha", "reason")))
     assert reasons == {3: "repeated_id", 4: "null_id", 5: "amount_overflow"}
 
@@ -90,6 +92,8 @@ def test_report_tables_are_written_in_label_order(spark, store, small_tables):
 @pytest.fixture
 def star(spark) -> Star:
     """Contract 1 has two prizes and three redemptions; one payout of each kind has no contract."""
+    prizes = [{"id": n, "contrato_id": k, "valor": Decimal(7)} for n, k in enumerate([1, 1, 9])]
+    redemptions = [{"id": n, "contrato_id": k} for n, k in enumerate([1, 1, 1, None])]
     return Star.of_warehouse(
         {
             CUSTOMERS: stored(spark, CUSTOMERS, {"id": 1, "estado": "sp"}, {"id": 2, "estado": "RJ"}),
@@ -100,12 +104,8 @@ def star(spark) -> Star:
                 {"id": 2, "cliente_id": 1, "valor_mensal": Decimal(50), "status": "RESGATADO"},
                 {"id": 3, "cliente_id": 2, "status": "ATIVO", "data_inicio": date(2024, 5, 1)},
             ),
-            PRIZES: stored(
-                spark, PRIZES, *({"id": n, "contrato_id": k, "valor": Decimal(7)} for n, k in enumerate([1, 1, 9]))
-            ),
-            REDEMPTIONS: stored(
-                spark, REDEMPTIONS, *({"id": n, "contrato_id": k} for n, k in enumerate([1, 1, 1, None]))
-            ),
+            PRIZES: stored(spark, PRIZES, *prizes),
+            REDEMPTIONS: stored(spark, REDEMPTIONS, *redemptions),
         }
     )
 

@@ -54,7 +54,8 @@ def test_propensity_labels_and_scores_every_dated_contract(spark, awkward_tables
                 WHERE contrato_id = k.id AND data_resgate - data_inicio BETWEEN 0 AND 365) END AS redeemed,
             true AS probability
         FROM fact_contrato AS k WHERE data_inicio IS NOT NULL"""
-    assert_matches_sql(result.withColumn("probability", F.col("probability").between(0, 1)), labels, awkward_tables)
+    in_range = result.withColumn("probability", F.col("probability").between(0, 1))
+    assert_matches_sql(in_range, labels, awkward_tables)
 
 
 def test_propensity_copes_with_training_rows_of_one_outcome(spark, tmp_path):
@@ -82,10 +83,12 @@ def test_everyone_gets_an_income_estimate_that_held_out_incomes_do_not_change(sp
     subsets = """
         SELECT id, CASE WHEN coalesce(renda_mensal, 0) <= 0 THEN 'fill' WHEN id % 5 = 0 THEN 'test'
             ELSE 'train' END AS subset, renda_mensal, true AS estimate FROM dim_cliente"""
-    assert_matches_sql(result.withColumn("estimate", F.col("estimate").between(1e-3, 1e11)), subsets, awkward_tables)
+    in_range = result.withColumn("estimate", F.col("estimate").between(1e-3, 1e11))
+    assert_matches_sql(in_range, subsets, awkward_tables)
     tripled = data.customers.withColumn("renda_mensal", F.expr("renda_mensal * IF(id % 5 = 0, 3, 1)"))
     changed = estimate_incomes(tripled, data.contracts)
-    assert dict(fetch(changed.select("id", "estimate"))) == pytest.approx(dict(fetch(result.select("id", "estimate"))))
+    before, after = (dict(fetch(rows.select("id", "estimate"))) for rows in (result, changed))
+    assert after == pytest.approx(before)
 
 
 def test_segments_are_settled_and_tighter_than_age_groups(spark, medium_tables):
@@ -131,7 +134,9 @@ def test_forecast_beats_last_year_and_ignores_the_future(spark, medium_tables):
     rows = fetch(result)
     assert len(rows) == 12 * len({state for state, month in totals if month.year < 2024})
     assert all(actual == totals.get((state, month), 0) for state, month, actual, _ in rows)
-    naive_error = sum(abs(actual - totals.get((state, month.replace(year=2023)), 0)) for state, month, actual, _ in rows)
+    naive_error = sum(
+        abs(actual - totals.get((state, month.replace(year=2023)), 0)) for state, month, actual, _ in rows
+    )
     assert sum(abs(float(actual) - forecast) for *_, actual, forecast in rows) < naive_error
 
     blind = forecast_by_state(data.contracts.where("year(data_inicio) < 2024"), data.customers, 2024)
@@ -170,7 +175,10 @@ def test_next_type_holds_out_the_last_contract_and_never_looks_at_it(spark, awkw
         QUALIFY earlier_contracts > 0 AND lead(id) OVER bought IS NULL"""
     assert_matches_sql(result.drop("predicted_type"), held_out, awkward_tables)
 
-    used = contracts.where("data_inicio IS NOT NULL AND upper(tipo_titulo) IN ('MENSAL', 'TRIMESTRAL', 'ANUAL')")
+    used = contracts.dropna(subset=["data_inicio"]).where(
+        F.upper("tipo_titulo").isin("MENSAL", "TRIMESTRAL", "ANUAL")
+    )
     is_last = F.lead("id").over(Window.partitionBy("cliente_id").orderBy("data_inicio", "id")).isNull()
     changed = used.withColumn("tipo_titulo", F.when(is_last, "Trimestral").otherwise(F.col("tipo_titulo")))
-    assert_same_rows(fetch(predict_last_purchases(changed).drop("actual_type")), fetch(result.drop("actual_type")))
+    repeated = predict_last_purchases(changed)
+    assert_same_rows(fetch(repeated.drop("actual_type")), fetch(result.drop("actual_type")))

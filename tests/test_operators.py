@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bondmill.operators import skew
+from bondmill.operators import quantiles, skew
 from bondmill.operators.components import component_roots
 from bondmill.operators.dedup import first_per_key, last_per_key
 from bondmill.operators.frames import conform
@@ -45,7 +45,8 @@ def test_conform_drops_unknown_columns_and_adds_absent_ones(spark):
 
 
 def test_one_row_per_key_is_taken_whole(spark):
-    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, None), (1, 3, None), (2, 9, "c")], "id int, n int, v string")
+    values = [(1, 2, "b"), (1, 1, None), (1, 3, None), (2, 9, "c")]
+    rows = spark.createDataFrame(values, "id int, n int, v string")
     assert_same_rows(fetch(first_per_key(rows, ["id"], ["n"])), [(1, 1, None), (2, 9, "c")])
     assert_same_rows(fetch(last_per_key(rows, ["id"], ["n"])), [(1, 3, None), (2, 9, "c")])
 
@@ -105,7 +106,8 @@ def test_sliced_running_aggregates_equal_a_loop(spark, groups, size):
             before = {"value": seen[-1]} if seen else None
             seen.append(row[2])
             known = [number for number in seen if number is not None]
-            expected.append((*row, len(seen), sum(known) if known else None, min(known, default=None), before))
+            total, lowest = (sum(known), min(known)) if known else (None, None)
+            expected.append((*row, len(seen), total, lowest, before))
     assert_same_rows(fetch(result), expected)
 
 
@@ -113,14 +115,17 @@ def test_only_hot_groups_are_sliced_unless_there_are_too_many_to_list(spark, mon
     rows = spark.range(300).selectExpr("id", "IF(id < 200, id % 2, id) AS key")
 
     def split():
-        return [(part.count(), ordering.sliced) for part, ordering in split_by_group_size(rows, ["key"], ["id"])]
+        parts = split_by_group_size(rows, ["key"], ["id"])
+        return [(part.count(), ordering.sliced) for part, ordering in parts]
 
     assert split() == [(100, False), (200, True)]
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
     assert split() == [(300, True)]
 
 
-def test_exact_quantiles_equal_numpy(spark):
+@pytest.mark.parametrize("huge_group", [10**9, 10], ids=["one window", "sliced"])
+def test_exact_quantiles_equal_numpy(spark, monkeypatch, huge_group):
+    monkeypatch.setattr(quantiles, "_HUGE_GROUP", huge_group)
     random = Random(3)
     groups = {
         "wide": [random.lognormvariate(0, 3) for _ in range(30_000)],
@@ -129,17 +134,20 @@ def test_exact_quantiles_equal_numpy(spark):
         "pair": [1.0, 2.0],
         None: [4.0],
     }
-    rows = [(key, value) for key, values in groups.items() for value in values] + [("pair", None), ("none", None)]
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    rows += [("pair", None), ("none", None)]
     wanted = {"lowest": 0, "median": 0.5, "p90": 0.9, "highest": 1}
     result = exact_quantiles(spark.createDataFrame(rows, "key string, x double"), ["key"], "x", wanted)
-    expected = [(key, *map(float, np.quantile(values, list(wanted.values())))) for key, values in groups.items()]
+    shares = list(wanted.values())
+    expected = [(key, *np.quantile(values, shares).tolist()) for key, values in groups.items()]
     assert_same_rows(fetch(result), expected)
 
 
 def test_components_equal_flood_fill(spark):
     random = Random(4)
     chain = random.sample(range(1_000, 1_150), 150)
-    edges = [*zip(chain, chain[1:]), *((-5, n) for n in range(2_000, 2_100)), *((9_999, n) for n in range(3_000, 3_100))]
+    edges = list(zip(chain, chain[1:]))
+    edges += [(-5, n) for n in range(2_000, 2_100)] + [(9_999, n) for n in range(3_000, 3_100)]
     edges += [(random.randrange(200), random.randrange(200)) for _ in range(110)] + [(500, 500), (1, None)]
     root = {node: node for edge in edges if None not in edge for node in edge}
     for one, other in (edge for edge in edges if None not in edge):

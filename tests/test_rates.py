@@ -74,7 +74,9 @@ def test_an_existing_csv_file_serves_as_snapshot_and_a_missing_one_is_empty(stor
     assert fetch(read_snapshot(store, IPCA)) == []
 
 
-@pytest.mark.parametrize("first, last, expected", [(None, None, [1, 2, 3]), (2, None, [2, 3]), (None, 2, [1, 2])])
+@pytest.mark.parametrize(
+    "first, last, expected", [(None, None, [1, 2, 3]), (2, None, [2, 3]), (None, 2, [1, 2])]
+)
 def test_either_end_of_a_period_may_be_open(spark, first, last, expected):
     served = answers(spark, cdi={f"0{day}/01/2024": 10.0 for day in (1, 2, 3)})
     period = [day and date(2024, 1, day) for day in (first, last)]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import shutil
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -57,9 +57,9 @@ def test_a_failed_change_publishes_nothing(spark, store):
 def test_the_second_of_two_writers_fails(spark, store):
     one, other = store.latest(), store.latest()
     one.replace("a", spark.range(1))
-    one.publish()
+    store.publish(one)
     with pytest.raises(FileExistsError):
-        other.publish()
+        store.publish(other)
     assert list(store.latest().tables) == ["a"]
 
 
@@ -73,6 +73,18 @@ def test_added_columns_are_null_in_old_rows_and_survive_truncation(spark, store)
     assert (release.read("t").columns, release.read("t").count()) == (["id", "nome"], 0)
 
 
+def test_a_copy_of_a_store_reads_its_own_files_and_can_be_compacted(spark, store, tmp_path):
+    with store.change() as release:
+        release.replace("t", spark.range(2))
+        release.append("t", spark.range(2, 4))
+    copy = TableStore(spark, str(shutil.copytree(urlparse(store.root).path, tmp_path / "copy")))
+    assert all("/copy/" in file for file in copy.read("t").inputFiles())
+    with copy.change() as release:
+        release.compact("t")
+    assert len(copy.read("t").inputFiles()) == 1
+    assert sorted(fetch(copy.read("t"))) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     def folder(rows):
         return Path(urlparse(rows.inputFiles()[0]).path).parent
@@ -152,7 +164,9 @@ def test_bad_elements_spare_their_neighbours_but_bad_bodies_give_nothing(spark):
     good = '{"data": "02/01/2024", "valor": 1.5e1}'
     bodies = [f'[{{"a": 1, "a": 2}}, 3, {good}]', good, f"[{good},]", f"[{good}]}}", f"[{good}], [1]"]
     bodies += [f'[{good}, {{"valor": NaN}}]', f'[{good}], "more": []', f"[{good}]}} []"]
-    answers = [{"resposta_id": n, "serie": 12, "http_status": 200, "corpo": body} for n, body in enumerate(bodies)]
+    answers = [
+        {"resposta_id": n, "serie": 12, "http_status": 200, "corpo": body} for n, body in enumerate(bodies)
+    ]
     assert fetch(parse_answers(frame(spark, ANSWER_LAYOUT, answers))) == [(0, 3, 12, date(2024, 1, 2), 15.0)]
 
 

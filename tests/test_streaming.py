@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from bondmill.model import CONTRACTS, REDEMPTIONS
 from bondmill.plans.warehouse.quarantine import QUARANTINE
 from bondmill.sources.rate_answers import ANSWER_LAYOUT
-from bondmill.sources.store import Release
+from bondmill.sources.store import TableStore
 from bondmill.streaming.confirmations import confirmation_status
 from bondmill.streaming.contracts import MONTHLY_TOTALS, STATUS_TOTALS
 from bondmill.streaming.jobs import ANSWER_FEED, open_job
@@ -42,21 +43,22 @@ def update(line, number, value=10, hours=0.0, **others) -> dict:
 @pytest.mark.parametrize("is_published", [False, True], ids=["before publishing", "after publishing"])
 @pytest.mark.parametrize("job", ["contract-load", "monthly-contributions"])
 def test_a_crash_neither_loses_nor_doubles_a_batch(spark, store, catch_up, monkeypatch, job, is_published):
-    publish = Release.publish
+    publish = TableStore.publish
 
-    def crash(release):
+    def crash(store, release):
         if is_published:
-            publish(release)
+            publish(store, release)
         raise OSError("made-up crash")
 
     catch_up(job, contratos=records(spark, CONTRACTS, update(2, 1, 99), update(1, 1, 1)))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(Release, "publish", crash)
+        patch.setattr(TableStore, "publish", crash)
         catch_up(job, contratos=records(spark, CONTRACTS, update(3, 1, 99), update(4, 2, 2), update(5, None)))
     catch_up(job, contratos=records(spark, CONTRACTS, update(6, 2, 99), update(7, 3, 4, hours=-9_000)))
 
     if job == "contract-load":
-        assert sorted(fetch(store.read(CONTRACTS.table).select("id", "valor_mensal"))) == [(1, 1), (2, 2), (3, 4)]
+        loaded = store.read(CONTRACTS.table).select("id", "valor_mensal")
+        assert sorted(fetch(loaded)) == [(1, 1), (2, 2), (3, 4)]
         assert fetch(store.read(QUARANTINE).select("linha")) == [(5,)]
     else:
         assert fetch(store.read(MONTHLY_TOTALS)) == [(date(2025, 1, 1), 3, 7)]
@@ -95,10 +97,8 @@ def test_a_confirmation_may_arrive_before_with_or_after_its_payment(spark, store
 
 def test_rate_answers_may_arrive_out_of_order_and_twice(spark, store, catch_up):
     def series_after(*numbers):
-        rows = [
-            {"resposta_id": n, "serie": 12, "http_status": 200, "corpo": f'[{{"data":"02/01/2024","valor":{n}}}]'}
-            for n in numbers
-        ]
+        bodies = [(n, json.dumps([{"data": "02/01/2024", "valor": n}])) for n in numbers]
+        rows = [{"resposta_id": n, "serie": 12, "http_status": 200, "corpo": body} for n, body in bodies]
         failed = {"resposta_id": 99, "serie": 12, "http_status": 500}
         catch_up("rate-series", **{ANSWER_FEED: frame(spark, ANSWER_LAYOUT, [*rows, failed])})
         return fetch(store.read(SERIES).select("valor", "resposta_id", "answers"))

@@ -25,7 +25,10 @@ def column(rows, name: str) -> list:
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 @pytest.mark.parametrize(
     "query, per_600, eligible",
-    [(queries.prize_draw_sample, 249, "true"), (queries.redeemed_contract_sample, 199, "status = 'RESGATADO'")],
+    [
+        (queries.prize_draw_sample, 249, "true"),
+        (queries.redeemed_contract_sample, 199, "status = 'RESGATADO'"),
+    ],
 )
 def test_samples_are_uniform_with_replacement(spark, request, tables, query, per_600, eligible):
     folder = request.getfixturevalue(tables)
@@ -50,7 +53,8 @@ def test_a_generated_portfolio_has_the_demo_distributions(spark):
 
     assert set(customers.idade) == set(range(18, 76)) and set(customers.estado) == set(generator.STATES)
     assert set(column(age_band_verdicts(delivery[CUSTOMERS]), "verdict")) == {"ok"}
-    assert all(min(abs(income - base) for base in generator.INCOMES) <= 500 for income in customers.renda_mensal)
+    jitters = [min(abs(income - base) for base in generator.INCOMES) for income in customers.renda_mensal]
+    assert max(jitters) <= 500
     assert contracts.id.min() == 1001 and set(contracts.cliente_id) <= set(customers.id)
     assert set(contracts.valor_mensal) == set(generator.CONTRIBUTIONS)
     shares = contracts.status.value_counts(normalize=True).to_dict()
@@ -58,7 +62,8 @@ def test_a_generated_portfolio_has_the_demo_distributions(spark):
 
     assert set(tables[PRIZES].contrato_id) <= set(contracts.id)
     assert set(tables[REDEMPTIONS].contrato_id) <= set(contracts.id[contracts.status == "RESGATADO"])
-    assert tables[PRIZES].valor.between(1_000, 150_000).all() and tables[REDEMPTIONS].valor.between(200, 8_000).all()
+    assert tables[PRIZES].valor.between(1_000, 150_000).all()
+    assert tables[REDEMPTIONS].valor.between(200, 8_000).all()
     paid_on = tables[REDEMPTIONS].data_resgate
     assert (paid_on.min(), paid_on.max()) == (date(2024, 12, 31), AS_OF)
 

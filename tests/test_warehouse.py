@@ -32,7 +32,8 @@ TABLES = [*(entity.table for entity in ENTITIES), KPI_TABLE]
 
 
 def contract(number, customer=1, value="10", start="2025-01-15", **others) -> dict:
-    return {"id": number, "cliente_id": customer, "valor_mensal": Decimal(value), "data_inicio": start, **others}
+    terms = {"valor_mensal": Decimal(value), "data_inicio": start}
+    return {"id": number, "cliente_id": customer, **terms, **others}
 
 
 def contents(store: TableStore, tables=(*TABLES, QUARANTINE)) -> dict:
@@ -56,7 +57,8 @@ def fail(*_):
 def warehouse(spark, store) -> TableStore:
     """Customer 1 with contract 10 of December 2024."""
     old = contract(10, start=date(2024, 12, 5), status="ATIVO")
-    import_tables(store, {CUSTOMERS: stored(spark, CUSTOMERS, {"id": 1}), CONTRACTS: stored(spark, CONTRACTS, old)})
+    tables = {CUSTOMERS: stored(spark, CUSTOMERS, {"id": 1}), CONTRACTS: stored(spark, CONTRACTS, old)}
+    import_tables(store, tables)
     return store
 
 
@@ -120,7 +122,8 @@ def test_a_missing_file_stops_the_job_before_it_truncates(warehouse, dirty, tmp_
 
 def test_one_violation_leaves_the_warehouse_untouched_and_is_reported(spark, warehouse, tmp_path):
     before = contents(warehouse)
-    write_delivery(delivery_of(spark, clientes=[{"id": 2}], resgates=[{"id": 1, "contrato_id": 99}]), str(tmp_path))
+    delivery = delivery_of(spark, clientes=[{"id": 2}], resgates=[{"id": 1, "contrato_id": 99}])
+    write_delivery(delivery, str(tmp_path))
     with pytest.raises(DeliveryRejected):
         run_warehouse_job(warehouse, str(tmp_path), truncate=True, all_or_nothing=True)
     assert contents(warehouse) == before
@@ -128,7 +131,8 @@ def test_one_violation_leaves_the_warehouse_untouched_and_is_reported(spark, war
 
 
 def test_the_parent_of_a_stored_id_is_no_violation(spark, warehouse):
-    attempt = load_all_or_nothing(warehouse, delivery_of(spark, contratos=[contract(10, customer=99), contract(11)]))
+    delivery = delivery_of(spark, contratos=[contract(10, customer=99), contract(11)])
+    attempt = load_all_or_nothing(warehouse, delivery)
     assert attempt.committed and ids(warehouse, CONTRACTS.table) == [10, 11]
     assert_kpi_matches_contracts(warehouse)
 
@@ -150,7 +154,7 @@ def test_a_load_stopped_midway_is_consistent_and_finishes_from_disk_alone(spark,
     assert_kpi_matches_contracts(restarted)
 
 
-def test_a_failing_report_is_logged_and_the_load_stays(spark, warehouse, dirty, tmp_path, monkeypatch, caplog):
+def test_a_failing_report_is_only_logged(spark, warehouse, dirty, tmp_path, monkeypatch, caplog):
     write_delivery(dirty, str(tmp_path))
     monkeypatch.setattr(job, "publish_report", fail)
     run_warehouse_job(warehouse, str(tmp_path), report_to=TableStore(spark, str(tmp_path / "report")))
@@ -186,15 +190,16 @@ def test_a_feed_rewrites_only_the_kpi_months_it_touches(spark, warehouse):
 
 
 def test_a_merge_takes_the_latest_record_once_and_survives_a_failure(spark, warehouse, monkeypatch):
-    later = SENT + timedelta(days=1)
-    sent = records(spark, CONTRACTS, contract(10, value="99", enviado_em=later), contract(10, value="5"), contract(11))
+    latest = contract(10, value="99", enviado_em=SENT + timedelta(days=1))
+    sent = records(spark, CONTRACTS, latest, contract(10, value="5"), contract(11))
     before = contents(warehouse)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(merge, "rebuild_kpi", fail)
         merge_contracts(warehouse, sent)
     assert contents(warehouse) == before
 
-    assert dict(fetch(merge_contracts(warehouse, sent).select("id", "outcome"))) == {10: "updated", 11: "inserted"}
+    outcomes = merge_contracts(warehouse, sent).select("id", "outcome")
+    assert dict(fetch(outcomes)) == {10: "updated", 11: "inserted"}
     merged = contents(warehouse)
     assert merged[KPI_TABLE] == [(date(2025, 1, 1), 109)]
     assert merge_contracts(warehouse, sent).isEmpty() and contents(warehouse) == merged
@@ -202,7 +207,8 @@ def test_a_merge_takes_the_latest_record_once_and_survives_a_failure(spark, ware
 
 def test_upgrading_twice_adds_columns_once_and_rewrites_nothing(spark, store):
     release = store.latest()
-    release.replace(CUSTOMERS.table, stored(spark, CUSTOMERS, {"id": 1}).select("id", "nome", "estado", "data_inicio"))
+    old = stored(spark, CUSTOMERS, {"id": 1}).select("id", "nome", "estado", "data_inicio")
+    release.replace(CUSTOMERS.table, old)
     folders = list(release.tables[CUSTOMERS.table].folders)
     for _ in range(2):
         upgrade_tables(release)

@@ -67,8 +67,13 @@ class Ordering:
         """The rows with one more column for each running aggregate."""
         if not self.sliced:
             return self._within(rows, self.groups, columns)
-        slices = rows.repartitionByRange(*self.groups, *self.order)
-        slices = slices.withColumn("_slice", F.spark_partition_id())
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = (
+            rows.repartitionByRange(*self.groups, *self.order)
+            .withColumn("_slice", F.spark_partition_id())
+            # The window's own hash partitioning would put several slices in one task.
+            .repartitionById(partitions, "_slice")
+        )
         # Slice bounds come from a sample, so they are pinned before two plans rely on them.
         local = materialize(self._within(slices, ["_slice", *self.groups], columns))
         local = local.withColumn("_group", F.struct(*self.groups))

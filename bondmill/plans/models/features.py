@@ -18,23 +18,24 @@ def log_of_positive(amount: str) -> Column:
     return F.when(F.col(amount) > 0, F.log(amount))
 
 
-def with_gap_flag(value: Column) -> Column:
+def with_gap_flag(value: Column) -> list[Column]:
     """The value or 0, and a flag by which a linear model learns its own stand-in for null."""
-    return F.array(F.coalesce(value, F.lit(0.0)), value.isNull().cast("double"))
+    return [F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")]
 
 
-def one_hot(text: str, values: Sequence[str]) -> Column:
+def one_hot(text: str, values: Sequence[str]) -> list[Column]:
     """An indicator per listed value, ignoring case. Anything else is all zeros."""
     spelled = F.upper(text)
-    return F.array(*(spelled.eqNullSafe(value.upper()) for value in values)).cast("array<double>")
+    return [spelled.eqNullSafe(value.upper()).cast("double") for value in values]
 
 
-def age_curve() -> Column:
+def age_curve() -> list[Column]:
     """A parabola in decades from middle age. An impossible age counts as missing."""
-    decades = F.when(F.col("idade").between(YOUNGEST, OLDEST), (F.col("idade") - 45) / 10)
-    return F.array_append(with_gap_flag(decades), F.coalesce(decades * decades, F.lit(0.0)))
+    age = F.col("idade")
+    decades, is_missing = with_gap_flag(F.when(age.between(YOUNGEST, OLDEST), (age - 45) / 10))
+    return [decades, decades * decades, is_missing]
 
 
-def feature_vector(*blocks: Column) -> Column:
-    """Arrays of doubles joined into the vector that Spark's learners take."""
-    return array_to_vector(F.concat(*blocks))
+def feature_vector(features: Sequence[Column]) -> Column:
+    """The features as the vector that Spark's learners take."""
+    return array_to_vector(F.array(*features))

@@ -35,18 +35,18 @@ def estimate_incomes(customers: DataFrame, contracts: DataFrame) -> DataFrame:
         .when(F.col("id") % HOLDOUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    features = feature_vector(
-        age_curve(),
-        one_hot("estado", STATES),
-        with_gap_flag(F.col("log_contracts")),
-        with_gap_flag(F.col("log_contribution")),
-    )
+    features = [
+        *age_curve(),
+        *one_hot("estado", STATES),
+        *with_gap_flag(F.col("log_contracts")),
+        *with_gap_flag(F.col("log_contribution")),
+    ]
     described = materialize(
         customers.select("id", "idade", "estado", "renda_mensal")
         .join(holdings, "id", "left")
         .withColumn("label", log_of_positive("renda_mensal"))
         .withColumn("subset", subset)
-    ).withColumn("features", features)
+    ).withColumn("features", feature_vector(features))
 
     shown = ["id", "subset", "renda_mensal"]
     training = described.where(F.col("subset") == "train")

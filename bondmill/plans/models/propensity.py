@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.model import BOND_TYPES
@@ -57,23 +56,29 @@ def labelled_contracts(
 
 def train_propensity(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to labelled contracts and save it to a new folder."""
-    training = _with_features(examples).withColumn("label", F.col("redeemed").cast("double"))
+    training = spread_if_small(examples).select(
+        feature_vector(_features()).alias("features"), F.col("redeemed").cast("double").alias("label")
+    )
     learner = LogisticRegression(family="binomial", regParam=0.001, tol=1e-5, maxIter=50)
     learner.fit(training).save(model_path)
 
 
 def score_propensity(contracts: DataFrame, model_path: str) -> DataFrame:
-    """Add the ``probability`` that a saved model gives each contract."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(contracts))
-    return scored.select(*contracts.columns, vector_to_array("probability")[1].alias("probability"))
+    """Add the ``probability`` that a saved model gives each contract.
+
+    As a column expression the model runs in generated code, with no vector built per row.
+    """
+    model = LogisticRegressionModel.load(model_path)
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(_features(), weights, strict=True))
+    return contracts.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def redemption_probabilities(
     contracts: DataFrame, redemptions: DataFrame, customers: DataFrame, test_year: int, model_path: str
 ) -> DataFrame:
     """Learn from contracts started before ``test_year`` and score all; with none, give even odds."""
-    labelled = labelled_contracts(contracts, redemptions, customers, test_year)
-    labelled = spread_if_small(materialize(labelled))
+    labelled = materialize(labelled_contracts(contracts, redemptions, customers, test_year))
     examples = labelled.where(F.col("subset") == "train")
     if examples.isEmpty():
         scored = labelled.withColumn("probability", F.lit(0.5))
@@ -83,12 +88,11 @@ def redemption_probabilities(
     return scored.select("contrato_id", "subset", "redeemed", "probability")
 
 
-def _with_features(contracts: DataFrame) -> DataFrame:
-    features = feature_vector(
-        with_gap_flag(log_of_positive("valor_mensal") - _USUAL_LOG_CONTRIBUTION),
-        with_gap_flag(log_of_positive("renda_mensal") - _USUAL_LOG_INCOME),
-        age_curve(),
-        one_hot("tipo_titulo", BOND_TYPES),
-        one_hot("estado", STATES),
-    )
-    return contracts.withColumn("features", features)
+def _features() -> list[Column]:
+    return [
+        *with_gap_flag(log_of_positive("valor_mensal") - _USUAL_LOG_CONTRIBUTION),
+        *with_gap_flag(log_of_positive("renda_mensal") - _USUAL_LOG_INCOME),
+        *age_curve(),
+        *one_hot("tipo_titulo", BOND_TYPES),
+        *one_hot("estado", STATES),
+    ]

@@ -30,6 +30,6 @@ def segment_customers(
     varying = [(value - mean) / spread for value, (mean, spread) in zip(features, scales) if spread]
     if not varying:
         return people.select("id", "contratos", F.lit(1).alias("segment"))
-    points = people.withColumn("features", feature_vector(F.array(*varying)))
+    points = people.withColumn("features", feature_vector(varying))
     model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100).fit(points)
     return model.transform(points).select("id", "contratos", (F.col("prediction") + 1).alias("segment"))

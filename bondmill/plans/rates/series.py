@@ -24,7 +24,8 @@ def observations(answers: DataFrame) -> DataFrame:
 
 def current_values(observed: DataFrame) -> DataFrame:
     """Per series and date, the value from the newest answer; within that answer, the first."""
-    precedence = F.struct("resposta_id", -F.col("element_no"))
+    # One number rather than a struct, so that Spark aggregates in a hash table instead of sorting.
+    precedence = F.col("resposta_id").cast("decimal(19,0)") * 2**31 - F.col("element_no")
     return observed.groupBy("serie", "data").agg(F.max_by("valor", precedence).alias("valor"))
 
 

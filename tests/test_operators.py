@@ -111,6 +111,12 @@ def test_sliced_running_aggregates_equal_a_loop(spark, groups, size):
     assert_same_rows(fetch(result), expected)
 
 
+def test_one_huge_group_is_ranked_in_even_tasks(spark):
+    ranked = Ordering(["key"], ["id"]).add(spark.range(8_000).withColumn("key", F.lit(1)), n=running_count())
+    written_by_each_task = [spark.read.parquet(file).count() for file in ranked.inputFiles()]
+    assert len(written_by_each_task) == 8 and max(written_by_each_task) < 1_300
+
+
 def test_only_hot_groups_are_sliced_unless_there_are_too_many_to_list(spark, monkeypatch):
     rows = spark.range(300).selectExpr("id", "IF(id < 200, id % 2, id) AS key")
 

@@ -38,7 +38,7 @@ from bondmill.streaming.jobs import JOBS, open_job
 
 log = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, Namespace], "DataFrame | None"]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def generate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -125,12 +125,13 @@ def export(spark: SparkSession, args: Namespace) -> None:
         print(view.name, *exports.latest().tables[view.name].folders)
 
 
-def stream(spark: SparkSession, args: Namespace) -> None:
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a continuous job on the Parquet files that land under a folder."""
     warehouse = TableStore(spark, args.warehouse) if args.warehouse else None
-    writer = open_job(args.job, TableStore(spark, args.store), args.landing, warehouse)
+    store = TableStore(spark, args.store)
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    open_job(args.job, store, args.landing, warehouse).trigger(**trigger).start().awaitTermination()
+    return JOBS[args.job].result(store.latest())
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

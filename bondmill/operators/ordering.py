@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bondmill.operators.sizing import partitions_for
 from bondmill.operators.skew import find_hot_keys
 from bondmill.sources.scratch import materialize
 
@@ -67,9 +68,9 @@ class Ordering:
         """The rows with one more column for each running aggregate."""
         if not self.sliced:
             return self._within(rows, self.groups, columns)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = partitions_for(rows)
         slices = (
-            rows.repartitionByRange(*self.groups, *self.order)
+            rows.repartitionByRange(partitions, *self.groups, *self.order)
             .withColumn("_slice", F.spark_partition_id())
             # The window's own hash partitioning would put several slices in one task.
             .repartitionById(partitions, "_slice")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondmill.operators.ordering import Ordering, running_min, running_sum
+from bondmill.operators.frames import union_all
+from bondmill.operators.ordering import running_min, running_sum, split_by_group_size
 
 
 def count_nearby(
@@ -42,12 +43,14 @@ def count_nearby(
     if radius <= 0:
         raise ValueError("The radius must be positive")
     is_event = ~F.col("is_probe")
+    seen = {
+        "matches": running_sum(is_event.cast("int")),
+        "first_match": running_min(F.when(is_event, F.col(row_id))),
+    }
+    both = sweeps(probes, True).unionByName(sweeps(events, False))
     # Events sort before probes of the same moment, which includes both ends of the window.
-    swept = Ordering([*keys, "block", "direction"], ["progress", "is_probe", row_id]).add(
-        sweeps(probes, True).unionByName(sweeps(events, False)),
-        matches=running_sum(is_event.cast("int")),
-        first_match=running_min(F.when(is_event, F.col(row_id))),
-    )
+    parts = split_by_group_size(both, [*keys, "block", "direction"], ["progress", "is_probe", row_id])
+    swept = union_all(ordering.add(part, **seen) for part, ordering in parts)
     return (
         swept.where(F.col("is_probe") & (F.col("matches") > 0))
         .groupBy(row_id)

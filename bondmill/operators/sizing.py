@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Estimates count compressed bytes, which take about eight times as much room in a task.
+_PARTITION_BYTES = 8 * 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate: about the file size for scans, and far too much after a join."""
@@ -15,14 +18,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def split_bytes(rows: DataFrame) -> int:
+    """How much of a file one task of the frame's session is meant to read."""
+    return _settings(rows).filesMaxPartitionBytes()
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count for shuffles that Spark cannot merge at run time.
+
+    It is the session's setting, or fewer, down to one per core, if the rows are too few to fill them.
+    """
+    needed = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _PARTITION_BYTES)
+    return min(needed, _settings(rows).numShufflePartitions())
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of costly parsing, if their scan is too small to use them all.
 
     A large input already has enough splits and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _settings(rows).filesMaxPartitionBytes()
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * split_bytes(rows) else rows
 
 
 def _settings(rows: DataFrame):

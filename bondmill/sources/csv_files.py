@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bondmill.model import Layout, ddl
+from bondmill.operators.sizing import estimated_bytes, split_bytes
 from bondmill.sources.files import FileSystem
 
 _DIALECT = {
@@ -15,8 +17,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Quoted fields may span lines, so a file is read by one task: large tables need many part files.
-_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_READING = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 _WRITING = {**_DIALECT, "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -27,7 +28,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
     """Read files whose headers are exactly the declared layout."""
-    return spark.read.schema(ddl(layout)).options(**_READING).csv(list(paths))
+    return spark.read.schema(ddl(layout)).options(**_READING, multiLine=True).csv(list(paths))
 
 
 def read_csv_by_header(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
@@ -37,4 +38,17 @@ def read_csv_by_header(spark: SparkSession, path: str, *, infer_types: bool = Fa
     """
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"No such CSV file: {path}")
-    return spark.read.options(**_READING, inferSchema=infer_types).csv(path)
+    whole_files = not (_has_huge_file(spark, path) and _has_one_record_per_line(spark, path))
+    return spark.read.options(**_READING, multiLine=whole_files, inferSchema=infer_types).csv(path)
+
+
+def _has_huge_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    limit = split_bytes(files)
+    return estimated_bytes(files) > limit and not files.where(F.col("length") > limit).isEmpty()
+
+
+def _has_one_record_per_line(spark: SparkSession, path: str) -> bool:
+    """Only then can several tasks share a file. A field that spans lines leaves a quote unpaired."""
+    unpaired = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return spark.read.text(path).where(unpaired).isEmpty()

@@ -64,12 +64,13 @@ def _strict_cast(name: str, kind: str, entity: Entity) -> Column:
 def _numbered(records: DataFrame) -> DataFrame:
     """Number records from 1, by file name and then by position in the file.
 
-    One task reads a whole file, so its positions are consecutive. The offsets have one row per
-    file, no more than the listing that Spark already holds in memory.
+    Positions are consecutive within each split of a file. The offsets have one row per split, no
+    more than the listing that Spark already holds in memory.
     """
-    place = {"_file": F.input_file_name(), "_position": F.monotonically_increasing_id()}
-    located = materialize(records.withColumns(place))
-    files = located.groupBy("_file").agg(F.count("*").alias("size"), F.max("_position").alias("end"))
-    offset = F.sum("size").over(Window.orderBy("_file")) - F.col("end")
-    numbered = located.join(F.broadcast(files.select("_file", offset.alias("_offset"))), "_file")
+    split = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"))
+    position = F.monotonically_increasing_id()
+    located = materialize(records.withColumns({"_split": split, "_position": position}))
+    splits = located.groupBy("_split").agg(F.count("*").alias("size"), F.max("_position").alias("end"))
+    offset = F.sum("size").over(Window.orderBy("_split")) - F.col("end")
+    numbered = located.join(F.broadcast(splits.select("_split", offset.alias("_offset"))), "_split")
     return numbered.select((F.col("_position") + F.col("_offset")).alias("linha"), *records.columns)

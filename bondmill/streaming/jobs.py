@@ -2,33 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from bondmill.model import CONTRACTS, ENTITIES, PRIZES, REDEMPTIONS
 from bondmill.sources.rate_answers import ANSWER_LAYOUT
-from bondmill.sources.store import TableStore
-from bondmill.streaming.confirmations import track_confirmations
+from bondmill.sources.store import Release, TableStore
+from bondmill.streaming.confirmations import confirmation_status, track_confirmations
 from bondmill.streaming.contracts import (
+    MONTHLY_TOTALS,
+    STATUS_TOTALS,
     load_contracts,
     track_monthly_contributions,
     track_status_totals,
 )
 from bondmill.streaming.feeds import read_feed
-from bondmill.streaming.monitor import monitor_feeds
-from bondmill.streaming.prizes import track_prizes_by_state
-from bondmill.streaming.rates import track_rate_series
+from bondmill.streaming.monitor import FEED_HEALTH, monitor_feeds
+from bondmill.streaming.prizes import PRIZE_TOTALS, track_prizes_by_state
+from bondmill.streaming.rates import SERIES, track_rate_series
 
 ANSWER_FEED = "respostas"
 FEED_LAYOUTS = {entity.name: entity.raw_layout for entity in ENTITIES} | {ANSWER_FEED: ANSWER_LAYOUT}
 
+
+@dataclass(frozen=True)
+class Job:
+    """How to build a job's writer, the feeds that it takes, and how to read its result."""
+
+    writer: Callable[..., DataStreamWriter]
+    feeds: Sequence[str]
+    result: Callable[[Release], DataFrame]
+
+
+def _table(name: str) -> Callable[[Release], DataFrame]:
+    return lambda release: release.read(name)
+
+
 JOBS = {
-    "contract-load": (load_contracts, [CONTRACTS.name]),
-    "monthly-contributions": (track_monthly_contributions, [CONTRACTS.name]),
-    "status-totals": (track_status_totals, [CONTRACTS.name]),
-    "prizes-by-state": (track_prizes_by_state, [PRIZES.name]),
-    "redemption-confirmation": (track_confirmations, [REDEMPTIONS.name, CONTRACTS.name]),
-    "rate-series": (track_rate_series, [ANSWER_FEED]),
-    "delivery-monitor": (monitor_feeds, [entity.name for entity in ENTITIES]),
+    "contract-load": Job(load_contracts, [CONTRACTS.name], _table(CONTRACTS.table)),
+    "monthly-contributions": Job(track_monthly_contributions, [CONTRACTS.name], _table(MONTHLY_TOTALS)),
+    "status-totals": Job(track_status_totals, [CONTRACTS.name], _table(STATUS_TOTALS)),
+    "prizes-by-state": Job(track_prizes_by_state, [PRIZES.name], _table(PRIZE_TOTALS)),
+    "redemption-confirmation": Job(
+        track_confirmations, [REDEMPTIONS.name, CONTRACTS.name], confirmation_status
+    ),
+    "rate-series": Job(track_rate_series, [ANSWER_FEED], _table(SERIES)),
+    "delivery-monitor": Job(monitor_feeds, [entity.name for entity in ENTITIES], _table(FEED_HEALTH)),
 }
 
 
@@ -39,8 +61,8 @@ def open_job(
 
     Prizes are looked up in ``warehouse``, or in ``store`` itself if none is given.
     """
-    job, feeds = JOBS[name]
-    streams = [read_feed(store.spark, f"{landing}/{feed}", FEED_LAYOUTS[feed]) for feed in feeds]
-    if job is track_prizes_by_state:
-        return job(store, *streams, warehouse=warehouse or store)
-    return job(store, *streams)
+    job = JOBS[name]
+    streams = [read_feed(store.spark, f"{landing}/{feed}", FEED_LAYOUTS[feed]) for feed in job.feeds]
+    if job.writer is track_prizes_by_state:
+        return job.writer(store, *streams, warehouse=warehouse or store)
+    return job.writer(store, *streams)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from bondmill.concurrency import for_each_frame
+from bondmill.operators.sizing import partitions_for
+from bondmill.session import temporary_settings
 from bondmill.sources.replay import REPLAY_PARTS, consecutive_parts
 from bondmill.sources.scratch import scratch_path, scratch_scope
 from bondmill.sources.store import TableStore
@@ -26,6 +28,8 @@ def replay(
     The job stops when it has caught up and resumes from its checkpoint, as a scheduled job would.
     """
     spark = store.spark
+    # A stream keeps one state store per shuffle partition, however little is in it.
+    state_partitions = {"spark.sql.shuffle.partitions": str(max(map(partitions_for, archives)))}
     with scratch_scope():
         feeds = {scratch_path(spark, "landing"): archive for archive in archives}
         pieces = for_each_frame(feeds, lambda _, archive: consecutive_parts(archive, position, parts))
@@ -33,5 +37,7 @@ def replay(
             landing = {folder: pieces[folder][part] for folder in feeds}
             for_each_frame(landing, lambda folder, rows: rows.write.mode("append").parquet(folder))
             streams = [read_feed(spark, folder, dict(rows.dtypes)) for folder, rows in feeds.items()]
-            job(store, *streams).trigger(availableNow=True).start().awaitTermination()
+            with temporary_settings(spark, state_partitions):
+                running = job(store, *streams).trigger(availableNow=True).start()
+            running.awaitTermination()
     return store

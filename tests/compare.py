@@ -47,12 +47,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert same, f"{got} != {wanted}"
 
 
+def _is_inexact(value: object) -> bool:
+    return isinstance(value, float) and math.isfinite(value)
+
+
 def _exact_first(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    return [repr(value) for value in row if not _is_inexact(value)], list(filter(_is_inexact, row))
 
 
 def _is_close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
+    if _is_inexact(got) and _is_inexact(wanted):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12)
-    return got == wanted
+    return got == wanted or repr(got) == repr(wanted) == "nan"

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bondmill.operators.skew import HOT_KEY_ROWS_SETTING
-from bondmill.session import build_session
+from bondmill.session import build_session, temporary_settings
 from bondmill.sources.store import TableStore
-from tests.tables import awkward_rows, settings, write_tables
+from tests.tables import awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,7 @@ def as_if_large(spark) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         HOT_KEY_ROWS_SETTING: "20",
     }
-    with settings(spark, large):
+    with temporary_settings(spark, large):
         yield
 
 

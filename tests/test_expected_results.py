@@ -8,8 +8,8 @@ import importlib.util
 import pytest
 
 from bondmill.catalog import QUERIES
+from bondmill.session import temporary_settings
 from tests.compare import assert_matches_sql, fetch
-from tests.tables import settings
 
 
 def expected_sql(name: str) -> str | None:
@@ -31,7 +31,7 @@ def test_matches_sql_on_realistic_tables(spark, small_tables, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql_on_awkward_tables_in_any_time_zone(spark, awkward_tables, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         result = QUERIES[name](spark, awkward_tables)
         assert assert_matches_sql(result, expected_sql(name), awkward_tables) > 0
 

@@ -26,9 +26,9 @@ from bondmill.operators.ordering import (
 from bondmill.operators.proximity import count_nearby
 from bondmill.operators.quantiles import exact_quantiles
 from bondmill.operators.sampling import draw_with_replacement
+from bondmill.session import temporary_settings
 from bondmill.sources.scratch import materialize
 from tests.compare import assert_same_rows, fetch
-from tests.tables import settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -69,7 +69,7 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark, hot_key):
 
 def test_a_few_rows_meet_a_large_table_without_shuffling_it(spark):
     rows, table = materialize(spark.range(-2, 3)), materialize(spark.range(300_000))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         absent = absent_from(rows, table, ["id"])
         assert sorted(fetch(absent)) == [(-2,), (-1,)]
         assert "LeftSemi, BuildRight" in absent._jdf.queryExecution().executedPlan().toString()
@@ -114,7 +114,8 @@ def test_sliced_running_aggregates_equal_a_loop(spark, groups, size):
 def test_one_huge_group_is_ranked_in_even_tasks(spark):
     ranked = Ordering(["key"], ["id"]).add(spark.range(8_000).withColumn("key", F.lit(1)), n=running_count())
     written_by_each_task = [spark.read.parquet(file).count() for file in ranked.inputFiles()]
-    assert len(written_by_each_task) == 8 and max(written_by_each_task) < 1_300
+    tasks = min(8, spark.sparkContext.defaultParallelism)
+    assert len(written_by_each_task) == tasks and max(written_by_each_task) < 1.3 * 8_000 / tasks
 
 
 def test_only_hot_groups_are_sliced_unless_there_are_too_many_to_list(spark, monkeypatch):

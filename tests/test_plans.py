@@ -52,7 +52,8 @@ def test_top_winners_are_cut_before_the_shuffle(plan):
 
 
 def test_measures_read_only_the_columns_they_use(plan):
-    columns = re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan("measures_overall"))))
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan("measures_overall"))
+    columns = re.findall(r"(\w+):", " ".join(scans))
     assert sorted(columns) == ["contrato_id", "contrato_id", "id", "status", "valor", "valor_mensal"]
 
 

@@ -16,6 +16,7 @@ import pytest
 
 from bondmill.concurrency import for_each_frame
 from bondmill.model import CUSTOMERS, PRIZES
+from bondmill.session import temporary_settings
 from bondmill.sources.csv_files import read_csv, read_csv_by_header, write_csv
 from bondmill.sources.csv_text import FILE_LAYOUT, parse_records
 from bondmill.sources.delivery import read_delivery
@@ -137,6 +138,18 @@ def test_part_files_are_numbered_in_name_order(spark, tmp_path):
     assert sorted(fetch(records.select("linha", "id"))) == [(n, n) for n in range(1, 510)]
 
 
+@pytest.mark.parametrize("name, is_split", [('Ana ""A"", B', True), ("Ana\nB", False)])
+def test_a_huge_file_is_shared_by_tasks_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    path = tmp_path / "clientes.csv"
+    path.write_text("".join(["id,nome\n", *(f'{n},"{name}"\n' for n in range(1, 1_001))]))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        tasks = read_csv_by_header(spark, str(path)).selectExpr("spark_partition_id()").distinct().count()
+        records = read_delivery(spark, str(tmp_path), [CUSTOMERS])[CUSTOMERS]
+    assert (tasks > 1) == is_split
+    expected = [(n, n, name.replace('""', '"')) for n in range(1, 1_001)]
+    assert sorted(fetch(records.select("linha", "id", "nome"))) == expected
+
+
 @pytest.mark.parametrize(
     "record, complaint", [('1,"12,50"', "valor is not a"), ("1.5,2", "id is not a"), ("1,2,3", "premios.csv")]
 )

@@ -261,7 +261,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.write.parquet(args.out)
             elif result is not None:
                 result.show(50, truncate=60)
-    except (FileNotFoundError, DeliveryRejected) as problem:
+    except (FileExistsError, FileNotFoundError, DeliveryRejected) as problem:
         log.error("%s", problem)
         return 1
     return 0

@@ -6,12 +6,15 @@ prizes (premios) and be redeemed (resgates).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Item = TypeVar("Item")
+
 Layout = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
 
@@ -143,5 +146,10 @@ REDEMPTIONS = _payout("resgates", "fact_resgate", "data_resgate")
 ENTITIES = (CUSTOMERS, CONTRACTS, PRIZES, REDEMPTIONS)
 FACTS = (CONTRACTS, PRIZES, REDEMPTIONS)
 PAYOUTS = (PRIZES, REDEMPTIONS)
-# The entities of one generation depend only on earlier generations, so they can be handled together.
-GENERATIONS = ((CUSTOMERS,), (CONTRACTS,), PAYOUTS)
+
+
+def by_generation(items: Mapping[Entity, Item]) -> Iterator[dict[Entity, Item]]:
+    """The items in groups, parents first. Those of one group do not depend on each other."""
+    for generation in ((CUSTOMERS,), (CONTRACTS,), PAYOUTS):
+        if present := {entity: items[entity] for entity in generation if entity in items}:
+            yield present

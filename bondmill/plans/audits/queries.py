@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bondmill.model import CONTRACTS, CUSTOMERS
@@ -10,9 +12,11 @@ from bondmill.plans.audits.delivered import column_profile, domain_violations, k
 from bondmill.plans.audits.stored import (
     age_band_verdicts,
     double_bookings,
+    improbable_winners,
     payouts_out_of_time,
     status_mismatches,
 )
+from bondmill.plans.periods import CLOSING_DAY
 from bondmill.sources.dataset import Dataset
 
 
@@ -70,3 +74,9 @@ def duplicate_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that were probably booked twice under different ids."""
     data = Dataset(spark, data_dir)
     return double_bookings(data.prizes, data.redemptions)
+
+
+def prize_fairness_audit(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+    """Contracts that have won more prizes than fair draws can explain."""
+    data = Dataset(spark, data_dir)
+    return improbable_winners(data.contracts, data.prizes, as_of)

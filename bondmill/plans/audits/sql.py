@@ -137,3 +137,16 @@ DUPLICATE_PAYOUTS_SQL = each(
     WINDOW alike AS (PARTITION BY contrato_id, valor ORDER BY {e.date}, id) QUALIFY gap_days <= 3""",
     PAYOUTS,
 )
+
+PRIZE_FAIRNESS_AUDIT_SQL = """
+WITH taking_part AS (
+    SELECT id AS contrato_id, DATE '2025-01-01' - data_inicio AS days,
+        (SELECT count(*) FROM fact_premio WHERE contrato_id = k.id AND year(data_premio) <= 2024) AS prizes
+    FROM fact_contrato AS k WHERE days > 0),
+fair AS (
+    SELECT *, days * sum(prizes) OVER () / sum(days) OVER () AS expected_prizes, count(*) OVER () AS size
+    FROM taking_part)
+SELECT contrato_id, prizes, expected_prizes,
+    prizes * ln(nullif(prizes, 0) / expected_prizes) - prizes + expected_prizes AS surprise
+FROM fair WHERE prizes > expected_prizes AND size * exp(-surprise) < 0.01
+"""

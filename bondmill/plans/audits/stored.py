@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.functions.categories import age_band, has_status
-from bondmill.functions.money import total
+from bondmill.functions.money import ratio, total
 from bondmill.model import PRIZES, REDEEMED
 from bondmill.operators.frames import union_all
 from bondmill.operators.ordering import previous_row, split_by_group_size
 from bondmill.plans.relations import all_payments, with_contract, with_first_redemption
+from bondmill.sources.scratch import materialize
 
 
 def age_band_verdicts(customers: DataFrame) -> DataFrame:
@@ -83,3 +87,26 @@ def double_bookings(prizes: DataFrame, redemptions: DataFrame, within_days: int
         F.col("previous.id").alias("previous_id"),
         F.datediff("ref_date", "previous.ref_date").alias("gap_days"),
     ).where(F.col("gap_days") <= within_days)
+
+
+def improbable_winners(
+    contracts: DataFrame, prizes: DataFrame, as_of: date, false_alarm_chance: float = 0.01
+) -> DataFrame:
+    """Contracts that have won more often by ``as_of`` than fair draws can explain.
+
+    In fair draws, prizes fall on contracts in proportion to the days since they began. ``surprise``
+    is minus the logarithm of Chernoff's bound on the chance of so many. The bar allows for the number
+    of contracts, so a fair portfolio gives any row at all with at most ``false_alarm_chance``.
+    """
+    won = prizes.where(F.col("data_premio") <= as_of).groupBy("contrato_id").agg(F.count("*").alias("prizes"))
+    taking_part = materialize(
+        contracts.where(F.col("data_inicio") <= as_of)
+        .select(F.col("id").alias("contrato_id"), (F.datediff(F.lit(as_of), "data_inicio") + 1).alias("days"))
+        .join(won, "contrato_id", "left")
+    )
+    size, per_day = taking_part.agg(F.count("*"), ratio(F.sum("prizes"), F.sum("days"))).first()
+    count, expected = F.col("prizes"), F.col("days") * (per_day or 0.0)
+    surprise = count * F.log(ratio(count, expected)) - count + expected
+    return taking_part.where(
+        (count > expected) & (surprise > math.log(max(size, 1) / false_alarm_chance))
+    ).select("contrato_id", count, expected.alias("expected_prizes"), surprise.alias("surprise"))

@@ -8,8 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondmill.functions.dates import days_through, month_label, month_start
-from bondmill.operators.frames import union_all
+from bondmill.functions.dates import month_label, month_start
+from bondmill.operators.spans import days_since, months_since
 from bondmill.plans.bi.schema import CALENDAR_LAYOUT, CALENDAR_TABLE
 from bondmill.sources.store import Release
 
@@ -34,18 +34,14 @@ def day_attributes(day: Column) -> dict[str, Column]:
     }
 
 
-def earliest_day(dates: Iterable[DataFrame], default: date | None = DEFAULT_START) -> DataFrame:
-    """One row with ``first_day``: the earliest value in some frames of one date column each."""
-    earliest = F.coalesce(F.min("day"), F.lit(default)).alias("first_day")
-    return union_all(frame.toDF("day") for frame in dates).agg(earliest)
-
-
 def calendar_days(fact_dates: Iterable[DataFrame], run_date: date) -> DataFrame:
     """Every day from the earliest fact through the horizon; none if that fact lies beyond it."""
-    days = days_through(F.col("first_day"), F.lit(run_date + HORIZON))
-    return earliest_day(fact_dates).select(F.explode(days).alias("dt")).withColumns(
-        day_attributes(F.col("dt"))
-    )
+    return days_since(fact_dates, run_date + HORIZON, DEFAULT_START).withColumns(day_attributes(F.col("dt")))
+
+
+def calendar_months(fact_dates: Iterable[DataFrame], run_date: date) -> DataFrame:
+    """The months ``mes`` of the same period."""
+    return months_since(fact_dates, run_date + HORIZON, DEFAULT_START)
 
 
 def extend_calendar(release: Release, fact_dates: Iterable[DataFrame], run_date: date) -> DataFrame:

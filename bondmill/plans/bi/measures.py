@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondmill.functions.categories import has_status
-from bondmill.functions.dates import month_label, month_start, months_through
+from bondmill.functions.dates import month_label, month_start
 from bondmill.functions.money import ratio
 from bondmill.model import ACTIVE, CANCELLED, MONEY_TOTAL, REDEEMED
 from bondmill.operators.frames import union_all
-from bondmill.plans.bi.calendar import HORIZON, day_attributes, earliest_day
+from bondmill.plans.bi.calendar import calendar_months, day_attributes
 from bondmill.plans.bi.schema import CALENDAR_LAYOUT
 from bondmill.plans.bi.star import Star
 
@@ -104,8 +104,7 @@ def evaluate_by_month(star: Star, run_date: date) -> DataFrame:
         .groupBy("mes")
         .agg(*_payout_totals(F.lit(True)))
     )
-    span = months_through(F.col("first_day"), F.lit(run_date + HORIZON))
-    months = earliest_day(star.fact_dates).select(F.explode(span).alias("mes"))
+    months = calendar_months(star.fact_dates, run_date)
     totals = months.join(started, "mes", "left").join(paid, "mes", "left")
     return totals.select(month_label("mes").alias("ano_mes"), *_measures())
 

@@ -10,11 +10,15 @@ from bondmill.functions.dates import months_apart
 from bondmill.functions.interest import annuity_growth
 from bondmill.functions.money import amount_or_zero, ratio
 from bondmill.model import MONEY_TOTAL, PRIZES
-from bondmill.operators.joins import lookup
+from bondmill.operators.joins import join_groups, lookup
 from bondmill.operators.quantiles import exact_quantiles
+from bondmill.plans.rates.yields import with_start_month_rate
 from bondmill.plans.relations import all_payments, with_contract
 from bondmill.sources.scratch import materialize
 
+# Rates closer than this differ only by the error of solving for one of them.
+_EQUAL_RATES = 1e-9
+
 
 def ledger(contracts: DataFrame, prizes: DataFrame, redemptions: DataFrame) -> DataFrame:
     """One line per contract with its prizes and redemptions, so that nothing counts twice."""
@@ -36,7 +40,7 @@ def ledger(contracts: DataFrame, prizes: DataFrame, redemptions: DataFrame) -> D
 
 
 def internal_returns(contracts: DataFrame, prizes: DataFrame, redemptions: DataFrame) -> DataFrame:
-    """The monthly growth factor that each redeemed contract really earned; below 1 is a loss.
+    """Redeemed contracts with the ``monthly_factor`` that they really earned; below 1 is a loss.
 
     The holder is taken to pay at the start of every month through that of the latest redemption,
     and to receive all dated, positive prizes and redemptions at the end of it.
@@ -56,13 +60,36 @@ def internal_returns(contracts: DataFrame, prizes: DataFrame, redemptions: DataF
         .join(paid, "contrato_id")
         .where((F.col("valor_mensal") > 0) & (F.col("ended") >= F.col("data_inicio")))
         .withColumns({"months_paid": months_apart("data_inicio", "ended") + 1, "multiple": multiple})
+        .withColumn("monthly_factor", annuity_growth(F.col("months_paid"), F.col("multiple")))
+        .drop("ended", "multiple")
+    )
+
+
+def returns_against_cdi(
+    contracts: DataFrame, prizes: DataFrame, redemptions: DataFrame, cdi: DataFrame
+) -> DataFrame:
+    """Per bond type and start year, what redeemed contracts earned against the rate they were quoted.
+
+    Rates are monthly fractions. The return is a median, because one prize would swamp a mean.
+    Contracts whose start month has no CDI are left out.
+    """
+    groups, earned, quoted = ["tipo_titulo", "ano"], F.col("earned"), F.col("cdi_am")
+    compared = materialize(
+        with_start_month_rate(internal_returns(contracts, prizes, redemptions), cdi)
+        .dropna(subset=["cdi_am"])
         .select(
-            "contrato_id",
-            "months_paid",
-            "received",
-            annuity_growth(F.col("months_paid"), F.col("multiple")).alias("monthly_factor"),
+            upper_cased("tipo_titulo"),
+            F.year("data_inicio").alias("ano"),
+            (F.col("monthly_factor") - 1).alias("earned"),
+            quoted,
         )
     )
+    counts = compared.groupBy(*groups).agg(
+        F.count("*").alias("contratos"),
+        F.count_if(earned > quoted + _EQUAL_RATES).alias("beat_cdi"),
+        F.avg(quoted).alias("mean_cdi_am"),
+    )
+    return join_groups(counts, exact_quantiles(compared, groups, "earned", {"median_return": 0.5}), groups)
 
 
 def oversized_redemptions(contracts: DataFrame, redemptions: DataFrame, spreads: float = 10) -> DataFrame:

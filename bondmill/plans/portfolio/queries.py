@@ -7,7 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bondmill.plans.periods import CLOSING_DAY
-from bondmill.plans.portfolio.contracts import internal_returns, ledger, oversized_redemptions
+from bondmill.plans.portfolio.contracts import (
+    internal_returns,
+    ledger,
+    oversized_redemptions,
+    returns_against_cdi,
+)
 from bondmill.plans.portfolio.customers import (
     commitment_by_group,
     concentration,
@@ -18,11 +23,13 @@ from bondmill.plans.portfolio.customers import (
 from bondmill.plans.portfolio.trends import (
     cash_flow,
     cohort_curves,
+    customer_movement,
     growth_by_bond_type,
     survival_curves,
     trailing_payouts,
 )
 from bondmill.sources.dataset import Dataset
+from bondmill.sources.rate_answers import CDI
 
 
 def contract_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +41,14 @@ def contract_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_internal_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly return that each redeemed contract really earned, prizes included."""
     data = Dataset(spark, data_dir)
-    return internal_returns(data.contracts, data.prizes, data.redemptions)
+    returns = internal_returns(data.contracts, data.prizes, data.redemptions)
+    return returns.select("contrato_id", "months_paid", "received", "monthly_factor")
+
+
+def realized_return_vs_cdi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the real return of redeemed contracts compares with the CDI behind their estimated yield."""
+    data = Dataset(spark, data_dir)
+    return returns_against_cdi(data.contracts, data.prizes, data.redemptions, data.rate_snapshot(CDI))
 
 
 def redemption_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +92,12 @@ def monthly_cash_flow(spark: SparkSession, data_dir: str, as_of: date = CLOSING_
     return cash_flow(data.contracts, data.prizes, data.redemptions, as_of)
 
 
+def monthly_customer_movement(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+    """Customers won, won back and lost per month, and how many are then active."""
+    data = Dataset(spark, data_dir)
+    return customer_movement(data.contracts, data.redemptions, as_of)
+
+
 def contribution_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly KPI of each bond type against the month and the year before."""
     return growth_by_bond_type(Dataset(spark, data_dir).contracts)

@@ -1,6 +1,6 @@
 """Expected results of the portfolio analyses, as DuckDB SQL."""
 
-from bondmill.plans.sql import money, month, months
+from bondmill.plans.sql import money, month, months, rate_by_month
 
 _PAYMENTS = """(
     SELECT true AS is_prize, contrato_id, data_premio AS ref_date, valor FROM fact_premio
@@ -48,6 +48,16 @@ SELECT contrato_id, redeemed.n AS months_paid, received, low AS monthly_factor
 FROM redeemed JOIN search USING (contrato_id) WHERE step = 90
 """
 
+REALIZED_RETURN_VS_CDI_SQL = f"""
+SELECT upper(tipo_titulo) AS tipo_titulo, year(data_inicio)::INT AS ano, count(*) AS contratos,
+    count(*) FILTER (monthly_factor > pow(1 + rate / 100, 1 / 12) + 1e-9) AS beat_cdi,
+    avg(pow(1 + rate / 100, 1 / 12) - 1) AS mean_cdi_am, median(monthly_factor - 1) AS median_return
+FROM ({CONTRACT_INTERNAL_RETURN_SQL})
+JOIN fact_contrato ON id = contrato_id
+JOIN {rate_by_month('cache_cdi', 'cdi_aa')} ON mes = {month('data_inicio')}
+GROUP BY 1, 2
+"""
+
 REDEMPTION_OUTLIERS_SQL = """
 WITH ratios AS (
     SELECT r.id AS resgate_id, contrato_id, upper(tipo_titulo) AS tipo_titulo,
@@ -125,6 +135,20 @@ SELECT *, {money('contributions - prize_total - redeemed_total')} AS net_flow,
 FROM flows
 """
 
+MONTHLY_CUSTOMER_MOVEMENT_SQL = f"""
+WITH calendar AS {months('(SELECT min(data_inicio) FROM fact_contrato)', "DATE '2024-12-01'")},
+present AS (
+    SELECT DISTINCT mes, cliente_id, min(mes) OVER (PARTITION BY cliente_id) AS since
+    FROM calendar JOIN {_WITH_FIRST_REDEMPTION}
+        ON {month('data_inicio')} <= mes AND mes < coalesce({month('ended')}, DATE '9999-12-31')
+    WHERE upper(status) IS DISTINCT FROM 'CANCELADO' AND cliente_id IS NOT NULL),
+earlier AS (SELECT (mes + INTERVAL 1 MONTH)::DATE AS mes, cliente_id, true AS was_present FROM present)
+SELECT mes, count(*) FILTER (since = mes) AS won,
+    count(*) FILTER (since < mes AND was_present IS NULL) AS won_back,
+    count(*) FILTER (since IS NULL AND was_present) AS lost, count(since) AS active
+FROM calendar LEFT JOIN (FROM present FULL JOIN earlier USING (mes, cliente_id)) USING (mes) GROUP BY mes
+"""
+
 CONTRIBUTION_GROWTH_SQL = f"""
 WITH dated AS (
     SELECT upper(tipo_titulo) AS kind, {month('data_inicio')} AS started, valor_mensal

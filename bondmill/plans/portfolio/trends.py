@@ -16,7 +16,7 @@ from bondmill.functions.dates import month_start, months_apart, months_through
 from bondmill.functions.money import amount_or_zero, ratio, total_or_zero
 from bondmill.model import CANCELLED, MONEY_TOTAL, PRIZES
 from bondmill.operators.frames import union_all
-from bondmill.plans.bi.calendar import earliest_day
+from bondmill.operators.spans import months_since
 from bondmill.plans.relations import all_payments, with_customer, with_first_redemption
 from bondmill.sources.scratch import materialize
 
@@ -32,8 +32,7 @@ def cash_flow(contracts: DataFrame, prizes: DataFrame, redemptions: DataFrame, a
         F.sum(F.when(is_prize, F.col("valor"))).alias("prize_total"),
         F.sum(F.when(~is_prize, F.col("valor"))).alias("redeemed_total"),
     )
-    first = earliest_day([contracts.select("data_inicio"), payments.select("ref_date")], default=None)
-    months = first.select(F.explode(months_through(F.col("first_day"), F.lit(as_of))).alias("mes"))
+    months = months_since([contracts.select("data_inicio"), payments.select("ref_date")], as_of)
     so_far = Window.orderBy("mes")
     net = F.col("contributions") - F.col("prize_total") - F.col("redeemed_total")
     return (
@@ -51,23 +50,45 @@ def cash_flow(contracts: DataFrame, prizes: DataFrame, redemptions: DataFrame, a
     )
 
 
-def _changes_in_force(contracts: DataFrame, redemptions: DataFrame) -> DataFrame:
+def _changes_in_force(contracts: DataFrame, redemptions: DataFrame, *by: str) -> DataFrame:
     """Per month, contracts that begin less those that end: two events each, not a row per month."""
-    spans = (
+    begin, end, sign = month_start("data_inicio"), month_start("first_redemption"), F.col("sign")
+    return (
         with_first_redemption(contracts.where(~has_status(CANCELLED)), redemptions)
-        .groupBy(month_start("data_inicio").alias("begin"), month_start("first_redemption").alias("end"))
-        .agg(F.count("*").alias("contracts"), F.sum("valor_mensal").alias("value"))
-        .where(F.col("end").isNull() | (F.col("end") > F.col("begin")))
+        .where(end.isNull() | (end > begin))
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("mes", F.when(sign > 0, begin).otherwise(end))
+        .dropna(subset=["mes", *by])
+        .groupBy(*by, "mes")
+        .agg(F.sum(sign).alias("count_change"), F.sum(sign * F.col("valor_mensal")).alias("value_change"))
     )
-    sign = F.col("sign")
-    return (
-        spans.withColumn("sign", F.explode(F.lit([1, -1])))
-        .groupBy(F.when(sign > 0, F.col("begin")).otherwise(F.col("end")).alias("mes"))
+
+
+def customer_movement(contracts: DataFrame, redemptions: DataFrame, as_of: date) -> DataFrame:
+    """Per month through ``as_of``, customers won for the first time, won back and lost.
+
+    A customer is active while any of their contracts is in force, in the sense of ``cash_flow``.
+    """
+    history = Window.partitionBy("cliente_id").orderBy("mes")
+    held, change, is_first = F.col("held"), F.col("count_change"), F.col("is_first")
+    moves = (
+        _changes_in_force(contracts, redemptions, "cliente_id")
+        .where(change != 0)
+        .withColumns({"held": F.sum(change).over(history), "is_first": F.row_number().over(history) == 1})
+        .groupBy("mes")
         .agg(
-            F.sum(sign * F.col("contracts")).alias("count_change"),
-            F.sum(sign * F.col("value")).alias("value_change"),
+            F.count_if(is_first).alias("won"),
+            F.count_if(~is_first & (held == change)).alias("won_back"),
+            F.count_if(held == 0).alias("lost"),
         )
     )
+    net = F.col("won") + F.col("won_back") - F.col("lost")
+    return (
+        months_since([contracts.select("data_inicio")], as_of)
+        .join(moves, "mes", "left")
+        .fillna(0)
+        .withColumn("active", F.sum(net).over(Window.orderBy("mes")))
+    )
 
 
 def growth_by_bond_type(contracts: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondmill.functions.categories import has_status
-from bondmill.functions.dates import month_start, months_apart, months_through
+from bondmill.functions.dates import month_start, months_apart
 from bondmill.functions.interest import growth_factor, monthly_factor
 from bondmill.model import ACTIVE, MONEY_TOTAL
+from bondmill.operators.spans import months_since
 from bondmill.plans.rates.series import monthly_rates
 from bondmill.plans.warehouse.kpi import monthly_totals
 from bondmill.sources.rate_answers import CDI, IPCA
@@ -47,9 +48,7 @@ def accrued_balances(contracts: DataFrame, cdi: DataFrame, as_of: date) -> DataF
     paying = contracts.where(
         has_status(ACTIVE) & F.col("valor_mensal").isNotNull() & (F.col("data_inicio") <= as_of)
     )
-    months = contracts.agg(F.min("data_inicio").alias("first")).select(
-        F.explode(months_through(F.col("first"), F.lit(as_of))).alias("mes")
-    )
+    months = months_since([contracts.select("data_inicio")], as_of)
     from_the_end = Window.orderBy(F.desc("mes"))
     factor = F.coalesce(monthly_factor(F.col(CDI.column)), F.lit(1.0))
     # What 1 paid in a month has grown to, and then what 1 paid in every month since has grown to.

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.concurrency import for_each_frame
-from bondmill.model import CONTRACTS, GENERATIONS, Delivery, Entity
+from bondmill.model import CONTRACTS, Delivery, Entity, by_generation
 from bondmill.operators.dedup import first_per_key
 from bondmill.operators.joins import absent_from, lookup
 from bondmill.plans.rates.yields import with_estimated_yield
 from bondmill.plans.warehouse.kpi import KPI_TABLE, add_to_kpi, rebuild_kpi
-from bondmill.plans.warehouse.pending import hold_and_release, released
+from bondmill.plans.warehouse.pending import without_held_records
 from bondmill.plans.warehouse.quarantine import QUARANTINE, newly_rejected, quarantine_rows
 from bondmill.plans.warehouse.schema import SOURCE_LINE, prepare_for_load
 from bondmill.plans.warehouse.validation import (
@@ -54,9 +54,8 @@ def load_delivery(
     with scratch_scope(), store.change() as release:
         prepare_for_load(release, truncate=truncate)
         if hold_orphans:
-            delivery = released(hold_and_release(release, delivery), delivery)
-        checked = check_delivery(release, delivery)
-        _append_new(release, checked, cdi, quarantined=newly_rejected(release, checked))
+            delivery = without_held_records(release, delivery)
+        _write(release, check_delivery(release, delivery), cdi)
         if truncate or CONTRACTS in delivery:
             rebuild_kpi(release)
 
@@ -95,7 +94,7 @@ def load_all_or_nothing(
             with store.change() as untouched:
                 untouched.tables[VIOLATIONS] = release.tables[VIOLATIONS]
             return Attempt(False, violations)
-        _append_new(release, checked, cdi)
+        _write(release, checked, cdi)
         rebuild_kpi(release)
         store.publish(release)
     return Attempt(True, violations)
@@ -139,31 +138,26 @@ def insert_contract_feed(release: Release, records: DataFrame) -> DataFrame:
     has a KPI table, only the months of the new contracts are brought up to date.
     """
     prepare_for_load(release)
-    checked = {CONTRACTS: check_storable(records, CONTRACTS)}
-    inserted = _append_new(release, checked, quarantined=newly_rejected(release, checked))[CONTRACTS.table]
+    inserted = _write(release, {CONTRACTS: check_storable(records, CONTRACTS)})[CONTRACTS.table]
     if KPI_TABLE in release.tables:
         add_to_kpi(release, inserted)
     return inserted
 
 
-def _append_new(
-    release: Release,
-    checked: Mapping[Entity, Checked],
-    cdi: DataFrame | None = None,
-    quarantined: DataFrame | None = None,
+def _write(
+    release: Release, checked: Mapping[Entity, Checked], cdi: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """Append the new rows, parents first, and return them by table."""
-    waves = [
-        {
-            entity.table: _new_rows(release, entity, checked[entity].accepted, cdi)
-            for entity in generation
-            if entity in checked
+    """Append the new rows, parents first, and the rejected ones alongside. Returns them by table."""
+    written: dict[str, DataFrame] = {}
+    for generation in by_generation(checked):
+        new = {
+            entity.table: _new_rows(release, entity, records.accepted, cdi)
+            for entity, records in generation.items()
         }
-        for generation in GENERATIONS
-    ]
-    if quarantined is not None:
-        next(wave for wave in waves if wave)[QUARANTINE] = quarantined
-    return {table: rows for wave in waves for table, rows in for_each_frame(wave, release.append).items()}
+        if QUARANTINE not in written:
+            new[QUARANTINE] = newly_rejected(release, checked)
+        written |= for_each_frame(new, release.append)
+    return written
 
 
 def _new_rows(release: Release, entity: Entity, accepted: DataFrame, cdi: DataFrame | None) -> DataFrame:

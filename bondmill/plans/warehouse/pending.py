@@ -10,6 +10,7 @@ from bondmill.model import CONTRACTS, CUSTOMERS, PAYOUTS, Delivery, Entity
 from bondmill.operators.dedup import first_per_key
 from bondmill.operators.joins import absent_from, lookup
 from bondmill.plans.warehouse.schema import upgrade_tables
+from bondmill.plans.warehouse.validation import invalid_reason
 from bondmill.sources.scratch import materialize
 from bondmill.sources.store import Release
 
@@ -39,13 +40,18 @@ def hold_and_release(release: Release, delivery: Delivery) -> Delivery:
     return scheduled | for_each_frame({entity: new[entity] for entity in PAYOUTS}, schedule)
 
 
-def released(scheduled: Delivery, delivery: Delivery) -> Delivery:
-    """What goes on to the load: records with a load day, and those without an id to quarantine."""
+def without_held_records(release: Release, delivery: Delivery) -> Delivery:
+    """What a load should see: the records that need not wait, and the invalid ones to quarantine.
+
+    Only valid records are scheduled, so the children of an invalid parent wait for its correction.
+    """
+    is_valid = {entity: invalid_reason(entity).isNull() for entity in delivery}
+    valid = {entity: records.where(is_valid[entity]) for entity, records in delivery.items()}
     return {
-        entity: records.dropna(subset=["load_day"])
+        entity: scheduled.dropna(subset=["load_day"])
         .select(*entity.raw_layout)
-        .unionByName(delivery[entity].where(F.col("id").isNull()))
-        for entity, records in scheduled.items()
+        .unionByName(delivery[entity].where(~is_valid[entity]))
+        for entity, scheduled in hold_and_release(release, valid).items()
     }
 
 

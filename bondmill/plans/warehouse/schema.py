@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from bondmill.concurrency import for_each_frame
 from bondmill.model import CONTRACTS, ENTITIES, YIELD, Entity, Layout
-from bondmill.plans.warehouse.kpi import KPI_TABLE, rebuild_kpi
+from bondmill.plans.warehouse.kpi import rebuild_kpi
 from bondmill.plans.warehouse.quarantine import QUARANTINE, QUARANTINE_LAYOUT
 from bondmill.sources.dataset import Dataset
 from bondmill.sources.store import Release, TableStore
@@ -49,16 +49,16 @@ def read_tables(release: Release) -> dict[Entity, DataFrame]:
 def adopt_tables(store: TableStore, data: Dataset, entities: Iterable[Entity] = ENTITIES) -> None:
     """Start a warehouse from existing tables. Their files are shared and never changed."""
     with store.change() as release:
+        _require_new(release)
         for entity in entities:
             release.adopt(entity.table, data.path(entity.table), entity.stored_layout)
-        if KPI_TABLE in release.tables:
-            rebuild_kpi(release)
 
 
 def import_tables(store: TableStore, tables: Mapping[Entity, DataFrame]) -> None:
     """Start a warehouse from a copy of tables kept elsewhere, such as in a database."""
     with store.change() as release:
-        prepare_for_load(release, truncate=True)
+        _require_new(release)
+        prepare_for_load(release)
         for_each_frame({entity.table: rows for entity, rows in tables.items()}, release.append)
         rebuild_kpi(release)
 
@@ -68,3 +68,8 @@ def trial_warehouse(data: Dataset, entities: Iterable[Entity] = ENTITIES) -> Tab
     store = TableStore.scratch(data.spark)
     adopt_tables(store, data, entities)
     return store
+
+
+def _require_new(release: Release) -> None:
+    if release.tables:
+        raise FileExistsError(f"{release.store.root} already holds tables")

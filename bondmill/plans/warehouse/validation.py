@@ -12,7 +12,7 @@ from bondmill.concurrency import for_each_frame
 from bondmill.functions.dates import parse_iso_date
 from bondmill.functions.money import overflows
 from bondmill.functions.text import clean_text, trimmed
-from bondmill.model import CUSTOMERS, GENERATIONS, MONEY, Delivery, Entity
+from bondmill.model import CUSTOMERS, MONEY, Delivery, Entity, by_generation
 from bondmill.operators.joins import absent_from, lookup
 from bondmill.sources.scratch import materialize
 from bondmill.sources.store import Release
@@ -52,6 +52,12 @@ def unstorable_reason(entity: Entity) -> Column:
     return F.when(F.col("id").isNull(), NULL_ID).when(overflows(entity.amount), AMOUNT_OVERFLOW)
 
 
+def invalid_reason(entity: Entity) -> Column:
+    """Why the warehouse rejects a record whatever its parent, or null."""
+    reason = unstorable_reason(entity)
+    return reason.when(state_too_long(), STATE_TOO_LONG) if entity is CUSTOMERS else reason
+
+
 def storable(records: DataFrame, entity: Entity) -> DataFrame:
     return records.where(unstorable_reason(entity).isNull())
 
@@ -69,19 +75,18 @@ def check_delivery(release: Release, delivery: Delivery) -> dict[Entity, Checked
     checked: dict[Entity, Checked] = {}
 
     def check(entity: Entity, records: DataFrame) -> Checked:
-        if entity is CUSTOMERS:
-            reason = unstorable_reason(entity).when(state_too_long(), STATE_TOO_LONG)
-            return Checked(records.where(reason.isNull()), _with_reason(records, reason))
+        reason = invalid_reason(entity)
+        valid = records.where(reason.isNull())
+        if entity.parent is None:
+            return Checked(valid, _with_reason(records, reason))
         key = [entity.parent_key]
         unknown = _unknown_parents(release, entity, records, checked.get(entity.parent))
         marked = lookup(records, unknown.withColumn("is_orphan", F.lit(True)), key)
-        reason = unstorable_reason(entity).when(F.col("is_orphan"), UNKNOWN_PARENT)
-        accepted = lookup(storable(records, entity), unknown, key, "left_anti")
-        return Checked(accepted, _with_reason(marked, reason).drop("is_orphan"))
+        rejected = _with_reason(marked, reason.when(F.col("is_orphan"), UNKNOWN_PARENT))
+        return Checked(lookup(valid, unknown, key, "left_anti"), rejected.drop("is_orphan"))
 
-    for generation in GENERATIONS:
-        delivered = {entity: delivery[entity] for entity in generation if entity in delivery}
-        checked.update(for_each_frame(delivered, check))
+    for generation in by_generation(delivery):
+        checked.update(for_each_frame(generation, check))
     return checked
 
 

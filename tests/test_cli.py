@@ -49,6 +49,7 @@ def test_adopted_tables_take_a_backfill_and_a_stream(spark, run, tmp_path, small
     data = Dataset(spark, small_tables)
     data.raw(CONTRACTS).write.parquet(f"{tmp_path}/landing/contratos")
     run("adopt --tables % --warehouse @/wh")
+    run("adopt --tables % --warehouse @/wh", status=1)
     run("stream contract-load --landing @/landing --store @/wh")
     run("backfill --warehouse @/wh --rates @/rates --answers %/serie_respostas.parquet")
     contracts = TableStore(spark, f"{tmp_path}/wh").read(CONTRACTS.table)

@@ -163,7 +163,10 @@ def test_a_failing_report_is_only_logged(spark, warehouse, dirty, tmp_path, monk
 
 def test_held_records_load_when_their_parent_arrives(spark, warehouse):
     early = delivery_of(
-        spark, contratos=[contract(11, customer=2), contract(None)], premios=[{"id": 1, "contrato_id": 11}]
+        spark,
+        clientes=[{"id": 2, "estado": "SP/BR"}],
+        contratos=[contract(11, value="10000000000"), contract(11, customer=2)],
+        premios=[{"id": 1, "contrato_id": 11}],
     )
     load_delivery(warehouse, early, hold_orphans=True)
     assert [ids(warehouse, pending_table(entity)) for entity in (CONTRACTS, PRIZES)] == [[11], [1]]
@@ -172,7 +175,8 @@ def test_held_records_load_when_their_parent_arrives(spark, warehouse):
     load_delivery(warehouse, delivery_of(spark, clientes=[{"id": 2}]), hold_orphans=True)
     assert [ids(warehouse, pending_table(entity)) for entity in (CONTRACTS, PRIZES)] == [[], []]
     assert [ids(warehouse, entity.table) for entity in (CONTRACTS, PRIZES)] == [[10, 11], [1]]
-    assert fetch(warehouse.read(QUARANTINE).select("reason")) == [("null_id",)]
+    reasons = dict(fetch(warehouse.read(QUARANTINE).select("id", "reason")))
+    assert reasons == {2: "state_too_long", 11: "amount_overflow"}
 
 
 def test_a_feed_rewrites_only_the_kpi_months_it_touches(spark, warehouse):

@@ -78,7 +78,10 @@ class Star:
 
 
 def wide_extract(star: Star, run_date: date) -> DataFrame:
-    """Contracts with their customer's and their start day's attributes, for tools without joins."""
+    """Contracts with their customer's and their start day's attributes, for tools without joins.
+
+    The calendar is broadcast: it has one row per day, however many contracts there are.
+    """
     calendar = calendar_days([star.contracts.select("data_inicio")], run_date)
     attributes = calendar.select("dt", "ano_mes", "trimestre", "eh_fim_de_semana")
     return (

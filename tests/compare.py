@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import math
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from bondmill.catalog import QUERIES
+
 _SPARK_TYPES = {"integer": "int", "varchar": "string"}
 
 
+def expected_sql(name: str) -> str | None:
+    """The statement that stands beside a ready-made query, if it has one."""
+    module = QUERIES[name].__module__.replace(".queries", ".sql")
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
+
+
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each Parquet table of the folder."""
     connection = duckdb.connect()

@@ -2,22 +2,11 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
-
 import pytest
 
 from bondmill.catalog import QUERIES
 from bondmill.session import temporary_settings
-from tests.compare import assert_matches_sql, fetch
-
-
-def expected_sql(name: str) -> str | None:
-    module = QUERIES[name].__module__.replace(".queries", ".sql")
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
-
+from tests.compare import assert_matches_sql, expected_sql, fetch
 
 EXACT = [name for name in QUERIES if expected_sql(name)]
 INEXACT = [name for name in QUERIES if name not in EXACT]

@@ -1,4 +1,4 @@
-"""Column expressions on boundary values."""
+"""Column expressions on boundary values. Names and broken texts are made up for the tests."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bondmill.functions.dates import parse_iso_date
 from bondmill.functions.money import total, total_or_zero
 from bondmill.functions.text import clean_text
-from bondmill.model import FACTS, MONEY, Delivery, Entity
+from bondmill.model import CONTRACTS, CUSTOMERS, FACTS, MONEY, Delivery, Entity
 from bondmill.operators.dedup import first_per_key, last_per_key
 from bondmill.operators.frames import union_all
 from bondmill.plans.warehouse.validation import storable
@@ -23,20 +23,31 @@ def missing_parents(stored: Stored, delivery: Delivery) -> DataFrame:
 
     A stored row needs a stored parent. For a delivered row, any delivered record will also do.
     """
-
-    def orphans(layer: str, entity: Entity, children: DataFrame, parents: DataFrame) -> DataFrame:
-        wanted = children.dropna(subset=[entity.parent_key]).groupBy(entity.parent_id)
-        totals = wanted.agg(F.count("*").alias("row_count"), total(entity.amount).alias("amount_total"))
-        missing = totals.join(parents, "parent_id", "left_anti")
-        return missing.select(F.lit(layer).alias("layer"), entity.label, "*")
-
-    findings = []
-    for entity in FACTS:
-        known = stored[entity.parent].select(F.col("id").alias("parent_id"))
-        offered = known.union(delivery[entity.parent].select("id")).distinct()
-        findings.append(orphans("stored", entity, stored[entity], known))
-        findings.append(orphans("raw", entity, delivery[entity], offered))
-    return union_all(findings)
+    layers = {"stored": stored, "raw": delivery}
+    return union_all(_missing(parent, layers) for parent in (CUSTOMERS, CONTRACTS))
+
+
+def _missing(parent: Entity, layers: Mapping[str, Stored]) -> DataFrame:
+    wanted = union_all(
+        tables[child]
+        .dropna(subset=[child.parent_key])
+        .groupBy(child.parent_id)
+        .agg(F.count("*").alias("row_count"), total(child.amount).alias("amount_total"))
+        .select(F.lit(layer).alias("layer"), child.label, "*")
+        for layer, tables in layers.items()
+        for child in FACTS
+        if child.parent is parent
+    )
+    known = union_all(
+        tables[parent].select(F.col("id").alias("parent_id"), F.lit(layer == "stored").alias("is_stored"))
+        for layer, tables in layers.items()
+    )
+    is_stored = F.col("is_stored")
+    return (
+        wanted.join(known.groupBy("parent_id").agg(F.max(is_stored).alias("is_stored")), "parent_id", "left")
+        .where(is_stored.isNull() | ((F.col("layer") == "stored") & ~is_stored))
+        .select(*wanted.columns)
+    )
 
 
 def ignored_changes(stored: Stored, delivery: Delivery) -> DataFrame:

@@ -18,26 +18,37 @@ _TAX_NUMBER = r"\A(?!([0-9])\1*+\z)(?:[0-9]{11}|[0-9]{14})\z"
 def identity_clusters(records: DataFrame) -> DataFrame:
     """Per customer id, the lowest id and the size of its cluster.
 
-    Two ids are linked by an equal tax number, or by equal name, state and age, as given on each
-    id's first record. A cluster is everything that chains of links connect. Each id is tied only to
-    the lowest id that shares its trait, so a common trait gives no pairs.
+    Two ids are linked by a shared trait: an equal tax number, or equal name, state and age, as given
+    on each id's first record. A cluster is everything that chains of links connect.
     """
     named = records.dropna(subset=["id"]).select("id", "linha", "nome", "estado", "idade", "cpf_cnpj")
     people = materialize(_with_traits(first_per_key(named, ["id"], ["linha"])))
+    linked = materialize(_anchors(people))
+    roots = component_roots(linked, "anchor", "other_anchor").toDF("anchor", "root")
+    members = lookup(linked, roots, ["anchor"]).select("id", F.coalesce("root", "anchor").alias("cluster_id"))
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return people.join(lookup(members, sizes, ["cluster_id"]), "id", "left").select(
+        "id",
+        F.coalesce("cluster_id", "id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )
+
+
+def _anchors(people: DataFrame) -> DataFrame:
+    """Per id that shares a trait, the lowest ids among the holders of its one or two shared traits.
+
+    A common trait thus gives no pairs, and only ids that bridge two traits become edges of the graph.
+    """
     traits = people.select("id", F.explode("traits").alias("trait"))
     shared = (
         traits.groupBy("trait")
         .agg(F.min("id").alias("lowest"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup(traits, shared, ["trait"], how="inner")
-    roots = component_roots(links, "id", "lowest").toDF("id", "cluster_id")
-    sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = people.join(roots, "id", "left").select(
-        "id", F.coalesce("cluster_id", "id").alias("cluster_id")
-    )
-    return lookup(members, sizes, ["cluster_id"]).select(
-        "id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
+    return (
+        lookup(traits, shared, ["trait"], how="inner")
+        .groupBy("id")
+        .agg(F.min("lowest").alias("anchor"), F.max("lowest").alias("other_anchor"))
     )
 
 

@@ -58,25 +58,25 @@ def ignored_changes(stored: Stored, delivery: Delivery) -> DataFrame:
 
 
 def _ignored_changes(stored: DataFrame, records: DataFrame, entity: Entity) -> DataFrame:
-    def as_text(name: str) -> Column:
-        return clean_text(F.col(name).cast("string"))
+    def change(name: str, kind: str) -> Column:
+        compared = clean_text if kind == "string" else F.col
+        before, after = compared(f"stored.{name}"), compared(f"sent.{name}")
+        described = F.struct(
+            F.lit(name).alias("column_name"),
+            before.cast("string").alias("stored_value"),
+            after.cast("string").alias("sent_value"),
+        )
+        return F.when(~before.eqNullSafe(after), described)
 
     last = last_per_key(records.drop("enviado_em"), ["id"], ["linha"])
     sent = last.withColumn(entity.date, parse_iso_date(entity.date))
-    pairs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            as_text(f"stored.{name}").alias("stored_value"),
-            as_text(f"sent.{name}").alias("sent_value"),
-        )
-        for name in entity.stored_layout
-        if name != "id"
-    ]
+    changes = [change(name, kind) for name, kind in entity.stored_layout.items() if name != "id"]
     return (
         stored.alias("stored")
         .join(sent.alias("sent"), "id")
-        .select(entity.label, "id", F.inline(F.array(*pairs)), "linha")
-        .where(~F.col("stored_value").eqNullSafe(F.col("sent_value")))
+        .select("id", "linha", F.explode(F.array(*changes)).alias("change"))
+        .where(F.col("change").isNotNull())
+        .select(entity.label, "id", "change.*", "linha")
     )
 
 

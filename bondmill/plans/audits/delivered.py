@@ -60,21 +60,31 @@ def _domain_violations(records: DataFrame, entity: Entity) -> DataFrame:
 
 def column_profile(delivery: Delivery) -> DataFrame:
     """Per delivered column: nulls and distinct values, and for text its padding and length."""
-    value, copies = F.col("value"), F.col("copies")
+    return union_all(_column_profile(records, entity) for entity, records in delivery.items())
+
+
+def _column_profile(records: DataFrame, entity: Entity) -> DataFrame:
+    place, value, copies = F.col("place"), F.col("value"), F.col("copies")
+    names, kinds = list(entity.file_layout), list(entity.file_layout.values())
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
     def for_text(figure: Column) -> Column:
-        return F.when(F.col("is_text"), figure)
+        return F.when(F.lit(kinds)[place] == "string", figure)
 
-    column = ["entity", "column_name", "is_text"]
+    # A record with no copies keeps the columns of an empty file in the profile.
+    placeholder = records.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
+    cells = F.array(*(F.col(name).cast("string") for name in names))
     return (
-        union_all(_cells(records, entity) for entity, records in delivery.items())
-        .groupBy(*column, "value")
+        union_all([records.withColumn("copies", F.lit(1)), placeholder])
+        .select(copies, F.posexplode(cells).alias("place", "value"))
+        .groupBy(place, value)
         .agg(F.sum(copies).alias("copies"))
-        .groupBy(*column)
+        .groupBy(place)
         .agg(
+            entity.label,
+            F.lit(names)[place].alias("column_name"),
             F.sum(copies).alias("row_count"),
             rows_where(value.isNull()).alias("null_count"),
             F.count(value).alias("distinct_count"),
@@ -82,20 +92,5 @@ def column_profile(delivery: Delivery) -> DataFrame:
             for_text(rows_where(trimmed(value) != value)).alias("padded_count"),
             for_text(F.max(F.length(value))).alias("max_length"),
         )
-        .drop("is_text")
+        .drop("place")
     )
-
-
-def _cells(records: DataFrame, entity: Entity) -> DataFrame:
-    """One row per value. A record with no copies keeps an empty file's columns in the profile."""
-    placeholder = records.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind == "string").alias("is_text"),
-            F.col(name).cast("string").alias("value"),
-        )
-        for name, kind in entity.file_layout.items()
-    ]
-    counted = union_all([records.withColumn("copies", F.lit(1)), placeholder])
-    return counted.select(entity.label, "copies", F.inline(F.array(*cells)))

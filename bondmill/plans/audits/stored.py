@@ -75,7 +75,7 @@ def payouts_out_of_time(contracts: DataFrame, prizes: DataFrame, redemptions: Da
 def double_bookings(prizes: DataFrame, redemptions: DataFrame, within_days: int = 3) -> DataFrame:
     """Payments that closely follow another of the same kind, contract and amount."""
     payments = all_payments(prizes, redemptions).dropna()
-    parts = split_by_group_size(payments, ["entity", "contrato_id", "valor"], ["ref_date", "id"])
+    parts = split_by_group_size(payments, ["contrato_id", "valor", "entity"], ["ref_date", "id"])
     paired = union_all(
         ordering.add(part, previous=previous_row("id", "ref_date")) for part, ordering in parts
     )

@@ -155,6 +155,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         release.compact(args.table)
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a store's tables no longer use. Nothing is removed."""
+    for folder in TableStore(spark, args.store).unused_folders():
+        print(folder)
+
+
 def _answers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(ANSWER_LAYOUT)).parquet(path)
 
@@ -238,6 +244,7 @@ def build_parser() -> ArgumentParser:
     command(query, "tables").add_argument("name", choices=QUERIES, metavar="name")
     command(show, "store").add_argument("table", nargs="?")
     command(compact, "store").add_argument("table")
+    command(unused, "store")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bondmill.concurrency import for_each_frame
 from bondmill.model import CONTRACTS, Delivery, Entity, by_generation
 from bondmill.operators.dedup import first_per_key
-from bondmill.operators.joins import absent_from, lookup
+from bondmill.operators.joins import absent_from, lookup, narrowed_to
 from bondmill.plans.rates.yields import with_estimated_yield
 from bondmill.plans.warehouse.kpi import KPI_TABLE, add_to_kpi, rebuild_kpi
 from bondmill.plans.warehouse.pending import without_held_records
@@ -88,7 +88,10 @@ def load_all_or_nothing(
         release = store.latest()
         prepare_for_load(release, truncate=truncate)
         checked = check_delivery(release, delivery)
-        violating = {entity: _violating(release, entity, checked[entity].rejected) for entity in checked}
+        violating = {
+            entity: _violating(release, entity, records, checked[entity].rejected)
+            for entity, records in delivery.items()
+        }
         violations = release.replace(VIOLATIONS, quarantine_rows(violating))
         if not violations.isEmpty():
             with store.change() as untouched:
@@ -168,10 +171,10 @@ def _new_rows(release: Release, entity: Entity, accepted: DataFrame, cdi: DataFr
     return rows.withColumnRenamed("linha", SOURCE_LINE)
 
 
-def _violating(release: Release, entity: Entity, rejected: DataFrame) -> DataFrame:
+def _violating(release: Release, entity: Entity, records: DataFrame, rejected: DataFrame) -> DataFrame:
     """A database skips a record whose id is stored before it looks for that record's parent."""
     if entity.parent is None:
         return rejected
     stored = release.read(entity.table).select("id", F.lit(True).alias("is_stored"))
     is_excused = (F.col("reason") == UNKNOWN_PARENT) & F.col("is_stored").isNotNull()
-    return lookup(rejected, stored, ["id"]).where(~is_excused)
+    return lookup(rejected, narrowed_to(stored, records, ["id"]), ["id"]).where(~is_excused)

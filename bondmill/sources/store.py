@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bondmill.model import Layout, ddl
 from bondmill.operators.frames import conform, empty_table
+from bondmill.operators.sizing import partitions_for
 from bondmill.sources.csv_files import read_csv, write_csv
 from bondmill.sources.files import FileSystem
 from bondmill.sources.scratch import scratch_path
@@ -26,6 +27,8 @@ from bondmill.sources.scratch import scratch_path
 
 @dataclass
 class Table:
+    """What a release records about one table."""
+
     layout: dict[str, str]
     file_format: str = "parquet"
     folders: list[str] = field(default_factory=list)
@@ -77,6 +80,20 @@ class TableStore:
         self.files.create_text(path, json.dumps(saved, indent=1))
         release.number += 1
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed jobs, for a retention policy to act on.
+
+        A running job's unpublished folders are listed too, so ask only while none is running.
+        """
+        listed = {folder for table in self.latest().tables.values() for folder in table.folders}
+        in_use = listed | {folder.rsplit("/", 1)[0] for folder in listed}
+        written = [
+            f"{self.root}/{table}/{name}"
+            for table in self.files.names(f"{self.root}/[!_]*")
+            for name in self.files.names(f"{self.root}/{table}/{'[0-9]' * 10}-*")
+        ]
+        return [folder for folder in written if folder not in in_use]
+
     def _to_saved(self, folder: str) -> str:
         """The store's own folders are saved relative to it, so that it can be copied elsewhere."""
         return "." + folder.removeprefix(self.root) if folder.startswith(f"{self.root}/") else folder
@@ -143,9 +160,10 @@ class Release:
         """
         table = self.tables[name]
         if table.partitioned_by != column:
-            table.folders = table.folders and self._write_partitions(name, self.read(name), column)
+            table.folders = self._write_partitions(name, self.read(name), column)
             table.partitioned_by = column
         folders = table.folders + self._write_partitions(name, rows, column)
+        # A partition's folder is named after its value, so the new one displaces the old.
         table.folders = list({folder.rsplit("/", 1)[1]: folder for folder in folders}.values())
 
     def compact(self, name: str) -> None:
@@ -158,8 +176,7 @@ class Release:
     def _write_partitions(self, name: str, rows: DataFrame, column: str) -> list[str]:
         folder = self._new_folder(name)
         labelled = conform(rows, self.tables[name].layout).withColumn("part", F.col(column))
-        writers = self.store.spark.sparkContext.defaultParallelism
-        labelled.repartition(writers, "part").write.partitionBy("part").parquet(folder)
+        labelled.repartition(partitions_for(rows), "part").write.partitionBy("part").parquet(folder)
         return [f"{folder}/{part}" for part in self.store.files.names(f"{folder}/part=*")]
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:

@@ -86,6 +86,16 @@ def test_a_copy_of_a_store_reads_its_own_files_and_can_be_compacted(spark, store
     assert sorted(fetch(copy.read("t"))) == [(0,), (1,), (2,), (3,)]
 
 
+def test_only_folders_that_no_table_uses_are_listed_as_unused(spark, store):
+    with store.change() as release:
+        release.replace("t", spark.range(2))
+    replaced = list(release.tables["t"].folders)
+    with store.change() as release:
+        release.replace_partitions("t", spark.range(1, 3), "id")
+    assert sorted(fetch(store.read("t"))) == [(0,), (1,), (2,)]
+    assert store.unused_folders() == replaced
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     def folder(rows):
         return Path(urlparse(rows.inputFiles()[0]).path).parent

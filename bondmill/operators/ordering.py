@@ -124,6 +124,4 @@ def split_by_group_size(
     plain, sliced = Ordering(groups, order, sliced=False), Ordering(groups, order)
     if not hot:
         return [(rows, plain)]
-    if not hot.complete:
-        return [(rows, sliced)]
     return [(rows.where(~hot.matches), plain), (rows.where(hot.matches), sliced)]

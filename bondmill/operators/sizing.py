@@ -23,13 +23,18 @@ def split_bytes(rows: DataFrame) -> int:
     return _settings(rows).filesMaxPartitionBytes()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle has in the frame's session."""
+    return _settings(rows).numShufflePartitions()
+
+
 def partitions_for(rows: DataFrame) -> int:
     """A partition count for shuffles that Spark cannot merge at run time.
 
     It is the session's setting, or fewer, down to one per core, if the rows are too few to fill them.
     """
     needed = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _PARTITION_BYTES)
-    return min(needed, _settings(rows).numShufflePartitions())
+    return min(needed, shuffle_partitions(rows))
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

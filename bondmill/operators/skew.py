@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondmill.operators.sizing import shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.bondmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
-MAX_LISTED_KEYS = 1_000
-# A key that is just hot is expected this many times in the sample.
+# A key that is just hot is expected at least this many times in the sample.
 _SAMPLE_HITS = 50
 
 
@@ -25,11 +26,6 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
-    def complete(self) -> bool:
-        """False if there may be more hot keys than are listed."""
-        return len(self.hashes) < MAX_LISTED_KEYS
-
     @property
     def matches(self) -> Column:
         """Whether a row's key is listed; never null."""
@@ -37,10 +33,17 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate the hot keys from a sample of the key columns. Null is a key like any other."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, _SAMPLE_HITS / hot_rows)
+    """Estimate the hot keys from a sample of the key columns. Null is a key like any other.
+
+    A key is hot if it fills half an average shuffle partition and has at least
+    ``spark.bondmill.hotKeyRows`` rows. Only two keys per partition can be that large, so all of them
+    are found, whatever the size of the table.
+    """
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    share = min(1.0, _SAMPLE_HITS / least_rows)
+    half_partitions = 2 * shuffle_partitions(rows)
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction=share, seed=0)
-    frequent = sample.groupBy("hash").count().where(F.col("count") >= hot_rows * share)
-    largest = frequent.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect()
-    return HotKeys(keys, [row["hash"] for row in largest])
+    frequent = sample.rollup("hash").count().where(F.col("count") >= least_rows * share)
+    counts = dict(frequent.orderBy(F.desc("count")).limit(half_partitions + 1).collect())
+    total = counts.pop(None, 0)
+    return HotKeys(keys, [key_hash for key_hash, count in counts.items() if count * half_partitions >= total])

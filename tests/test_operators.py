@@ -118,16 +118,17 @@ def test_one_huge_group_is_ranked_in_even_tasks(spark):
     assert len(written_by_each_task) == tasks and max(written_by_each_task) < 1.3 * 8_000 / tasks
 
 
-def test_only_hot_groups_are_sliced_unless_there_are_too_many_to_list(spark, monkeypatch):
-    rows = spark.range(300).selectExpr("id", "IF(id < 200, id % 2, id) AS key")
-
-    def split():
+@pytest.mark.parametrize("hot_keys, partitions", [(2, 8), (1_200, 1_000)])
+def test_only_hot_groups_are_sliced_however_many_there_are(spark, hot_keys, partitions):
+    hot_rows = 100 * hot_keys
+    rows = spark.range(hot_rows + 100).selectExpr("id", f"IF(id < {hot_rows}, id % {hot_keys}, id) AS key")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         parts = split_by_group_size(rows, ["key"], ["id"])
-        return [(part.count(), ordering.sliced) for part, ordering in parts]
+    assert [(part.count(), ordering.sliced) for part, ordering in parts] == [(100, False), (hot_rows, True)]
+
 
-    assert split() == [(100, False), (200, True)]
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
-    assert split() == [(300, True)]
+def test_keys_that_are_small_beside_a_partition_are_not_hot(spark):
+    assert not skew.find_hot_keys(spark.range(120_000).selectExpr("id % 1200 AS key"), ["key"])
 
 
 @pytest.mark.parametrize("huge_group", [10**9, 10], ids=["one window", "sliced"])

@@ -1,12 +1,13 @@
 """A year's forecast of the monthly contribution KPI per state.
 
 Small states are too noisy to show a trend or a season of their own. Both are estimated on the whole
-portfolio, and each state gets its recent share of the result.
+portfolio, and each state gets its share of the result. All history counts, older years for less.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +19,32 @@ from bondmill.operators.joins import join_groups
 from bondmill.plans.relations import with_customer
 from bondmill.sources.scratch import materialize
 
-HISTORY_YEARS = 3
-# A launch year can look like tenfold growth, which does not repeat.
-MAX_YEARLY_GROWTH = 2.0
+# How much a year counts beside the one after it, and how much of the past growth is carried on.
+YEARLY_DECAY = 0.8
+TREND_DAMPING = 0.95
 _MONTHS = range(1, 13)
 
 
-def forecast_by_state(contracts: DataFrame, customers: DataFrame, year: int) -> DataFrame:
-    """Each month of ``year`` per state: the ``forecast`` from earlier years, and the ``actual``."""
+def forecast_by_state(
+    contracts: DataFrame,
+    customers: DataFrame,
+    year: int,
+    decay: float = YEARLY_DECAY,
+    damping: float = TREND_DAMPING,
+) -> DataFrame:
+    """Each month of ``year`` per state: the ``forecast`` from all earlier years, and the ``actual``."""
     totals = materialize(
         with_customer(contracts.dropna(subset=["data_inicio"]), customers, upper_cased("estado"))
         .groupBy("estado", month_start("data_inicio").alias("mes"))
         .agg(F.sum("valor_mensal").alias("actual"))
     )
-    is_recent = F.year("mes") >= year - HISTORY_YEARS
-    volume = F.sum(F.when(is_recent & (F.col("actual") > 0), F.col("actual")).otherwise(0)).cast("double")
+    weight = F.pow(F.lit(decay), year - 1 - F.year("mes"))
+    volume = F.sum(F.when(F.col("actual") > 0, F.col("actual") * weight).otherwise(0))
     past = totals.where(F.year("mes") < year)
     # At most twelve rows per year of history.
-    history = past.where(is_recent).groupBy(F.year("mes"), F.month("mes")).agg(volume).collect()
-    multipliers = monthly_multipliers({(y, month): value for y, month, value in history}, year)
+    monthly = past.groupBy(F.year("mes"), F.month("mes")).agg(F.sum(F.greatest("actual", F.lit(0))))
+    history = {(y, month): float(value) for y, month, value in monthly.collect()}
+    multipliers = monthly_multipliers(history, year, decay, damping)
     forecasts = (
         past.groupBy("estado")
         .agg(volume.alias("volume"))
@@ -52,22 +60,36 @@ def forecast_by_state(contracts: DataFrame, customers: DataFrame, year: int) ->
     )
 
 
-def monthly_multipliers(history: Mapping[tuple[int, int], float], year: int) -> list[float]:
-    """The forecast of each month of ``year`` as a multiple of the whole history's volume.
+def monthly_multipliers(
+    history: Mapping[tuple[int, int], float], year: int, decay: float = 1.0, damping: float = 1.0
+) -> list[float]:
+    """The forecast of each month of ``year`` as a multiple of the history's volume, weighted by age.
 
     ``history`` maps year and month to the portfolio's total. Without one complete year there is no
     season to learn, and the monthly mean is carried on.
     """
-    volume = sum(history.values())
+
+    def weighted(years: Iterable[int], months: Iterable[int] = _MONTHS, latest: int = year - 1) -> float:
+        return sum(decay ** (latest - y) * history.get((y, month), 0.0) for y in years for month in months)
+
+    first_year, first_month = min(history, default=(year, 1))
+    volume = weighted(range(first_year, year))
     if not volume:
         return [0.0 for _ in _MONTHS]
-    first_year, first_month = min(history)
     complete = range(first_year if first_month == 1 else first_year + 1, year)
-    yearly = [sum(history.get((y, month), 0.0) for month in _MONTHS) for y in complete]
-    if not sum(yearly):
+    if not weighted(complete):
         return [1 / ((year - first_year) * 12 - first_month + 1) for _ in _MONTHS]
-    has_trend = len(yearly) > 1 and yearly[0] > 0
-    growth = (yearly[-1] / yearly[0]) ** (1 / (len(yearly) - 1)) if has_trend else 1.0
-    expected = yearly[-1] * min(growth, MAX_YEARLY_GROWTH)
-    season = [sum(history.get((y, month), 0.0) for y in complete) / sum(yearly) for month in _MONTHS]
-    return [share * expected / volume for share in season]
+    yearly = {y: weighted([y], latest=y) for y in complete}
+    expected = yearly[year - 1] * math.exp(damping * _log_growth(yearly, decay))
+    return [weighted(complete, [month]) / weighted(complete) * expected / volume for month in _MONTHS]
+
+
+def _log_growth(yearly: Mapping[int, float], decay: float) -> float:
+    """The mean growth from year to year. A step counts by its smaller year, so a launch counts little."""
+    steps = [
+        (math.log(yearly[y] / yearly[y - 1]), decay ** (max(yearly) - y) * smaller)
+        for y in yearly
+        if (smaller := min(yearly[y], yearly.get(y - 1, 0.0)))
+    ]
+    total = sum(weight for _, weight in steps)
+    return sum(growth * weight for growth, weight in steps) / total if total else 0.0

@@ -143,6 +143,24 @@ def test_forecast_beats_last_year_and_ignores_the_future(spark, medium_tables):
     assert_same_rows(fetch(blind.drop("actual")), fetch(result.drop("actual")))
 
 
+def test_old_history_moves_the_forecast(spark):
+    def december(old_amount):
+        starts = [(date(2018, 1, 1), 10), (date(2018, 12, 1), old_amount), (date(2023, 6, 1), 10)]
+        rows = (
+            {"id": n, "data_inicio": day, "valor_mensal": Decimal(value)}
+            for n, (day, value) in enumerate(starts)
+        )
+        forecasts = forecast_by_state(stored(spark, CONTRACTS, *rows), stored(spark, CUSTOMERS), 2024)
+        return forecasts.where("month(mes) = 12").first().forecast
+
+    assert december(1_000) > december(1) > 0
+
+
+def test_a_launch_year_is_not_taken_for_a_trend():
+    history = {(2021, 1): 1.0, (2022, 1): 1_000.0, (2023, 1): 1_000.0}
+    assert monthly_multipliers(history, 2024)[0] * sum(history.values()) == pytest.approx(1_000, rel=0.01)
+
+
 def test_forecasts_of_awkward_tables_are_finite_and_not_negative(spark, awkward_tables):
     forecasts = [row[-1] for row in fetch(queries.contribution_forecast(spark, awkward_tables))]
     assert forecasts and all(0 <= forecast < float("inf") for forecast in forecasts)

@@ -79,4 +79,4 @@ def duplicate_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def prize_fairness_audit(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """Contracts that have won more prizes than fair draws can explain."""
     data = Dataset(spark, data_dir)
-    return improbable_winners(data.contracts, data.prizes, as_of)
+    return improbable_winners(data.contracts, data.prizes, data.redemptions, as_of)

@@ -140,12 +140,19 @@ DUPLICATE_PAYOUTS_SQL = each(
 
 PRIZE_FAIRNESS_AUDIT_SQL = """
 WITH taking_part AS (
-    SELECT id AS contrato_id, DATE '2025-01-01' - data_inicio AS days,
-        (SELECT count(*) FROM fact_premio WHERE contrato_id = k.id AND year(data_premio) <= 2024) AS prizes
-    FROM fact_contrato AS k WHERE days > 0),
+    SELECT id AS contrato_id,
+        (SELECT min(data_resgate) FROM fact_resgate WHERE contrato_id = k.id) AS redeemed,
+        (SELECT count(*) FROM fact_premio WHERE contrato_id = k.id AND year(data_premio) <= 2024) AS prizes,
+        data_inicio, coalesce(upper(status) IN ('RESGATADO', 'CANCELADO'), false) AS closed
+    FROM fact_contrato AS k WHERE year(data_inicio) <= 2024),
+exposed AS (
+    SELECT *, CASE WHEN redeemed >= data_inicio THEN redeemed END AS ended,
+        least(ended, DATE '2024-12-31') - data_inicio + 1 AS days, ended IS NOT NULL OR NOT closed AS timed
+    FROM taking_part),
 fair AS (
-    SELECT *, days * sum(prizes) OVER () / sum(days) OVER () AS expected_prizes, count(*) OVER () AS size
-    FROM taking_part)
+    SELECT *, days * sum(prizes) FILTER (timed) OVER () / sum(days) FILTER (timed) OVER () AS expected_prizes,
+        count(*) OVER () AS size
+    FROM exposed)
 SELECT contrato_id, prizes, expected_prizes,
     prizes * ln(nullif(prizes, 0) / expected_prizes) - prizes + expected_prizes AS surprise
 FROM fair WHERE prizes > expected_prizes AND size * exp(-surprise) < 0.01

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bondmill.functions.categories import age_band, has_status
 from bondmill.functions.money import ratio, total
-from bondmill.model import PRIZES, REDEEMED
+from bondmill.model import CANCELLED, PRIZES, REDEEMED
 from bondmill.operators.frames import union_all
 from bondmill.operators.ordering import previous_row, split_by_group_size
 from bondmill.plans.relations import all_payments, with_contract, with_first_redemption
@@ -63,7 +63,8 @@ def payouts_out_of_time(contracts: DataFrame, prizes: DataFrame, redemptions: Da
         check("before_start", start, F.datediff(start, paid_on)),
         check("after_redemption", end, F.when(F.col("entity") == PRIZES.name, F.datediff(paid_on, end))),
     )
-    lifetimes = with_first_redemption(contracts, redemptions)
+    # Written once, because a lookup with hot keys reads its table twice.
+    lifetimes = materialize(with_first_redemption(contracts.select("id", start), redemptions))
     return (
         with_contract(all_payments(prizes, redemptions), lifetimes, start, end)
         .select("entity", "id", "contrato_id", paid_on, F.inline(checks))
@@ -90,21 +91,35 @@ def double_bookings(prizes: DataFrame, redemptions: DataFrame, within_days: int
 
 
 def improbable_winners(
-    contracts: DataFrame, prizes: DataFrame, as_of: date, false_alarm_chance: float = 0.01
+    contracts: DataFrame,
+    prizes: DataFrame,
+    redemptions: DataFrame,
+    as_of: date,
+    false_alarm_chance: float = 0.01,
 ) -> DataFrame:
     """Contracts that have won more often by ``as_of`` than fair draws can explain.
 
-    In fair draws, prizes fall on contracts in proportion to the days since they began. ``surprise``
-    is minus the logarithm of Chernoff's bound on the chance of so many. The bar allows for the number
-    of contracts, so a fair portfolio gives any row at all with at most ``false_alarm_chance``.
+    In fair draws, prizes fall on contracts in proportion to their days in force, from their start to
+    their first redemption. A contract that has ended on an unknown day gets the benefit of all days,
+    and is left out of the prize rate, which it would dilute.
+
+    ``surprise`` is minus the logarithm of Chernoff's bound on the chance of so many prizes. The bar
+    allows for the number of contracts, so a fair portfolio gives any row at all with at most
+    ``false_alarm_chance``.
     """
     won = prizes.where(F.col("data_premio") <= as_of).groupBy("contrato_id").agg(F.count("*").alias("prizes"))
+    end = F.when(F.col("first_redemption") >= F.col("data_inicio"), F.col("first_redemption"))
     taking_part = materialize(
-        contracts.where(F.col("data_inicio") <= as_of)
-        .select(F.col("id").alias("contrato_id"), (F.datediff(F.lit(as_of), "data_inicio") + 1).alias("days"))
+        with_first_redemption(contracts.where(F.col("data_inicio") <= as_of), redemptions)
+        .select(
+            F.col("id").alias("contrato_id"),
+            (F.datediff(F.least(end, F.lit(as_of)), "data_inicio") + 1).alias("days"),
+            (end.isNotNull() | ~has_status(REDEEMED, CANCELLED)).alias("is_timed"),
+        )
         .join(won, "contrato_id", "left")
     )
-    size, per_day = taking_part.agg(F.count("*"), ratio(F.sum("prizes"), F.sum("days"))).first()
+    timed = (F.sum(F.when(F.col("is_timed"), F.col(name))) for name in ("prizes", "days"))
+    size, per_day = taking_part.agg(F.count("*"), ratio(*timed)).first()
     count, expected = F.col("prizes"), F.col("days") * (per_day or 0.0)
     surprise = count * F.log(ratio(count, expected)) - count + expected
     return taking_part.where(

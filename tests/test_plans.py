@@ -60,3 +60,7 @@ def test_measures_read_only_the_columns_they_use(plan):
 def test_series_and_status_filters_reach_the_scan(plan):
     (pushed,) = re.findall("PushedFilters: .*", plan("rate_series_range"))
     assert "In(serie" in pushed and "GreaterThanOrEqual(http_status,200)" in pushed
+
+
+def test_the_timeline_audit_does_not_plan_its_contract_lifetimes_again(plan):
+    assert "fact_contrato" not in plan("payout_timeline_audit")

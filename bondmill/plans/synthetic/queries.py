@@ -40,21 +40,19 @@ def stand_in_customers(spark: SparkSession, data_dir: str, seed: int = DEMO_SEED
 
 
 def rehearsal_contracts(spark: SparkSession, data_dir: str, seed: int = DEMO_SEED) -> DataFrame:
-    """Fictitious new contracts of the stored customers, to rehearse a load at the warehouse's size."""
+    """As many fictitious new contracts as are stored, of the stored customers, to rehearse a load."""
     data, generator = Dataset(spark, data_dir), Generator(DELIVERY_DAY, seed)
-    count = in_demo_proportion(CONTRACTS, data.customers.count())
-    keys = generator.child_keys(CONTRACTS, data.customers, count)
+    keys = generator.child_keys(CONTRACTS, data.customers, data.contracts.count())
     return generator.contracts(_after_stored_ids(keys, data.contracts))
 
 
 def rehearsal_payouts(spark: SparkSession, data_dir: str, seed: int = DEMO_SEED) -> DataFrame:
-    """Fictitious new prizes and redemptions of the stored contracts, for the same rehearsal."""
+    """As many fictitious new prizes and redemptions as are stored, for the same rehearsal."""
     data, generator = Dataset(spark, data_dir), Generator(DELIVERY_DAY, seed)
-    contracts = data.contracts.count()
 
     def payouts(entity: Entity) -> DataFrame:
         eligible = eligible_contracts(data.contracts, entity)
-        keys = generator.child_keys(entity, eligible, in_demo_proportion(entity, contracts))
+        keys = generator.child_keys(entity, eligible, data.stored(entity).count())
         return generator.payouts(entity, _after_stored_ids(keys, data.stored(entity)))
 
     return all_payments(*(payouts(entity) for entity in PAYOUTS))

@@ -9,9 +9,13 @@ import numpy as np
 import pytest
 
 from bondmill.model import CONTRACTS, CUSTOMERS, PAYOUTS, PRIZES, REDEMPTIONS
+from bondmill.operators.frames import conform
 from bondmill.plans.audits.stored import age_band_verdicts
 from bondmill.plans.synthetic import generator, queries
 from bondmill.plans.synthetic.generator import DEMO_SIZES, Generator
+from bondmill.plans.warehouse.load import load_delivery
+from bondmill.plans.warehouse.quarantine import QUARANTINE
+from bondmill.plans.warehouse.schema import trial_warehouse
 from bondmill.sources.dataset import Dataset
 from tests.compare import fetch
 
@@ -95,6 +99,24 @@ def test_rehearsal_rows_have_new_ids_and_stored_parents(spark, awkward_tables):
     for entity, rows in rehearsal.items():
         parents = data.stored(entity.parent)
         new_ids = set(column(rows, "id")) - set(column(data.stored(entity), "id"))
-        assert len(new_ids) == math.ceil(parents.count() * DEMO_SIZES[entity] / DEMO_SIZES[entity.parent])
+        assert len(new_ids) == data.stored(entity).count()
         eligible = parents.where("status = 'RESGATADO'") if entity is REDEMPTIONS else parents
         assert set(column(rows, entity.parent_key)) <= set(column(eligible, "id"))
+
+
+def test_a_rehearsal_doubles_the_facts_and_quarantines_nothing(spark, small_tables):
+    data, payouts = Dataset(spark, small_tables), queries.rehearsal_payouts(spark, small_tables)
+    rehearsal = {CONTRACTS: queries.rehearsal_contracts(spark, small_tables)}
+    for entity in PAYOUTS:
+        rehearsal[entity] = payouts.where(
+            payouts.entity == entity.name
+        ).withColumnRenamed("ref_date", entity.date)
+    warehouse = trial_warehouse(data)
+    load_delivery(
+        warehouse,
+        {e: conform(rows.withColumn("linha", rows.id), e.raw_layout) for e, rows in rehearsal.items()},
+    )
+    assert warehouse.read(QUARANTINE).isEmpty()
+    assert all(
+        warehouse.read(entity.table).count() == 2 * data.stored(entity).count() for entity in rehearsal
+    )

@@ -53,8 +53,9 @@ def comparable_text(text: Column | str) -> Column:
     """A form in which spacing, case and the encoding of accents make no difference.
 
     Null and blank text give the empty string. Spark has no function for Unicode form NFC, so
-    this calls the ICU library that Spark ships for its collations.
+    text beyond ASCII goes to the ICU library that Spark ships for its collations.
     """
     spaced = F.regexp_replace(trimmed(text), f"{_BLANK}+", " ")
     lowered = F.coalesce(F.lower(spaced), F.lit(""))
-    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), lowered, F.lit(False))
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), lowered, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(lowered)

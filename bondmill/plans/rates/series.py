@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from bondmill.functions.dates import month_start, months_through
 from bondmill.functions.interest import growth_factor, is_plausible_rate, monthly_factor
-from bondmill.sources.rate_answers import CDI, IPCA, NAMED_SERIES, Series, parse_answers
+from bondmill.sources.rate_answers import CDI, IPCA, NAMED_SERIES, Series, parse_answers, successful
 
 
 def observations(answers: DataFrame) -> DataFrame:
     """Every valid observation. An answer that was landed twice counts once."""
-    return parse_answers(answers.dropDuplicates(["resposta_id"]))
+    return parse_answers(successful(answers).dropDuplicates(["resposta_id"]))
 
 
 def current_values(observed: DataFrame) -> DataFrame:

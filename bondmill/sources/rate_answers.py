@@ -20,6 +20,8 @@ ANSWER_LAYOUT = {"resposta_id": "bigint", "serie": "int", "http_status": "int",
 
 _ELEMENT = "struct<data:string,valor:variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An escaped backslash matches too, so that the quote after it is not taken for an escaped one.
+_ESCAPED_QUOTE = r'\\(?:\\|"|u0022)'
 _BODY, _END_MARKER = "body", "end of the landed body"
 
 
@@ -31,6 +33,10 @@ class Series:
     code: int
     column: str
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.csv"
+
     @property
     def layout(self) -> Layout:
         return {"data": "date", self.column: "double"}
@@ -42,12 +48,16 @@ IPCA = Series("ipca", 433, "ipca_am")
 NAMED_SERIES = (CDI, IPCA)
 
 
+def successful(answers: DataFrame) -> DataFrame:
+    return answers.where(F.col("http_status").between(200, 399))
+
+
 def parse_answers(answers: DataFrame) -> DataFrame:
     """One row per valid element: ``resposta_id``, ``element_no``, ``serie``, ``data``, ``valor``.
 
     A bad element is skipped without harming its neighbours, and still counts in ``element_no``.
     """
-    answered = spread_if_small(answers.where(F.col("http_status").between(200, 399)))
+    answered = spread_if_small(successful(answers))
     elements = answered.select(
         "resposta_id", "serie", F.posexplode(_elements(F.col("corpo"))).alias("index", "element")
     )
@@ -62,17 +72,17 @@ def parse_answers(answers: DataFrame) -> DataFrame:
 
 def _elements(body: Column) -> Column:
     """The elements of a body that is exactly one well-formed JSON array; else null."""
-
-    def parsed(text: Column, kind: str) -> Column:
-        return F.try_variant_get(F.try_parse_json(text), "$", kind)
-
     # Spark's JSON functions ignore text after the closing bracket, but not inside an outer object.
     enclosed = F.concat(F.lit(f'{{"{_BODY}":'), body, F.lit(f',"{_END_MARKER}":0}}'))
     is_one_value = F.json_object_keys(enclosed) == F.lit([_BODY, _END_MARKER])
-    # One element with a repeated key fails the fast parse of the whole array.
-    texts = F.from_json(body, "array<string>", _STRICT_JSON)
-    one_by_one = F.transform(texts, lambda text: parsed(text, _ELEMENT))
-    return F.when(is_one_value, F.coalesce(parsed(body, f"array<{_ELEMENT}>"), one_by_one))
+    at_once = F.try_variant_get(F.try_parse_json(body), "$", f"array<{_ELEMENT}>")
+    # A repeated key anywhere fails that parse, so the fallback reads only the two keys of each element.
+    # Without its escaped quotes, a string that holds JSON cannot pass for an object.
+    texts = F.from_json(F.regexp_replace(body, _ESCAPED_QUOTE, "?"), "array<string>", _STRICT_JSON)
+    one_by_one = F.transform(
+        texts, lambda text: F.when(text.startswith("{"), F.from_json(text, _ELEMENT, _STRICT_JSON))
+    )
+    return F.when(is_one_value, F.coalesce(at_once, one_by_one))
 
 
 def _rate(value: Column) -> Column:

@@ -26,8 +26,10 @@ from bondmill.plans.synthetic.generator import DEMO_SEED, DEMO_SIZES, Generator
 from bondmill.plans.warehouse.controls import column_fill, table_totals
 from bondmill.plans.warehouse.job import DeliveryRejected, run_warehouse_job
 from bondmill.plans.warehouse.merge import merge_contracts
+from bondmill.plans.warehouse.outlets import dump_tables, publish_tables
 from bondmill.plans.warehouse.schema import adopt_tables, import_tables, read_tables
 from bondmill.session import build_session
+from bondmill.sources.csv_files import CsvFolder
 from bondmill.sources.dataset import Dataset
 from bondmill.sources.delivery import read_delivery, write_delivery
 from bondmill.sources.jdbc import read_database_table
@@ -58,6 +60,7 @@ def adopt(spark: SparkSession, args: Namespace) -> DataFrame:
         names = {entity: f"{args.schema}.{entity.table}" for entity in ENTITIES}
         tables = {entity: read_database_table(spark, args.jdbc, name) for entity, name in names.items()}
         import_tables(warehouse, tables)
+    publish_tables(warehouse.latest(), args.database)
     return table_totals(read_tables(warehouse.latest()))
 
 
@@ -70,6 +73,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
         truncate=args.truncate,
         cdi=_cdi(spark, args) if args.rates else None,
         report_to=TableStore(spark, args.report) if args.report else None,
+        database=args.database,
         all_or_nothing=args.all_or_nothing,
         installments=args.installments,
         hold_orphans=args.hold_orphans,
@@ -80,13 +84,29 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert a delivery's contracts, so that changes reach stored rows."""
     records = read_delivery(spark, args.delivery, [CONTRACTS])[CONTRACTS]
-    return merge_contracts(TableStore(spark, args.warehouse), records).groupBy("outcome").count()
+    warehouse = TableStore(spark, args.warehouse)
+    changes = merge_contracts(warehouse, records)
+    publish_tables(warehouse.latest(), args.database)
+    return changes.groupBy("outcome").count()
+
+
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Point the warehouse's table names at its latest rows, and run a statement on them."""
+    publish_tables(TableStore(spark, args.warehouse).latest(), args.database)
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(args.database)
+    return session.sql(args.statement)
+
+
+def dump(spark: SparkSession, args: Namespace) -> None:
+    """Write the whole warehouse as CSV, under the four file names of a delivery."""
+    dump_tables(TableStore(spark, args.warehouse).latest(), CsvFolder(spark, args.delivery))
 
 
 def rates(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the CDI and IPCA snapshots from landed answers, and show the latest values."""
     answers = _answers(spark, args.answers)
-    refresh_snapshots(TableStore(spark, args.rates), answers)
+    refresh_snapshots(CsvFolder(spark, args.rates), answers)
     return latest_values(answers).orderBy("serie", "data")
 
 
@@ -94,6 +114,7 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give an estimated yield to the contracts that were loaded without one."""
     warehouse = TableStore(spark, args.warehouse)
     backfill_yields(warehouse, _cdi(spark, args))
+    publish_tables(warehouse.latest(), args.database)
     return column_fill(warehouse.latest(), [CONTRACTS.table])
 
 
@@ -119,10 +140,10 @@ def measures(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export every BI view as header CSV files."""
-    exports = TableStore(spark, args.exports)
+    exports = CsvFolder(spark, args.exports)
     for view, rows in publish_views(TableStore(spark, args.bi).latest()).items():
         export_csv(exports, view, rows)
-        print(view.name, *exports.latest().tables[view.name].folders)
+        print(view.name, exports.path(view.file_name))
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,7 +188,7 @@ def _answers(spark: SparkSession, path: str) -> DataFrame:
 
 def _cdi(spark: SparkSession, args: Namespace) -> DataFrame:
     answers = _answers(spark, args.answers) if args.answers else None
-    return cdi_with_fallback(TableStore(spark, args.rates), answers)
+    return cdi_with_fallback(CsvFolder(spark, args.rates), answers)
 
 
 def _slicer(text: str) -> tuple[str, list[str]]:
@@ -182,9 +203,9 @@ _PATHS = {
     "warehouse": "the warehouse's store",
     "bi": "the BI layer's store",
     "report": "store for the report datasets",
-    "rates": "store of the rate snapshots, from which yields are estimated",
+    "rates": "folder with cdi.csv and ipca.csv, from which yields are estimated",
     "answers": "Parquet table of landed answers of the rate service",
-    "exports": "store for the CSV exports",
+    "exports": "folder for the CSV exports, each named <view>.csv",
     "tables": "folder of Parquet tables, each named <table>.parquet",
     "landing": "folder with one subfolder per feed",
     "store": "a store's folder",
@@ -200,6 +221,10 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(run=run)
         for name in (*needs, *takes):
             options.add_argument(f"--{name}", required=name in needs, metavar="PATH", help=_PATHS[name])
+        if run in (adopt, load, merge, backfill, sql):
+            options.add_argument(
+                "--database", default="warehouse", help="catalog database for the tables' names"
+            )
         options.add_argument("--out", metavar="PATH", help="write the result as Parquet to a new folder")
         return options
 
@@ -223,6 +248,8 @@ def build_parser() -> ArgumentParser:
     way.add_argument("--installments", type=int, metavar="N", help="publish each table in N pieces")
 
     command(merge, "delivery", "warehouse")
+    command(sql, "warehouse").add_argument("statement", nargs="?", default="SHOW VIEWS")
+    command(dump, "warehouse", "delivery")
     command(rates, "answers", "rates")
     command(backfill, "warehouse", "rates", takes=("answers",))
     command(report, "warehouse", "report")

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
-def for_each_frame(
-    frames: Mapping[Key, DataFrame], action: Callable[[Key, DataFrame], Result]
+def for_each(
+    spark: SparkSession, keys: Collection[Key], action: Callable[[Key], Result]
 ) -> dict[Key, Result]:
-    """Run ``action`` on all frames at once, so that one table's last tasks leave no core idle.
+    """Run ``action`` for all keys at once, so that one table's last tasks leave no core idle.
 
     The threads inherit the caller's job group and scratch scope. A failure is raised once every
     action has ended.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(keys))) as pool:
         running = {
-            key: pool.submit(
-                copy_context().run, inheritable_thread_target(rows.sparkSession)(action), key, rows
-            )
-            for key, rows in frames.items()
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key)
+            for key in keys
         }
     return {key: future.result() for key, future in running.items()}
+
+
+def for_each_frame(
+    frames: Mapping[Key, DataFrame], action: Callable[[Key, DataFrame], Result]
+) -> dict[Key, Result]:
+    """Like :func:`for_each`, for an action on each key and its frame."""
+    if not frames:
+        return {}
+    return for_each(next(iter(frames.values())).sparkSession, frames, lambda key: action(key, frames[key]))

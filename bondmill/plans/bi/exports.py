@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 
 from bondmill.plans.bi.schema import View
 from bondmill.plans.bi.star import Star, wide_extract
+from bondmill.sources.csv_files import CsvFolder
 from bondmill.sources.store import TableStore
 
 EXTRACT_TABLE = "star_extract"
 
 
-def export_csv(exports: TableStore, view: View, rows: DataFrame) -> DataFrame:
-    """Write a view as header CSV files in place of its earlier export, and read them back."""
-    with exports.change() as release:
-        return release.replace(view.name, rows, "csv")
+def export_csv(exports: CsvFolder, view: View, rows: DataFrame) -> DataFrame:
+    """Write a view as header CSV files in ``<view>.csv``, in place of its earlier export; read them back."""
+    exports.publish({view.file_name: rows})
+    return exports.read(view.file_name, dict(rows.dtypes))
 
 
 def export_wide_table(exports: TableStore, star: Star, run_date: date) -> DataFrame:

@@ -36,6 +36,7 @@ from bondmill.plans.bi.star import Star
 from bondmill.plans.bi.views import project, publish_session_view, publish_views
 from bondmill.plans.periods import CLOSING_DAY, DELIVERY_DAY
 from bondmill.plans.warehouse.controls import totals_by_month
+from bondmill.sources.csv_files import CsvFolder
 from bondmill.sources.dataset import Dataset
 from bondmill.sources.replay import delivered_files
 from bondmill.sources.store import TableStore
@@ -93,7 +94,7 @@ def bi_star_extract(spark: SparkSession, data_dir: str, run_date: date = CLOSING
 def customer_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the BI customer view as CSV and return what the files read back as."""
     table = bi_rows(Dataset(spark, data_dir).raw(CUSTOMERS), CUSTOMERS)
-    return export_csv(TableStore.scratch(spark), CUSTOMER_VIEW, project(CUSTOMER_VIEW, table))
+    return export_csv(CsvFolder.scratch(spark), CUSTOMER_VIEW, project(CUSTOMER_VIEW, table))
 
 
 def calendar_extend(

@@ -12,6 +12,8 @@ from bondmill.functions.text import empty_to_null
 from bondmill.model import ENTITIES, FACTS, Delivery, Entity
 from bondmill.operators.dedup import first_per_key
 from bondmill.operators.frames import row_counts
+from bondmill.operators.joins import lookup
+from bondmill.operators.sizing import fits_broadcast
 from bondmill.plans.bi.calendar import extend_calendar
 from bondmill.plans.bi.schema import RENAMED, View, bi_layout, bi_name
 from bondmill.plans.bi.views import publish_views
@@ -19,7 +21,7 @@ from bondmill.plans.warehouse.quarantine import QUARANTINE, quarantine_rows
 from bondmill.plans.warehouse.schema import SOURCE_LINE
 from bondmill.plans.warehouse.validation import cleaned, storable, unstorable_reason
 from bondmill.sources.delivery import read_delivery
-from bondmill.sources.scratch import scratch_scope
+from bondmill.sources.scratch import materialize, scratch_scope
 from bondmill.sources.store import Release, TableStore
 
 REPEATED_ID = "repeated_id"
@@ -32,10 +34,27 @@ def bi_rows(records: DataFrame, entity: Entity) -> DataFrame:
     Text keeps its white space, and parent ids are not checked.
     """
     first = first_per_key(storable(records, entity).drop("enviado_em"), ["id"], ["linha"])
-    typed = cleaned(first, entity, text=empty_to_null)
+    return _in_bi_layout(first, entity)
+
+
+def _in_bi_layout(records: DataFrame, entity: Entity) -> DataFrame:
+    typed = cleaned(records, entity, text=empty_to_null)
     return typed.withColumnsRenamed({**RENAMED[entity], "linha": SOURCE_LINE})
 
 
+def mark_left_out(records: DataFrame, entity: Entity) -> DataFrame:
+    """Add the ``reason`` why a record is not in :func:`bi_rows`; null for those that are.
+
+    Repeats are found from ``id`` and ``linha`` alone, so whole records are shuffled once at most.
+    """
+    by_id = storable(records, entity).groupBy("id")
+    lines = by_id.agg(F.min("linha").alias("first"), F.max("linha").alias("last"))
+    repeated = materialize(lines.where(F.col("first") < F.col("last")).drop("last"))
+    reason = unstorable_reason(entity).when(F.col("linha") > F.col("first"), REPEATED_ID)
+    marked = lookup(records, repeated, ["id"]).select(*records.columns, reason.alias("reason"))
+    return marked if fits_broadcast(repeated) else materialize(marked)
+
+
 def replace_tables(release: Release, delivery: Delivery) -> None:
     """Overwrite the delivered entities' tables, and the quarantine with the records left out.
 
@@ -45,9 +64,9 @@ def replace_tables(release: Release, delivery: Delivery) -> None:
     def overwrite(entity: Entity, records: DataFrame) -> DataFrame:
         release.ensure(entity.name, {**bi_layout(entity), SOURCE_LINE: "bigint"})
         release.truncate(entity.name)
-        kept = release.append(entity.name, bi_rows(records, entity))
-        left_out = records.join(kept.select(F.col(SOURCE_LINE).alias("linha")), "linha", "left_anti")
-        return left_out.withColumn("reason", unstorable_reason(entity).otherwise(REPEATED_ID))
+        marked = mark_left_out(records, entity)
+        release.append(entity.name, _in_bi_layout(marked.where(F.col("reason").isNull()), entity))
+        return marked.dropna(subset=["reason"])
 
     release.replace(QUARANTINE, quarantine_rows(for_each_frame(delivery, overwrite)))
 
@@ -64,10 +83,11 @@ def run_bi_job(
 ) -> dict[View, DataFrame]:
     """Refresh the four tables from CSV files, extend the calendar and publish the five views.
 
-    The table ``rows_loaded`` reports the size of each refreshed table.
+    A file may use the delivered or the BI name of a column. The table ``rows_loaded`` reports the size
+    of each refreshed table.
     """
     with scratch_scope(), store.change() as release:
-        replace_tables(release, read_delivery(store.spark, delivery_folder))
+        replace_tables(release, read_delivery(store.spark, delivery_folder, other_names=RENAMED))
         tables = {entity.name: release.read(entity.name) for entity in ENTITIES}
         dates = [tables[entity.name].select(bi_name(entity, entity.date)) for entity in FACTS]
         extend_calendar(release, dates, run_date)

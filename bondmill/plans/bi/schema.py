@@ -50,6 +50,10 @@ class View:
     date: str
     amount: str | None
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.csv"
+
 
 CUSTOMER_VIEW = View(
     "dim_cliente",

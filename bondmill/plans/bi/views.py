@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bondmill.plans.bi.schema import VIEWS, View
+from bondmill.sources.sql_names import publish_view
 from bondmill.sources.store import Release
 
 SESSION_PREFIX = "bi_"
@@ -31,15 +32,5 @@ def publish_views(release: Release, database: str | None = None) -> dict[View, D
         return {
             view: publish_session_view(view, project(view, release.read(view.table))) for view in views
         }
-    spark = release.store.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    names = {view: f"{_quoted(database)}.{view.name}" for view in views}
-    for view, name in names.items():
-        folders = release.tables[view.table].folders
-        parts = [f"SELECT {view.columns} FROM parquet.{_quoted(folder)}" for folder in folders]
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
-    return {view: spark.table(name) for view, name in names.items()}
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    names = {view: publish_view(release, view.table, database, view.name, view.columns) for view in views}
+    return {view: release.store.spark.table(name) for view, name in names.items()}

@@ -1,37 +1,46 @@
-"""CSV snapshots of the CDI and IPCA series, which keep yields working when the service is down."""
+"""Snapshots of the CDI and IPCA series, which keep yields working when the service is down.
+
+They are the plain files ``cdi.csv`` and ``ipca.csv`` of one folder, so other tools may read or write them.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.operators.frames import empty_table
 from bondmill.plans.rates.series import named_series
+from bondmill.sources.csv_files import CsvFolder
 from bondmill.sources.dataset import Dataset
 from bondmill.sources.rate_answers import CDI, NAMED_SERIES, Series
 from bondmill.sources.scratch import materialize, scratch_scope
-from bondmill.sources.store import Release, TableStore
 
 log = logging.getLogger(__name__)
 
 
-def save_snapshot(release: Release, series: Series, rates: DataFrame) -> None:
-    """Replace the series' snapshot with header CSV in date order."""
-    release.replace(series.name, rates.select(*series.layout).orderBy(*series.layout), "csv")
+def save_snapshots(snapshots: CsvFolder, rates: Mapping[Series, DataFrame]) -> None:
+    """Replace each series' file with header CSV in date order. A series has at most a row a day."""
+    files = {
+        series.file_name: rows.select(*series.layout).coalesce(1).sortWithinPartitions(*series.layout)
+        for series, rows in rates.items()
+    }
+    snapshots.publish(files, single_files=True)
 
 
-def read_snapshot(snapshots: TableStore, series: Series) -> DataFrame:
-    """The saved series. A snapshot that was never saved, or whose files are gone, is empty."""
-    release = snapshots.latest()
-    if release.is_on_disk(series.name):
-        return release.read(series.name)
+def read_snapshot(snapshots: CsvFolder, series: Series) -> DataFrame:
+    """The series in its file as it is now. A missing file or column gives no rows, a bad value null."""
+    if snapshots.has(series.file_name):
+        text = snapshots.spark.read.csv(snapshots.path(series.file_name), header=True, escape='"')
+        if series.layout.keys() <= set(text.columns):
+            typed = (text[name].try_cast(kind).alias(name) for name, kind in series.layout.items())
+            return materialize(text.select(*typed))
     return empty_table(snapshots.spark, series.layout)
 
 
-def refresh_snapshots(snapshots: TableStore, answers: DataFrame) -> list[Series]:
+def refresh_snapshots(snapshots: CsvFolder, answers: DataFrame) -> list[Series]:
     """Replace the snapshots with the series in the answers, and return those replaced.
 
     Answers without any CDI are taken for an outage, and both snapshots stay. An empty series never
@@ -44,23 +53,19 @@ def refresh_snapshots(snapshots: TableStore, answers: DataFrame) -> list[Series]
         if CDI not in received:
             log.warning("The answers hold no CDI; the snapshots stay as they are")
             return []
-        with snapshots.change() as release:
-            for series in received:
-                save_snapshot(release, series, current.dropna(subset=[series.column]))
+        save_snapshots(snapshots, {series: current.dropna(subset=[series.column]) for series in received})
     return received
 
 
-def cdi_with_fallback(snapshots: TableStore, answers: DataFrame | None) -> DataFrame:
+def cdi_with_fallback(snapshots: CsvFolder, answers: DataFrame | None) -> DataFrame:
     """The CDI in the answers if they hold any, else the snapshot's. The two are never mixed."""
     if answers is not None:
         refresh_snapshots(snapshots, answers)
     return read_snapshot(snapshots, CDI)
 
 
-def trial_snapshots(data: Dataset, saved: Sequence[Series] = NAMED_SERIES) -> TableStore:
+def trial_snapshots(data: Dataset, saved: Sequence[Series] = NAMED_SERIES) -> CsvFolder:
     """A scratch copy of the dataset's snapshots that jobs can write to."""
-    snapshots = TableStore.scratch(data.spark)
-    with snapshots.change() as release:
-        for series in saved:
-            save_snapshot(release, series, data.rate_snapshot(series))
+    snapshots = CsvFolder.scratch(data.spark)
+    save_snapshots(snapshots, {series: data.rate_snapshot(series) for series in saved})
     return snapshots

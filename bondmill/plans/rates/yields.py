@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from bondmill.plans.warehouse.schema import YIELD_COLUMN, upgrade_tables
 from bondmill.sources.rate_answers import CDI
 from bondmill.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def with_start_month_rate(contracts: DataFrame, cdi: DataFrame) -> DataFrame:
     """Add the start month ``competencia`` and its ``cdi_aa`` and ``cdi_am``, null if it has none."""
@@ -29,7 +33,10 @@ def with_estimated_yield(contracts: DataFrame, cdi: DataFrame) -> DataFrame:
     It is 0 without a start date or a rate for that month, but null if there is no rate at all, so
     that an outage can be told from a gap and filled in later.
     """
-    without_rate = F.lit(None if plausible_rates(cdi, CDI).isEmpty() else 0).cast(YIELD)
+    has_rates = not plausible_rates(cdi, CDI).isEmpty()
+    if not has_rates:
+        log.warning("No CDI rate was found; yields stay null until a backfill")
+    without_rate = F.lit(0 if has_rates else None).cast(YIELD)
     estimate = F.coalesce(annual_yield(F.col(CDI.column)), without_rate)
     return with_start_month_rate(contracts, cdi).select(*contracts.columns, estimate.alias(YIELD_COLUMN))
 

@@ -69,23 +69,26 @@ def bi_table(entity: Entity) -> str:
     return first_records(entity, text=lambda name: f"nullif({name}, '')")
 
 
+def rejection(entity: Entity, parents: str) -> str:
+    """The first rule that a record breaks, given the prefix of the subquery with its possible parents."""
+    too_long = f"length({trim('estado')}) > 2" if entity is CUSTOMERS else "false"
+    orphan = "false"
+    if entity.parent:
+        key = entity.parent_key
+        orphan = f"{key} IS NOT NULL AND {key} NOT IN (SELECT id FROM {parents}_{entity.parent.name})"
+    return f"""CASE WHEN id IS NULL THEN 'null_id' WHEN {too_long} THEN 'too_long'
+        WHEN NOT {is_storable(entity)} THEN 'overflow' WHEN {orphan} THEN 'unknown_parent' END"""
+
+
 def loaded(entities: Iterable[Entity] = ENTITIES, truncate: bool = False) -> str:
     """Named subqueries ``checked_<entity>`` and ``loaded_<entity>``: the warehouse after a load."""
     steps = []
     for entity in entities:
         columns = ", ".join(entity.stored_layout)
         stored = f"(SELECT * FROM {entity.table} WHERE NOT {truncate})"
-        if entity is CUSTOMERS:
-            own_rule = f"length({trim('estado')}) > 2 THEN 'state_too_long'"
-        else:
-            own_rule = f"""{entity.parent_key} IS NOT NULL AND {entity.parent_key} NOT IN
-                (SELECT id FROM loaded_{entity.parent.name}) THEN 'unknown_parent'"""
         steps.append(f"""
             checked_{entity.name} AS (
-                SELECT *, CASE WHEN id IS NULL THEN 'null_id'
-                    WHEN NOT {is_storable(entity)} THEN 'amount_overflow'
-                    WHEN {own_rule} END AS reason
-                FROM raw_{entity.name}),
+                SELECT *, {rejection(entity, 'loaded')} AS reason FROM raw_{entity.name}),
             loaded_{entity.name} AS (
                 SELECT {columns}, NULL::BIGINT AS source_linha FROM {stored}
                 UNION ALL
@@ -96,6 +99,27 @@ def loaded(entities: Iterable[Entity] = ENTITIES, truncate: bool = False) -> str
     return ",".join(steps)
 
 
+def loaded_twice(hold_orphans: bool = False) -> str:
+    """Subqueries ``checked<run>_<entity>``, ``new<run>_...`` and ``after<run>_...`` for runs 1 and 2."""
+    steps = [f"after0_{e.name} AS (SELECT *, 0 AS delivery FROM {e.table})" for e in ENTITIES]
+    for run, table in ((1, "raw"), (2, "raw2")):
+        for entity in ENTITIES:
+            name, offered = entity.name, f"SELECT *, {run} AS delivery FROM {table}_{entity.name}"
+            if hold_orphans and run == 2:
+                offered += f""" UNION ALL
+                    SELECT * EXCLUDE (reason) FROM checked1_{name} WHERE reason = 'unknown_parent'"""
+            steps.append(f"""
+                checked{run}_{name} AS MATERIALIZED (
+                    SELECT *, {rejection(entity, f'after{run}')} AS reason FROM ({offered})),
+                new{run}_{name} AS MATERIALIZED (
+                    SELECT delivery, linha, {typed_columns(entity)} FROM checked{run}_{name}
+                    WHERE reason IS NULL AND id NOT IN (SELECT id FROM after{run - 1}_{name})
+                    QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivery, linha) = 1),
+                after{run}_{name} AS MATERIALIZED (
+                    SELECT * FROM after{run - 1}_{name} UNION ALL BY NAME SELECT * FROM new{run}_{name})""")
+    return ",".join(steps)
+
+
 OBSERVATIONS = r"""(
     SELECT resposta_id, element_no::INT AS element_no, serie,
         try_strptime(element ->> 'data', '%d/%m/%Y')::DATE AS data,

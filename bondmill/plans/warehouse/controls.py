@@ -11,8 +11,9 @@ from bondmill.functions.dates import month_start
 from bondmill.functions.money import total, total_or_zero
 from bondmill.model import Entity
 from bondmill.operators.frames import union_all
+from bondmill.operators.joins import lookup
 from bondmill.plans.warehouse.quarantine import QUARANTINE
-from bondmill.plans.warehouse.schema import read_tables
+from bondmill.plans.warehouse.schema import SOURCE_DELIVERY, read_tables
 from bondmill.sources.store import Release
 
 
@@ -47,6 +48,20 @@ def load_totals(warehouse: Release) -> DataFrame:
     )
 
 
+def follow_up(warehouse: Release) -> DataFrame:
+    """Every quarantined record with ``id_loaded_in``: the delivery that inserted its id after all.
+
+    That is 0 for an id that no delivery brought, and null for one that the warehouse still lacks.
+    """
+    source = F.coalesce(SOURCE_DELIVERY, F.lit(0)).alias("id_loaded_in")
+    rejected = warehouse.read(QUARANTINE).select("delivery", "entity", "linha", "id", "reason")
+    followed = union_all(
+        lookup(rejected.where(F.col("entity") == entity.name), rows.select("id", source), ["id"])
+        for entity, rows in read_tables(warehouse).items()
+    )
+    return followed.select(*rejected.columns, "id_loaded_in")
+
+
 def column_fill(release: Release, tables: Iterable[str]) -> DataFrame:
     """Every column of these tables with its position, its type and how many rows fill it."""
 

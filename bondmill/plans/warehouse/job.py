@@ -13,6 +13,7 @@ from bondmill.plans.warehouse.load import (
     load_delivery,
     load_in_installments,
 )
+from bondmill.plans.warehouse.outlets import publish_tables
 from bondmill.sources.delivery import read_delivery
 from bondmill.sources.scratch import scratch_scope
 from bondmill.sources.store import TableStore
@@ -31,6 +32,7 @@ def run_warehouse_job(
     truncate: bool = False,
     cdi: DataFrame | None = None,
     report_to: TableStore | None = None,
+    database: str | None = None,
     all_or_nothing: bool = False,
     installments: int | None = None,
     hold_orphans: bool = False,
@@ -38,8 +40,9 @@ def run_warehouse_job(
     """Load the four CSV files in ``delivery_folder``.
 
     ``truncate`` empties the warehouse first, a ``cdi`` series gives new contracts an estimated
-    yield, and ``report_to`` receives the report datasets afterwards. Bad records are quarantined
-    and the rest is published at once, unless one of the last three options chooses another way.
+    yield, ``report_to`` receives the report datasets afterwards, and in the catalog's ``database`` the
+    tables get names for SQL. Bad records are quarantined and the rest is published at once, unless
+    one of the last three options chooses another way.
     """
     if all_or_nothing + (installments is not None) + hold_orphans > 1:
         raise ValueError("Choose at most one of all_or_nothing, installments and hold_orphans")
@@ -54,6 +57,8 @@ def run_warehouse_job(
                 log.info("Published installment %d of %d of %s", number, installments, entity.name)
         else:
             load_delivery(warehouse, delivery, hold_orphans=hold_orphans, **switches)
+    if database is not None:
+        publish_tables(warehouse.latest(), database)
     if report_to is not None:
         report_after_load(warehouse, report_to)
 

@@ -20,9 +20,12 @@ def monthly_totals(contracts: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_kpi(release: Release) -> DataFrame:
-    """Replace the KPI table with the totals of the release's contracts."""
-    return release.replace(KPI_TABLE, monthly_totals(release.read(CONTRACTS.table)))
+def rebuild_kpi(release: Release) -> None:
+    """Replace the KPI table with the totals of the release's contracts, written by month."""
+    totals = monthly_totals(release.read(CONTRACTS.table))
+    release.ensure(KPI_TABLE, dict(totals.dtypes))
+    release.truncate(KPI_TABLE)
+    release.replace_partitions(KPI_TABLE, totals, "mes")
 
 
 def add_to_kpi(release: Release, new_contracts: DataFrame) -> None:

@@ -10,21 +10,29 @@ how much they publish at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondmill.concurrency import for_each_frame
+from bondmill.concurrency import for_each, for_each_frame
 from bondmill.model import CONTRACTS, Delivery, Entity, by_generation
 from bondmill.operators.dedup import first_per_key
 from bondmill.operators.joins import absent_from, lookup, narrowed_to
+from bondmill.operators.pruning import near_values_of
 from bondmill.plans.rates.yields import with_estimated_yield
+from bondmill.plans.warehouse.deliveries import numbered
 from bondmill.plans.warehouse.kpi import KPI_TABLE, add_to_kpi, rebuild_kpi
-from bondmill.plans.warehouse.pending import without_held_records
-from bondmill.plans.warehouse.quarantine import QUARANTINE, newly_rejected, quarantine_rows
-from bondmill.plans.warehouse.schema import SOURCE_LINE, prepare_for_load
+from bondmill.plans.warehouse.pending import check_holding_orphans
+from bondmill.plans.warehouse.quarantine import (
+    QUARANTINE,
+    newly_rejected,
+    quarantine_rows,
+    quarantine_summary,
+)
+from bondmill.plans.warehouse.schema import SOURCE_DELIVERY, SOURCE_LINE, prepare_for_load
 from bondmill.plans.warehouse.validation import (
     UNKNOWN_PARENT,
     Checked,
@@ -32,9 +40,11 @@ from bondmill.plans.warehouse.validation import (
     check_storable,
     cleaned,
 )
-from bondmill.sources.scratch import scratch_scope
+from bondmill.sources.scratch import materialize, scratch_scope
 from bondmill.sources.store import Release, TableStore
 
+log = logging.getLogger(__name__)
+
 VIOLATIONS = "violations"
 
 
@@ -45,19 +55,22 @@ def load_delivery(
     truncate: bool = False,
     cdi: DataFrame | None = None,
     hold_orphans: bool = False,
+    number: int | None = None,
 ) -> None:
     """Insert what is new and valid, and quarantine the rest.
 
     With ``hold_orphans``, records whose parent has not been sent wait for a later delivery instead.
-    Tables, quarantine and KPI are published together, so a failed load changes nothing.
+    ``number`` is the sender's number for the delivery, if it has one. Tables, quarantine and KPI are
+    published together, so a failed load changes nothing.
     """
     with scratch_scope(), store.change() as release:
         prepare_for_load(release, truncate=truncate)
-        if hold_orphans:
-            delivery = without_held_records(release, delivery)
-        _write(release, check_delivery(release, delivery), cdi)
-        if truncate or CONTRACTS in delivery:
+        check = check_holding_orphans if hold_orphans else check_delivery
+        checked = check(release, numbered(release, delivery, number))
+        _write(release, checked, cdi)
+        if truncate or CONTRACTS in checked:
             rebuild_kpi(release)
+    _log_rejections(release)
 
 
 @dataclass(frozen=True)
@@ -87,7 +100,7 @@ def load_all_or_nothing(
     with scratch_scope():
         release = store.latest()
         prepare_for_load(release, truncate=truncate)
-        checked = check_delivery(release, delivery)
+        checked = check_delivery(release, numbered(release, delivery))
         violating = {
             entity: _violating(release, entity, records, checked[entity].rejected)
             for entity, records in delivery.items()
@@ -121,54 +134,72 @@ def load_in_installments(
         raise ValueError("A load needs at least one installment")
     release = store.latest()
     prepare_for_load(release, truncate=truncate)
-    checked = check_delivery(release, delivery)
-    release.append(QUARANTINE, newly_rejected(release, checked))
+    checked = check_delivery(release, numbered(release, delivery))
+    release.append(QUARANTINE, newly_rejected(release.read(QUARANTINE), checked))
+    if truncate or KPI_TABLE not in release.tables:
+        rebuild_kpi(release)
     installment = F.pmod(F.xxhash64("id"), F.lit(installments)) + 1
     for entity, records in checked.items():
+        new = _new_rows(release.read(entity.table), entity, records.accepted, cdi)
+        new = materialize(new.withColumn("installment", installment), by="installment")
         for number in range(1, installments + 1):
-            part = records.accepted.where(installment == number)
-            release.append(entity.table, _new_rows(release, entity, part, cdi))
-            if truncate or entity is CONTRACTS:
-                rebuild_kpi(release)
+            inserted = release.append(entity.table, new.where(F.col("installment") == number))
+            if entity is CONTRACTS:
+                add_to_kpi(release, inserted)
             store.publish(release)
             yield entity, number
+    _log_rejections(release)
 
 
 def insert_contract_feed(release: Release, records: DataFrame) -> DataFrame:
     """Insert new contracts from a feed that may run ahead of the customers, and return them.
 
     Records that cannot be stored are quarantined; customer ids are not checked. If the warehouse
-    has a KPI table, only the months of the new contracts are brought up to date.
+    has a KPI table, only the months of the new contracts are brought up to date. Stored rows are read
+    only near the ids and positions of these records.
     """
     prepare_for_load(release)
-    inserted = _write(release, {CONTRACTS: check_storable(records, CONTRACTS)})[CONTRACTS.table]
+    checked = check_storable(records, CONTRACTS)
+
+    def append(table: str) -> DataFrame:
+        if table == QUARANTINE:
+            held = release.read(table).where(near_values_of(checked.rejected, "linha"))
+            return release.append(table, newly_rejected(held, {CONTRACTS: checked}))
+        stored = release.read(table).where(near_values_of(checked.accepted, "id"))
+        return release.append(table, _new_rows(stored, CONTRACTS, checked.accepted))
+
+    inserted = for_each(records.sparkSession, (CONTRACTS.table, QUARANTINE), append)[CONTRACTS.table]
     if KPI_TABLE in release.tables:
         add_to_kpi(release, inserted)
     return inserted
 
 
-def _write(
-    release: Release, checked: Mapping[Entity, Checked], cdi: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """Append the new rows, parents first, and the rejected ones alongside. Returns them by table."""
-    written: dict[str, DataFrame] = {}
+def _write(release: Release, checked: Mapping[Entity, Checked], cdi: DataFrame | None) -> None:
+    """Append the new rows, parents first, and the rejected ones alongside."""
+    alongside = {QUARANTINE: newly_rejected(release.read(QUARANTINE), checked)}
     for generation in by_generation(checked):
         new = {
-            entity.table: _new_rows(release, entity, records.accepted, cdi)
+            entity.table: _new_rows(release.read(entity.table), entity, records.accepted, cdi)
             for entity, records in generation.items()
         }
-        if QUARANTINE not in written:
-            new[QUARANTINE] = newly_rejected(release, checked)
-        written |= for_each_frame(new, release.append)
-    return written
+        for_each_frame(new | alongside, release.append)
+        alongside = {}
 
 
-def _new_rows(release: Release, entity: Entity, accepted: DataFrame, cdi: DataFrame | None) -> DataFrame:
-    first = first_per_key(accepted.drop("enviado_em"), ["id"], ["linha"])
-    rows = cleaned(absent_from(first, release.read(entity.table), ["id"]), entity)
+def _new_rows(
+    stored: DataFrame, entity: Entity, accepted: DataFrame, cdi: DataFrame | None = None
+) -> DataFrame:
+    arrival = [name for name in ("delivery", "linha") if name in accepted.columns]
+    first = first_per_key(accepted.drop("enviado_em"), ["id"], arrival)
+    rows = cleaned(absent_from(first, stored, ["id"]), entity)
     if entity is CONTRACTS and cdi is not None:
         rows = with_estimated_yield(rows, cdi)
-    return rows.withColumnRenamed("linha", SOURCE_LINE)
+    return rows.withColumnsRenamed({"linha": SOURCE_LINE, "delivery": SOURCE_DELIVERY})
+
+
+def _log_rejections(release: Release) -> None:
+    for entity, reason, count, *_ in sorted(quarantine_summary(release).collect()):
+        log.info("Rejected %d records of %s: %s", count, entity, reason)
 
 
 def _violating(release: Release, entity: Entity, records: DataFrame, rejected: DataFrame) -> DataFrame:

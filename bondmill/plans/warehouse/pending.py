@@ -6,25 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.concurrency import for_each_frame
-from bondmill.model import CONTRACTS, CUSTOMERS, PAYOUTS, Delivery, Entity
+from bondmill.model import CONTRACTS, CUSTOMERS, FACTS, PAYOUTS, Delivery, Entity
 from bondmill.operators.dedup import first_per_key
 from bondmill.operators.joins import absent_from, lookup
-from bondmill.plans.warehouse.schema import upgrade_tables
-from bondmill.plans.warehouse.validation import invalid_reason
+from bondmill.plans.warehouse.deliveries import latest_delivery
+from bondmill.plans.warehouse.schema import pending_table, upgrade_tables
+from bondmill.plans.warehouse.validation import UNKNOWN_PARENT, Checked, check_delivery
 from bondmill.sources.scratch import materialize
 from bondmill.sources.store import Release
 
 
-def pending_table(entity: Entity) -> str:
-    return f"pending_{entity.name}"
+def check_holding_orphans(release: Release, delivery: Delivery) -> dict[Entity, Checked]:
+    """Check a numbered delivery together with the held records, and replace the pending tables.
+
+    A valid record whose parent is unknown is held rather than rejected, unless its id is stored or
+    on a record that can load now. So a corrected resend overtakes the record that is still waiting.
+    """
+    offered = dict(delivery)
+    # A delivery that is sent again brings its own held records with it.
+    is_resent = F.col("delivery").eqNullSafe(latest_delivery(release))
+    for entity in FACTS:
+        release.ensure(pending_table(entity), {**entity.raw_layout, "delivery": "int"})
+        held = release.read(pending_table(entity)).where(~is_resent)
+        offered[entity] = delivery[entity].unionByName(held) if entity in delivery else held
+    checked = check_delivery(release, offered)
+    is_orphan = F.col("reason") == UNKNOWN_PARENT
+
+    def hold(entity: Entity, rejected: DataFrame) -> None:
+        orphans = materialize(rejected.where(is_orphan))
+        loading = checked[entity].accepted.select("id").distinct()
+        known = release.read(entity.table).select("id").union(loading)
+        lacking = materialize(absent_from(orphans.select("id").distinct(), known, ["id"]))
+        release.truncate(pending_table(entity))
+        release.append(pending_table(entity), lookup(orphans, lacking, ["id"], "left_semi"))
+
+    for_each_frame({entity: checked[entity].rejected for entity in FACTS}, hold)
+    return {
+        entity: Checked(found.accepted, found.rejected.where(~is_orphan)) for entity, found in checked.items()
+    }
 
 
 def hold_and_release(release: Release, delivery: Delivery) -> Delivery:
     """Give the first record of every new id a ``sent_day`` and a ``load_day``.
 
     A record loads on the later of its own day and its parent's load day, so a prize also waits for
-    its contract's customer. Records without a load day replace the pending tables, and take part
-    again in the next call.
+    its contract's customer. Nothing is validated. Records without a load day replace the pending tables.
     """
     upgrade_tables(release)
     new = for_each_frame(delivery, lambda entity, records: _new_records(release, entity, records))
@@ -40,28 +66,9 @@ def hold_and_release(release: Release, delivery: Delivery) -> Delivery:
     return scheduled | for_each_frame({entity: new[entity] for entity in PAYOUTS}, schedule)
 
 
-def without_held_records(release: Release, delivery: Delivery) -> Delivery:
-    """What a load should see: the records that need not wait, and the invalid ones to quarantine.
-
-    Only valid records are scheduled, so the children of an invalid parent wait for its correction.
-    """
-    is_valid = {entity: invalid_reason(entity).isNull() for entity in delivery}
-    valid = {entity: records.where(is_valid[entity]) for entity, records in delivery.items()}
-    return {
-        entity: scheduled.dropna(subset=["load_day"])
-        .select(*entity.raw_layout)
-        .unionByName(delivery[entity].where(~is_valid[entity]))
-        for entity, scheduled in hold_and_release(release, valid).items()
-    }
-
-
 def _new_records(release: Release, entity: Entity, records: DataFrame) -> DataFrame:
-    offered = records.withColumn("is_fresh", F.lit(True))
-    if pending_table(entity) in release.tables:
-        held = release.read(pending_table(entity))
-        offered = offered.unionByName(held.withColumn("is_fresh", F.lit(False)))
-    first = first_per_key(offered.dropna(subset=["id"]), ["id"], ["is_fresh", "linha"])
-    new = absent_from(first.drop("is_fresh"), release.read(entity.table), ["id"])
+    first = first_per_key(records.dropna(subset=["id"]), ["id"], ["linha"])
+    new = absent_from(first, release.read(entity.table), ["id"])
     return materialize(new.withColumn("sent_day", F.col("enviado_em").cast("date")))
 
 

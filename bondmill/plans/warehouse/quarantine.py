@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from bondmill.model import Delivery, Entity
 from bondmill.operators.frames import union_all
+from bondmill.plans.warehouse.deliveries import latest_delivery
 from bondmill.plans.warehouse.validation import Checked
 from bondmill.sources.store import Release
 
 QUARANTINE = "quarantine"
 QUARANTINE_LAYOUT = {
+    "delivery": "int",
     "entity": "string",
     "linha": "bigint",
     "id": "bigint",
@@ -23,9 +25,13 @@ QUARANTINE_LAYOUT = {
 
 
 def quarantine_rows(rejects: Delivery) -> DataFrame:
-    """Records of any entity that have a ``reason``, in one table with each record as JSON."""
+    """Records of any entity that have a ``reason``, in one table with each record as JSON.
+
+    ``delivery`` is null for records that are not part of a numbered one, such as those of a feed.
+    """
     return union_all(
         records.select(
+            "delivery" if "delivery" in records.columns else F.lit(None).cast("int").alias("delivery"),
             entity.label,
             "linha",
             "id",
@@ -36,19 +42,18 @@ def quarantine_rows(rejects: Delivery) -> DataFrame:
     )
 
 
-def newly_rejected(release: Release, checked: Mapping[Entity, Checked]) -> DataFrame:
-    """The quarantine rows of the rejected records that the release does not hold yet.
-
-    ``linha`` starts over in every delivery, so a record is known by its content as well.
-    """
+def newly_rejected(quarantine: DataFrame, checked: Mapping[Entity, Checked]) -> DataFrame:
+    """The rows for the rejected records that the quarantine does not hold yet."""
     rejects = quarantine_rows({entity: records.rejected for entity, records in checked.items()})
-    return rejects.join(release.read(QUARANTINE), ["entity", "linha", "record"], "left_anti")
+    same = [rejects[name].eqNullSafe(quarantine[name]) for name in ("delivery", "entity", "linha", "record")]
+    return rejects.join(quarantine, same, "left_anti")
 
 
 def quarantine_summary(release: Release) -> DataFrame:
-    """Per entity and reason, how many records are held and where in the file they are."""
+    """Per entity and reason, how many records of the latest delivery were rejected, and where they are."""
     return (
         release.read(QUARANTINE)
+        .where(F.col("delivery") == latest_delivery(release))
         .groupBy("entity", "reason")
         .agg(
             F.count("*").alias("records"),

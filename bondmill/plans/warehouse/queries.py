@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondmill.model import CONTRACTS, CUSTOMERS, FACTS, Delivery
+from bondmill.model import CONTRACTS, CUSTOMERS, ENTITIES, FACTS, MONEY_TOTAL, Delivery, Entity
 from bondmill.operators.frames import union_all
-from bondmill.plans.rates.snapshots import cdi_with_fallback, trial_snapshots
+from bondmill.operators.joins import absent_from
+from bondmill.plans.rates.snapshots import (
+    cdi_with_fallback,
+    read_snapshot,
+    refresh_snapshots,
+    trial_snapshots,
+)
 from bondmill.plans.report.datasets import indicators_of
-from bondmill.plans.warehouse.controls import table_totals, totals_by_month
+from bondmill.plans.warehouse.controls import follow_up, table_totals, totals_by_month
 from bondmill.plans.warehouse.history import status_history
 from bondmill.plans.warehouse.job import report_after_load, run_warehouse_job
 from bondmill.plans.warehouse.kpi import KPI_TABLE, rebuild_kpi
@@ -22,12 +28,24 @@ from bondmill.plans.warehouse.load import (
 from bondmill.plans.warehouse.merge import merge_contracts
 from bondmill.plans.warehouse.pending import hold_and_release
 from bondmill.plans.warehouse.quarantine import quarantine_summary
-from bondmill.plans.warehouse.schema import SOURCE_LINE, current_layout, read_tables, trial_warehouse
+from bondmill.plans.warehouse.schema import (
+    SOURCE_DELIVERY,
+    SOURCE_LINE,
+    YIELD_COLUMN,
+    current_layout,
+    pending_table,
+    read_tables,
+    trial_warehouse,
+)
+from bondmill.plans.warehouse.validation import cleaned
 from bondmill.sources.dataset import Dataset
 from bondmill.sources.rate_answers import CDI
 from bondmill.sources.replay import consecutive_parts, delivered_files
 from bondmill.sources.store import Release, TableStore
 
+DELIVERIES = (1, 2)
+TRIAL_DATABASE = "trial_warehouse"
+
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job on the delivered CSV files; list every row and whether it was inserted."""
@@ -123,14 +141,14 @@ def customer_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = trial_warehouse(data, [CUSTOMERS])
     load_delivery(warehouse, data.delivery([CUSTOMERS]))
-    return warehouse.read(CUSTOMERS.table)
+    return warehouse.read(CUSTOMERS.table).drop(SOURCE_DELIVERY)
 
 
 def monthly_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the KPI table: contributions by contract start month, in month order."""
     with trial_warehouse(Dataset(spark, data_dir), [CONTRACTS]).change() as release:
-        kpi = rebuild_kpi(release)
-    return kpi.orderBy(F.asc_nulls_last("mes"))
+        rebuild_kpi(release)
+    return release.read(KPI_TABLE).orderBy(F.asc_nulls_last("mes"))
 
 
 def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +156,8 @@ def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = trial_warehouse(data, [CONTRACTS])
     with warehouse.change() as release:
-        before = rebuild_kpi(release).withColumnRenamed("total_mensal", "total_before")
+        rebuild_kpi(release)
+    before = release.read(KPI_TABLE).withColumnRenamed("total_mensal", "total_before")
     inserted = []
     for records in consecutive_parts(data.raw(CONTRACTS), "linha"):
         with warehouse.change() as release:
@@ -178,3 +197,80 @@ def late_parent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         scheduled[entity].select(entity.label, "id", "sent_day", "load_day", waited) for entity in FACTS
     )
+
+
+def held_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both deliveries while records wait for their parent; list what each run loaded and left held."""
+    data = Dataset(spark, data_dir)
+    warehouse, runs = trial_warehouse(data), []
+    for number in DELIVERIES:
+        before = warehouse.latest()
+        load_delivery(warehouse, data.delivery(number=number), hold_orphans=True, number=number)
+        runs += [_run_outcomes(number, entity, before, warehouse.latest()) for entity in ENTITIES]
+    return union_all(runs)
+
+
+def _run_outcomes(number: int, entity: Entity, before: Release, after: Release) -> DataFrame:
+    delivered = after.read(entity.table).dropna(subset=[SOURCE_LINE])
+    records = (
+        absent_from(delivered, before.read(entity.table), ["id"])
+        .withColumnsRenamed({SOURCE_DELIVERY: "delivery", SOURCE_LINE: "linha"})
+        .withColumn("outcome", F.when(F.col("delivery") == number, "loaded").otherwise("released"))
+    )
+    if entity.parent:
+        held = cleaned(after.read(pending_table(entity)), entity)
+        records = union_all([records, held.withColumn("outcome", F.lit("held"))])
+    return records.select(
+        F.lit(number).alias("run_no"),
+        entity.label,
+        "delivery",
+        "linha",
+        "id",
+        entity.parent_id,
+        F.col(entity.date).alias("ref_date"),
+        F.col(entity.amount).alias("amount"),
+        "outcome",
+    )
+
+
+def quarantine_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both deliveries; list every rejected record, its reason and whether its id got in after all."""
+    data = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(data)
+    for number in DELIVERIES:
+        load_delivery(warehouse, data.delivery(number=number), number=number)
+    return follow_up(warehouse.latest())
+
+
+def warehouse_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on both deliveries, and after each describe the tables by plain SQL on their names."""
+    data = Dataset(spark, data_dir)
+    warehouse, runs = trial_warehouse(data), []
+    tables = {entity.table: (list(current_layout(entity)), entity.amount) for entity in ENTITIES}
+    tables[KPI_TABLE] = (["mes", "total_mensal"], "total_mensal")
+    for number in DELIVERIES:
+        with delivered_files(spark, data.delivery(number=number)) as folder:
+            run_warehouse_job(warehouse, folder, database=TRIAL_DATABASE)
+        runs += [spark.sql(_column_figures(number, table, *described)) for table, described in tables.items()]
+    return union_all(runs)
+
+
+def _column_figures(run_no: int, table: str, columns: list[str], amount: str) -> str:
+    figures = (
+        f"""struct({run_no} AS run_no, '{table}' AS table_name, '{name}' AS column_name,
+            count(*) AS row_count, count({name}) AS filled,
+            CAST({f'sum({name})' if name == amount else 'NULL'} AS {MONEY_TOTAL}) AS amount_total)"""
+        for name in columns
+    )
+    return f"SELECT inline(array({', '.join(figures)})) FROM {TRIAL_DATABASE}.{table}"
+
+
+def load_with_rate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load with the ``cdi.csv`` at hand, refresh that file and load again; list the new contracts' yields."""
+    data, entities = Dataset(spark, data_dir), (CUSTOMERS, CONTRACTS)
+    warehouse, snapshots = trial_warehouse(data, entities), trial_snapshots(data)
+    load_delivery(warehouse, data.delivery(entities, 1), cdi=read_snapshot(snapshots, CDI), number=1)
+    refresh_snapshots(snapshots, data.rate_answers)
+    load_delivery(warehouse, data.delivery(entities, 2), cdi=read_snapshot(snapshots, CDI), number=2)
+    inserted = warehouse.read(CONTRACTS.table).dropna(subset=[SOURCE_DELIVERY])
+    return inserted.select("id", F.col(SOURCE_DELIVERY).alias("delivery"), CONTRACTS.date, YIELD_COLUMN)

@@ -14,10 +14,16 @@ from bondmill.sources.dataset import Dataset
 from bondmill.sources.store import Release, TableStore
 
 YIELD_COLUMN = "rentabilidade_estim"
-# The position in the delivered file of the record that a row was loaded from.
+# The record that a row was loaded from: the number of its delivery, and its position in the file.
+SOURCE_DELIVERY = "source_delivery"
 SOURCE_LINE = "source_linha"
 
 
+def pending_table(entity: Entity) -> str:
+    """Where the entity's records wait for their parent."""
+    return f"pending_{entity.name}"
+
+
 def current_layout(entity: Entity) -> Layout:
     derived = {YIELD_COLUMN: YIELD} if entity is CONTRACTS else {}
     return {**entity.stored_layout, **derived}
@@ -32,14 +38,15 @@ def upgrade_tables(release: Release, entities: Iterable[Entity] = ENTITIES) -> N
 def prepare_for_load(release: Release, *, truncate: bool = False) -> None:
     """Upgrade the tables and add what a load records: source lines and the quarantine.
 
-    ``truncate`` also empties the four tables, keeping their layouts.
+    ``truncate`` also empties the four tables and their pending records, keeping the layouts.
     """
     upgrade_tables(release)
     release.ensure(QUARANTINE, QUARANTINE_LAYOUT)
     for entity in ENTITIES:
-        release.ensure(entity.table, {SOURCE_LINE: "bigint"})
+        release.ensure(entity.table, {SOURCE_LINE: "bigint", SOURCE_DELIVERY: "int"})
         if truncate:
-            release.truncate(entity.table)
+            for table in release.tables.keys() & {entity.table, pending_table(entity)}:
+                release.truncate(table)
 
 
 def read_tables(release: Release) -> dict[Entity, DataFrame]:

@@ -1,6 +1,6 @@
 """Expected results of the warehouse queries, as DuckDB SQL."""
 
-from bondmill.model import CONTRACTS, CUSTOMERS, ENTITIES, FACTS, PAYOUTS
+from bondmill.model import CONTRACTS, CUSTOMERS, ENTITIES, FACTS, PAYOUTS, Entity
 from bondmill.plans.sql import (
     LIVE_CDI,
     clean,
@@ -9,6 +9,7 @@ from bondmill.plans.sql import (
     first_records,
     is_storable,
     loaded,
+    loaded_twice,
     money,
     month,
     parent_id,
@@ -157,3 +158,58 @@ WITH {_TAKEN}, scheduled_clientes AS (SELECT id, sent_day AS load_day FROM taken
     SELECT '{e.name}' AS entity, *, (load_day - sent_day)::INT AS waited_days FROM scheduled_{e.name}""",
     FACTS,
 )
+
+
+def _run_outcomes(run: int, entity: Entity) -> str:
+    return f"""
+    SELECT {run} AS run_no, '{entity.name}' AS entity, delivery, linha, id, {parent_id(entity)} AS parent_id,
+        {entity.date} AS ref_date, {entity.amount} AS amount, outcome
+    FROM (
+        SELECT *, if(delivery = {run}, 'loaded', 'released') AS outcome FROM new{run}_{entity.name}
+        UNION ALL
+        SELECT delivery, linha, {typed_columns(entity)}, 'held' FROM checked{run}_{entity.name}
+        WHERE reason = 'unknown_parent' AND id NOT IN (SELECT id FROM after{run}_{entity.name}))"""
+
+
+HELD_RECORDS_LOAD_SQL = f"WITH {loaded_twice(hold_orphans=True)}" + each(
+    lambda e: f"{_run_outcomes(1, e)} UNION ALL {_run_outcomes(2, e)}"
+)
+
+QUARANTINE_FOLLOW_UP_SQL = f"WITH {loaded_twice()}" + each(
+    lambda e: f"""
+    SELECT r.delivery, '{e.name}' AS entity, r.linha, id, reason, w.delivery AS id_loaded_in
+    FROM (SELECT * FROM checked1_{e.name} UNION ALL SELECT * FROM checked2_{e.name}) AS r
+    LEFT JOIN after2_{e.name} AS w USING (id)
+    WHERE reason IS NOT NULL"""
+)
+
+
+def _column_figures(run: int) -> str:
+    kpi = f"""SELECT {month('data_inicio')} AS mes, sum(valor_mensal) AS total_mensal
+        FROM after{run}_contratos GROUP BY 1"""
+    tables = [(e.table, f"SELECT * FROM after{run}_{e.name}", e.stored_layout, e.amount) for e in ENTITIES]
+    tables.append(("kpi_contribuicoes_mensais", kpi, ["mes", "total_mensal"], "total_mensal"))
+    yields = f"SELECT NULL AS rentabilidade_estim FROM after{run}_contratos"
+    tables.append((CONTRACTS.table, yields, ["rentabilidade_estim"], None))
+    return " UNION ALL ".join(
+        f"""
+        SELECT {run} AS run_no, '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+            count({name}) AS filled, {money(f'sum({name})' if name == amount else 'NULL')} AS amount_total
+        FROM ({rows})"""
+        for table, rows, columns, amount in tables
+        for name in columns
+    )
+
+
+WAREHOUSE_SQL_TABLES_SQL = f"WITH {loaded_twice()} {_column_figures(1)} UNION ALL {_column_figures(2)}"
+
+LOAD_WITH_RATE_FILES_SQL = f"""
+WITH {loaded_twice()},
+rates1 AS {rate_by_month('cache_cdi', 'cdi_aa')},
+rates2 AS {rate_by_month(LIVE_CDI, 'cdi_aa')}
+""" + " UNION ALL ".join(
+    f"""
+    SELECT id, delivery, data_inicio, {estimated_yield(f'rates{run}')} AS rentabilidade_estim
+    FROM new{run}_contratos LEFT JOIN rates{run} ON mes = {month('data_inicio')}"""
+    for run in (1, 2)
+)

@@ -20,8 +20,8 @@ from bondmill.sources.store import Release
 STATE_LENGTH = 2
 
 NULL_ID = "null_id"
-STATE_TOO_LONG = "state_too_long"
-AMOUNT_OVERFLOW = "amount_overflow"
+STATE_TOO_LONG = "too_long"
+AMOUNT_OVERFLOW = "overflow"
 UNKNOWN_PARENT = "unknown_parent"
 
 
@@ -53,9 +53,11 @@ def unstorable_reason(entity: Entity) -> Column:
 
 
 def invalid_reason(entity: Entity) -> Column:
-    """Why the warehouse rejects a record whatever its parent, or null."""
-    reason = unstorable_reason(entity)
-    return reason.when(state_too_long(), STATE_TOO_LONG) if entity is CUSTOMERS else reason
+    """The first rule that a record breaks whatever its parent, or null."""
+    reason = F.when(F.col("id").isNull(), NULL_ID)
+    if entity is CUSTOMERS:
+        reason = reason.when(state_too_long(), STATE_TOO_LONG)
+    return reason.when(overflows(entity.amount), AMOUNT_OVERFLOW)
 
 
 def storable(records: DataFrame, entity: Entity) -> DataFrame:

@@ -1,54 +1,89 @@
-"""Header CSV files in UTF-8, with quotes doubled and nothing trimmed."""
+"""Writing header CSV in UTF-8, with quotes doubled and nothing trimmed, and reading it back."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from bondmill.concurrency import for_each_frame
 from bondmill.model import Layout, ddl
-from bondmill.operators.sizing import estimated_bytes, split_bytes
 from bondmill.sources.files import FileSystem
+from bondmill.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
+# A part may have fields that span lines, so one task reads it back. This bounds that task.
+_PART_RECORDS = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+_READING = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True}
 _WRITING = {**_DIALECT, "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of part files that reads back unchanged, but for empty text as null."""
-    rows.write.options(**_WRITING).csv(folder)
+    rows.write.options(**_WRITING, maxRecordsPerFile=_PART_RECORDS).csv(folder)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
-    """Read files whose headers are exactly the declared layout."""
-    return spark.read.schema(ddl(layout)).options(**_READING, multiLine=True).csv(list(paths))
+    """Read what :func:`write_csv` wrote, whose headers must be exactly the declared layout."""
+    return spark.read.schema(ddl(layout)).options(**_READING).csv(list(paths))
 
 
-def read_csv_by_header(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
-    """Read a file, or a folder of parts, with whatever columns its header names.
+class CsvFolder:
+    """A folder in which outside tools find the latest CSV output under names that never change.
 
-    The columns are text unless ``infer_types`` is set, which costs one more pass.
+    What a name held before is not deleted. It is kept beside the folder, in ``<folder>.superseded``,
+    for a retention policy to expire.
     """
-    if not FileSystem(spark, path).exists(path):
-        raise FileNotFoundError(f"No such CSV file: {path}")
-    whole_files = not (_has_huge_file(spark, path) and _has_one_record_per_line(spark, path))
-    return spark.read.options(**_READING, multiLine=whole_files, inferSchema=infer_types).csv(path)
-
-
-def _has_huge_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path)
-    limit = split_bytes(files)
-    return estimated_bytes(files) > limit and not files.where(F.col("length") > limit).isEmpty()
-
 
-def _has_one_record_per_line(spark: SparkSession, path: str) -> bool:
-    """Only then can several tasks share a file. A field that spans lines leaves a quote unpaired."""
-    unpaired = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return spark.read.text(path).where(unpaired).isEmpty()
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._files = FileSystem(spark, root)
+        self.root = self._files.absolute(root)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> CsvFolder:
+        """An empty folder in the shared scratch space, for trial runs."""
+        return cls(spark, f"{scratch_path(spark, 'csv')}/latest")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self.path(name))
+
+    def read(self, name: str, layout: Layout) -> DataFrame:
+        return read_csv(self.spark, [self.path(name)], layout)
+
+    def publish(self, tables: Mapping[str, DataFrame], *, single_files: bool = False) -> None:
+        """Put each table under its name, as a folder of parts. No name changes until all are written.
+
+        ``single_files`` writes one plain file each instead, which is only for tables of a bounded size.
+        """
+        unfinished = self._files.new_folder(self.root, "_unfinished")
+        superseded = f"{self.root}.superseded/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+        def write(name: str, rows: DataFrame) -> str:
+            folder = f"{unfinished.path}/{name}"
+            if not single_files:
+                write_csv(rows, folder)
+                return folder
+            rows.coalesce(1).write.options(**_WRITING).csv(folder)
+            return f"{folder}/{self._files.last_name(f'{folder}/part-*')}"
+
+        try:
+            for name, written in for_each_frame(tables, write).items():
+                if self.has(name):
+                    self._files.move(self.path(name), f"{superseded}/{name}")
+                    log.info("The earlier %s is kept in %s", name, superseded)
+                self._files.move(written, self.path(name), with_checksum=False)
+        finally:
+            unfinished.remove()

@@ -24,7 +24,7 @@ from bondmill.sources.rate_answers import ANSWER_LAYOUT, Series
 
 @dataclass(frozen=True)
 class Dataset:
-    """The stored tables, one delivery and the rate inputs, each at ``<folder>/<name>.parquet``.
+    """The stored tables, the deliveries and the rate inputs, each at ``<folder>/<name>.parquet``.
 
     A table may be one file or a folder of files.
     """
@@ -44,11 +44,12 @@ class Dataset:
     def stored_tables(self, entities: Sequence[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
         return {entity: self.stored(entity) for entity in entities}
 
-    def raw(self, entity: Entity) -> DataFrame:
-        return self._read(f"raw_{entity.name}", entity.raw_layout)
+    def raw(self, entity: Entity, delivery: int = 1) -> DataFrame:
+        """An entity's delivered records: ``raw_<entity>``, then ``raw2_<entity>`` and so on."""
+        return self._read(f"raw{delivery if delivery > 1 else ''}_{entity.name}", entity.raw_layout)
 
-    def delivery(self, entities: Sequence[Entity] = ENTITIES) -> Delivery:
-        return {entity: self.raw(entity) for entity in entities}
+    def delivery(self, entities: Sequence[Entity] = ENTITIES, number: int = 1) -> Delivery:
+        return {entity: self.raw(entity, number) for entity in entities}
 
     def rate_snapshot(self, series: Series) -> DataFrame:
         return self._read(f"cache_{series.name}", series.layout)

@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondmill.concurrency import for_each_frame
+from bondmill.concurrency import for_each, for_each_frame
 from bondmill.functions.text import trimmed
 from bondmill.model import ENTITIES, Delivery, Entity
 from bondmill.operators.frames import conform, empty_table
-from bondmill.sources.csv_files import read_csv_by_header, write_csv
+from bondmill.sources.csv_files import write_csv
+from bondmill.sources.csv_records import CsvRecords, read_records
 from bondmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -27,50 +28,50 @@ def write_delivery(delivery: Mapping[Entity, DataFrame], folder: str) -> None:
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, entities: Sequence[Entity] = ENTITIES
+    spark: SparkSession,
+    folder: str,
+    entities: Sequence[Entity] = ENTITIES,
+    other_names: Mapping[Entity, Mapping[str, str]] | None = None,
 ) -> Delivery:
     """Parse the delivered files, once, into scratch tables in the entities' declared raw layouts.
 
-    Columns are matched by header name; unknown ones are dropped and absent ones are null. Files
-    without a ``linha`` column are numbered in file order. A missing file, a ragged record or an
-    unreadable number raises an error here, before a job has written anything.
+    Columns are matched by header name, or else by their entry in ``other_names``. Unknown ones are
+    logged and dropped, and absent ones are null. Files without a ``linha`` column are numbered in
+    file order. A missing file, a ragged record or an unreadable number raises an error here, before
+    a job has written anything.
     """
-    files = {entity: read_csv_by_header(spark, f"{folder}/{entity.file_name}") for entity in entities}
-    return for_each_frame(files, _parse)
 
+    def read(entity: Entity) -> DataFrame:
+        records = read_records(spark, f"{folder}/{entity.file_name}")
+        return _typed(entity, records, (other_names or {}).get(entity, {}))
 
-def _parse(entity: Entity, text: DataFrame) -> DataFrame:
-    layout = {**entity.raw_layout, entity.amount: _ANY_AMOUNT}
-    columns = [_strict_cast(name, kind, entity) for name, kind in layout.items() if name in text.columns]
-    if not columns:
-        log.warning("%s has no known column; none of its records is read", entity.file_name)
-        return empty_table(text.sparkSession, layout)
-    typed = text.select(*columns)
-    return conform(materialize(typed) if "linha" in typed.columns else _numbered(typed), layout)
+    return for_each(spark, entities, read)
 
 
-def _strict_cast(name: str, kind: str, entity: Entity) -> Column:
+def _typed(entity: Entity, records: CsvRecords, other_names: Mapping[str, str]) -> DataFrame:
+    layout = {**entity.raw_layout, entity.amount: _ANY_AMOUNT}
+    sources = {name: name if name in records.header else other_names.get(name) for name in layout}
+    sources = {name: source for name, source in sources.items() if source in records.header}
+    if not sources:
+        log.warning("%s has no known column; none of its records is read", entity.file_name)
+        return empty_table(records.rows.sparkSession, layout)
+    if dropped := [name for name in records.header if name not in sources.values()]:
+        log.warning("%s: the columns %s are not read", entity.file_name, dropped)
+    columns = {
+        name: _strict_cast(records.field(source), name, layout[name], entity)
+        for name, source in sources.items()
+    }
+    columns.setdefault("linha", F.col("record_no"))
+    typed = records.rows.select(*(value.alias(name) for name, value in columns.items()))
+    return conform(materialize(typed), layout)
+
+
+def _strict_cast(field: Column, name: str, kind: str, entity: Entity) -> Column:
     """Spark's own CSV typing would read the amount ``12,50`` as 1250."""
     if kind == "string":
-        return F.col(name)
-    text = trimmed(name)
+        return field
+    text = trimmed(field)
     # Spreadsheets and pandas write whole numbers as 12.0 once their column has a gap.
     tidied = F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
     complaint = F.raise_error(F.concat(F.lit(f"{entity.file_name}: {name} is not a {kind}: "), text))
-    second_try = F.when(text != "", F.coalesce(tidied, complaint))
-    return F.coalesce(F.col(name).try_cast(kind), second_try).alias(name)
-
-
-def _numbered(records: DataFrame) -> DataFrame:
-    """Number records from 1, by file name and then by position in the file.
-
-    Positions are consecutive within each split of a file. The offsets have one row per split, no
-    more than the listing that Spark already holds in memory.
-    """
-    split = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"))
-    position = F.monotonically_increasing_id()
-    located = materialize(records.withColumns({"_split": split, "_position": position}))
-    splits = located.groupBy("_split").agg(F.count("*").alias("size"), F.max("_position").alias("end"))
-    offset = F.sum("size").over(Window.orderBy("_split")) - F.col("end")
-    numbered = located.join(F.broadcast(splits.select("_split", offset.alias("_offset"))), "_split")
-    return numbered.select((F.col("_position") + F.col("_offset")).alias("linha"), *records.columns)
+    return F.coalesce(field.try_cast(kind), F.when(text != "", F.coalesce(tidied, complaint)))

@@ -47,6 +47,22 @@ class FileSystem:
         if self.exists(path) or not self._system.rename(unfinished, self._path(path)):
             raise FileExistsError(path)
 
+    def move(self, source: str, target: str, *, with_checksum: bool = True) -> None:
+        """Give a file or folder a name that is not in use.
+
+        Hadoop keeps a hidden checksum beside each local file. Leave it behind if other tools may
+        rewrite the file, because a stale one makes it unreadable.
+        """
+        is_local = self._system.getUri().getScheme() == "file"
+        system = self._system.getRawFileSystem() if is_local and not with_checksum else self._system
+        system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
+
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def new_folder(self, parent: str, prefix: str) -> OwnFolder:
         """A folder name under ``parent`` that nothing else uses."""
         return OwnFolder(self, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")

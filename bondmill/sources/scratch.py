@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return _local_folder().name
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
@@ -46,11 +46,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once and read them back, in ``spark`` if given, else in their session."""
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, by: str | None = None) -> DataFrame:
+    """Compute the rows once and read them back, in ``spark`` if given, else in their session.
+
+    A filter on the column ``by`` then reads only the files of its values.
+    """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

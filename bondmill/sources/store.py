@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -20,17 +20,17 @@ from pyspark.sql import functions as F
 from bondmill.model import Layout, ddl
 from bondmill.operators.frames import conform, empty_table
 from bondmill.operators.sizing import partitions_for
-from bondmill.sources.csv_files import read_csv, write_csv
 from bondmill.sources.files import FileSystem
 from bondmill.sources.scratch import scratch_path
 
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class Table:
     """What a release records about one table."""
 
     layout: dict[str, str]
-    file_format: str = "parquet"
     folders: list[str] = field(default_factory=list)
     partitioned_by: str | None = None
 
@@ -42,6 +42,7 @@ class TableStore:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
+        self._seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> TableStore:
@@ -50,11 +51,18 @@ class TableStore:
 
     def latest(self) -> Release:
         """The tables as last published."""
-        name = self.files.last_name(f"{self.root}/_releases/*.json")
-        if name is None:
+        # Only the first call lists the releases, so a stream's batches do not slow down with its age.
+        if not self._seen and (name := self.files.last_name(f"{self.root}/_releases/*.json")):
+            self._seen = int(name.removesuffix(".json"))
+        while self.files.exists(self._release_path(self._seen + 1)):
+            self._seen += 1
+        if not self._seen:
             return Release(self)
-        saved = json.loads(self.files.read_text(f"{self.root}/_releases/{name}"))
-        tables = {table: Table(**entry) for table, entry in saved["tables"].items()}
+        saved = json.loads(self.files.read_text(self._release_path(self._seen)))
+        tables = {
+            name: Table(entry["layout"], entry["folders"], entry["partitioned_by"])
+            for name, entry in saved["tables"].items()
+        }
         for table in tables.values():
             table.folders = [self._from_saved(folder) for folder in table.folders]
         return Release(self, saved["number"], tables, saved["applied_batches"])
@@ -76,8 +84,7 @@ class TableStore:
             for name, table in release.tables.items()
         }
         saved = {"number": release.number + 1, "tables": tables, "applied_batches": release.applied_batches}
-        path = f"{self.root}/_releases/{release.number + 1:010d}.json"
-        self.files.create_text(path, json.dumps(saved, indent=1))
+        self.files.create_text(self._release_path(release.number + 1), json.dumps(saved, indent=1))
         release.number += 1
 
     def unused_folders(self) -> list[str]:
@@ -94,6 +101,9 @@ class TableStore:
         ]
         return [folder for folder in written if folder not in in_use]
 
+    def _release_path(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:010d}.json"
+
     def _to_saved(self, folder: str) -> str:
         """The store's own folders are saved relative to it, so that it can be copied elsewhere."""
         return "." + folder.removeprefix(self.root) if folder.startswith(f"{self.root}/") else folder
@@ -116,22 +126,16 @@ class Release:
             raise FileNotFoundError(f"No table {name} in {self.store.root}")
         return self._read(self.tables[name], self.tables[name].folders)
 
-    def is_on_disk(self, name: str) -> bool:
-        """Whether the table exists and none of its folders has gone missing."""
-        return name in self.tables and all(
-            FileSystem(self.store.spark, folder).exists(folder) for folder in self.tables[name].folders
-        )
-
     def ensure(self, name: str, layout: Layout) -> None:
         """Create the table if absent, and add the columns it lacks; old rows are null in them."""
         table = self.tables.setdefault(name, Table({}))
         for column, kind in layout.items():
             table.layout.setdefault(column, kind)
 
-    def adopt(self, name: str, path: str, layout: Layout, file_format: str = "parquet") -> None:
+    def adopt(self, name: str, path: str, layout: Layout) -> None:
         """Start a table from existing files, which are neither copied nor ever changed."""
         location = FileSystem(self.store.spark, path).absolute(path)
-        self.tables[name] = Table(dict(layout), file_format, [location])
+        self.tables[name] = Table(dict(layout), [location])
 
     def truncate(self, name: str) -> None:
         """Empty the table and keep its layout."""
@@ -140,17 +144,14 @@ class Release:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, conformed to the table's layout, and return them as written."""
         table, folder = self.tables[name], self._new_folder(name)
-        if table.file_format == "csv":
-            write_csv(conform(rows, table.layout), folder)
-        else:
-            conform(rows, table.layout).write.parquet(folder)
+        conform(rows, table.layout).write.parquet(folder)
         table.folders.append(folder)
         table.partitioned_by = None
         return self._read(table, [folder])
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows, which may derive from the table itself, the whole table."""
-        self.tables[name] = Table(dict(rows.dtypes), file_format)
+        self.tables[name] = Table(dict(rows.dtypes))
         return self.append(name, rows)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
@@ -159,16 +160,21 @@ class Release:
         This is for aggregate tables: each value's rows go into one file.
         """
         table = self.tables[name]
-        if table.partitioned_by != column:
+        if table.folders and table.partitioned_by != column:
             table.folders = self._write_partitions(name, self.read(name), column)
-            table.partitioned_by = column
+        table.partitioned_by = column
         folders = table.folders + self._write_partitions(name, rows, column)
         # A partition's folder is named after its value, so the new one displaces the old.
         table.folders = list({folder.rsplit("/", 1)[1]: folder for folder in folders}.values())
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in many small folders."""
-        self.replace(name, self.read(name).hint("rebalance"), self.tables[name].file_format)
+    def compact(self, name: str, kept: int = 0, arrange: Arrangement | None = None) -> None:
+        """Rewrite the many small folders that appends have left, but for the first ``kept``, as one.
+
+        ``arrange`` may sort the rewritten rows or leave out superseded ones.
+        """
+        table = self.tables[name]
+        rows, table.folders = self._read(table, table.folders[kept:]), table.folders[:kept]
+        self.append(name, arrange(rows) if arrange else rows.hint("rebalance"))
 
     def _new_folder(self, name: str) -> str:
         return f"{self.store.root}/{name}/{self.number + 1:010d}-{uuid.uuid4().hex[:12]}"
@@ -183,6 +189,4 @@ class Release:
         spark = self.store.spark
         if not folders:
             return empty_table(spark, table.layout)
-        if table.file_format == "csv":
-            return read_csv(spark, folders, table.layout)
         return spark.read.schema(ddl(table.layout)).parquet(*folders)

@@ -22,7 +22,7 @@ from bondmill.sources.rate_answers import ANSWER_LAYOUT, NAMED_SERIES
 
 LAYOUTS = {
     **{entity.table: entity.stored_layout for entity in ENTITIES},
-    **{f"raw_{entity.name}": entity.raw_layout for entity in ENTITIES},
+    **{f"{raw}_{entity.name}": entity.raw_layout for entity in ENTITIES for raw in ("raw", "raw2")},
     **{f"cache_{series.name}": series.layout for series in NAMED_SERIES},
     "arquivos_csv": FILE_LAYOUT,
     "serie_respostas": ANSWER_LAYOUT,
@@ -150,6 +150,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         tables[f"cache_{series.name}"] = [
             {"data": day(), series.column: random.choice(rates)} for _ in range(30)
         ]
+    for entity in sizes:
+        tables[f"raw2_{entity.name}"] = [record(entity, line) for line in random.sample(range(300), 300)]
     return tables
 
 

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import csv
+import re
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from bondmill.model import CONTRACTS, CUSTOMERS, PRIZES, REDEMPTIONS
+from bondmill.model import CONTRACTS, CUSTOMERS, ENTITIES, PRIZES, REDEMPTIONS
 from bondmill.plans.bi.calendar import calendar_days, extend_calendar
 from bondmill.plans.bi.exports import export_csv
 from bondmill.plans.bi.measures import evaluate, evaluate_cube
-from bondmill.plans.bi.refresh import ROWS_LOADED, run_bi_job
+from bondmill.plans.bi.refresh import ROWS_LOADED, refresh_tables, run_bi_job
 from bondmill.plans.bi.schema import CALENDAR_TABLE, CALENDAR_VIEW, CUSTOMER_VIEW, VIEWS
 from bondmill.plans.bi.star import Star
 from bondmill.plans.report.datasets import publish_report
 from bondmill.plans.warehouse.quarantine import QUARANTINE
 from bondmill.plans.warehouse.schema import trial_warehouse
+from bondmill.sources.csv_files import CsvFolder
 from bondmill.sources.dataset import Dataset
 from bondmill.sources.delivery import write_delivery
 from tests.compare import assert_same_rows, fetch
-from tests.tables import delivery_of, stored
+from tests.tables import delivery_of, records, stored
 
 RUN_DATE = date(2025, 12, 31)
 
@@ -49,7 +50,7 @@ def test_a_refresh_replaces_the_tables_but_never_shrinks_the_calendar(spark, sto
     loaded = dict(fetch(store.read(ROWS_LOADED)))
     assert loaded == {"clientes": 0, "contratos": 0, "premios": 0, "resgates": 2}
     reasons = dict(fetch(store.read(QUARANTINE).select("linha", "reason")))
-    assert reasons == {3: "repeated_id", 4: "null_id", 5: "amount_overflow"}
+    assert reasons == {3: "repeated_id", 4: "null_id", 5: "overflow"}
 
     views = refresh("second", date(2025, 6, 30), premios=[{"id": 1, "data_premio": "2026-01-01"}])
     assert list(views) == list(VIEWS) and other_session.table("analytics.fact_resgate").isEmpty()
@@ -72,12 +73,40 @@ def test_the_calendar_is_empty_if_all_facts_lie_beyond_the_horizon(spark):
     assert calendar_days(days(spark, date(2030, 1, 1)), RUN_DATE).isEmpty()
 
 
-def test_a_second_export_replaces_the_first_in_standard_csv(spark, store):
+def test_files_may_use_either_name_of_a_column(spark, store, tmp_path, caplog):
+    def views_of(folder, contract, prize, redemption):
+        texts = [
+            "id,obs\n1,x", f"id,{contract}\n1,10", f"id,{prize}\n1,20", f"id,{redemption}\n1,2025-01-02,30"
+        ]
+        (tmp_path / folder).mkdir()
+        for entity, text in zip(ENTITIES, texts):
+            (tmp_path / folder / entity.file_name).write_text(text)
+        return [sorted(fetch(rows)) for rows in run_bi_job(store, str(tmp_path / folder), RUN_DATE).values()]
+
+    delivered = views_of("delivered", "valor_mensal", "valor", "data_resgate,valor")
+    assert views_of("renamed", "valor", "valor_premio", "data_ref,valor_resgate") == delivered
+    assert delivered[3] == [(None, date(2025, 1, 2), 30)] and "['obs'] are not read" in caplog.text
+
+
+def test_repeats_are_found_without_a_shuffle_on_linha(spark, store, as_if_large, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    refresh_tables(store, {PRIZES: records(spark, PRIZES, {"id": 1}, {"id": 1}, {"id": 2})})
+    assert set(re.findall(r"hashpartitioning\((\w+)", "".join(plans))) == {"id"}
+
+
+def test_a_second_export_replaces_the_first_in_standard_csv(spark, tmp_path):
     for name in ("First", ' Ana "A",\\\nB '):
         rows = spark.createDataFrame([(name, date(2024, 2, 9))], "nome string, data_inicio date")
-        export_csv(store, CUSTOMER_VIEW, rows.coalesce(1))
-    (file,) = store.read(CUSTOMER_VIEW.name).inputFiles()
-    with Path(urlparse(file).path).open(newline="", encoding="utf-8") as lines:
+        export_csv(CsvFolder(spark, str(tmp_path / "exports")), CUSTOMER_VIEW, rows.coalesce(1))
+    (file,) = (tmp_path / "exports").rglob("part-*")
+    assert file.parent == tmp_path / "exports" / "dim_cliente.csv"
+    with file.open(newline="", encoding="utf-8") as lines:
         assert list(csv.reader(lines)) == [["nome", "data_inicio"], [name, "2024-02-09"]]
 
 

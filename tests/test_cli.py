@@ -33,7 +33,10 @@ def test_from_generated_files_to_warehouse_and_report(spark, run, tmp_path):
     assert contracts.count() == 600 and contracts.where(f"{YIELD_COLUMN} > 0").count() > 300
     assert "250|" in run("show --store @/report indicators")
     assert "600|" in run("report --warehouse @/wh --report @/report")
-    run("merge --delivery @/in --warehouse @/wh --out @/changes")
+    assert "fact_contrato" in run("sql --warehouse @/wh --database later")
+    assert spark.table("warehouse.dim_cliente").count() == spark.table("later.dim_cliente").count() == 250
+    run("dump --warehouse @/wh --delivery @/dump")
+    run("merge --delivery @/dump --warehouse @/wh --out @/changes")
     assert spark.read.parquet(f"{tmp_path}/changes").isEmpty()
 
 

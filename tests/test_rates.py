@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -15,6 +13,7 @@ from bondmill.plans.rates.series import named_series
 from bondmill.plans.rates.snapshots import cdi_with_fallback, read_snapshot, refresh_snapshots
 from bondmill.plans.rates.yields import backfill_yields, with_estimated_yield
 from bondmill.plans.warehouse.schema import YIELD_COLUMN
+from bondmill.sources.csv_files import CsvFolder
 from bondmill.sources.rate_answers import ANSWER_LAYOUT, CDI, IPCA
 from tests.compare import fetch
 from tests.tables import frame, stored
@@ -48,30 +47,31 @@ def contracts(spark):
     return stored(spark, CONTRACTS, *({"id": n, "data_inicio": start} for n, start in enumerate(starts)))
 
 
-def test_an_outage_never_wipes_a_snapshot(spark, store):
+def test_an_outage_never_wipes_a_snapshot(spark, tmp_path):
+    folder = CsvFolder(spark, str(tmp_path / "rates"))
+
     def saved():
-        return [sorted(fetch(read_snapshot(store, series))) for series in (CDI, IPCA)]
+        return [sorted(fetch(read_snapshot(folder, series))) for series in (CDI, IPCA)]
 
     first = answers(spark, cdi={"03/01/2024": 13.0, "02/01/2024": 12.0}, ipca={"01/01/2024": 0.5})
-    assert refresh_snapshots(store, first) == [CDI, IPCA]
-    (file,) = read_snapshot(store, CDI).inputFiles()
-    assert Path(urlparse(file).path).read_text() == "data,cdi_aa\n2024-01-02,12.0\n2024-01-03,13.0\n"
+    assert refresh_snapshots(folder, first) == [CDI, IPCA]
+    assert (tmp_path / "rates/cdi.csv").read_text() == "data,cdi_aa\n2024-01-02,12.0\n2024-01-03,13.0\n"
 
     before = saved()
-    assert refresh_snapshots(store, answers(spark, ipca={"01/02/2024": 0.9})) == []
-    assert saved() == before and sorted(fetch(cdi_with_fallback(store, answers(spark)))) == before[0]
+    assert refresh_snapshots(folder, answers(spark, ipca={"01/02/2024": 0.9})) == []
+    assert saved() == before and sorted(fetch(cdi_with_fallback(folder, answers(spark)))) == before[0]
 
-    assert refresh_snapshots(store, answers(spark, cdi={"04/01/2024": 14.0})) == [CDI]
+    assert refresh_snapshots(folder, answers(spark, cdi={"04/01/2024": 14.0})) == [CDI]
     assert saved() == [[(date(2024, 1, 4), 14.0)], before[1]]
 
 
-def test_an_existing_csv_file_serves_as_snapshot_and_a_missing_one_is_empty(store, tmp_path):
-    (tmp_path / "cdi.csv").write_text("data,cdi_aa\n2024-01-02,12.0\n")
-    with store.change() as release:
-        for series in (CDI, IPCA):
-            release.adopt(series.name, str(tmp_path / f"{series.name}.csv"), series.layout, "csv")
-    assert fetch(read_snapshot(store, CDI)) == [(date(2024, 1, 2), 12.0)]
-    assert fetch(read_snapshot(store, IPCA)) == []
+def test_another_tool_may_write_the_file_and_a_missing_one_is_empty(spark, tmp_path):
+    folder = CsvFolder(spark, str(tmp_path))
+    refresh_snapshots(folder, answers(spark, cdi={"04/01/2024": 14.0}))
+    (tmp_path / "cdi.csv").write_bytes(b"\xef\xbb\xbfcdi_aa,data\r\n12.0,2024-01-02\r\n")
+    assert [path.name for path in tmp_path.iterdir()] == ["cdi.csv"]
+    assert fetch(cdi_with_fallback(folder, None)) == [(date(2024, 1, 2), 12.0)]
+    assert fetch(read_snapshot(folder, IPCA)) == []
 
 
 @pytest.mark.parametrize(
@@ -83,11 +83,12 @@ def test_either_end_of_a_period_may_be_open(spark, first, last, expected):
     assert sorted(row[0].day for row in fetch(named_series(served, *period))) == expected
 
 
-def test_a_gap_gives_zero_but_no_rate_at_all_gives_null(spark, contracts):
+def test_a_gap_gives_zero_but_no_rate_at_all_gives_null(spark, contracts, caplog):
     january = cdi(spark, (date(2024, 1, 1), 1000.0), (date(2024, 1, 2), 12.0), (date(2024, 1, 3), 11.0))
     assert yields(with_estimated_yield(contracts, january)) == {0: Decimal("0.12"), 1: 0, 2: 0}
     implausible = cdi(spark, (date(2024, 1, 1), -100.0))
     assert yields(with_estimated_yield(contracts, implausible)) == {0: None, 1: None, 2: None}
+    assert caplog.text.count("No CDI rate was found") == 1
 
 
 def test_a_backfill_fills_only_missing_yields(spark, store, contracts):

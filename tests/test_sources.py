@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -17,7 +18,8 @@ import pytest
 from bondmill.concurrency import for_each_frame
 from bondmill.model import CUSTOMERS, PRIZES
 from bondmill.session import temporary_settings
-from bondmill.sources.csv_files import read_csv, read_csv_by_header, write_csv
+from bondmill.sources.csv_files import CsvFolder, read_csv, write_csv
+from bondmill.sources.csv_records import read_csv_by_header, read_records
 from bondmill.sources.csv_text import FILE_LAYOUT, parse_records
 from bondmill.sources.delivery import read_delivery
 from bondmill.sources.jdbc import read_database_table
@@ -148,18 +150,61 @@ def test_part_files_are_numbered_in_name_order(spark, tmp_path):
     assert sorted(fetch(records.select("linha", "id"))) == [(n, n) for n in range(1, 510)]
 
 
-@pytest.mark.parametrize("name, is_split", [('Ana ""A"", B', True), ("Ana\nB", False)])
-def test_a_huge_file_is_shared_by_tasks_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+@pytest.mark.parametrize("name", ['Ana ""A"", B', "Ana\nB"])
+def test_a_huge_file_is_shared_by_tasks_even_if_its_fields_span_lines(spark, tmp_path, name):
     path = tmp_path / "clientes.csv"
-    path.write_text("".join(["id,nome\n", *(f'{n},"{name}"\n' for n in range(1, 1_001))]))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    names = [name if n % 10 == 0 else "Bia" for n in range(1, 1_001)]
+    path.write_text("".join(["id,nome\n", *(f'{n},"{text}"\n' for n, text in enumerate(names, 1))]))
+    split = {
+        "spark.sql.files.maxPartitionBytes": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"
+    }
+    with temporary_settings(spark, split):
         tasks = read_csv_by_header(spark, str(path)).selectExpr("spark_partition_id()").distinct().count()
         records = read_delivery(spark, str(tmp_path), [CUSTOMERS])[CUSTOMERS]
-    assert (tasks > 1) == is_split
-    expected = [(n, n, name.replace('""', '"')) for n in range(1, 1_001)]
+    assert tasks > 1
+    expected = [(n, n, text.replace('""', '"')) for n, text in enumerate(names, 1)]
     assert sorted(fetch(records.select("linha", "id", "nome"))) == expected
 
 
+@pytest.mark.parametrize("split_bytes", ["700", "128m"])
+def test_the_split_size_never_changes_what_a_file_means(spark, tmp_path, split_bytes):
+    random, text = Random(3), io.StringIO()
+    grid = [[tricky_text(random, 0), tricky_text(random, 0)] for _ in range(400)]
+    grid[200][0] = "a field\n\nlonger than a split, " * 80
+    for fields in [["a\nb", "c"], *grid]:
+        text.write(random.choice(["", "", "\n", "  \r\n"]))
+        csv.writer(text, lineterminator=random.choice(["\n", "\r\n"])).writerow(fields)
+    (tmp_path / "a.csv").write_bytes(("\n" * 900 + text.getvalue() + '5" disk,"x\ny"\nlast,3"').encode())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = read_records(spark, str(tmp_path / "a.csv"))
+    assert records.header == ["a\nb", "c"]
+    assert sorted(fetch(records.rows)) == list(enumerate([*grid, ['5" disk', "x\ny"], ["last", '3"']], 1))
+
+
+@pytest.mark.parametrize(
+    "parts, complaint",
+    [
+        (['id\n"1\n2\n'], "never closed"),
+        (["id\n1", "valor\n1"], "different headers"),
+        (["id\r1\r"], "LF or CRLF"),
+    ],
+)
+def test_a_file_that_would_be_misread_is_refused(spark, tmp_path, parts, complaint):
+    for number, text in enumerate(parts):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    with pytest.raises(Exception, match=complaint):
+        read_records(spark, str(tmp_path))
+
+
+def test_a_failed_publication_leaves_the_earlier_files_and_nothing_else(spark, tmp_path):
+    folder = CsvFolder(spark, str(tmp_path / "out"))
+    folder.publish({"a.csv": spark.range(1)}, single_files=True)
+    failing = spark.range(1).selectExpr("CAST(raise_error('made-up failure') AS int) AS x")
+    with pytest.raises(Exception, match="made-up failure"):
+        folder.publish({"a.csv": spark.range(2), "b.csv": failing})
+    assert {path.name: path.read_text() for path in (tmp_path / "out").iterdir()} == {"a.csv": "id\n0\n"}
+
+
 @pytest.mark.parametrize(
     "record, complaint", [('1,"12,50"', "valor is not a"), ("1.5,2", "id is not a"), ("1,2,3", "premios.csv")]
 )
@@ -193,6 +238,16 @@ def test_bad_elements_spare_their_neighbours_but_bad_bodies_give_nothing(spark):
     assert fetch(parse_answers(frame(spark, ANSWER_LAYOUT, answers))) == [(0, 3, 12, date(2024, 1, 2), 15.0)]
 
 
+def test_further_keys_may_repeat_but_a_string_never_passes_for_an_object(spark):
+    keys = '"data": "02/01/2024", "valor": 1.5'
+    elements = [
+        f'{{{keys}, "x": 1, "x": "\\\\"}}', json.dumps(f"{{{keys}}}"), f'{{"x": {{"y": 1, "y": 2}}, {keys}}}'
+    ]
+    answer = {"resposta_id": 1, "serie": 12, "http_status": 200, "corpo": f"[{', '.join(elements)}]"}
+    observed = parse_answers(frame(spark, ANSWER_LAYOUT, [answer]))
+    assert fetch(observed.select("element_no", "valor")) == [(1, 1.5), (3, 1.5)]
+
+
 def test_replayed_parts_are_consecutive_and_complete(spark):
     parts = consecutive_parts(spark.range(90).selectExpr("id * id AS linha"), "linha")
     lines = [sorted(line for (line,) in fetch(part)) for part in parts]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -20,9 +21,10 @@ from bondmill.plans.warehouse.load import (
     load_in_installments,
 )
 from bondmill.plans.warehouse.merge import merge_contracts
-from bondmill.plans.warehouse.pending import pending_table
+from bondmill.plans.warehouse.outlets import dump_tables, publish_tables
 from bondmill.plans.warehouse.quarantine import QUARANTINE
-from bondmill.plans.warehouse.schema import current_layout, import_tables, upgrade_tables
+from bondmill.plans.warehouse.schema import current_layout, import_tables, pending_table, upgrade_tables
+from bondmill.sources.csv_files import CsvFolder
 from bondmill.sources.delivery import write_delivery
 from bondmill.sources.store import TableStore
 from tests.compare import assert_same_rows, fetch
@@ -85,9 +87,9 @@ def test_rejections_cascade_to_children_and_a_repeat_changes_nothing(warehouse,
     assert [ids(warehouse, entity.table) for entity in ENTITIES] == [[1, 2], [10, 11, 13], [1], []]
     held = {(row.entity, row.linha): row for row in warehouse.read(QUARANTINE).collect()}
     assert {place: row.reason for place, row in held.items()} == {
-        ("clientes", 3): "state_too_long",
+        ("clientes", 3): "too_long",
         ("contratos", 1): "unknown_parent",
-        ("contratos", 2): "amount_overflow",
+        ("contratos", 2): "overflow",
         ("contratos", 5): "unknown_parent",
         ("premios", 2): "unknown_parent",
         ("resgates", 1): "null_id",
@@ -176,7 +178,58 @@ def test_held_records_load_when_their_parent_arrives(spark, warehouse):
     assert [ids(warehouse, pending_table(entity)) for entity in (CONTRACTS, PRIZES)] == [[], []]
     assert [ids(warehouse, entity.table) for entity in (CONTRACTS, PRIZES)] == [[10, 11], [1]]
     reasons = dict(fetch(warehouse.read(QUARANTINE).select("id", "reason")))
-    assert reasons == {2: "state_too_long", 11: "amount_overflow"}
+    assert reasons == {2: "too_long", 11: "overflow"}
+
+
+def test_a_corrected_resend_overtakes_its_held_record_and_a_repeat_changes_nothing(spark, warehouse):
+    load_delivery(warehouse, delivery_of(spark, contratos=[contract(11, customer=99)]), hold_orphans=True)
+    second = delivery_of(spark, contratos=[contract(11), contract(12, customer=99), contract(None)])
+    states = []
+    for _ in range(2):
+        load_delivery(warehouse, second, hold_orphans=True)
+        states.append(contents(warehouse, warehouse.latest().tables))
+    assert states[0] == states[1] and len(states[0][QUARANTINE]) == 1
+    assert (ids(warehouse, CONTRACTS.table), ids(warehouse, pending_table(CONTRACTS))) == ([10, 11], [12])
+
+
+def test_truncating_forgets_held_records(spark, warehouse):
+    load_delivery(warehouse, delivery_of(spark, contratos=[contract(11, customer=2)]), hold_orphans=True)
+    load_delivery(warehouse, delivery_of(spark, clientes=[{"id": 2}]), hold_orphans=True, truncate=True)
+    assert ids(warehouse, CONTRACTS.table) == ids(warehouse, pending_table(CONTRACTS)) == []
+
+
+def test_installments_rebuild_the_kpi_once_and_report_rejections(warehouse, dirty, monkeypatch, caplog):
+    monkeypatch.setattr(load, "rebuild_kpi", Mock(wraps=load.rebuild_kpi))
+    with caplog.at_level("INFO", "bondmill"):
+        assert len(list(load_in_installments(warehouse, dirty, 3, truncate=True))) == 12
+    assert load.rebuild_kpi.call_count == 1 and "2 records of contratos: unknown_parent" in caplog.text
+    assert_kpi_matches_contracts(warehouse)
+
+
+def test_another_session_reads_the_loaded_tables_by_name(spark, warehouse, dirty, tmp_path):
+    write_delivery(dirty, str(tmp_path))
+    run_warehouse_job(warehouse, str(tmp_path), database="bonds")
+    other = spark.newSession()
+    for table in TABLES:
+        assert_same_rows(fetch(other.sql(f"SELECT * FROM bonds.{table}")), fetch(warehouse.read(table)))
+    with warehouse.change() as release:
+        release.ensure(CUSTOMERS.table, {"added": "date"})
+        release.truncate(PRIZES.table)
+    publish_tables(release, "bonds")
+    assert sorted(fetch(other.sql("SELECT id, added FROM bonds.dim_cliente"))) == [(1, None), (2, None)]
+    assert other.table("bonds.fact_premio").isEmpty()
+
+
+def test_a_dump_loads_as_a_delivery(spark, warehouse, tmp_path):
+    folder, copy = CsvFolder(spark, str(tmp_path / "dump")), TableStore(spark, str(tmp_path / "copy"))
+    dump_tables(warehouse.latest(), folder)
+    (empty,) = (tmp_path / "dump" / PRIZES.file_name).glob("part-*")
+    assert empty.read_text() == "id,contrato_id,data_premio,valor\n"
+    run_warehouse_job(copy, folder.root)
+    for entity in ENTITIES:
+        assert_same_rows(
+            *(fetch(s.read(entity.table).select(*entity.stored_layout)) for s in (copy, warehouse))
+        )
 
 
 def test_a_feed_rewrites_only_the_kpi_months_it_touches(spark, warehouse):
@@ -186,7 +239,9 @@ def test_a_feed_rewrites_only_the_kpi_months_it_touches(spark, warehouse):
         assert_kpi_matches_contracts(warehouse)
         return set(release.tables[KPI_TABLE].folders)
 
+    rebuilt = set(warehouse.latest().tables[KPI_TABLE].folders)
     first = apply(contract(11), contract(12, start="?"))
+    assert rebuilt < first
     late = apply(contract(13, start="2024-12-31"), contract(11, start="2020-01-01"))
     assert len(first) == len(late) == 3
     assert [folder.rsplit("=")[-1] for folder in late - first] == ["2024-12-01"]

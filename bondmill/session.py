@@ -7,7 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A stream remembers every id it has seen. RocksDB keeps that on disk and saves only each batch's changes.
+STREAM_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 SETTINGS = {
+    **STREAM_STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

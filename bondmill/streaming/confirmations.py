@@ -19,8 +19,9 @@ from bondmill.model import REDEEMED
 from bondmill.operators.frames import union_all
 from bondmill.operators.joins import narrowed_to
 from bondmill.operators.proximity import count_nearby
+from bondmill.operators.pruning import near_values_of
 from bondmill.sources.store import Release, TableStore
-from bondmill.streaming.sink import write_batches
+from bondmill.streaming.sink import keep_compact, write_batches
 
 TOLERANCE = timedelta(hours=168)
 
@@ -62,11 +63,8 @@ def confirmation_status(release: Release) -> DataFrame:
 def _match_batch(release: Release, new: DataFrame) -> None:
     release.ensure(SIGNALS, _SIGNAL_LAYOUT)
     release.ensure(MATCHES, _MATCH_LAYOUT)
-    earliest, latest = new.agg(F.min("sent_micros"), F.max("sent_micros")).first()
-    if earliest is None:
-        return
     radius = TOLERANCE // timedelta(microseconds=1)
-    in_reach = F.col("sent_micros").between(earliest - radius, latest + radius)
+    in_reach = near_values_of(new, "sent_micros", radius)
     old = narrowed_to(release.read(SIGNALS).where(in_reach), new, ["contrato_id"])
 
     # New payments meet all updates; old payments have met the old updates already.
@@ -83,3 +81,5 @@ def _match_batch(release: Release, new: DataFrame) -> None:
     matches = count_nearby(payments, updates, keys, row_id="linha", at="sent_micros", radius=radius)
     release.append(MATCHES, matches)
     release.append(SIGNALS, new)
+    keep_compact(release, MATCHES, "linha")
+    keep_compact(release, SIGNALS, "sent_micros")

@@ -12,11 +12,13 @@ from bondmill.functions.money import total, total_or_zero
 from bondmill.model import CONTRACTS, MONEY
 from bondmill.operators.dedup import last_per_key
 from bondmill.operators.joins import narrowed_to
+from bondmill.operators.pruning import near_values_of
 from bondmill.plans.warehouse.load import insert_contract_feed
+from bondmill.plans.warehouse.quarantine import QUARANTINE
 from bondmill.plans.warehouse.validation import cleaned, storable
 from bondmill.sources.store import Release, TableStore
 from bondmill.streaming.feeds import first_arrivals
-from bondmill.streaming.sink import accumulate, write_batches
+from bondmill.streaming.sink import accumulate, keep_compact, write_batches
 
 MONTHLY_TOTALS = "live_monthly_contributions"
 STATUS_TOTALS = "live_status_totals"
@@ -33,7 +35,13 @@ _STATUS_LOG_LAYOUT = {
 
 def load_contracts(warehouse: TableStore, records: DataFrame) -> DataStreamWriter:
     """Insert each new contract once, and quarantine the records that cannot be stored."""
-    return write_batches(records, warehouse, "contract_load", insert_contract_feed)
+    return write_batches(records, warehouse, "contract_load", _insert_contracts)
+
+
+def _insert_contracts(release: Release, records: DataFrame) -> None:
+    insert_contract_feed(release, records)
+    keep_compact(release, CONTRACTS.table, "id")
+    keep_compact(release, QUARANTINE, "linha")
 
 
 def track_monthly_contributions(store: TableStore, records: DataFrame) -> DataStreamWriter:
@@ -60,9 +68,13 @@ def track_status_totals(store: TableStore, records: DataFrame) -> DataStreamWrit
 
 
 def _move_contracts(release: Release, updates: DataFrame) -> None:
-    """Log the updates that are newer than what is known, and move each contract between totals."""
+    """Log the updates that are newer than what is known, and move each contract between totals.
+
+    The log is read only near the batch's ids, and each of its few folders has one row per id.
+    """
     release.ensure(STATUS_LOG, _STATUS_LOG_LAYOUT)
-    logged = narrowed_to(release.read(STATUS_LOG).drop("replaced"), updates, ["id"])
+    nearby = release.read(STATUS_LOG).where(near_values_of(updates, "id"))
+    logged = narrowed_to(nearby.drop("replaced"), updates, ["id"])
     known = last_per_key(logged, ["id"], ["sent"]).toDF("id", "known_sent", "replaced")
     newer = (
         last_per_key(updates, ["id"], ["sent"])
@@ -70,6 +82,7 @@ def _move_contracts(release: Release, updates: DataFrame) -> None:
         .where(F.col("known_sent").isNull() | (F.col("sent") > F.col("known_sent")))
     )
     moves = release.append(STATUS_LOG, newer)
+    keep_compact(release, STATUS_LOG, "id", lambda rows: last_per_key(rows, ["id"], ["sent"]))
 
     def counted(standing: str, sign: int) -> DataFrame:
         return moves.where(F.col(standing).isNotNull()).select(

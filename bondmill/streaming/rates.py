@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bondmill.operators.joins import absent_from
-from bondmill.sources.rate_answers import parse_answers
+from bondmill.operators.pruning import near_values_of
+from bondmill.sources.rate_answers import parse_answers, successful
 from bondmill.sources.store import Release, TableStore
-from bondmill.streaming.sink import accumulate, write_batches
+from bondmill.streaming.sink import accumulate, keep_compact, write_batches
 
 SERIES = "live_rate_series"
 SEEN_ANSWERS = "seen_rate_answers"
@@ -23,7 +24,8 @@ def track_rate_series(store: TableStore, answers: DataFrame) -> DataStreamWriter
 def _upsert(release: Release, answers: DataFrame) -> None:
     release.ensure(SEEN_ANSWERS, {"resposta_id": "bigint"})
     key = ["resposta_id"]
-    unseen = absent_from(answers.dropDuplicates(key), release.read(SEEN_ANSWERS), key)
+    seen = release.read(SEEN_ANSWERS).where(near_values_of(answers, "resposta_id"))
+    unseen = absent_from(successful(answers).dropDuplicates(key), seen, key)
     values = (
         parse_answers(unseen)
         .groupBy("serie", "data", "resposta_id")
@@ -39,3 +41,4 @@ def _upsert(release: Release, answers: DataFrame) -> None:
         answers=F.sum("answers"),
     )
     release.append(SEEN_ANSWERS, unseen)
+    keep_compact(release, SEEN_ANSWERS, "resposta_id")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bondmill.concurrency import for_each_frame
 from bondmill.operators.sizing import partitions_for
-from bondmill.session import temporary_settings
+from bondmill.session import STREAM_STATE_SETTINGS, temporary_settings
 from bondmill.sources.replay import REPLAY_PARTS, consecutive_parts
 from bondmill.sources.scratch import scratch_path, scratch_scope
 from bondmill.sources.store import TableStore
@@ -37,7 +37,7 @@ def replay(
             landing = {folder: pieces[folder][part] for folder in feeds}
             for_each_frame(landing, lambda folder, rows: rows.write.mode("append").parquet(folder))
             streams = [read_feed(spark, folder, dict(rows.dtypes)) for folder, rows in feeds.items()]
-            with temporary_settings(spark, state_partitions):
+            with temporary_settings(spark, STREAM_STATE_SETTINGS | state_partitions):
                 running = job(store, *streams).trigger(availableNow=True).start()
             running.awaitTermination()
     return store

@@ -7,11 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from bondmill.sources.files import FileSystem
 from bondmill.sources.scratch import materialize, scratch_scope
-from bondmill.sources.store import Release, TableStore
+from bondmill.sources.store import Arrangement, Release, TableStore
 
 BatchStep = Callable[[Release, DataFrame], object]
 
+MAX_FOLDERS = 8
+
 
 def write_batches(
     stream: DataFrame, store: TableStore, job: str, step: BatchStep, output_mode: str = "append"
@@ -42,6 +45,20 @@ def apply_batch(store: TableStore, job: str, step: BatchStep, batch: DataFrame,
             store.publish(release)
 
 
+def keep_compact(release: Release, table: str, order: str, reduce: Arrangement = lambda rows: rows) -> None:
+    """Merge a table's newest folders once it has more than ``MAX_FOLDERS``, sorted by ``order``.
+
+    A folder joins the merge only if it is no larger than the newer ones together, so large old folders
+    are seldom rewritten. Sorted files let later batches skip what lies outside their own values.
+    """
+    folders, store = release.tables[table].folders, release.store
+    if len(folders) <= MAX_FOLDERS:
+        return
+    sizes = [FileSystem(store.spark, folder).size(folder) for folder in folders]
+    kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), MAX_FOLDERS)
+    release.compact(table, min(kept, MAX_FOLDERS - 1), lambda rows: reduce(rows).orderBy(order))
+
+
 def accumulate(
     release: Release,
     table: str,

@@ -9,16 +9,20 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bondmill.catalog import QUERIES
 from bondmill.model import CONTRACTS, REDEMPTIONS
+from bondmill.operators.pruning import near_values_of
 from bondmill.plans.warehouse.quarantine import QUARANTINE
 from bondmill.sources.rate_answers import ANSWER_LAYOUT
+from bondmill.sources.scratch import materialize
 from bondmill.sources.store import TableStore
+from bondmill.streaming import sink
 from bondmill.streaming.confirmations import confirmation_status
 from bondmill.streaming.contracts import MONTHLY_TOTALS, STATUS_TOTALS
 from bondmill.streaming.jobs import ANSWER_FEED, open_job
 from bondmill.streaming.rates import SERIES
 from bondmill.streaming.sink import apply_batch
-from tests.compare import fetch
+from tests.compare import assert_matches_sql, expected_sql, fetch
 from tests.tables import SENT, frame, records
 
 
@@ -106,3 +110,37 @@ def test_rate_answers_may_arrive_out_of_order_and_twice(spark, store, catch_up):
     assert series_after(5, 5) == [(5.0, 5, 1)]
     assert series_after(3, 5) == [(5.0, 5, 2)]
     assert series_after(3, 8) == [(8.0, 8, 3)]
+
+
+def test_seen_ids_are_kept_in_rocksdb_and_saved_as_changes(spark, catch_up, tmp_path):
+    catch_up("monthly-contributions", contratos=records(spark, CONTRACTS, update(1, 1)))
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+
+
+def test_thirty_batches_leave_few_folders_and_a_large_old_one_alone(spark, store):
+    release = store.latest()
+    release.replace("t", spark.range(-100_000, 0))
+    (oldest,) = release.tables["t"].folders
+    for batch in range(30):
+        release.append("t", spark.range(batch, batch + 1, numPartitions=1))
+        sink.keep_compact(release, "t", "id")
+        assert len(
+            release.tables["t"].folders
+        ) <= sink.MAX_FOLDERS and release.tables["t"].folders[0] == oldest
+    assert sorted(fetch(release.read("t").where("id >= 0"))) == [(batch,) for batch in range(30)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_contract_load", "stream_status_totals", "stream_redemption_confirmation"]
+)
+def test_merging_folders_after_every_batch_changes_no_result(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(sink, "MAX_FOLDERS", 1)
+    assert_matches_sql(QUERIES[name](spark, awkward_tables), expected_sql(name), awkward_tables)
+
+
+def test_one_late_row_does_not_widen_what_a_batch_reads(spark):
+    batch = spark.createDataFrame([(5,), (None,), (9_000,), (9_010,)], "id long")
+    nearby = materialize(spark.range(10_000)).where(near_values_of(batch, "id", radius=2))
+    assert sorted(number for (number,) in fetch(nearby)) == [*range(3, 8), *range(8_998, 9_013)]
+    plan = nearby._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(id,3)" in plan

@@ -198,8 +198,9 @@ def _new_rows(
 
 
 def _log_rejections(release: Release) -> None:
-    for entity, reason, count, *_ in sorted(quarantine_summary(release).collect()):
-        log.info("Rejected %d records of %s: %s", count, entity, reason)
+    if log.isEnabledFor(logging.INFO):
+        for entity, reason, count, *_ in sorted(quarantine_summary(release).collect()):
+            log.info("Rejected %d records of %s: %s", count, entity, reason)
 
 
 def _violating(release: Release, entity: Entity, records: DataFrame, rejected: DataFrame) -> DataFrame:

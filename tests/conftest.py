@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -22,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -42,6 +44,29 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def lost_shuffles(spark):
+    """Make Spark forget each shuffle's output once, as the loss of its executors would."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    lost, finished = set(), threading.Event()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose(earlier: set[int]) -> None:
+        while not finished.wait(0.005):
+            for shuffle in shuffles() - earlier - lost:
+                if tracker.getNumAvailableOutputs(shuffle):
+                    tracker.unregisterAllMapAndMergeOutput(shuffle)
+                    lost.add(shuffle)
+
+    saboteur = threading.Thread(target=lose, args=(shuffles(),))
+    saboteur.start()
+    yield lost
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from bondmill.catalog import QUERIES
@@ -16,29 +14,6 @@ from bondmill.streaming.replay import replay
 from tests.compare import assert_matches_sql, expected_sql
 
 
-@pytest.fixture
-def lost_shuffles(spark):
-    """Make Spark forget each shuffle's output once, as the loss of its executors would."""
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    lost, finished = set(), threading.Event()
-
-    def shuffles() -> set[int]:
-        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
-
-    def lose(earlier: set[int]) -> None:
-        while not finished.wait(0.005):
-            for shuffle in shuffles() - earlier - lost:
-                if tracker.getNumAvailableOutputs(shuffle):
-                    tracker.unregisterAllMapAndMergeOutput(shuffle)
-                    lost.add(shuffle)
-
-    saboteur = threading.Thread(target=lose, args=(shuffles(),))
-    saboteur.start()
-    yield lost
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize("name", ["warehouse_load", "contract_status_history", "customer_concentration"])
 def test_recomputed_shuffles_give_the_same_result(spark, awkward_tables, as_if_large, lost_shuffles, name):
     assert_matches_sql(QUERIES[name](spark, awkward_tables), expected_sql(name), awkward_tables)

@@ -41,10 +41,9 @@ _SEPARATORS = byte_set(WHITE_SPACE + string.punctuation.encode())
 _STEM_BYTES = (4, 5, 6, 7)
 _SIEVE_BITS = 22
 _MIN_TOXIC_DOCUMENTS = 3
-# A feature must be this many times likelier in toxic text, and that by this many standard deviations.
+# A feature must be this many times likelier in toxic text than in any text.
 _MIN_LIFT = 2.0
-_MIN_DEVIATIONS = 3.0
-_STEPS, _RATE, _SPARSITY = 300, 0.3, 0.1
+_STEPS, _RATE, _SPARSITY = 300, 0.3, 0.02
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,8 +146,9 @@ def _favoured_terms(toxic: DataFrame, corpus: DataFrame, prior: float, max_featu
     expected = _document_shares(corpus, _Vocabulary(terms)) * toxic.count()
     # A term that only toxic text has reaches a lift of 1 / prior, which is little if the prior is high.
     least_lift = min(_MIN_LIFT, 2 / (1 + prior))
-    deviations = 2 * (np.sqrt(observed) - np.sqrt(expected))
-    return _Vocabulary(terms[(observed >= least_lift * expected) & (deviations >= _MIN_DEVIATIONS)])
+    # In standard deviations of a Poisson count. The more terms are tried, the more stand out by chance.
+    stands_out = 2 * (np.sqrt(observed) - np.sqrt(expected)) >= 0.8 * np.sqrt(np.log1p(len(terms)))
+    return _Vocabulary(terms[(observed >= least_lift * expected) & stands_out])
 
 
 def _document_shares(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
@@ -170,7 +170,7 @@ def _document_shares(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
 def fit_non_negative_risk(
     positive: SparseRows, unlabelled: SparseRows, prior: float, n_features: int
 ) -> np.ndarray:
-    """Weights and bias that minimise ``prior * R_p+ + max(0, R_u- - prior * R_p-)`` for the logistic loss.
+    """Weights and bias that minimise ``prior * R_p+ + max(0, R_u- - prior * R_p-)`` for the sigmoid loss.
 
     ``R_p+`` is the mean loss of calling the positive rows positive, ``R_p-`` and ``R_u-`` those of
     calling the positive and the unlabelled rows negative. While the bracket is negative, a step
@@ -182,13 +182,16 @@ def fit_non_negative_risk(
         return start
     penalty = np.append(np.full(n_features, _SPARSITY * prior / n_positive), 0)
 
+    def mean_score(rows: SparseRows, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = sigmoid(margins(rows, parameters))
+        return scores.mean(), gradient_of(rows, scores * (1 - scores) / len(scores), size)
+
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = margins(positive, parameters), margins(unlabelled, parameters)
-        clean_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        clean_slope = gradient_of(unlabelled, sigmoid(on_unlabelled) / n_unlabelled, size)
-        clean_slope -= gradient_of(positive, prior * sigmoid(on_positive) / n_positive, size)
-        if clean_risk < 0:
+        on_positive, positive_slope = mean_score(positive, parameters)
+        on_unlabelled, unlabelled_slope = mean_score(unlabelled, parameters)
+        clean_slope = unlabelled_slope - prior * positive_slope
+        if on_unlabelled < prior * on_positive:
             return penalty - clean_slope
-        return penalty + clean_slope - gradient_of(positive, prior * sigmoid(-on_positive) / n_positive, size)
+        return penalty + clean_slope - prior * positive_slope
 
     return minimise(gradient, start, _STEPS, _RATE, lowest=np.append(np.zeros(n_features), -np.inf))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bondmill.llm import queries, recipe
-from bondmill.llm.linear import SparseRows, margins
+from bondmill.llm.linear import SparseRows, margins, sigmoid
 from bondmill.llm.toxicity import drop_toxic, fit_non_negative_risk, score_toxicity, train_toxicity
 from tests.compare import fetch
 from tests.llm.texts import documents, odd_rows, random_words, with_clashing_columns
@@ -66,7 +66,7 @@ def test_the_clean_risk_stays_non_negative_where_positives_could_be_memorised():
     positive = SparseRows(np.ones(20, int), np.arange(20), np.ones(20))
     unlabelled = SparseRows(np.ones(100, int), np.arange(20, 120), np.ones(100))
     fitted = fit_non_negative_risk(positive, unlabelled, prior=0.3, n_features=120)
-    losses = [np.logaddexp(0, margins(rows, fitted)).mean() for rows in (unlabelled, positive)]
+    losses = [sigmoid(margins(rows, fitted)).mean() for rows in (unlabelled, positive)]
     assert losses[0] - 0.3 * losses[1] > -0.01
 
 

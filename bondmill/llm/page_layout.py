@@ -37,6 +37,10 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _PATH_STEPS = 8
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+# What being an article, or having a headline, multiplies a container's score by.
+_LANDMARK_BONUS = 2
+# A path without a class may also fit a page's other boxes, so those must have this share of the best score.
+_UNNAMED_SIBLING_SHARE = 0.5
 
 
 @dataclass(eq=False, slots=True)
@@ -54,6 +58,12 @@ class _Element:
     landmarks: int = 0
     score: float = 0.0
     has_headline: bool = False
+    has_blocks: bool = False
+
+    @property
+    def is_container(self) -> bool:
+        """An unnamed ``div`` around nothing but text is a paragraph."""
+        return self.parent is None or self.tag in _CONTAINERS and (self.has_blocks or self.path[-1] != "div")
 
 
 class PageLayout(HTMLParser):
@@ -81,10 +91,13 @@ class PageLayout(HTMLParser):
         return max(present or +scores, key=scores.__getitem__, default=None)
 
     def text_at(self, path: str | None) -> str:
-        """The blocks in all containers with this path, less the furniture, one per line."""
-        wanted: set[_Element] = set()
+        """The blocks in the containers with this path, less the furniture, one per line."""
+        wanted = {element for element, found in self._candidates.items() if found == path}
+        best = max(wanted, key=lambda element: element.score, default=None)
+        if best is not None and best.path[-1] in ("article", "div", "td"):
+            wanted = {element for element in wanted if element.score >= _UNNAMED_SIBLING_SHARE * best.score}
         for element in self._elements:
-            if not element.furniture and (element.parent in wanted or self._candidates.get(element, "") == path):
+            if element.parent in wanted and not element.furniture:
                 wanted.add(element)
         return "\n".join(text for element, text in self._blocks if element in wanted)
 
@@ -105,6 +118,7 @@ class PageLayout(HTMLParser):
             element.furniture, element.unshown = True, element.unshown or tag not in _BLOCKS
         if tag in _CONTAINERS:
             element.path = (*parent.path, _generalised(tag, attributes))[-_PATH_STEPS:]
+        parent.has_blocks |= tag in _BLOCKS
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -167,14 +181,14 @@ class PageLayout(HTMLParser):
         for element in self._elements[1:]:
             if element.landmarks:
                 element.furniture &= 2 * element.prose_chars <= self._elements[0].prose_chars
-            elif element.links >= _MENU_LINKS and (element.tag in _LISTS or element.tag == "div"):
+            elif element.links >= _MENU_LINKS and (element.tag in _LISTS or element.tag in _CONTAINERS):
                 element.furniture |= element.link_chars > _MENU_LINK_SHARE * element.chars
 
     def _score_containers(self) -> dict[_Element, str]:
         """The path of every container outside the furniture.
 
         A container scores its own text outside links, and half of its inner containers' scores.
-        An article, or a container with a headline of its own, gets their scores in full.
+        An article, or a container with a headline of its own, gets their scores in full and a bonus.
         """
         for element in self._elements[1:]:
             element.furniture |= element.parent.furniture
@@ -183,10 +197,11 @@ class PageLayout(HTMLParser):
         for element in reversed(self._elements):
             if element.furniture or element.unshown:
                 continue
-            if element.parent is None or element.tag in _CONTAINERS:
-                whole = element.tag == "article" or (element.has_headline and element.parent is not None)
-                element.score += inner[element] * (1 if whole else 0.5)
+            if element.is_container:
+                landmarks = (element.tag == "article") + (element.has_headline and element.parent is not None)
+                element.score += inner[element] * (1 if landmarks else 0.5)
                 inner[element.parent] += element.score
+                element.score *= _LANDMARK_BONUS**landmarks
                 candidates[element] = ">".join(element.path)
             else:
                 element.parent.score += element.score
@@ -200,5 +215,6 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _generalised(tag: str, attributes: dict[str, str]) -> str:
-    """The tag and its first class without digits, which is what the pages of one template share."""
-    return ".".join([tag, *re.sub(r"\d+", "", attributes.get("class", "")).lower().split()[:1]])
+    """The tag and its first class, or else its id, without digits: what the pages of a template share."""
+    name = attributes.get("class") or attributes.get("id", "")
+    return ".".join([tag, *re.sub(r"\d+", "", name).lower().split()[:1]])

@@ -38,6 +38,9 @@ def alone(page: str) -> str:
         (f"<form><div><h1>Head</h1><p>{STORY}</p></div></form>", f"Head\n{STORY}"),
         (f'<div class="header"><h1>Site</h1></div><div><p>{STORY}</p></div>', STORY),
         ('<p>a <span hidden>b</span><span class="share">c</span><button>d</button>e<p style="display: none">f', "a e"),
+        (f"<div><div>{STORY}</div><div>End</div></div><div><p>Imprint</p></div>", f"{STORY}\nEnd"),
+        (f"<table><tr><td>{MENU}<td><h1>Head</h1>{STORY}<tr><td>Imprint</table>", f"Head\n{STORY}"),
+        (f'<div id="a"><h1>Head</h1><p>{STORY[:51]}</div><div id="b">{STORY}</div>', f"Head\n{STORY[:50]}"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=lambda value: value[:30],

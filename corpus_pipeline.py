@@ -7,6 +7,7 @@ and add nothing to the mix; of rows with one id, only one passes the second.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from bondmill.llm import recipe
 from bondmill.llm.near_duplicates import drop_near_duplicates
 from bondmill.llm.repeated_passages import drop_repeated_passages
 from bondmill.llm.toxicity import drop_toxic
+from bondmill.session import build_session
 from bondmill.sources.scratch import scratch_path, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into token ids for training.")
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session("corpus-pipeline"), args.tables).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -74,3 +74,11 @@ def occurs_again(values: np.ndarray) -> np.ndarray:
     repeated = np.zeros(len(values), bool)
     repeated[order[later]] = repeated[order[later - 1]] = True
     return repeated
+
+
+def lowest_of_equals(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each element, the lowest of the integer values that have its key."""
+    distinct, which = np.unique(keys, return_inverse=True)
+    lowest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, which, values)
+    return lowest[which]

@@ -7,8 +7,6 @@ tiles takes about log2 of its length in passes. The number of links never grows.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,13 +21,12 @@ _LINK_LAYOUT = "high long, low long"
 
 def lowest_reachable(links: DataFrame, tile_links: int = 1_000_000) -> DataFrame:
     """Replace written links ``high > low`` by one link from each id to the lowest id of its group."""
-    while not _are_stars(links):
-        links = materialize(_resolve_tiles(links, math.ceil(links.count() / tile_links)))
+    while True:
+        links = materialize(_resolve_tiles(links, links.count() // tile_links + 1))
         if _are_stars(links):
-            break
+            return links
         onward = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
         links = materialize(lookup(links, onward, ["low"]).select("high", F.coalesce("lowest", "low").alias("low")))
-    return links
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,10 +1,9 @@
 """Groups of near-duplicate documents, from fast similarity sketches, banding and exact verification.
 
 Documents with equal shingle sets are merged first. The others are candidates if their sketches agree
-in a whole band, and such a bucket is never expanded into all its pairs. Instead a few pivots are
-compared with the members outside their own group and then leave the bucket. That repeats, with more
-pivots, until each bucket holds one group at most. A million near copies thus cost a few comparisons
-each, and yet no candidate pair that could join two groups goes unchecked.
+in a whole band. Such a bucket is never expanded into all its pairs: each member is verified against
+the first, so a million near copies cost a few comparisons each. Buckets that then still hold several
+groups are settled by :mod:`bondmill.llm.crowded_buckets`, so no candidate link is lost.
 """
 
 from __future__ import annotations
@@ -14,19 +13,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondmill.llm.arrays import scramble, tagged, window_hashes
+from bondmill.llm.arrays import lowest_of_equals, scramble, tagged, window_hashes
 from bondmill.llm.batches import Batches, packed, per_text, struct_of, text_slices, texts_of, without_lone_keys
+from bondmill.llm.crowded_buckets import choose_pivots, facing_pivots, pivot_pairs, rare_shingle_lists
 from bondmill.llm.link_groups import lowest_reachable
 from bondmill.llm.shingles import ShingleSets
-from bondmill.operators.frames import empty_table
 from bondmill.operators.joins import lookup
 from bondmill.sources.scratch import materialize
 
-# Up to the last number, Spark applies a limit on ranks before the shuffle, which tames a huge bucket.
-_FIRST_PIVOTS, _PIVOT_GROWTH, _MAX_PIVOTS = 2, 32, 1000
+_PAIR_LAYOUT = "pivot long, doc_id long"
 
 
 @dataclass(frozen=True)
@@ -42,6 +40,10 @@ class Similarity:
     bands: int = 48
     band_size: int = 6
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id it is linked to) and ``kept``.
@@ -95,7 +97,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _copy_links(sketched: DataFrame) -> DataFrame:
     """A link from every document to the first one with the same shingle set."""
     sets = sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("last"))
-    copied = sets.where("low < last").select("fingerprint", "low")
+    copied = materialize(sets.where("low < last").select("fingerprint", "low"))
     members = lookup(sketched.selectExpr("fingerprint", "doc_id AS high"), copied, ["fingerprint"], "inner")
     return members.where("high > low").select("high", "low")
 
@@ -108,46 +110,40 @@ def _shared_buckets(sketched: DataFrame) -> DataFrame:
 
 def _near_links(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """A link from every document with a verified near copy to the lowest id of its group."""
-    members = materialize(buckets).withColumn("group", F.col("doc_id"))
+    members = materialize(buckets)
     texts = materialize(lookup(texts, materialize(members.select("doc_id").distinct()), ["doc_id"], "left_semi"))
-    links, n_pivots = empty_table(texts.sparkSession, {"high": "long", "low": "long"}), _FIRST_PIVOTS
-    while not (pivots := materialize(_pivots(members, n_pivots))).isEmpty():
-        facing = lookup(members, pivots, ["bucket"], "inner")
-        confirmed = materialize(_verified(materialize(_pivot_pairs(facing)), texts, similarity))
-        links = lowest_reachable(links.unionByName(confirmed))
-        waiting = facing.where(~F.array_contains("pivots.doc_id", F.col("doc_id"))).select("bucket", "doc_id")
-        regrouped = waiting.join(links.withColumnRenamed("high", "doc_id"), "doc_id", "left")
-        members = materialize(regrouped.select("bucket", "doc_id", F.coalesce("low", "doc_id").alias("group")))
-        n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
+    links = lowest_reachable(_verified(members.mapInArrow(_with_first_member, _PAIR_LAYOUT), texts, similarity))
+    crowded = lookup(texts, materialize(_in_mixed_buckets(_grouped(members, links))), ["doc_id"], "inner")
+    listed = materialize(rare_shingle_lists(crowded, similarity.shingle_words, similarity.exact_threshold))
+    while not (pivots := materialize(choose_pivots(listed))).isEmpty():
+        facing = facing_pivots(listed, pivots)
+        links = lowest_reachable(links.unionByName(_verified(pivot_pairs(facing), texts, similarity)))
+        listed = materialize(_grouped(facing.where("NOT is_pivot").select(listed.columns).drop("group"), links))
     return links
 
 
-def _pivots(members: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` members of each bucket that spans several groups, taken from the groups in turn.
+def _with_first_member(batches: Batches) -> Batches:
+    """Pair each member with the first of its bucket in the same batch, so that no bucket is gathered."""
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_numpy()
+        firsts = lowest_of_equals(batch["bucket"].to_numpy(), doc_ids)
+        yield pa.record_batch({"pivot": firsts, "doc_id": doc_ids}).filter(firsts < doc_ids)
 
-    A few strays beside one huge group are therefore all taken at once, which settles their bucket.
-    """
-    turn = F.row_number().over(Window.partitionBy("bucket", "group").orderBy("doc_id"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn", "doc_id"))
-    in_turn = members.withColumn("turn", turn).where(F.col("turn") <= count)
-    chosen = in_turn.withColumn("place", place).where(F.col("place") <= count)
-    listed = chosen.groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "group")).alias("pivots"))
-    return listed.where(F.array_min("pivots.group") < F.array_max("pivots.group"))
-
-
-def _pivot_pairs(facing: DataFrame) -> DataFrame:
-    is_pivot = F.array_contains("pivots.doc_id", F.col("doc_id"))
-    rivals = F.filter(
-        "pivots",
-        lambda pivot: (pivot["group"] != F.col("group")) & (~F.col("is_pivot") | (pivot["doc_id"] < F.col("doc_id"))),
-    )
-    pairs = facing.withColumn("is_pivot", is_pivot).select(F.explode(rivals["doc_id"]).alias("pivot"), "doc_id")
-    return pairs.distinct()
+
+def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
+    linked = rows.join(links.withColumnRenamed("high", "doc_id"), "doc_id", "left")
+    return linked.select(*rows.columns, F.coalesce("low", "doc_id").alias("group"))
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` of the documents that share a bucket with another group."""
+    mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
+    return lookup(members, materialize(mixed), ["bucket"], "left_semi").select("doc_id", "group").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough, as links."""
-    threshold = Fraction(str(similarity.threshold))
+    """The pairs whose full shingle sets are similar enough, as written links."""
+    threshold = similarity.exact_threshold
 
     def verify(batches: Batches) -> Batches:
         for batch in text_slices(batches, ["text", "pivot_text"]):
@@ -156,6 +152,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             linked = threshold.denominator * common >= threshold.numerator * (one.sizes() + other.sizes() - common)
             yield batch.select(["doc_id", "pivot"]).filter(linked & (common > 0))
 
-    with_pivot = lookup(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"], "inner")
+    with_pivot = lookup(materialize(pairs.distinct()), texts.toDF("pivot", "pivot_text"), ["pivot"], "inner")
     similar = with_pivot.join(texts, "doc_id").mapInArrow(verify, "doc_id long, pivot long")
-    return similar.select(F.greatest("doc_id", "pivot").alias("high"), F.least("doc_id", "pivot").alias("low"))
+    return materialize(similar.selectExpr("greatest(doc_id, pivot) AS high", "least(doc_id, pivot) AS low"))

@@ -1,13 +1,14 @@
 """Sketches against their promises, and groups against comparing every pair."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from bondmill.llm import queries
+from bondmill.llm import crowded_buckets, queries
 from bondmill.llm.link_groups import lowest_reachable
 from bondmill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from bondmill.llm.shingles import ShingleSets
@@ -56,8 +57,9 @@ def test_sketch_agreement_concentrates_around_the_similarity(union):
     assert agreement.std() < 1.15 * (0.8 * 0.2 / 288) ** 0.5
 
 
-@pytest.mark.parametrize("similarity", [Similarity(2), Similarity(2, bands=12, band_size=1)], ids=["usual", "crowded"])
-def test_chains_near_misses_and_huge_groups_match_brute_force(spark, tiny_batches, similarity):
+@pytest.mark.parametrize("similarity, pivots", [(Similarity(2), 1000), (Similarity(2, bands=12, band_size=1), 5)])
+def test_chains_near_misses_and_huge_groups_match_brute_force(spark, tiny_batches, monkeypatch, similarity, pivots):
+    monkeypatch.setattr(crowded_buckets, "MAX_PIVOTS", pivots)
     rng = random.Random(0)
     texts = [numbered_words(start, start + 46) for start in range(0, 100, 5)]
     texts += [numbered_words(start, start + 45) for start in range(1000, 1050, 5)]
@@ -70,6 +72,16 @@ def test_chains_near_misses_and_huge_groups_match_brute_force(spark, tiny_batche
     assert_same_rows(fetch(near_duplicate_groups(documents(spark, rows), similarity)), brute_force(rows, 2))
 
 
+def test_rare_shingles_alone_find_every_similar_pair_among_sets_of_all_sizes(spark):
+    rng = random.Random(1)
+    sets = [frozenset(rng.sample("abcdefghijkl", rng.randint(1, 11))) for _ in range(150)]
+    texts = documents(spark, enumerate(map(" ".join, sets))).selectExpr("*", "doc_id AS group")
+    listed = crowded_buckets.rare_shingle_lists(texts, 1, Fraction(4, 5))
+    pairs = crowded_buckets.pivot_pairs(crowded_buckets.facing_pivots(listed, crowded_buckets.choose_pivots(listed)))
+    similar = {(a, b) for a, b in combinations(range(150), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert similar and similar <= {tuple(sorted(pair)) for pair in fetch(pairs)}
+
+
 def test_links_are_resolved_across_tiles(spark):
     rng = random.Random(2)
     chain = rng.sample(range(120), 120)
@@ -88,6 +100,6 @@ def test_odd_rows_have_defined_results(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_query_matches_its_sql(spark, medium_tables):
+def test_the_query_matches_its_sql_though_shuffle_output_is_lost(spark, medium_tables, lost_shuffles):
     groups = queries.near_duplicate_components(spark, medium_tables)
     assert assert_matches_sql(groups, NEAR_DUPLICATE_COMPONENTS_SQL, medium_tables)

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -31,6 +32,8 @@ from bondmill.llm.words import WHITE_SPACE
 _ID_TYPE = "<u4"
 # So much text shares one list of distinct words.
 _SHARING_BYTES = 2**25
+# The letters of Latin-1, which every version of Unicode treats alike.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -56,6 +59,8 @@ class BytePairCodec:
         self._token_texts = pa.array(map(library.id_to_token, range(max(library.get_vocab().values()) + 1)))
         spaced_special = any(text.split() != [text] for text in self._special)
         self._drops_white_space = not spaced_special and not self._words_of(WHITE_SPACE.decode())
+        self._letter_spellings = {ord(letter): "".join(self._words_of(letter.lower())) for letter in _PLAIN_LETTERS}
+        self._has_plain_words = self._plain_words_hold()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The packed ids of each text, in consecutive slices."""
@@ -91,23 +96,38 @@ class BytePairCodec:
         numbered = fragments.flatten().dictionary_encode()
         return numbered.dictionary, numbered.indices, fragments.offsets.to_numpy()
 
+    def _plain_words_hold(self) -> bool:
+        """Whether a run of plain letters is one word in any case, and closing punctuation another."""
+        expected = [_PLAIN_LETTERS.translate(self._letter_spellings), string.punctuation]
+        apart = all(text[0] in string.punctuation and text.strip(string.punctuation) for text in self._special)
+        return apart and self._words_of(_PLAIN_LETTERS + string.punctuation) == expected
+
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
-        # In sorted order a small trie shares nearly as many prefixes as one of all the words would.
-        order = pc.sort_indices(pc.ascii_lower(fragments))
-        encoded = []
-        for neighbours in value_slices(fragments.take(order)):
-            pieces = list(map(self._pieces_of, neighbours.to_pylist()))
-            known = {token: [token] for token in self._special.values()}
-            known |= self._trie.encode(set(chain.from_iterable(pieces)) - known.keys())
-            ids = [[token for piece in fragment for token in known[piece]] for fragment in pieces]
-            encoded.append(pa.array(ids, pa.list_(pa.uint32())))
-        return pa.concat_arrays(encoded).take(np.argsort(order))
+        """Most fragments are a plain word and perhaps punctuation. Only the others go through the library."""
+        heads = pc.ascii_rtrim(fragments, string.punctuation)
+        is_plain = pc.and_(pc.equal(pc.utf8_ltrim(heads, _PLAIN_LETTERS), ""), self._has_plain_words)
+        words = pc.if_else(is_plain, pc.utf8_lower(heads), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(fragments, _PLAIN_LETTERS), fragments)
+        halves = pa.concat_arrays([_once_each(words, self._encode_plain), _once_each(rests, self._encode_any)])
+        paired = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(paired.offsets[::2], paired.values)
+
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        spelled = " ".join(words).translate(self._letter_spellings).split(" ")
+        known = self._trie.encode(filter(None, spelled)) | {"": []}
+        return [known[word] for word in spelled]
+
+    def _encode_any(self, fragments: list[str]) -> list[list[int]]:
+        pieces = list(map(self._pieces_of, fragments))
+        known = {token: [token] for token in self._special.values()}
+        known |= self._trie.encode(set(chain.from_iterable(pieces)) - known.keys())
+        return [[token for piece in fragment for token in known[piece]] for fragment in pieces]
 
     def _pieces_of(self, fragment: str) -> list[str | int]:
         """The fragment's words, with the id of each special token in its place."""
         text, *rest = self._special_pattern.split(fragment)
         pieces = self._words_of(text)
-        for special, following in zip(rest[::2], rest[1::2]) if rest else ():
+        for special, following in zip(rest[::2], rest[1::2]):
             pieces += [self._special[special], *self._words_of(following)]
         return pieces
 
@@ -116,6 +136,15 @@ class BytePairCodec:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
 
+def _once_each(texts: pa.Array, encode_some: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+    """Encode the distinct texts in sorted order, in which small tries share as much as one large one."""
+    numbered = texts.dictionary_encode()
+    order = pc.sort_indices(numbered.dictionary)
+    neighbours = value_slices(numbered.dictionary.take(order))
+    encoded = pa.concat_arrays([pa.array(encode_some(some.to_pylist()), pa.list_(pa.uint32())) for some in neighbours])
+    return encoded.take(np.argsort(order)[numbered.indices])
+
+
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` of every row's whole text.
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondmill.llm.arrays import offsets_of, run_starts
@@ -19,6 +19,17 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2**19
 # What a row costs besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send rows to Python 4 MB at a time, unless it names a limit of its own.
+
+    Spark's default suits short rows. With documents it gives batches of up to 64 MB, of which every
+    task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def _slice_bounds(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[tuple[int, int]]:

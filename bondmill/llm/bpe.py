@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -29,6 +29,9 @@ from bondmill.llm.batches import packed, struct_of, texts_of, unpacked, value_sl
 from bondmill.llm.merge_trie import MergeTrie
 from bondmill.llm.words import WHITE_SPACE
 
+Fragments = tuple[pa.DictionaryArray, np.ndarray]
+"""The fragments of some texts, end to end, and where each text begins among them."""
+
 _ID_TYPE = "<u4"
 # So much text shares one list of distinct words.
 _SHARING_BYTES = 2**25
@@ -62,16 +65,17 @@ class BytePairCodec:
         self._letter_spellings = {ord(letter): "".join(self._words_of(letter.lower())) for letter in _PLAIN_LETTERS}
         self._has_plain_words = self._plain_words_hold()
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """The packed ids of each text, in consecutive slices."""
-        for sharing in value_slices(texts.fill_null(""), _SHARING_BYTES):
-            distinct, numbers, offsets = self._fragments(sharing)
-            encodings = self._encode_fragments(distinct)
-            for part in value_slices(sharing):
-                bounds, offsets = offsets[: len(part) + 1], offsets[len(part) :]
-                ids = encodings.take(numbers[bounds[0] : bounds[-1]])
-                lengths = np.diff(ids.offsets.to_numpy()[bounds - bounds[0]])
-                yield packed(ids.flatten().to_numpy().astype(_ID_TYPE), lengths)
+        sharing, size = [], 0
+        for texts in chain.from_iterable(map(value_slices, batches)):
+            sharing.append(self._fragments(texts.fill_null("")))
+            size += texts.nbytes
+            if size >= _SHARING_BYTES:
+                yield from self._encode_together(sharing)
+                sharing, size = [], 0
+        if sharing:
+            yield from self._encode_together(sharing)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each packed sequence. Ids that the vocabulary lacks are skipped."""
@@ -85,16 +89,21 @@ class BytePairCodec:
             return pc.binary_join(sequences, " ")
         return pa.array(map(self._decoder.decode, sequences.to_pylist()), pa.string())
 
-    def _fragments(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-        """Cut texts where no word can span the cut.
-
-        Returns the distinct fragments, the sequence of their numbers and where each text begins in it.
-        """
+    def _fragments(self, texts: pa.Array) -> Fragments:
+        """Cut texts where no word can span the cut."""
         if not self._drops_white_space:
-            return texts, pa.array(np.arange(len(texts))), np.arange(len(texts) + 1)
+            return texts.dictionary_encode(), np.arange(len(texts) + 1)
         fragments = pc.ascii_split_whitespace(texts)
-        numbered = fragments.flatten().dictionary_encode()
-        return numbered.dictionary, numbered.indices, fragments.offsets.to_numpy()
+        return fragments.flatten().dictionary_encode(), fragments.offsets.to_numpy()
+
+    def _encode_together(self, slices: list[Fragments]) -> Iterator[pa.Array]:
+        distinct = pa.concat_arrays([fragments.dictionary for fragments, _ in slices]).dictionary_encode()
+        encodings, numbers = self._encode_fragments(distinct.dictionary), distinct.indices
+        _release_memory()
+        for fragments, bounds in slices:
+            ids = encodings.take(numbers.take(fragments.indices))
+            numbers = numbers[len(fragments.dictionary) :]
+            yield packed(ids.flatten().to_numpy().astype(_ID_TYPE), np.diff(ids.offsets.to_numpy()[bounds]))
 
     def _plain_words_hold(self) -> bool:
         """Whether a run of plain letters is one word in any case, and closing punctuation another."""
@@ -136,11 +145,17 @@ class BytePairCodec:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
 
+def _release_memory() -> None:
+    """Arrow keeps what its hash tables have freed, and a worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+
+
 def _once_each(texts: pa.Array, encode_some: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     """Encode the distinct texts in sorted order, in which small tries share as much as one large one."""
     numbered = texts.dictionary_encode()
     order = pc.sort_indices(numbered.dictionary)
     neighbours = value_slices(numbered.dictionary.take(order))
+    _release_memory()
     encoded = pa.concat_arrays([pa.array(encode_some(some.to_pylist()), pa.list_(pa.uint32())) for some in neighbours])
     return encoded.take(np.argsort(order)[numbered.indices])
 
@@ -153,8 +168,7 @@ def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """
 
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from (struct_of(token_ids=ids) for ids in codec.encode(texts))
+        return (struct_of(token_ids=ids) for ids in codec.encode(batches))
 
     return _coded(docs, F.arrow_udf(token_ids, "token_ids binary")(F.make_valid_utf8("text")))
 
@@ -173,8 +187,7 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """What :func:`encode` returns and the text ``decoded`` from it, to see what a model will be shown."""
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from (struct_of(token_ids=ids, decoded=codec.decode(ids)) for ids in codec.encode(texts))
+        return (struct_of(token_ids=ids, decoded=codec.decode(ids)) for ids in codec.encode(batches))
 
     return _coded(docs, F.arrow_udf(both, "token_ids binary, decoded string")(F.make_valid_utf8("text")))
 

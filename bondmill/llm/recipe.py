@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondmill.llm.batches import limit_batch_bytes
 from bondmill.llm.bpe import BytePairCodec, round_trip
 from bondmill.llm.mixing import Mixture, cyclic_weights
 from bondmill.llm.toxicity import ToxicityModel, toxic_share, train_toxicity
@@ -16,6 +17,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, in a session made ready for rows as long as documents."""
+    limit_batch_bytes(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondmill.llm.arrays import scramble
+from bondmill.llm.arrays import one_of_each, scramble, tagged
 from bondmill.llm.batches import Batches, per_text, text_slices, texts_of
 from bondmill.llm.linear import (
     SparseRows,
@@ -136,8 +136,8 @@ def _favoured_terms(toxic: DataFrame, corpus: DataFrame, prior: float, max_featu
     def distinct_terms(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             owners, terms, _ = _terms(batch["text"])
-            found = pa.table({"owner": owners, "term": terms}).group_by("term", use_threads=False)
-            yield from found.aggregate([("owner", "count_distinct")]).rename_columns(["term", "n"]).to_batches()
+            once_per_text = terms[one_of_each(tagged(terms.view(np.uint64), owners))]
+            yield pa.record_batch(list(np.unique(once_per_text, return_counts=True)), ["term", "n"])
 
     counted = toxic.mapInArrow(distinct_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     common = counted.where(F.col("n") >= _MIN_TOXIC_DOCUMENTS).orderBy(F.desc("n"), "term").limit(max_features)

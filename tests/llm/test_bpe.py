@@ -12,11 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from bondmill.llm import queries, recipe
+from bondmill.llm import bpe, queries, recipe
 from bondmill.llm.bpe import BytePairCodec, decode, encode, round_trip
 from bondmill.llm.merge_trie import MergeTrie
 from tests.compare import assert_same_rows, fetch
-from tests.llm.texts import documents, odd_rows, with_clashing_columns
+from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns
 
 SPECIAL_TEXTS = ["a<|endoftext|>b <|startoftext|><|endoftext|>", "<|ENDOFTEXT|> it's we'LL 'd a</w> 1984"]
 
@@ -60,7 +60,7 @@ def test_the_trie_equals_applying_merges_in_order(seed):
 @given(texts=st.lists(st.text() | st.text("aes' \ń.Σ<|>") | st.sampled_from(SPECIAL_TEXTS), min_size=1))
 def test_any_text_is_coded_as_the_library_does(both, texts):
     codec, library = both
-    ids = pa.concat_arrays(list(codec.encode(pa.array(["skipped", *texts])[1:])))
+    ids = pa.concat_arrays(list(codec.encode([pa.array(["skipped", *texts])[1:]])))
     assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [by_library(library, t) for t in texts]
 
 
@@ -74,6 +74,14 @@ def test_odd_rows_are_encoded_and_decoded_on_spark(spark, both):
     assert round_trip(documents(spark, []), codec).collect() == []
 
 
+def test_batches_may_share_their_distinct_words_in_any_grouping(both, monkeypatch):
+    codec, library = both
+    monkeypatch.setattr(bpe, "_SHARING_BYTES", 2_000)
+    texts = [prose(random.Random(seed), 5) for seed in range(40)]
+    ids = pa.concat_arrays(list(codec.encode(pa.array(texts[at : at + 3]) for at in range(0, 40, 3))))
+    assert ids.to_pylist() == [by_library(library, text)[0] for text in texts]
+
+
 def test_unknown_ids_are_skipped_and_null_decodes_to_nothing(both):
     codec, library = both
     ids = [500, 4_000_000, 600]

@@ -24,6 +24,7 @@ from bondmill.llm.sparse_suffixes import (
     SuffixSampling,
 )
 from bondmill.llm.words import Words
+from bondmill.operators.sizing import partitions_for
 from bondmill.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -91,7 +92,9 @@ def _repeated_windows(texts: DataFrame, minimisers: DataFrame, sampling: SuffixS
     # Joined just as the repeats are later, so that Spark shuffles the texts once for both joins.
     located = texts.join(minimisers, list(DOCUMENT), "left").mapInArrow(suffixes, SUFFIX_LAYOUT)
     order = ("anchor", "right", "doc_id", "position")
-    windows = located.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, WINDOW_LAYOUT)
+    # Equal suffixes compress so well that Spark, left to merge partitions by size, would pile them up.
+    ordered = located.repartitionByRange(partitions_for(texts), *order).sortWithinPartitions(*order)
+    windows = ordered.mapInArrow(compare, WINDOW_LAYOUT)
     # Windows that are known to be repeated have no hash and pass through, spread by document.
     equals = Window.partitionBy("window", F.when(F.col("window").isNull(), F.col("doc_id")))
     settled = windows.withColumn("first", F.min("doc_id").over(equals))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from bondmill.llm.arrays import ranges, run_starts, scramble, tagged, window_hashes
+from bondmill.llm.arrays import lowest_of_equals, ranges, run_starts, tagged, window_hashes
 from bondmill.llm.batches import packed, unpacked
 from bondmill.llm.words import Words
 
@@ -24,6 +24,7 @@ WINDOW_LAYOUT = "doc_id long, version int, start int, end int, window long"
 
 # Beside an anchor that already matches, 32 bits of a word's hash are enough to compare it.
 _WORD_TYPE = "<u4"
+_NO_HASH = 0
 
 
 @dataclass(frozen=True)
@@ -84,29 +85,36 @@ class SuffixSampling:
         anchors, doc_ids, positions = (suffixes[name].to_numpy() for name in ("anchor", "doc_id", "position"))
         left, right = (_Side(anchors, suffixes[name], self.reach) for name in ("left", "right"))
         at_border = (anchors == anchors[0]) | (anchors == anchors[-1])
-        repeated = np.zeros((len(anchors), self.reach + 1), bool)
         found = []
         for before in range(self.reach + 1):
             after = self.reach - before
             rows = np.flatnonzero((left.lengths >= before) & (right.lengths >= after))
             equals = left.groups(before)[rows] << 32 | right.groups(after)[rows]
-            later = doc_ids[rows] > _lowest_of_equals(equals, doc_ids[rows])
-            repeated[rows[later], after] = True
-            unsure = rows[~later & at_border[rows]]
-            around = window_hashes(np.hstack([left.words[unsure, :before], right.words[unsure, :after]]), self.reach)
-            hashes = scramble(tagged(around[:, 0], before)).view(np.int64) ^ anchors[unsure]
-            starts = positions[unsure] - before
-            found.append(self._windows(suffixes, unsure, starts, starts, pa.array(hashes)))
-        rows, edges = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
-        starts = positions[rows] + edges - self.reach
-        sure = self._windows(suffixes, rows[::2], starts[::2], starts[1::2] - 1, pa.nulls(len(rows) // 2, "int64"))
-        return pa.concat_batches([sure, *found])
-
-    def _windows(
-        self, suffixes: pa.RecordBatch, rows: np.ndarray, first: np.ndarray, last: np.ndarray, hashes: pa.Array
+            later = doc_ids[rows] > lowest_of_equals(equals, doc_ids[rows])
+            sure, unsure = rows[later], rows[~later & at_border[rows]]
+            around = np.hstack([left.words[unsure, :before], right.words[unsure, :after]])
+            hashes = tagged(window_hashes(around, self.reach)[:, 0], before).view(np.int64) ^ anchors[unsure]
+            found.append((sure, positions[sure] - before, np.full(len(sure), _NO_HASH)))
+            found.append((unsure, positions[unsure] - before, hashes))
+        return self._merged(suffixes, *map(np.concatenate, zip(*found)))
+
+    def _merged(
+        self, suffixes: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, hashes: np.ndarray
     ) -> pa.RecordBatch:
-        span = {"start": first.astype(np.int32), "end": (last + self.length).astype(np.int32)}
-        return pa.record_batch({**{name: suffixes[name].take(rows) for name in DOCUMENT}, **span, "window": hashes})
+        """Join a document's overlapping windows of one hash, so that a word said a million times is one row."""
+        doc_ids, versions = (suffixes[name].to_numpy()[rows] for name in DOCUMENT)
+        order = np.lexsort((starts, hashes, versions, doc_ids))
+        starts, hashes = starts[order], hashes[order]
+        first = run_starts(doc_ids[order]) | run_starts(versions[order]) | run_starts(hashes)
+        first[1:] |= np.diff(starts) > self.length
+        return pa.record_batch(
+            {
+                **{name: suffixes[name].take(rows[order][first]) for name in DOCUMENT},
+                "start": starts[first],
+                "end": starts[np.roll(first, -1)] + self.length,
+                "window": pa.array(hashes[first], mask=hashes[first] == _NO_HASH),
+            }
+        )
 
 
 class _Side:
@@ -135,10 +143,3 @@ def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
         values = np.minimum(values[step:], values[:-step])
         covered += step
     return places
-
-
-def _lowest_of_equals(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    distinct, which = np.unique(keys, return_inverse=True)
-    lowest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, which, values)
-    return lowest[which]

@@ -53,15 +53,22 @@ def choose_pivots(listed: DataFrame) -> DataFrame:
     """For each shingle that several groups are listed under, the ``pivots`` to compare the others with.
 
     They are taken from the groups in turn, leaving out the group that lasts longest. A few strays
-    beside one huge group are therefore all taken at once, which settles their list.
+    beside one huge group are therefore all taken at once, which settles their list. A list is
+    ``unsettled`` if it may have more pivots than one pass can take.
     """
     turn = F.row_number().over(Window.partitionBy("shingle", "group").orderBy("doc_id"))
     place = F.row_number().over(Window.partitionBy("shingle").orderBy("turn", "doc_id"))
     in_turn = listed.withColumn("turn", turn).where(F.col("turn") <= MAX_PIVOTS)
     chosen = in_turn.withColumn("place", place).where(F.col("place") <= MAX_PIVOTS).groupBy("shingle")
-    gathered = chosen.agg(F.collect_list(_entry()).alias("chosen"), F.max_by("group", "place").alias("last"))
+    gathered = chosen.agg(
+        F.collect_list(_entry()).alias("chosen"),
+        F.max_by("group", "place").alias("last"),
+        F.collect_set(F.when(F.col("place") > MAX_PIVOTS - 3, F.col("group"))).alias("closing_groups"),
+    )
     pivots = F.filter("chosen", lambda pivot: pivot["group"] != F.col("last"))
-    return gathered.select("shingle", pivots.alias("pivots")).where(F.size("pivots") > 0)
+    # A group takes three places in a row only once all others have run out.
+    unsettled = F.size("closing_groups") > 1
+    return gathered.select("shingle", pivots.alias("pivots"), unsettled.alias("unsettled")).where("size(pivots) > 0")
 
 
 def facing_pivots(listed: DataFrame, pivots: DataFrame) -> DataFrame:

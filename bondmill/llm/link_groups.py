@@ -22,8 +22,9 @@ _LINK_LAYOUT = "high long, low long"
 def lowest_reachable(links: DataFrame, tile_links: int = 1_000_000) -> DataFrame:
     """Replace written links ``high > low`` by one link from each id to the lowest id of its group."""
     while True:
-        links = materialize(_resolve_tiles(links, links.count() // tile_links + 1))
-        if _are_stars(links):
+        n_tiles = links.count() // tile_links + 1
+        links = materialize(_resolve_tiles(links, n_tiles))
+        if n_tiles == 1 or _are_stars(links):
             return links
         onward = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
         links = materialize(lookup(links, onward, ["low"]).select("high", F.coalesce("lowest", "low").alias("low")))

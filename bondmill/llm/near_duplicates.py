@@ -55,9 +55,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = texts_of(docs)
     sketched = materialize(_sketched(texts, similarity))
     linkable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = materialize(_copy_links(linkable))
-    near = _near_links(texts, _shared_buckets(linkable), similarity)
-    roots = lowest_reachable(copies.unionByName(near)).selectExpr("high AS doc_id", "low AS root")
+    links = _resolved_links(texts, materialize(_copy_links(linkable)), _shared_buckets(linkable), similarity)
+    roots = links.selectExpr("high AS doc_id", "low AS root")
     grouped = lookup(sketched.select("doc_id", "n_shingles"), roots, ["doc_id"])
     return grouped.select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
@@ -108,17 +107,24 @@ def _shared_buckets(sketched: DataFrame) -> DataFrame:
     return without_lone_keys(originals.select(F.explode("all").alias("bucket"), "doc_id"), "bucket", ["doc_id"])
 
 
-def _near_links(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A link from every document with a verified near copy to the lowest id of its group."""
+def _resolved_links(texts: DataFrame, copies: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A link from every document with a copy or a verified near copy to the lowest id of its group."""
     members = materialize(buckets)
-    texts = materialize(lookup(texts, materialize(members.select("doc_id").distinct()), ["doc_id"], "left_semi"))
-    links = lowest_reachable(_verified(members.mapInArrow(_with_first_member, _PAIR_LAYOUT), texts, similarity))
-    crowded = lookup(texts, materialize(_in_mixed_buckets(_grouped(members, links))), ["doc_id"], "inner")
+    texts = materialize(texts.join(materialize(members.select("doc_id").distinct()), "doc_id", "left_semi"))
+
+    def with_verified(links: DataFrame, pairs: DataFrame) -> DataFrame:
+        return lowest_reachable(links.unionByName(_verified(pairs, texts, similarity)))
+
+    links = with_verified(copies, members.mapInArrow(_with_first_member, _PAIR_LAYOUT))
+    crowded = texts.join(materialize(_in_mixed_buckets(_grouped(members, links))), "doc_id")
     listed = materialize(rare_shingle_lists(crowded, similarity.shingle_words, similarity.exact_threshold))
     while not (pivots := materialize(choose_pivots(listed))).isEmpty():
         facing = facing_pivots(listed, pivots)
-        links = lowest_reachable(links.unionByName(_verified(pivot_pairs(facing), texts, similarity)))
-        listed = materialize(_grouped(facing.where("NOT is_pivot").select(listed.columns).drop("group"), links))
+        links = with_verified(links, pivot_pairs(facing))
+        if pivots.where("unsettled").isEmpty():
+            break
+        waiting = facing.where("unsettled AND NOT is_pivot").select(listed.columns)
+        listed = materialize(_grouped(waiting.drop("group"), links))
     return links
 
 

@@ -88,6 +88,6 @@ def test_no_rows_give_no_rows(spark):
     assert mixture.shares().collect() == mixture.documents().collect() == []
 
 
-def test_the_query_meets_every_target(spark, medium_tables):
+def test_the_query_meets_every_target_though_shuffle_output_is_lost(spark, medium_tables, lost_shuffles):
     rows = fetch(recipe.read_table(spark, medium_tables, "documents").select("doc_id", "text", "source"))
     assert_meets_targets(queries.source_mix_shares(spark, medium_tables).collect(), rows)

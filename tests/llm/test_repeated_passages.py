@@ -67,7 +67,7 @@ def test_odd_rows_and_their_columns_are_left_alone(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []
 
 
-def test_the_query_matches_brute_force(spark, medium_tables):
+def test_the_query_matches_brute_force_though_shuffle_output_is_lost(spark, medium_tables, lost_shuffles):
     expected = brute_force(fetch(recipe.read_table(spark, medium_tables, "documents").select("doc_id", "text")), 50)
     assert any(left and removed for _, left, removed, _ in expected)
     assert_same_rows(summary(queries.repeated_passage_cuts(spark, medium_tables).collect()), expected)

@@ -62,7 +62,9 @@ class BytePairCodec:
         self._token_texts = pa.array(map(library.id_to_token, range(max(library.get_vocab().values()) + 1)))
         spaced_special = any(text.split() != [text] for text in self._special)
         self._drops_white_space = not spaced_special and not self._words_of(WHITE_SPACE.decode())
-        self._letter_spellings = {ord(letter): "".join(self._words_of(letter.lower())) for letter in _PLAIN_LETTERS}
+        self._letter_spellings = {
+            ord(letter): "".join(self._words_of(letter.lower())) for letter in _PLAIN_LETTERS
+        }
         self._has_plain_words = self._plain_words_hold()
 
     def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
@@ -108,7 +110,9 @@ class BytePairCodec:
     def _plain_words_hold(self) -> bool:
         """Whether a run of plain letters is one word in any case, and closing punctuation another."""
         expected = [_PLAIN_LETTERS.translate(self._letter_spellings), string.punctuation]
-        apart = all(text[0] in string.punctuation and text.strip(string.punctuation) for text in self._special)
+        apart = all(
+            text[0] in string.punctuation and text.strip(string.punctuation) for text in self._special
+        )
         return apart and self._words_of(_PLAIN_LETTERS + string.punctuation) == expected
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
@@ -117,7 +121,9 @@ class BytePairCodec:
         is_plain = pc.and_(pc.equal(pc.utf8_ltrim(heads, _PLAIN_LETTERS), ""), self._has_plain_words)
         words = pc.if_else(is_plain, pc.utf8_lower(heads), "")
         rests = pc.if_else(is_plain, pc.utf8_ltrim(fragments, _PLAIN_LETTERS), fragments)
-        halves = pa.concat_arrays([_once_each(words, self._encode_plain), _once_each(rests, self._encode_any)])
+        halves = pa.concat_arrays(
+            [_once_each(words, self._encode_plain), _once_each(rests, self._encode_any)]
+        )
         paired = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
         return pa.ListArray.from_arrays(paired.offsets[::2], paired.values)
 
@@ -156,7 +162,9 @@ def _once_each(texts: pa.Array, encode_some: Callable[[list[str]], list[list[int
     order = pc.sort_indices(numbered.dictionary)
     neighbours = value_slices(numbered.dictionary.take(order))
     _release_memory()
-    encoded = pa.concat_arrays([pa.array(encode_some(some.to_pylist()), pa.list_(pa.uint32())) for some in neighbours])
+    encoded = pa.concat_arrays(
+        [pa.array(encode_some(some.to_pylist()), pa.list_(pa.uint32())) for some in neighbours]
+    )
     return encoded.take(np.argsort(order)[numbered.indices])
 
 

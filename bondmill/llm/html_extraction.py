@@ -66,7 +66,10 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
 
     host_paths = materialize(consensus_paths(pages)) if host_paths is None else host_paths
     hosted = pages.select(
-        F.col("page_id").cast("long"), "url", F.make_valid_utf8("html").alias("text"), host_of("url").alias("host")
+        F.col("page_id").cast("long"),
+        "url",
+        F.make_valid_utf8("html").alias("text"),
+        host_of("url").alias("host"),
     )
     guided = lookup(hosted, host_paths.select("host", "paths"), ["host"])
     extracted = guided.mapInArrow(extract, "page_id long, url string, text string, path string")

@@ -24,7 +24,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the cycle repeated over the sources in code-point order, null last."""
     sources = docs.select("source").distinct().withColumns({"all": F.lit(0), "missing": F.isnull("source")})
     ranked = Ordering(["all"], ["missing", "source"]).add(sources, rank=running_count())
-    return ranked.select("source", F.lit(list(cycle))[((F.col("rank") - 1) % len(cycle)).cast("int")].alias("weight"))
+    place = ((F.col("rank") - 1) % len(cycle)).cast("int")
+    return ranked.select("source", F.lit(list(cycle))[place].alias("weight"))
 
 
 class Mixture:
@@ -41,7 +42,12 @@ class Mixture:
     """
 
     def __init__(
-        self, docs: DataFrame, weights: DataFrame, total_share: float = 1.0, max_epochs: int = 2, seed: int = 0
+        self,
+        docs: DataFrame,
+        weights: DataFrame,
+        total_share: float = 1.0,
+        max_epochs: int = 2,
+        seed: int = 0,
     ):
         self._rows = docs.select(
             F.struct("*").alias("row"),

@@ -17,9 +17,9 @@ _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = set("article div main section td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LISTS = set("dl ol table ul".split())
-_BLOCKS = _FURNITURE | _CONTAINERS | _HEADINGS | _LISTS | set(
-    "address blockquote caption center dd details dt fieldset figcaption figure hr li p pre summary th tr".split()
-)
+_PARAGRAPHS = set("address blockquote caption dd dt figcaption li p pre summary th".split())
+_GROUPINGS = set("center details fieldset figure hr tr".split())
+_BLOCKS = _FURNITURE | _CONTAINERS | _HEADINGS | _LISTS | _PARAGRAPHS | _GROUPINGS
 # The open elements that a start tag ends by implication.
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY |= {"tr": ("tr",), "a": ("a",)}
@@ -211,7 +211,7 @@ class PageLayout(HTMLParser):
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"])))
+    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
 
 
 def _generalised(tag: str, attributes: dict[str, str]) -> str:

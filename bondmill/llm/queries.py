@@ -37,7 +37,8 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product at 1/1024 precision."""
-    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", quantised("embedding", 1024).alias("vector"))
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", 1024).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 

@@ -40,7 +40,7 @@ def standard_mixture(docs: DataFrame) -> Mixture:
 
 
 def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token ids, with checksums of them and of the decoded text. The folder defaults to ``$TOKENIZER_DIR``."""
+    """Token ids with checksums of them and of their text. The folder defaults to ``$TOKENIZER_DIR``."""
     codec = BytePairCodec(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     return round_trip(docs, codec).select(
         "doc_id",

@@ -49,7 +49,9 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows with all their columns and the cut ``text``, less those that lost every word."""
     cut = _cut(docs, min_words).where("cut.n_removed_words = 0 OR cut.n_removed_words < cut.n_words")
-    return cut.select(*(F.col("cut" if name == "text" else "others")[name].alias(name) for name in docs.columns))
+    return cut.select(
+        *(F.col("cut" if name == "text" else "others")[name].alias(name) for name in docs.columns)
+    )
 
 
 def _cut(docs: DataFrame, min_words: int) -> DataFrame:
@@ -64,7 +66,9 @@ def _cut(docs: DataFrame, min_words: int) -> DataFrame:
 
     def rewrite(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            yield pa.record_batch({"others": batch["others"], "cut": _without(batch["text"], batch["repeats"])})
+            yield pa.record_batch(
+                {"others": batch["others"], "cut": _without(batch["text"], batch["repeats"])}
+            )
 
     layout = f"{texts.select('others').schema.toDDL()}, cut struct<{_CUT_LAYOUT}>"
     return texts.join(listed, list(DOCUMENT), "left").mapInArrow(rewrite, layout)
@@ -84,7 +88,8 @@ def _shared_minimisers(texts: DataFrame, sampling: SuffixSampling) -> DataFrame:
 
 def _repeated_windows(texts: DataFrame, minimisers: DataFrame, sampling: SuffixSampling) -> DataFrame:
     def suffixes(batches: Batches) -> Batches:
-        return map(sampling.suffixes, text_slices(rows.filter(rows["minimisers"].is_valid()) for rows in batches))
+        sharing = (batch.filter(batch["minimisers"].is_valid()) for batch in batches)
+        return map(sampling.suffixes, text_slices(sharing))
 
     def compare(batches: Batches) -> Batches:
         return map(sampling.repeated_windows, filter(len, batches))

@@ -26,7 +26,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
-        """Runs of ``width`` words with A-Z in lower case. A shorter text is one shingle, an empty one none."""
+        """Runs of ``width`` words, A-Z lowered. A shorter text is one shingle, an empty one none."""
         words = Words(pc.ascii_lower(texts))
         hashes = words.hashes()
         starts, shingles = words.windows(hashes, width)
@@ -35,7 +35,11 @@ class ShingleSets:
         in_short = ranges(words.word_offsets[short], words.counts[short])
         placed = scramble(tagged(hashes[in_short], ranges(0, words.counts[short])))
         wholes = _sums(placed, words.owners[in_short], len(texts))[short]
-        return cls(np.append(shingles[distinct], wholes), np.append(words.owners[starts[distinct]], short), len(texts))
+        return cls(
+            np.append(shingles[distinct], wholes),
+            np.append(words.owners[starts[distinct]], short),
+            len(texts),
+        )
 
     def sizes(self) -> np.ndarray:
         return np.bincount(self.owners, minlength=self.n_texts)
@@ -65,7 +69,8 @@ class ShingleSets:
             # A later pass never replaces an entry, so several can be made between two checks.
             passes = np.arange(done, min(done + done // 2 + 1, bins if done < bins else 2 * bins))[:, None]
             drawn = scramble(tagged(shingles, passes))
-            places = ((drawn & np.uint64(2**32 - 1)).view(np.int64) * bins) >> 32 if done < bins else passes - bins
+            random_places = (drawn & np.uint64(2**32 - 1)).view(np.int64) * bins >> 32
+            places = random_places if done < bins else passes - bins
             values = drawn >> np.uint64(64 - _RANDOM_BITS) | (passes << _RANDOM_BITS).astype(np.uint64)
             np.minimum.at(entries, (owners * bins + places).ravel(), values.ravel())
             unfilled = (entries.reshape(-1, bins).max(axis=1) == _EMPTY_BIN)[owners]

@@ -101,7 +101,7 @@ class SuffixSampling:
     def _merged(
         self, suffixes: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, hashes: np.ndarray
     ) -> pa.RecordBatch:
-        """Join a document's overlapping windows of one hash, so that a word said a million times is one row."""
+        """Join a document's overlapping windows of one hash, so that an endless echo is one row."""
         doc_ids, versions = (suffixes[name].to_numpy()[rows] for name in DOCUMENT)
         order = np.lexsort((starts, hashes, versions, doc_ids))
         starts, hashes = starts[order], hashes[order]

@@ -34,15 +34,23 @@ RESULT_LAYOUT = {"conv_id": "long", "call_id": "string", "content": "string"}
 
 _TURN, _CALL, _STRAY_RESULT = range(3)
 # Entries are ordered by all their columns, so the order is unique.
-_ORDER = ("unplaced", "turn", "kind", "cyclic", "depth", "call_id", "role", "name", "arguments", "text", "faults")
-_TRANSCRIPT_LAYOUT = "conv_id long, part long, n_messages long, n_calls long, problems array<string>, json string"
+_ORDER = (
+    "unplaced", "turn", "kind", "cyclic", "depth", "call_id", "role", "name", "arguments", "text", "faults"
+)
+_TRANSCRIPT_LAYOUT = (
+    "conv_id long, part long, n_messages long, n_calls long, problems array<string>, json string"
+)
 _TRANSCRIPTS_AT_ONCE = 256
 
 
 def format_tool_chats(
-    turns: DataFrame, calls: DataFrame, results: DataFrame, tools: Mapping[str, Schema], part_entries: int = 1000
+    turns: DataFrame,
+    calls: DataFrame,
+    results: DataFrame,
+    tools: Mapping[str, Schema],
+    part_entries: int = 1000,
 ) -> DataFrame:
-    """Per conversation: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems``, ``json``, ``valid``.
+    """Per ``conv_id`` and ``part``: ``n_messages``, ``n_calls``, ``problems``, ``json`` and ``valid``.
 
     The frames have the columns of the three layouts above; absent ones are null and others are
     ignored. ``tools`` maps each tool's name to the JSON schema of its arguments. A conversation of
@@ -76,7 +84,9 @@ def _linked(calls: DataFrame, results: DataFrame) -> DataFrame:
     calls = materialize(calls.distinct().withColumn("id", identifier))
     asked = calls.where(F.col("call_id").isNotNull()).groupBy("id").agg(F.count("*").alias("n_calls"))
     content = F.coalesce("content", F.lit(""))
-    answered = results.groupBy(identifier).agg(F.min(content).alias("text"), F.max(content).alias("last_text"))
+    answered = results.groupBy(identifier).agg(
+        F.min(content).alias("text"), F.max(content).alias("last_text")
+    )
     links = materialize(asked.join(answered.hint("shuffle_hash"), "id", "full"))
     faults = F.array(
         F.when(F.col("text").isNull(), "missing_result"),
@@ -87,8 +97,12 @@ def _linked(calls: DataFrame, results: DataFrame) -> DataFrame:
     strays = links.where(F.col("n_calls").isNull()).select("id.*", "text")
     return union_all(
         [
-            answers.select(*CALL_LAYOUT, "text", F.lit(_CALL).alias("kind"), F.array_compact(faults).alias("faults")),
-            strays.withColumns({"kind": F.lit(_STRAY_RESULT), "faults": F.array(F.lit("result_without_call"))}),
+            answers.select(
+                *CALL_LAYOUT, "text", F.lit(_CALL).alias("kind"), F.array_compact(faults).alias("faults")
+            ),
+            strays.withColumns(
+                {"kind": F.lit(_STRAY_RESULT), "faults": F.array(F.lit("result_without_call"))}
+            ),
         ]
     )
 
@@ -105,7 +119,9 @@ def _in_dependency_order(linked: DataFrame) -> DataFrame:
     earlier = F.coalesce(F.col("needed.turn") < F.col("turn"), F.col("needed.turn").isNotNull())
     unmet = edges.where(~same_turn & ~earlier).select("call", F.lit(True).alias("unmet"))
     facts = union_all([unmet, *_peeled(edges.where(same_turn).select("call", "needed"))]).groupBy("call")
-    placed = lookup(calls, facts.agg(*(F.max(name).alias(name) for name in ("depth", "cyclic", "unmet"))), ["call"])
+    placed = lookup(
+        calls, facts.agg(*(F.max(name).alias(name) for name in ("depth", "cyclic", "unmet"))), ["call"]
+    )
     found = F.array(F.when(F.col("cyclic"), "dependency_cycle"), F.when(F.col("unmet"), "unmet_dependency"))
     return placed.withColumn("faults", F.concat("faults", F.array_compact(found)))
 
@@ -133,7 +149,9 @@ def _in_parts(entries: DataFrame, part_entries: int) -> DataFrame:
         distinct = (rows if ordering.sliced else rows.repartition("conv_id")).distinct()
         numbered = ordering.add(distinct, position=running_count())
         gathered = numbered.groupBy("conv_id", F.expr(f"(position - 1) DIV {part_entries:d}").alias("part"))
-        parts.append(gathered.agg(F.sort_array(F.collect_list(F.struct("position", *_ORDER))).alias("entries")))
+        parts.append(
+            gathered.agg(F.sort_array(F.collect_list(F.struct("position", *_ORDER))).alias("entries"))
+        )
     return union_all(parts)
 
 
@@ -152,14 +170,19 @@ def _transcripts(parts: pa.RecordBatch, tools: Mapping[str, Schema]) -> pa.Recor
         n_calls.append(len(names))
         all_problems.append(problems)
         texts.append(canonical({"messages": messages, "tools": used}))
-    found = {"n_messages": n_messages, "n_calls": n_calls, "problems": pa.array(all_problems, pa.list_(pa.string()))}
+    found = {
+        "n_messages": n_messages,
+        "n_calls": n_calls,
+        "problems": pa.array(all_problems, pa.list_(pa.string())),
+    }
     return pa.record_batch({"conv_id": parts["conv_id"], "part": parts["part"], **found, "json": texts})
 
 
 def _messages(entry: dict[str, Any], tools: Mapping[str, Schema]) -> tuple[list[dict], list[str]]:
     """The messages that an entry becomes, and what is wrong with it."""
     if entry["kind"] == _TURN:
-        return [{"role": entry["role"], "content": entry["text"] or ""}], [] if entry["role"] else ["missing_role"]
+        message = {"role": entry["role"], "content": entry["text"] or ""}
+        return [message], [] if entry["role"] else ["missing_role"]
     result = {"role": "tool", "tool_call_id": entry["call_id"], "content": entry["text"]}
     if entry["kind"] == _STRAY_RESULT:
         return [result], entry["faults"]
@@ -170,6 +193,11 @@ def _messages(entry: dict[str, Any], tools: Mapping[str, Schema]) -> tuple[list[
         arguments = entry["arguments"]
         faults.append("malformed_arguments")
     else:
-        faults += [f"invalid_arguments {broken}" for broken in violations(arguments, tools.get(entry["name"], True))]
-    call = {"role": "assistant", "tool_calls": [{"id": entry["call_id"], "name": entry["name"], "arguments": arguments}]}
+        faults += [
+            f"invalid_arguments {broken}" for broken in violations(arguments, tools.get(entry["name"], True))
+        ]
+    call = {
+        "role": "assistant",
+        "tool_calls": [{"id": entry["call_id"], "name": entry["name"], "arguments": arguments}],
+    }
     return [call] if entry["text"] is None else [call, result], faults

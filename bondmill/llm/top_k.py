@@ -92,7 +92,9 @@ def _search_shards(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         if len(block) and len(shard):
             best.run(shard["vec_id"].to_numpy(), _matrix(shard, width))
         found = np.nonzero(best.scores != NO_SCORE)
-        return pa.table({"query_id": query_ids[found[0]], "vec_id": best.ids[found], "score": best.scores[found]})
+        return pa.table(
+            {"query_id": query_ids[found[0]], "vec_id": best.ids[found], "score": best.scores[found]}
+        )
 
     tiles = queries.groupBy("shard", "block").cogroup(vectors.groupBy("shard", "block"))
     return tiles.applyInArrow(search, "query_id long, vec_id long, score long")

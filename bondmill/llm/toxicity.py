@@ -116,7 +116,8 @@ def train_toxicity(
         vocabulary = _favoured_terms(toxic, texts, prior, max_features)
         positive, _ = collect_features(toxic, vocabulary.features)
     unlabelled, _ = collect_features(sample_texts(texts, ids, max_examples), vocabulary.features)
-    return ToxicityModel(vocabulary, fit_non_negative_risk(positive, unlabelled, prior, len(vocabulary.terms)))
+    parameters = fit_non_negative_risk(positive, unlabelled, prior, len(vocabulary.terms))
+    return ToxicityModel(vocabulary, parameters)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,8 +141,8 @@ def _favoured_terms(toxic: DataFrame, corpus: DataFrame, prior: float, max_featu
             yield pa.record_batch(list(np.unique(once_per_text, return_counts=True)), ["term", "n"])
 
     counted = toxic.mapInArrow(distinct_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    common = counted.where(F.col("n") >= _MIN_TOXIC_DOCUMENTS).orderBy(F.desc("n"), "term").limit(max_features)
-    candidates = common.toArrow().sort_by("term")
+    common = counted.where(F.col("n") >= _MIN_TOXIC_DOCUMENTS).orderBy(F.desc("n"), "term")
+    candidates = common.limit(max_features).toArrow().sort_by("term")
     terms, observed = candidates["term"].to_numpy(), candidates["n"].to_numpy()
     expected = _document_shares(corpus, _Vocabulary(terms)) * toxic.count()
     # A term that only toxic text has reaches a lift of 1 / prior, which is little if the prior is high.

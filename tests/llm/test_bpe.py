@@ -61,7 +61,8 @@ def test_the_trie_equals_applying_merges_in_order(seed):
 def test_any_text_is_coded_as_the_library_does(both, texts):
     codec, library = both
     ids = pa.concat_arrays(list(codec.encode([pa.array(["skipped", *texts])[1:]])))
-    assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [by_library(library, t) for t in texts]
+    coded = list(zip(ids.to_pylist(), codec.decode(ids).to_pylist()))
+    assert coded == [by_library(library, text) for text in texts]
 
 
 def test_odd_rows_are_encoded_and_decoded_on_spark(spark, both):
@@ -101,5 +102,7 @@ def test_the_digests_of_the_corpus_are_those_of_the_library(spark, medium_tables
     expected = []
     for doc_id, text in fetch(recipe.read_table(spark, medium_tables, "documents").select("doc_id", "text")):
         ids, decoded = by_library(library, text)
-        expected.append((doc_id, len(ids) // 4, *(hashlib.sha256(b).hexdigest() for b in (ids, decoded.encode()))))
+        expected.append(
+            (doc_id, len(ids) // 4, *(hashlib.sha256(b).hexdigest() for b in (ids, decoded.encode())))
+        )
     assert_same_rows(fetch(queries.token_digests(spark, medium_tables)), expected)

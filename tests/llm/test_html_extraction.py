@@ -28,16 +28,28 @@ def alone(page: str) -> str:
         ("just  text\n&amp; no &#x41;&eacute; tags", "just text & no Aé tags"),
         (f"<nav><ul>{MENU}</ul></nav><footer>All rights reserved</footer>", ""),
         ("<title>T</title><script>a='</p><p>x'</script><style>p{}</style><p>one<!-- c --></p>", "one"),
-        ("<article><h1>Head</h1><p><b>un<i>closed<br><p>next<li>a<li>b</div></article>", "Head\nunclosed\nnext\na\nb"),
-        (f"<article><header><h1>Head</h1></header><p>{STORY}</p><footer>Tags</footer></article>", f"Head\n{STORY}"),
-        (f"<article><h1>Head</h1><section>{STORY}</section><section>End</section></article>", f"Head\n{STORY}\nEnd"),
+        (
+            "<article><h1>Head</h1><p><b>un<i>closed<br><p>next<li>a<li>b</div></article>",
+            "Head\nunclosed\nnext\na\nb",
+        ),
+        (
+            f"<article><header><h1>Head</h1></header><p>{STORY}</p><footer>Tags</footer></article>",
+            f"Head\n{STORY}",
+        ),
+        (
+            f"<article><h1>Head</h1><section>{STORY}</section><section>End</section></article>",
+            f"Head\n{STORY}\nEnd",
+        ),
         (f'<div class="post"><h1>Head</h1><div class="body"><p>{STORY}</div></div>', f"Head\n{STORY}"),
-        (f'<main><p>{STORY}<div class="adSlot">Buy</div><form>Mail</form><p><a>Source</a></main>', f"{STORY}\nSource"),
+        (
+            f'<main><p>{STORY}<div class="adSlot">Buy</div><form>Mail</form><p><a>Source</a></main>',
+            f"{STORY}\nSource",
+        ),
         (f'<div><p>Short.</p></div><div id="comments"><div><p>{STORY}</p></div></div>', "Short."),
-        (f'<div class="page has-sidebar"><div><p>{STORY}</p><ul>{MENU}</ul></div><aside>More</aside></div>', STORY),
+        (f'<div class="has-sidebar"><div><p>{STORY}<ul>{MENU}</ul></div><aside>More</aside></div>', STORY),
         (f"<form><div><h1>Head</h1><p>{STORY}</p></div></form>", f"Head\n{STORY}"),
         (f'<div class="header"><h1>Site</h1></div><div><p>{STORY}</p></div>', STORY),
-        ('<p>a <span hidden>b</span><span class="share">c</span><button>d</button>e<p style="display: none">f', "a e"),
+        ('<p>a <i hidden>b</i><i class="share">c</i><button>d</button>e<p style="display: none">f', "a e"),
         (f"<div><div>{STORY}</div><div>End</div></div><div><p>Imprint</p></div>", f"{STORY}\nEnd"),
         (f"<table><tr><td>{MENU}<td><h1>Head</h1>{STORY}<tr><td>Imprint</table>", f"Head\n{STORY}"),
         (f'<div id="a"><h1>Head</h1><p>{STORY[:51]}</div><div id="b">{STORY}</div>', f"Head\n{STORY[:50]}"),
@@ -51,7 +63,8 @@ def test_one_page_on_its_own(page, text):
 
 def templated(number: int, article: str, aside: str, name: str = "k") -> str:
     """A page whose class names give no hint."""
-    return f'<div class="x"><div class="{name}{number} n"><p>{article}</p></div><div class="q"><p>{aside}</p></div></div>'
+    boxes = f'<div class="{name}{number} n"><p>{article}</p></div><div class="q"><p>{aside}</p></div>'
+    return f'<div class="x">{boxes}</div>'
 
 
 def test_the_host_outvotes_a_page_whose_article_is_shorter_than_its_surroundings(spark, as_if_large):
@@ -82,7 +95,9 @@ def test_odd_rows_have_defined_results(spark):
 def test_the_query_returns_each_page_s_article(spark, medium_tables):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1|br)>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n".join(filter(None, (" ".join(html.unescape(b.replace("<b>", "")).split()) for b in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(b.replace("<b>", "")).split()) for b in blocks))
+        )
 
     pages = fetch(recipe.read_table(spark, medium_tables, "pages"))
     found = queries.page_texts(spark, medium_tables).select("page_id", "url", "text")

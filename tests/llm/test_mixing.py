@@ -33,7 +33,9 @@ def assert_meets_targets(shares: list, rows: list[tuple]) -> None:
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
     targets = standard_targets(sizes)
-    assert sorted((row.doc_id, row.size) for row in shares) == sorted((row[0], len(words_of(row[1]))) for row in rows)
+    assert sorted((row.doc_id, row.size) for row in shares) == sorted(
+        (row[0], len(words_of(row[1]))) for row in rows
+    )
     for row in shares:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(float(targets[row.source])))
         assert 0 <= row.taken <= 2 * row.size
@@ -46,7 +48,9 @@ def assert_meets_targets(shares: list, rows: list[tuple]) -> None:
 def skewed_rows() -> list[tuple]:
     rng = random.Random(4)
     sources = rng.choices(["hot", "Z", "a", "é", "￿", "😀", None], [40, 1, 12, 9, 2, 15, 10], k=600)
-    rows = [(n, " \n".join(random_words(rng, rng.randint(0, 40))), source) for n, source in enumerate(sources)]
+    rows = [
+        (n, " \n".join(random_words(rng, rng.randint(0, 40))), source) for n, source in enumerate(sources)
+    ]
     return [*rows, (600, None, "wordless")]
 
 

@@ -16,7 +16,9 @@ LAYOUT = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, rows: list[tuple[int | None, str | None]]) -> str:
-    full = [(key, text, None, f"s{(key or 0) % 4}", None if text is None else len(text)) for key, text in rows]
+    full = [
+        (key, text, None, f"s{(key or 0) % 4}", None if text is None else len(text)) for key, text in rows
+    ]
     with_clashing_columns(spark.createDataFrame(full, LAYOUT)).write.parquet(f"{folder}/documents.parquet")
     labels = [(key, int(is_toxic(key))) for key, _ in rows if key is not None and key < 350]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -37,11 +39,17 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path, vocabularies):
         after[name] = docs.collect()
 
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
-    assert ids["toxicity"] == Counter([key for key in range(700) if not is_toxic(key)] + [r[0] for r in planted + odd])
-    assert ids["near_duplicates"] == ids["repeated_passages"] == Counter(ids["toxicity"].keys() - {1002, 1003})
+    assert ids["toxicity"] == Counter(
+        [key for key in range(700) if not is_toxic(key)] + [r[0] for r in planted + odd]
+    )
+    assert ids["near_duplicates"] == ids["repeated_passages"] == Counter(
+        ids["toxicity"].keys() - {1002, 1003}
+    )
     changed = set(after["repeated_passages"]) - set(after["near_duplicates"])
     assert [(row.doc_id, row.text, row.n_chars) for row in changed] == [(1004, own, len(own))]
-    before, mixed = (sum(len(words_of(row.text)) for row in after[name]) for name in ("repeated_passages", "source_mix"))
+    before, mixed = (
+        sum(len(words_of(row.text)) for row in after[name]) for name in ("repeated_passages", "source_mix")
+    )
     assert mixed == pytest.approx(1.5 * before, abs=2)
     library = Tokenizer.from_file(str(vocabularies / recipe.VOCABULARY_FILE))
     expected = Counter((row.doc_id, len(library.encode(row.text).ids)) for row in after["source_mix"])

@@ -23,7 +23,9 @@ def plain_counts(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(5)})
+    repeats = len(
+        {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed

@@ -26,14 +26,18 @@ def brute_force(rows: list[tuple[int, str | None]], length: int) -> list[tuple]:
 
 
 def summary(cuts) -> list[tuple]:
-    return [(row.doc_id, words_of(row.text), row.n_removed_words, list(map(tuple, row.spans))) for row in cuts]
+    return [
+        (row.doc_id, words_of(row.text), row.n_removed_words, list(map(tuple, row.spans))) for row in cuts
+    ]
 
 
 @pytest.mark.parametrize("length", [2, 7, 12])
 def test_texts_of_two_words_with_many_overlapping_repeats(spark, tiny_batches, length):
     rng = random.Random(length)
     rows = [(doc_id, " ".join(rng.choices("ab", k=rng.randint(0, 60)))) for doc_id in range(-5, 55)]
-    assert_same_rows(summary(cut_repeated_passages(documents(spark, rows), length).collect()), brute_force(rows, length))
+    assert_same_rows(
+        summary(cut_repeated_passages(documents(spark, rows), length).collect()), brute_force(rows, length)
+    )
 
 
 def test_a_passage_that_a_third_of_the_documents_quote_in_part(spark, tiny_batches):
@@ -42,7 +46,9 @@ def test_a_passage_that_a_third_of_the_documents_quote_in_part(spark, tiny_batch
 
     def text(doc_id: int) -> str:
         quoted = passage[rng.randint(0, 25) : rng.randint(65, 90)] if doc_id % 3 == 0 else []
-        return rng.choice([" ", "\n "]).join(random_words(rng, doc_id % 40) + quoted + random_words(rng, doc_id % 7))
+        return rng.choice([" ", "\n "]).join(
+            random_words(rng, doc_id % 40) + quoted + random_words(rng, doc_id % 7)
+        )
 
     rows = [(doc_id, text(doc_id)) for doc_id in range(240)]
     cuts = cut_repeated_passages(documents(spark, rows))
@@ -68,6 +74,8 @@ def test_odd_rows_and_their_columns_are_left_alone(spark):
 
 
 def test_the_query_matches_brute_force_though_shuffle_output_is_lost(spark, medium_tables, lost_shuffles):
-    expected = brute_force(fetch(recipe.read_table(spark, medium_tables, "documents").select("doc_id", "text")), 50)
+    expected = brute_force(
+        fetch(recipe.read_table(spark, medium_tables, "documents").select("doc_id", "text")), 50
+    )
     assert any(left and removed for _, left, removed, _ in expected)
     assert_same_rows(summary(queries.repeated_passage_cuts(spark, medium_tables).collect()), expected)

@@ -26,7 +26,11 @@ def transcripts(spark, turns=(), calls=(), results=(), **options) -> dict:
 
 
 def call_order(row) -> list[str]:
-    return [message["tool_calls"][0]["id"] for message in json.loads(row.json)["messages"] if "tool_calls" in message]
+    return [
+        message["tool_calls"][0]["id"]
+        for message in json.loads(row.json)["messages"]
+        if "tool_calls" in message
+    ]
 
 
 def test_a_conversation_is_linked_and_written_canonically(spark):
@@ -35,17 +39,22 @@ def test_a_conversation_is_linked_and_written_canonically(spark):
     found = transcripts(spark, turns, calls, [(1, "c", "21 °C")])
     assert found[1, 0].json == (
         '{"messages":[{"content":"Weather in \\"Évora\\"?","role":"user"},'
-        '{"role":"assistant","tool_calls":[{"arguments":{"city":"Évora","days":2},"id":"c","name":"weather"}]},'
+        '{"role":"assistant",'
+        '"tool_calls":[{"arguments":{"city":"Évora","days":2},"id":"c","name":"weather"}]},'
         '{"content":"21 °C","role":"tool","tool_call_id":"c"},{"content":"Sunny.","role":"assistant"}],'
         f'"tools":[{{"name":"weather","parameters":{canonical(WEATHER)}}}]}}'
     )
-    assert [(row.n_messages, row.n_calls, row.valid) for _, row in sorted(found.items())] == [(4, 1, True), (1, 0, True)]
+    assert [
+        (row.n_messages, row.n_calls, row.valid) for _, row in sorted(found.items())
+    ] == [(4, 1, True), (1, 0, True)]
 
 
 def test_every_call_follows_the_calls_it_depends_on(spark):
     rng = random.Random(0)
     names = rng.sample([f"c{number}" for number in range(24)], 24)
-    needs = {name: rng.sample(names[: place // 6 * 6], min(place // 6, 2)) for place, name in enumerate(names)}
+    needs = {
+        name: rng.sample(names[: place // 6 * 6], min(place // 6, 2)) for place, name in enumerate(names)
+    }
     calls = [(1, 5, name, "any", None, [*needed, "earlier"]) for name, needed in needs.items()]
     calls.append((1, 4, "earlier", "any", "{}", []))
     row = transcripts(spark, [], calls, [(1, call[2], "ok") for call in calls])[1, 0]
@@ -88,7 +97,9 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "x" * 2_000_000
-    turns = [(None, None, "user", long), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 0, None, None)]
+    turns = [
+        (None, None, "user", long), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 0, None, None)
+    ]
     row = transcripts(spark, turns + turns[1:2])[None, 0]
     assert [message["content"] for message in json.loads(row.json)["messages"]] == ["", "a", "b", long]
     assert row.problems == ["turn 0: missing_role"]
@@ -97,8 +108,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 
 def test_a_huge_conversation_goes_on_in_parts(spark, as_if_large):
     turns = [(0, number // 100, "user", f"{number:03}") for number in range(250)] * 2
-    found = transcripts(spark, turns + [(number, 0, "user", "hi") for number in range(1, 200)], part_entries=100)
-    said = [message["content"] for part in range(3) for message in json.loads(found[0, part].json)["messages"]]
+    found = transcripts(
+        spark, turns + [(number, 0, "user", "hi") for number in range(1, 200)], part_entries=100
+    )
+    said = [
+        message["content"] for part in range(3) for message in json.loads(found[0, part].json)["messages"]
+    ]
     assert said == [f"{number:03}" for number in range(250)] and len(found) == 202
 
 

@@ -72,4 +72,6 @@ def test_quantising_rounds_down_and_rejects_what_is_not_finite(spark):
 
 
 def test_the_query_matches_its_sql(spark, medium_tables):
-    assert assert_matches_sql(queries.nearest_embeddings(spark, medium_tables), NEAREST_EMBEDDINGS_SQL, medium_tables)
+    assert assert_matches_sql(
+        queries.nearest_embeddings(spark, medium_tables), NEAREST_EMBEDDINGS_SQL, medium_tables
+    )

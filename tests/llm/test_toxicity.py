@@ -24,7 +24,9 @@ def corpus(ids: range) -> list[tuple[int, str]]:
     rng = random.Random(ids.start)
 
     def text(doc_id: int) -> str:
-        words = random_words(rng, rng.randint(20, 150)) + (rng.choices(INSULTS, k=3) if is_toxic(doc_id) else [])
+        words = random_words(rng, rng.randint(20, 150)) + (
+            rng.choices(INSULTS, k=3) if is_toxic(doc_id) else []
+        )
         return " ".join(rng.sample(words, len(words)))
 
     return [(doc_id, text(doc_id)) for doc_id in ids]
@@ -75,6 +77,8 @@ def test_held_out_documents_are_classified_and_their_labels_are_not_read(spark,
     judged = queries.toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in judged]) > 0.94
     assert np.mean([row.predicted for row in judged if row.toxic]) >= 0.5
-    flipped = labels.withColumn("toxic", F.when(recipe.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    flipped = labels.withColumn(
+        "toxic", F.when(recipe.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    )
     models = [recipe.toxicity_model(docs, given) for given in (labels, flipped)]
     assert np.array_equal(models[0].parameters, models[1].parameters)

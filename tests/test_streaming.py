@@ -124,9 +124,8 @@ def test_thirty_batches_leave_few_folders_and_a_large_old_one_alone(spark, store
     for batch in range(30):
         release.append("t", spark.range(batch, batch + 1, numPartitions=1))
         sink.keep_compact(release, "t", "id")
-        assert len(
-            release.tables["t"].folders
-        ) <= sink.MAX_FOLDERS and release.tables["t"].folders[0] == oldest
+        folders = release.tables["t"].folders
+        assert len(folders) <= sink.MAX_FOLDERS and folders[0] == oldest
     assert sorted(fetch(release.read("t").where("id >= 0"))) == [(batch,) for batch in range(30)]
 
 

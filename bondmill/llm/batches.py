@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -66,7 +67,9 @@ def struct_of(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
 def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of a numeric array as one binary value each."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values)]
+    )
 
 
 def unpacked(runs: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +84,19 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block, which also tells Spark their true size.
+
+    It is cheaper than a written table where the rows are one step from one, and so soon recomputed.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def without_lone_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Drop nearly all rows whose integer ``key`` no other row has.
 

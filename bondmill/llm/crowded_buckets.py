@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondmill.llm.batches import Batches, text_slices
+from bondmill.llm.batches import Batches, cached, text_slices
 from bondmill.llm.shingles import ShingleSets
 from bondmill.operators.joins import lookup
 from bondmill.sources.scratch import materialize
@@ -34,19 +34,27 @@ def rare_shingle_lists(texts: DataFrame, shingle_words: int, threshold: Fraction
     def shingles(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             sets = ShingleSets.of(batch["text"], shingle_words)
-            owners = batch.drop_columns("text").append_column("size", pa.array(sets.sizes())).take(sets.owners)
-            yield owners.append_column("shingle", pa.array(sets.shingles.view(np.int64)))
+            described = batch.drop_columns("text").append_column("size", pa.array(sets.sizes()))
+            yield described.take(sets.owners).append_column("shingle", pa.array(sets.shingles.view(np.int64)))
 
     # The version tells apart different texts under one id.
     versions = texts.select("doc_id", "group", F.hash("text").alias("version"), "text")
-    found = materialize(versions.mapInArrow(shingles, "doc_id long, group long, version int, size long, shingle long"))
+    found = materialize(
+        versions.mapInArrow(shingles, "doc_id long, group long, version int, size long, shingle long")
+    )
     spread = found.groupBy("shingle").agg(F.count("*").alias("n_documents"), F.min("size").alias("smallest"))
-    shared = lookup(found, materialize(spread.where("n_documents > 1")), ["shingle"], "inner")
     from_commonest = Window.partitionBy("doc_id", "version").orderBy(F.desc("n_documents"), "shingle")
     # An overlap o allows sizes that sum to o * (1 + 1 / threshold) at most.
-    largest = f"overlap * {threshold.numerator + threshold.denominator}L DIV {threshold.numerator} - size AS largest"
-    ranked = shared.withColumn("overlap", F.dense_rank().over(from_commonest)).selectExpr("*", largest)
-    return ranked.where("largest >= greatest(smallest, overlap)").select("shingle", "doc_id", "size", "largest", "group")
+    top, bottom = threshold.as_integer_ratio()
+    largest = F.expr(f"overlap * {top + bottom}L DIV {top} - size")
+    with cached(spread.where("n_documents > 1")) as shared:
+        return materialize(
+            lookup(found, shared, ["shingle"], "inner")
+            .withColumn("overlap", F.dense_rank().over(from_commonest))
+            .withColumn("largest", largest)
+            .where("largest >= greatest(smallest, overlap)")
+            .select("shingle", "doc_id", "size", "largest", "group")
+        )
 
 
 def choose_pivots(listed: DataFrame) -> DataFrame:
@@ -68,12 +76,14 @@ def choose_pivots(listed: DataFrame) -> DataFrame:
     pivots = F.filter("chosen", lambda pivot: pivot["group"] != F.col("last"))
     # A group takes three places in a row only once all others have run out.
     unsettled = F.size("closing_groups") > 1
-    return gathered.select("shingle", pivots.alias("pivots"), unsettled.alias("unsettled")).where("size(pivots) > 0")
+    lists = gathered.select("shingle", pivots.alias("pivots"), unsettled.alias("unsettled"))
+    return lists.where(F.size("pivots") > 0)
 
 
 def facing_pivots(listed: DataFrame, pivots: DataFrame) -> DataFrame:
     """The entries of the lists that have ``pivots``, and whether each ``is_pivot`` itself."""
-    return lookup(listed, pivots, ["shingle"], "inner").withColumn("is_pivot", F.array_contains("pivots", _entry()))
+    facing = lookup(listed, pivots, ["shingle"], "inner")
+    return facing.withColumn("is_pivot", F.array_contains("pivots", _entry()))
 
 
 def pivot_pairs(facing: DataFrame) -> DataFrame:
@@ -81,7 +91,8 @@ def pivot_pairs(facing: DataFrame) -> DataFrame:
 
     def is_rival(pivot: Column) -> Column:
         fits = (pivot["size"] <= F.col("largest")) & (F.col("size") <= pivot["largest"])
-        return fits & (pivot["group"] != F.col("group")) & (~F.col("is_pivot") | (pivot["doc_id"] < F.col("doc_id")))
+        once = ~F.col("is_pivot") | (pivot["doc_id"] < F.col("doc_id"))
+        return fits & once & (pivot["group"] != F.col("group"))
 
     return facing.select(F.explode(F.filter("pivots", is_rival)["doc_id"]).alias("pivot"), "doc_id")
 

@@ -19,15 +19,15 @@ from bondmill.sources.scratch import materialize
 _LINK_LAYOUT = "high long, low long"
 
 
-def lowest_reachable(links: DataFrame, tile_links: int = 1_000_000) -> DataFrame:
-    """Replace written links ``high > low`` by one link from each id to the lowest id of its group."""
+def lowest_reachable(links: DataFrame, n_ids: int, tile_ids: int = 500_000) -> DataFrame:
+    """Replace links ``high > low`` among at most ``n_ids`` ids by one from each to its group's lowest."""
+    n_tiles = n_ids // tile_ids + 1
     while True:
-        n_tiles = links.count() // tile_links + 1
         links = materialize(_resolve_tiles(links, n_tiles))
         if n_tiles == 1 or _are_stars(links):
             return links
         onward = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-        links = materialize(lookup(links, onward, ["low"]).select("high", F.coalesce("lowest", "low").alias("low")))
+        links = lookup(links, onward, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -45,7 +45,8 @@ def _resolve_tiles(links: DataFrame, n_tiles: int) -> DataFrame:
         return pa.table(_stars(tile))
 
     # Resolving each batch first leaves an id with very many links only one per batch.
-    tiled = links.mapInArrow(resolve_batches, _LINK_LAYOUT).withColumn("tile", F.pmod(F.xxhash64("high"), n_tiles))
+    resolved = links.mapInArrow(resolve_batches, _LINK_LAYOUT)
+    tiled = resolved.withColumn("tile", F.pmod(F.xxhash64("high"), n_tiles))
     return tiled.groupBy("tile").applyInArrow(resolve_tile, _LINK_LAYOUT)
 
 

@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondmill.llm.arrays import lowest_of_equals, scramble, tagged, window_hashes
-from bondmill.llm.batches import Batches, packed, per_text, struct_of, text_slices, texts_of, without_lone_keys
+from bondmill.llm.batches import (
+    Batches,
+    cached,
+    packed,
+    per_text,
+    struct_of,
+    text_slices,
+    texts_of,
+    without_lone_keys,
+)
 from bondmill.llm.crowded_buckets import choose_pivots, facing_pivots, pivot_pairs, rare_shingle_lists
 from bondmill.llm.link_groups import lowest_reachable
 from bondmill.llm.shingles import ShingleSets
@@ -55,11 +64,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = texts_of(docs)
     sketched = materialize(_sketched(texts, similarity))
     linkable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    links = _resolved_links(texts, materialize(_copy_links(linkable)), _shared_buckets(linkable), similarity)
-    roots = links.selectExpr("high AS doc_id", "low AS root")
+    roots = _resolved_links(texts, linkable, similarity).selectExpr("high AS doc_id", "low AS root")
     grouped = lookup(sketched.select("doc_id", "n_shingles"), roots, ["doc_id"])
     return grouped.select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("root", "doc_id").alias("component_id"),
+        F.isnull("root").alias("kept"),
     )
 
 
@@ -96,28 +107,37 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _copy_links(sketched: DataFrame) -> DataFrame:
     """A link from every document to the first one with the same shingle set."""
     sets = sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("last"))
-    copied = materialize(sets.where("low < last").select("fingerprint", "low"))
-    members = lookup(sketched.selectExpr("fingerprint", "doc_id AS high"), copied, ["fingerprint"], "inner")
-    return members.where("high > low").select("high", "low")
+    with cached(sets.where("low < last").select("fingerprint", "low")) as copied:
+        members = lookup(
+            sketched.selectExpr("fingerprint", "doc_id AS high"), copied, ["fingerprint"], "inner"
+        )
+        return materialize(members.where("high > low").select("high", "low"))
 
 
 def _shared_buckets(sketched: DataFrame) -> DataFrame:
     """``bucket`` and ``doc_id`` wherever the first document of a shingle set may share a band."""
-    originals = sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("all"))
-    return without_lone_keys(originals.select(F.explode("all").alias("bucket"), "doc_id"), "bucket", ["doc_id"])
+    originals = sketched.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+    )
+    members = originals.select(F.explode("buckets").alias("bucket"), "doc_id")
+    return without_lone_keys(members, "bucket", ["doc_id"])
 
 
-def _resolved_links(texts: DataFrame, copies: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
+def _resolved_links(texts: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
     """A link from every document with a copy or a verified near copy to the lowest id of its group."""
-    members = materialize(buckets)
+    members, n_documents = materialize(_shared_buckets(sketched)), sketched.count()
     texts = materialize(texts.join(materialize(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
     def with_verified(links: DataFrame, pairs: DataFrame) -> DataFrame:
-        return lowest_reachable(links.unionByName(_verified(pairs, texts, similarity)))
-
-    links = with_verified(copies, members.mapInArrow(_with_first_member, _PAIR_LAYOUT))
-    crowded = texts.join(materialize(_in_mixed_buckets(_grouped(members, links))), "doc_id")
-    listed = materialize(rare_shingle_lists(crowded, similarity.shingle_words, similarity.exact_threshold))
+        return lowest_reachable(links.unionByName(_verified(pairs, texts, similarity)), n_documents)
+
+    links = with_verified(_copy_links(sketched), members.mapInArrow(_with_first_member, _PAIR_LAYOUT))
+    members = _grouped(members, links)
+    with cached(_mixed_buckets(members)) as mixed:
+        crowded = lookup(members, mixed, ["bucket"], "left_semi").select("doc_id", "group").distinct()
+        listed = rare_shingle_lists(
+            texts.join(crowded, "doc_id"), similarity.shingle_words, similarity.exact_threshold
+        )
     while not (pivots := materialize(choose_pivots(listed))).isEmpty():
         facing = facing_pivots(listed, pivots)
         links = with_verified(links, pivot_pairs(facing))
@@ -141,23 +161,26 @@ def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
     return linked.select(*rows.columns, F.coalesce("low", "doc_id").alias("group"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """``doc_id`` and ``group`` of the documents that share a bucket with another group."""
-    mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    return lookup(members, materialize(mixed), ["bucket"], "left_semi").select("doc_id", "group").distinct()
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    spans = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("has_several_groups"))
+    return spans.where("has_several_groups").select("bucket")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough, as written links."""
+    """The pairs whose full shingle sets are similar enough, as links."""
     threshold = similarity.exact_threshold
 
     def verify(batches: Batches) -> Batches:
         for batch in text_slices(batches, ["text", "pivot_text"]):
-            one, other = (ShingleSets.of(batch[name], similarity.shingle_words) for name in ("text", "pivot_text"))
+            one, other = (
+                ShingleSets.of(batch[name], similarity.shingle_words) for name in ("text", "pivot_text")
+            )
             common = one.overlaps(other)
-            linked = threshold.denominator * common >= threshold.numerator * (one.sizes() + other.sizes() - common)
+            union = one.sizes() + other.sizes() - common
+            linked = threshold.denominator * common >= threshold.numerator * union
             yield batch.select(["doc_id", "pivot"]).filter(linked & (common > 0))
 
-    with_pivot = lookup(materialize(pairs.distinct()), texts.toDF("pivot", "pivot_text"), ["pivot"], "inner")
+    # Both sides of this join are plain shuffles, so Spark splits a pivot that has very many partners.
+    with_pivot = pairs.distinct().join(texts.toDF("pivot", "pivot_text"), "pivot")
     similar = with_pivot.join(texts, "doc_id").mapInArrow(verify, "doc_id long, pivot long")
-    return materialize(similar.selectExpr("greatest(doc_id, pivot) AS high", "least(doc_id, pivot) AS low"))
+    return similar.selectExpr("greatest(doc_id, pivot) AS high", "least(doc_id, pivot) AS low")

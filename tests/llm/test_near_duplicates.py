@@ -32,8 +32,14 @@ def brute_force(rows: list[tuple[int, str | None]], width: int) -> list[tuple]:
         return {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)} - {()}
 
     sets = {doc_id: shingles(text) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
-    return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots_of(sets, links).items()]
+    links = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0
+    ]
+    return [
+        (doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots_of(sets, links).items()
+    ]
 
 
 def numbered_words(start: int, end: int) -> str:
@@ -44,7 +50,9 @@ def test_even_one_shingle_fills_every_bin_whatever_its_batch():
     texts = ["only", numbered_words(0, 3), numbered_words(0, 5000)]
     together = ShingleSets.of(pa.array(texts), 1).sketches(288)
     assert (together != np.iinfo(np.uint64).max).all()
-    assert np.array_equal(together, np.vstack([ShingleSets.of(pa.array([text]), 1).sketches(288) for text in texts]))
+    assert np.array_equal(
+        together, np.vstack([ShingleSets.of(pa.array([text]), 1).sketches(288) for text in texts])
+    )
 
 
 @pytest.mark.parametrize("union", [10, 100, 2000])
@@ -57,8 +65,12 @@ def test_sketch_agreement_concentrates_around_the_similarity(union):
     assert agreement.std() < 1.15 * (0.8 * 0.2 / 288) ** 0.5
 
 
-@pytest.mark.parametrize("similarity, pivots", [(Similarity(2), 1000), (Similarity(2, bands=12, band_size=1), 5)])
-def test_chains_near_misses_and_huge_groups_match_brute_force(spark, tiny_batches, monkeypatch, similarity, pivots):
+@pytest.mark.parametrize(
+    "similarity, pivots", [(Similarity(2), 1000), (Similarity(2, bands=12, band_size=1), 5)]
+)
+def test_chains_near_misses_and_huge_groups_match_brute_force(
+    spark, tiny_batches, monkeypatch, similarity, pivots
+):
     monkeypatch.setattr(crowded_buckets, "MAX_PIVOTS", pivots)
     rng = random.Random(0)
     texts = [numbered_words(start, start + 46) for start in range(0, 100, 5)]
@@ -67,7 +79,9 @@ def test_chains_near_misses_and_huge_groups_match_brute_force(spark, tiny_batche
         original = random_words(rng, 60)
         for _ in range(copies):
             edited = set(rng.sample(range(60), rng.randint(0, most_edits)))
-            texts.append(" ".join(rng.choice("xy") if at in edited else word for at, word in enumerate(original)))
+            texts.append(
+                " ".join(rng.choice("xy") if at in edited else word for at, word in enumerate(original))
+            )
     rows = list(enumerate(rng.sample(texts, len(texts)), -20))
     assert_same_rows(fetch(near_duplicate_groups(documents(spark, rows), similarity)), brute_force(rows, 2))
 
@@ -77,8 +91,14 @@ def test_rare_shingles_alone_find_every_similar_pair_among_sets_of_all_sizes(spa
     sets = [frozenset(rng.sample("abcdefghijkl", rng.randint(1, 11))) for _ in range(150)]
     texts = documents(spark, enumerate(map(" ".join, sets))).selectExpr("*", "doc_id AS group")
     listed = crowded_buckets.rare_shingle_lists(texts, 1, Fraction(4, 5))
-    pairs = crowded_buckets.pivot_pairs(crowded_buckets.facing_pivots(listed, crowded_buckets.choose_pivots(listed)))
-    similar = {(a, b) for a, b in combinations(range(150), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    pairs = crowded_buckets.pivot_pairs(
+        crowded_buckets.facing_pivots(listed, crowded_buckets.choose_pivots(listed))
+    )
+    similar = {
+        (a, b)
+        for a, b in combinations(range(150), 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    }
     assert similar and similar <= {tuple(sorted(pair)) for pair in fetch(pairs)}
 
 
@@ -88,7 +108,7 @@ def test_links_are_resolved_across_tiles(spark):
     links = [*zip(chain, chain[1:]), *((500, low) for low in range(200, 260)), (301, 300), (301, 300)]
     frame = spark.createDataFrame([(max(link), min(link)) for link in links], "high long, low long")
     expected = [(node, root) for node, root in roots_of(sum(links, ()), links).items() if node != root]
-    assert_same_rows(fetch(lowest_reachable(frame.repartition(5), tile_links=25)), expected)
+    assert_same_rows(fetch(lowest_reachable(frame.repartition(5), n_ids=183, tile_ids=25)), expected)
 
 
 def test_odd_rows_have_defined_results(spark):

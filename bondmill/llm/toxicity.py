@@ -5,9 +5,9 @@ a mixture. Given the share of toxic text in it, the risk on clean text is the ri
 that share of the risk on toxic text. Training keeps this estimate from going negative, which is how
 overfitting shows: Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
-Features are hashed words and word stems. Spark counts them over the whole unlabelled corpus to find
-those that toxic text favours; numpy fits their weights on a bounded sample. Weights are never
-negative, so no word can vouch for a toxic text.
+Features are the densities of hashed words and word stems. Spark sums them over the whole unlabelled
+corpus to find those that toxic text favours; numpy fits their weights on a bounded sample. Weights are
+never negative, so no word can vouch for a toxic text.
 """
 
 from __future__ import annotations
@@ -40,10 +40,14 @@ THRESHOLD = 0.5
 _SEPARATORS = byte_set(WHITE_SPACE + string.punctuation.encode())
 _STEM_BYTES = (4, 5, 6, 7)
 _SIEVE_BITS = 22
-_MIN_TOXIC_DOCUMENTS = 3
-# A feature must be this many times likelier in toxic text than in any text.
+_MIN_TOXIC_DOCUMENTS = 2
+# A feature must be this many times denser in toxic text than in any text.
 _MIN_LIFT = 2.0
-_STEPS, _RATE, _SPARSITY = 300, 0.3, 0.02
+# A feature levels off here, so that one text that repeats a word endlessly cannot make it look toxic.
+_MAX_VALUE = 2.0
+# Features are summed in whole multiples of this, so that the order of the tasks cannot change a total.
+_SUM_UNIT = 2**-16
+_STEPS, _RATE, _SPARSITY = 300, 0.3, 0.01
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,8 +76,8 @@ class _Vocabulary:
         columns = np.searchsorted(self.terms, terms[likely])
         known = self.terms.take(columns, mode="clip") == terms[likely]
         counts = SparseRows.counting(owners[likely[known]], columns[known], len(texts))
-        damping = np.repeat((1 + n_words / 100) ** -0.5, counts.lengths)
-        return replace(counts, values=np.sqrt(counts.values) * damping)
+        density = counts.values / np.repeat(1 + n_words / 100, counts.lengths)
+        return replace(counts, values=_MAX_VALUE * np.tanh(density**0.75 / _MAX_VALUE))
 
 
 @dataclass(frozen=True)
@@ -132,7 +136,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _favoured_terms(toxic: DataFrame, corpus: DataFrame, prior: float, max_features: int) -> _Vocabulary:
-    """The terms found in clearly more of the toxic documents than of all documents."""
+    """The terms that are clearly denser in the toxic documents than in all documents.
+
+    Mere presence would not do: a few long toxic documents share many rare words by chance.
+    """
 
     def distinct_terms(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -142,30 +149,31 @@ def _favoured_terms(toxic: DataFrame, corpus: DataFrame, prior: float, max_featu
 
     counted = toxic.mapInArrow(distinct_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     common = counted.where(F.col("n") >= _MIN_TOXIC_DOCUMENTS).orderBy(F.desc("n"), "term")
-    candidates = common.limit(max_features).toArrow().sort_by("term")
-    terms, observed = candidates["term"].to_numpy(), candidates["n"].to_numpy()
-    expected = _document_shares(corpus, _Vocabulary(terms)) * toxic.count()
+    candidates = _Vocabulary(common.limit(max_features).toArrow()["term"].to_numpy())
+    observed = _feature_totals(toxic, candidates)
+    expected = _feature_totals(corpus, candidates) * toxic.count() / max(corpus.count(), 1)
     # A term that only toxic text has reaches a lift of 1 / prior, which is little if the prior is high.
     least_lift = min(_MIN_LIFT, 2 / (1 + prior))
     # In standard deviations of a Poisson count. The more terms are tried, the more stand out by chance.
-    stands_out = 2 * (np.sqrt(observed) - np.sqrt(expected)) >= 0.8 * np.sqrt(np.log1p(len(terms)))
-    return _Vocabulary(terms[(observed >= least_lift * expected) & stands_out])
+    stands_out = 2 * (np.sqrt(observed) - np.sqrt(expected)) >= 0.5 * np.sqrt(np.log1p(len(observed)))
+    return _Vocabulary(candidates.terms[(observed >= least_lift * expected) & stands_out])
 
 
-def _document_shares(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
-    """For each term, the share of all documents that have it."""
+def _feature_totals(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
+    """For each term, the sum of its feature over all the texts."""
     n_terms = len(vocabulary.terms)
 
-    def partition_counts(batches: Batches) -> Batches:
-        counts = np.zeros(n_terms, np.int64)
+    def partition_totals(batches: Batches) -> Batches:
+        units = np.zeros(n_terms, np.int64)
         for batch in text_slices(batches):
-            np.add.at(counts, vocabulary.features(batch["text"]).columns, 1)
-        found = np.flatnonzero(counts)
-        yield pa.record_batch({"term": found, "n": counts[found]})
-
-    partial = texts.select("text").mapInArrow(partition_counts, "term long, n long")
-    totals = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), n_terms) / max(texts.count(), 1)
+            features = vocabulary.features(batch["text"])
+            np.add.at(units, features.columns, np.ceil(features.values / _SUM_UNIT).astype(np.int64))
+        found = np.flatnonzero(units)
+        yield pa.record_batch({"term": found, "units": units[found]})
+
+    partial = texts.select("text").mapInArrow(partition_totals, "term long, units long")
+    totals = partial.groupBy("term").agg(F.sum("units").alias("units")).toArrow()
+    return np.bincount(totals["term"].to_numpy(), totals["units"].to_numpy(), n_terms) * _SUM_UNIT
 
 
 def fit_non_negative_risk(

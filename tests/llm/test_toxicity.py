@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert [row.doc_id for row in drop_toxic(docs, model).collect()] == [1]
 
 
+def test_rare_words_that_long_toxic_documents_happen_to_share_are_not_learnt(spark):
+    rng, rare = random.Random(2), "heron quince zither"
+    long = [(n, " ".join([*random_words(rng, 5_000), rare, *INSULTS * 30])) for n in range(7_000, 7_070, 14)]
+    docs = documents(spark, corpus(range(700)) + long)
+    learnt = train_toxicity(docs, docs.where("doc_id % 14 = 0"), prior=1 / 7)
+    in_rare, in_insult = learnt.vocabulary.features(pa.array([rare, INSULTS[0]])).lengths
+    assert in_insult and not in_rare
+
+
 def test_odd_rows_are_scored_and_kept_as_they_are(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     scores = [score for _, score, _ in fetch(score_toxicity(docs, model))]

@@ -5,26 +5,35 @@ task reads physical lines instead. A line either leaves the state "inside a quot
 flips it or sets it, and so does a whole split. One row per split is therefore enough to tell each
 split its opening state and how many records precede it. Only continued lines are then joined.
 
+Most splits are *plain*: no line is blank or opens a field without closing it. Their records are
+numbered from the lines' positions and never shuffled. The others are traced line by line.
+
 The grammar is that of :mod:`bondmill.sources.csv_text`: LF and CRLF may mix, a quote opens a field
 only at its start, and a byte-order mark and lines of nothing but spaces or tabs do not count.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondmill.functions.text import empty_to_null, is_written_as
 from bondmill.sources.csv_text import split_fields
 from bondmill.sources.files import FileSystem
-from bondmill.sources.scratch import materialize
+from bondmill.sources.scratch import materialize, scratch_path
 
 _CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _CLOSED_LINE = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
-_OUTSIDE, _INSIDE = 0, 1
+_STATES = _OUTSIDE, _INSIDE = 0, 1
 _SPLIT = ["file", "start"]
+_SPLIT_LAYOUT = "file string, start long"
+_OPENING_LAYOUT = f"{_SPLIT_LAYOUT}, is_plain boolean, opening int, in_file long, offset long, base long"
 # From the narrowest; a column that fits none stays text.
 _INFERRED_TYPES = ("int", "bigint", "double", "date")
 
@@ -50,15 +59,20 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"No such CSV file: {path}")
     lines = materialize(_lines(spark, path))
-    splits = F.broadcast(materialize(_splits(lines)))
-    # The first filter is implied by the second, but it reaches the scan.
-    opening = lines.where(f"records_{_OUTSIDE} <= 1 OR records_{_INSIDE} <= 1")
-    header = _header(_placed(opening, splits).where("is_header"), path)
-    fields = F.col("fields")
+    splits, traced = _surveyed(lines)
+    openings = list(_openings(splits))
+    placed = _placed(lines, traced, _per_split(spark, openings, _OPENING_LAYOUT))
+
+    def records(chosen: Column) -> DataFrame:
+        texts = placed.where(chosen) if traced is None else _joined(placed.where(chosen))
+        return texts.select("record_no", _fields(F.col("value")).alias("fields"))
+
+    # Being a header implies this, but this reaches the scan.
+    early = F.col("start") <= max((split["start"] for split in openings if split["in_file"] <= 1), default=0)
+    header, fields = _header(records(early & F.col("is_header")), path), F.col("fields")
     complaint = F.concat(F.lit(f"{path}: not {len(header)} fields in record "), "record_no")
     complete = F.when(F.size(fields) == len(header), fields).otherwise(F.raise_error(complaint))
-    records = _joined(_placed(lines, splits).where("NOT is_header"))
-    return CsvRecords(header, records.select("record_no", complete.alias("fields")))
+    return CsvRecords(header, records(~F.col("is_header")).select("record_no", complete.alias("fields")))
 
 
 def read_csv_by_header(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
@@ -77,7 +91,7 @@ def _narrowest_type(text: Column) -> Column:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Physical lines with the states around each and the records so far, for either opening state."""
+    """Physical lines, at consecutive positions in their split, and the state that each leaves from either."""
     text = F.col("value")
 
     def state_after(state: int) -> Column:
@@ -85,104 +99,139 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         stays_open = ~is_written_as(continued, _CLOSED_LINE)
         return F.when(text.contains('"'), stays_open.cast("int")).otherwise(state)
 
-    def begins_record(opening: int) -> Column:
-        return (F.col(f"before_{opening}") == _OUTSIDE) & ~F.col("blank")
-
-    lines = spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(path, lineSep="\n").select(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("start"),
         F.monotonically_increasing_id().alias("position"),
         text,
         (F.btrim(text, F.lit(" \t\r")) == "").alias("blank"),
-        *(state_after(state).alias(f"after_{state}") for state in (_OUTSIDE, _INSIDE)),
+        *(state_after(state).alias(f"after_{state}") for state in _STATES),
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    counts = {
-        f"records_{state}": F.count_if(begins_record(state)).over(_so_far(in_split))
-        for state in (_OUTSIDE, _INSIDE)
-    }
-    return _chained(lines, in_split).withColumns(counts)
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _surveyed(lines: DataFrame) -> tuple[list[Row], DataFrame | None]:
+    """One row per split of the scan, and the traced lines of those that are not plain, if there are any.
+
+    A row has the split's ``last`` position and, by opening state, its ``records`` and the state ``after``.
+    """
+    position, last = F.col("position"), F.max("position")
+    # A plain split that opens inside a field has a record on every line after the one that closes it.
+    closing = F.coalesce(F.min(F.when(F.col(f"after_{_INSIDE}") == _OUTSIDE, position)), last)
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.every(~F.col("blank") & (F.col(f"after_{_OUTSIDE}") == _OUTSIDE)).alias("is_plain"),
+        last.alias("last"),
+        F.array(F.count("*"), last - closing).alias("records"),
+        F.array(F.lit(_OUTSIDE), F.min(f"after_{_INSIDE}")).alias("after"),
+    ).collect()
+    others = [{name: split[name] for name in _SPLIT} for split in splits if not split.is_plain]
+    if not others:
+        return splits, None
+    traced = materialize(_traced(lines.join(_per_split(lines.sparkSession, others, _SPLIT_LAYOUT), _SPLIT)))
+    ends = traced.groupBy(*_SPLIT).agg(
+        F.lit(False).alias("is_plain"),
+        last.alias("last"),
+        F.array(*(F.max(f"records_{state}") for state in _STATES)).alias("records"),
+        F.array(*(F.max_by(f"after_{state}", position) for state in _STATES)).alias("after"),
+    )
+    return [split for split in splits if split.is_plain] + ends.collect(), traced
 
 
-def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Make ``after_<state>`` refer to the state at the window's start rather than at the step's own.
+def _traced(lines: DataFrame) -> DataFrame:
+    """The states ``before`` and ``after`` each line and the ``records`` so far, by its split's opening state.
 
-    It is the state that the latest setting step left, or else the opening one, flipped by each flipping
-    step since. ``before_<state>`` is the same for the step before.
+    The state after a line is the one that the latest setting line left, or else the opening one, flipped
+    by each flipping line since.
     """
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     from_outside, from_inside, flips = F.col(f"after_{_OUTSIDE}"), F.col(f"after_{_INSIDE}"), F.col("flips")
-    counted = steps.withColumn("flips", F.count_if(from_outside > from_inside).over(_so_far(window)))
     setting = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True)
-    settled = counted.withColumn("setting", setting.over(_so_far(window)))
-    states = (_OUTSIDE, _INSIDE)
-    after = {f"after_{state}": (F.coalesce("setting", F.lit(state)) + flips) % 2 for state in states}
-    before = {f"before_{state}": F.lag(f"after_{state}", 1, state).over(window) for state in states}
-    return settled.withColumns(after).withColumns(before).drop("flips", "setting")
-
-
-def _as_opened(name: str) -> Column:
-    outside, inside = F.col(f"{name}_{_OUTSIDE}"), F.col(f"{name}_{_INSIDE}")
-    return F.when(F.col("opening") == _INSIDE, inside).otherwise(outside)
-
-
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per split, its ``opening`` state and the records before it: no more rows than the file listing has."""
-    totals = F.struct(*(f"{name}_{state}" for name in ("after", "records") for state in (_OUTSIDE, _INSIDE)))
-    ends = lines.groupBy(*_SPLIT).agg(F.max_by(totals, "position").alias("end")).select(*_SPLIT, "end.*")
-    in_file, records = Window.partitionBy("file").orderBy("start"), F.col("records")
-    unclosed = F.lead("start").over(in_file).isNull() & (F.col(f"after_{_OUTSIDE}") == _INSIDE)
-    complaint = F.raise_error(F.concat("file", F.lit(": a quoted field is never closed")))
-    has_header = (F.col("in_file") == 0) & (records > 0)
+
+    def records(opening: int) -> Column:
+        return F.count_if((F.col(f"before_{opening}") == _OUTSIDE) & ~F.col("blank")).over(so_far)
+
+    after = {f"after_{state}": (F.coalesce("setting", F.lit(state)) + flips) % 2 for state in _STATES}
+    before = {f"before_{state}": F.lag(f"after_{state}", 1, state).over(in_split) for state in _STATES}
     return (
-        _chained(ends.coalesce(1), in_file)
-        .withColumn("opening", F.when(unclosed, complaint).otherwise(F.col(f"before_{_OUTSIDE}")))
-        .withColumn("records", _as_opened("records"))
-        .withColumn("in_file", F.sum(records).over(in_file) - records)
-        .withColumn("bodies", records - has_header.cast("int"))
-        .withColumn("offset", F.sum("bodies").over(Window.orderBy(*_SPLIT)) - records)
-        .select(*_SPLIT, "opening", "in_file", "offset")
+        lines.withColumn("flips", F.count_if(from_outside > from_inside).over(so_far))
+        .withColumn("setting", setting.over(so_far))
+        .withColumns(after)
+        .withColumns(before)
+        .withColumns({f"records_{state}": records(state) for state in _STATES})
+        .drop("flips", "setting")
     )
 
 
-def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def _openings(splits: Iterable[Row]) -> Iterator[dict]:
+    """Each split's ``opening`` state and the records before it: ``in_file``, and as an ``offset`` in all.
+
+    The records of a plain split are its lines after the position ``base``.
+    """
+    in_earlier_files = 0
+    for file, of_file in groupby(sorted(splits, key=itemgetter(*_SPLIT)), itemgetter("file")):
+        state, in_file = _OUTSIDE, 0
+        for split in of_file:
+            yield {
+                "file": file,
+                "start": split.start,
+                "is_plain": split.is_plain,
+                "opening": state,
+                "in_file": in_file,
+                "offset": in_earlier_files + in_file - 1,
+                "base": split.last - split.records[state],
+            }
+            state, in_file = split.after[state], in_file + split.records[state]
+        if state == _INSIDE:
+            raise ValueError(f"{file}: a quoted field is never closed")
+        in_earlier_files += max(in_file - 1, 0)
+
+
+def _per_split(spark: SparkSession, rows: Iterable[dict], layout: str) -> DataFrame:
+    """A table to broadcast, which has no more rows than the scan had splits."""
+    path = f"{scratch_path(spark, 'splits')}/splits.json"
+    FileSystem(spark, path).create_text(path, "\n".join(map(json.dumps, rows)))
+    return F.broadcast(spark.read.schema(layout).json(path))
+
+
+def _placed(lines: DataFrame, traced: DataFrame | None, openings: DataFrame) -> DataFrame:
     """The lines that count, each with the number of its record and whether it is all of that record."""
-    before, after, records = map(_as_opened, ("before", "after", "records"))
-    return (
-        lines.join(splits, _SPLIT)
-        .where((before == _INSIDE) | ~F.col("blank"))
-        .select(
+
+    def numbered(opened: DataFrame, records: Column, is_whole: Column) -> DataFrame:
+        return opened.select(
             *_SPLIT,
             "position",
             "value",
             (F.col("offset") + records).alias("record_no"),
             (F.col("in_file") + records == 1).alias("is_header"),
-            ((before == _OUTSIDE) & (after == _OUTSIDE)).alias("is_whole"),
+            is_whole.alias("is_whole"),
         )
-    )
 
+    def as_opened(name: str) -> Column:
+        outside, inside = (F.col(f"{name}_{state}") for state in _STATES)
+        return F.when(F.col("opening") == _INSIDE, inside).otherwise(outside)
 
-def _fields(record: Column) -> Column:
-    return split_fields(F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
+    begun = F.greatest(F.col("position") - F.col("base"), F.lit(0))
+    plain = numbered(lines.join(openings, _SPLIT).where("is_plain"), begun, begun > 0)
+    if traced is None:
+        return plain
+    before, after, records = map(as_opened, ("before", "after", "records"))
+    counting = traced.join(openings, _SPLIT).where((before == _INSIDE) | ~F.col("blank"))
+    return plain.union(numbered(counting, records, (before == _OUTSIDE) & (after == _OUTSIDE)))
 
 
-def _gathered(lines: DataFrame) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct("start", "position", "value")))
-    return lines.groupBy("file", "record_no").agg(F.array_join(ordered["value"], "\n").alias("value"))
+def _fields(record: Column) -> Column:
+    return split_fields(F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
 
 
 def _joined(lines: DataFrame) -> DataFrame:
-    whole, continued = lines.where("is_whole"), _gathered(lines.where("NOT is_whole"))
-    records = whole.select("record_no", "value").union(continued.select("record_no", "value"))
-    return records.select("record_no", _fields(F.col("value")).alias("fields"))
+    ordered = F.sort_array(F.collect_list(F.struct("start", "position", "value")))
+    pieces = lines.where("NOT is_whole").groupBy("file", "record_no")
+    continued = pieces.agg(F.array_join(ordered["value"], "\n").alias("value")).drop("file")
+    return lines.where("is_whole").select("record_no", "value").union(continued)
 
 
-def _header(lines: DataFrame, path: str) -> list[str]:
-    headers = _gathered(lines).select(_fields(F.col("value")).alias("names"))
-    lowest, highest = headers.agg(F.min("names"), F.max("names")).first()
+def _header(headers: DataFrame, path: str) -> list[str]:
+    lowest, highest = headers.agg(F.min("fields"), F.max("fields")).first()
     if lowest != highest:
         raise ValueError(f"{path}: the parts have different headers, {lowest} and {highest}")
     if any("\r" in name.replace("\r\n", "") for name in lowest or ()):

@@ -18,6 +18,7 @@ import pytest
 from bondmill.concurrency import for_each_frame
 from bondmill.model import CUSTOMERS, PRIZES
 from bondmill.session import temporary_settings
+from bondmill.sources import csv_records
 from bondmill.sources.csv_files import CsvFolder, read_csv, write_csv
 from bondmill.sources.csv_records import read_csv_by_header, read_records
 from bondmill.sources.csv_text import FILE_LAYOUT, parse_records
@@ -181,6 +182,38 @@ def test_the_split_size_never_changes_what_a_file_means(spark, tmp_path, split_b
     assert sorted(fetch(records.rows)) == list(enumerate([*grid, ['5" disk', "x\ny"], ["last", '3"']], 1))
 
 
+def test_a_file_with_one_record_per_line_is_numbered_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(csv_records, "materialize", explained)
+    (tmp_path / "a.csv").write_text("".join(["id,nome\n", *(f'{n},"A, ""B"""\n' for n in range(1, 501))]))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = explained(read_records(spark, str(tmp_path / "a.csv")).rows)
+    assert sorted(fetch(rows)) == [(n, [str(n), 'A, "B"']) for n in range(1, 501)]
+    assert "partitioning(" not in capsys.readouterr().out
+
+
+def test_a_field_may_run_through_and_end_in_splits_that_look_like_whole_records(spark, tmp_path):
+    lookalike = "1,2\n" * 200
+    grid = [[str(n), lookalike if n % 150 == 70 else "x"] for n in range(400)]
+    for name, part in (("a", grid[:221]), ("b", []), ("c", grid[221:])):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([["id", lookalike], *part])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        records = read_records(spark, str(tmp_path))
+    assert records.header == ["id", lookalike]
+    assert sorted(fetch(records.rows)) == list(enumerate(grid, 1))
+
+
+@pytest.mark.parametrize("text, header", [("", []), ("\n \n", []), ("id,valor", ["id", "valor"])])
+def test_a_file_may_have_no_records(spark, tmp_path, text, header):
+    (tmp_path / "a.csv").write_text(text)
+    records = read_records(spark, str(tmp_path / "a.csv"))
+    assert (records.header, records.rows.count()) == (header, 0)
+
+
 @pytest.mark.parametrize(
     "parts, complaint",
     [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
@@ -33,6 +35,16 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give back what Arrow and the C library keep of freed arrays.
+
+    A Python worker outlives its task and an executor holds several, so each would stay at its peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _slice_bounds(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[tuple[int, int]]:
     sizes = sum(pc.binary_length(values).fill_null(0).to_numpy() for values in columns) + _ROW_BYTES
     return pairwise([*np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // slice_bytes)), len(sizes)])
@@ -48,6 +60,7 @@ def text_slices(batches: Batches, columns: Sequence[str] = ("text",)) -> Batches
     for batch in batches:
         bounds = _slice_bounds([batch[name] for name in columns], SLICE_BYTES)
         yield from (batch[start:end] for start, end in bounds)
+    release_memory()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column | str], Column]:
@@ -56,6 +69,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[C
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, value_slices(texts))
+        release_memory()
 
     return F.arrow_udf(apply, kind)
 
@@ -110,6 +124,7 @@ def without_lone_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFr
             lone = first & np.append(first[1:], False)
             lone[0] = False
             yield batch.filter(~lone)
+        release_memory()
 
     ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key)
     return ordered.mapInArrow(with_equal_neighbour, rows.schema)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bondmill.llm.arrays import offsets_of
-from bondmill.llm.batches import packed, struct_of, texts_of, unpacked, value_slices
+from bondmill.llm.batches import packed, release_memory, struct_of, texts_of, unpacked, value_slices
 from bondmill.llm.merge_trie import MergeTrie
 from bondmill.llm.words import WHITE_SPACE
 
@@ -76,8 +76,11 @@ class BytePairCodec:
             if size >= _SHARING_BYTES:
                 yield from self._encode_together(sharing)
                 sharing, size = [], 0
+                release_memory()
         if sharing:
             yield from self._encode_together(sharing)
+        sharing.clear()
+        release_memory()
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each packed sequence. Ids that the vocabulary lacks are skipped."""
@@ -101,7 +104,7 @@ class BytePairCodec:
     def _encode_together(self, slices: list[Fragments]) -> Iterator[pa.Array]:
         distinct = pa.concat_arrays([fragments.dictionary for fragments, _ in slices]).dictionary_encode()
         encodings, numbers = self._encode_fragments(distinct.dictionary), distinct.indices
-        _release_memory()
+        release_memory()
         for fragments, bounds in slices:
             ids = encodings.take(numbers.take(fragments.indices))
             numbers = numbers[len(fragments.dictionary) :]
@@ -151,20 +154,16 @@ class BytePairCodec:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
 
-def _release_memory() -> None:
-    """Arrow keeps what its hash tables have freed, and a worker lives on after its task."""
-    pa.default_memory_pool().release_unused()
-
-
 def _once_each(texts: pa.Array, encode_some: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     """Encode the distinct texts in sorted order, in which small tries share as much as one large one."""
     numbered = texts.dictionary_encode()
     order = pc.sort_indices(numbered.dictionary)
     neighbours = value_slices(numbered.dictionary.take(order))
-    _release_memory()
+    release_memory()
     encoded = pa.concat_arrays(
         [pa.array(encode_some(some.to_pylist()), pa.list_(pa.uint32())) for some in neighbours]
     )
+    release_memory()
     return encoded.take(np.argsort(order)[numbered.indices])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondmill.llm.arrays import offsets_of, run_starts
-from bondmill.llm.batches import Batches, struct_of, text_slices, without_lone_keys
+from bondmill.llm.batches import Batches, release_memory, struct_of, text_slices, without_lone_keys
 from bondmill.llm.sparse_suffixes import (
     DOCUMENT,
     MINIMISER_LAYOUT,
@@ -92,7 +92,8 @@ def _repeated_windows(texts: DataFrame, minimisers: DataFrame, sampling: SuffixS
         return map(sampling.suffixes, text_slices(sharing))
 
     def compare(batches: Batches) -> Batches:
-        return map(sampling.repeated_windows, filter(len, batches))
+        yield from map(sampling.repeated_windows, filter(len, batches))
+        release_memory()
 
     # Joined just as the repeats are later, so that Spark shuffles the texts once for both joins.
     located = texts.join(minimisers, list(DOCUMENT), "left").mapInArrow(suffixes, SUFFIX_LAYOUT)

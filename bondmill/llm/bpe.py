@@ -33,8 +33,8 @@ Fragments = tuple[pa.DictionaryArray, np.ndarray]
 """The fragments of some texts, end to end, and where each text begins among them."""
 
 _ID_TYPE = "<u4"
-# So much text shares one list of distinct words.
-_SHARING_BYTES = 2**25
+# So much text shares one list of distinct words. A task needs about four times as much memory for it.
+_SHARING_BYTES = 2**23
 # The letters of Latin-1, which every version of Unicode treats alike.
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -102,11 +102,12 @@ class BytePairCodec:
         return fragments.flatten().dictionary_encode(), fragments.offsets.to_numpy()
 
     def _encode_together(self, slices: list[Fragments]) -> Iterator[pa.Array]:
-        distinct = pa.concat_arrays([fragments.dictionary for fragments, _ in slices]).dictionary_encode()
-        encodings, numbers = self._encode_fragments(distinct.dictionary), distinct.indices
+        distinct, numbers = _numbered(pa.concat_arrays([fragments.dictionary for fragments, _ in slices]))
+        release_memory()
+        encodings = self._encode_fragments(distinct)
         release_memory()
         for fragments, bounds in slices:
-            ids = encodings.take(numbers.take(fragments.indices))
+            ids = encodings.take(numbers[fragments.indices.to_numpy()])
             numbers = numbers[len(fragments.dictionary) :]
             yield packed(ids.flatten().to_numpy().astype(_ID_TYPE), np.diff(ids.offsets.to_numpy()[bounds]))
 
@@ -154,17 +155,23 @@ class BytePairCodec:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
 
+def _numbered(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct texts in sorted order and each text's place among them, without a large hash table."""
+    numbers = pc.rank(texts, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    examples = np.empty(numbers.max(initial=-1) + 1, np.int32)
+    examples[numbers] = np.arange(len(texts), dtype=np.int32)
+    return texts.take(examples), numbers
+
+
 def _once_each(texts: pa.Array, encode_some: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     """Encode the distinct texts in sorted order, in which small tries share as much as one large one."""
-    numbered = texts.dictionary_encode()
-    order = pc.sort_indices(numbered.dictionary)
-    neighbours = value_slices(numbered.dictionary.take(order))
+    distinct, numbers = _numbered(texts)
     release_memory()
     encoded = pa.concat_arrays(
-        [pa.array(encode_some(some.to_pylist()), pa.list_(pa.uint32())) for some in neighbours]
+        [pa.array(encode_some(some.to_pylist()), pa.list_(pa.uint32())) for some in value_slices(distinct)]
     )
     release_memory()
-    return encoded.take(np.argsort(order)[numbered.indices])
+    return encoded.take(numbers)
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

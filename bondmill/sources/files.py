@@ -1,17 +1,22 @@
-"""Small-file operations on any file system that Spark can reach."""
+"""File operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 2**20
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -47,6 +52,14 @@ class FileSystem:
         if self.exists(path) or not self._system.rename(unfinished, self._path(path)):
             raise FileExistsError(path)
 
+    def concatenate(self, sources: Iterable[str], target: str) -> None:
+        """Write the bytes of ``sources``, in order, to a new file, through one buffer of a fixed size."""
+        copy = self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(self._system.create(self._path(target), False)) as joined:
+            for source in sources:
+                with closing(self._system.open(self._path(source))) as part:
+                    copy(part, joined, _COPY_BUFFER_BYTES)
+
     def move(self, source: str, target: str, *, with_checksum: bool = True) -> None:
         """Give a file or folder a name that is not in use.
 

@@ -7,13 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondmill.concurrency import for_each
 from bondmill.functions.dates import parse_iso_date
 from bondmill.functions.money import total, total_or_zero
 from bondmill.functions.text import clean_text
 from bondmill.model import CONTRACTS, CUSTOMERS, FACTS, MONEY, Delivery, Entity
 from bondmill.operators.dedup import first_per_key, last_per_key
 from bondmill.operators.frames import union_all
+from bondmill.operators.joins import lookup
 from bondmill.plans.warehouse.validation import storable
+from bondmill.sources.scratch import materialize
 
 Stored = Mapping[Entity, DataFrame]
 
@@ -24,32 +27,47 @@ def missing_parents(stored: Stored, delivery: Delivery) -> DataFrame:
     A stored row needs a stored parent. For a delivered row, any delivered record will also do.
     """
     layers = {"stored": stored, "raw": delivery}
-    return union_all(_missing(parent, layers) for parent in (CUSTOMERS, CONTRACTS))
+    spark, parents = stored[CUSTOMERS].sparkSession, (CUSTOMERS, CONTRACTS)
+    return union_all(for_each(spark, parents, lambda parent: _missing(parent, layers)).values())
 
 
 def _missing(parent: Entity, layers: Mapping[str, Stored]) -> DataFrame:
-    wanted = union_all(
+    """Ids alone tell which parents are missing, so rows and money are summed for the orphans only."""
+    references = union_all(
         tables[child]
         .dropna(subset=[child.parent_key])
-        .groupBy(child.parent_id)
-        .agg(F.count("*").alias("row_count"), total(child.amount).alias("amount_total"))
-        .select(F.lit(layer).alias("layer"), child.label, "*")
+        .select(child.label, child.parent_id, F.col(child.amount).alias("amount"))
+        .withColumn("layer", F.lit(layer))
         for layer, tables in layers.items()
         for child in FACTS
         if child.parent is parent
     )
     known = union_all(
-        tables[parent].select(F.col("id").alias("parent_id"), F.lit(layer == "stored").alias("is_stored"))
+        tables[parent].select(F.lit(layer).alias("layer"), F.col("id").alias("parent_id"))
         for layer, tables in layers.items()
     )
-    is_stored = F.col("is_stored")
     return (
-        wanted.join(known.groupBy("parent_id").agg(F.max(is_stored).alias("is_stored")), "parent_id", "left")
-        .where(is_stored.isNull() | ((F.col("layer") == "stored") & ~is_stored))
-        .select(*wanted.columns)
+        lookup(references, _lacking_ids(references, known), ["parent_id"], how="inner")
+        .where((F.col("layer") == "stored") | ~F.col("is_delivered"))
+        .groupBy("layer", "entity", "parent_id")
+        .agg(F.count("*").alias("row_count"), total("amount").alias("amount_total"))
     )
 
 
+def _lacking_ids(references: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``parent_id`` that leaves a row of some layer an orphan, and whether it ``is_delivered``."""
+    is_stored = F.col("layer") == "stored"
+    mentions = union_all(
+        rows.select("parent_id", is_stored.alias(role))
+        for role, rows in {"wanted": references, "known": known}.items()
+    )
+    # Either column is true if a stored row has the id in that role, false if only delivered ones, else null.
+    ids = mentions.groupBy("parent_id").agg(F.max("wanted").alias("wanted"), F.max("known").alias("known"))
+    is_unknown, is_delivered = F.col("known").isNull(), F.col("known").eqNullSafe(False)
+    lacking = ids.where(is_unknown | (is_delivered & F.col("wanted")))
+    return materialize(lacking.select("parent_id", is_delivered.alias("is_delivered")))
+
+
 def ignored_changes(stored: Stored, delivery: Delivery) -> DataFrame:
     """Where the last record sent for a stored id differs from the row that a load leaves as it is."""
     return union_all(

@@ -37,13 +37,15 @@ def partitions_for(rows: DataFrame) -> int:
     return min(needed, shuffle_partitions(rows))
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, core_bytes: int | None = None) -> DataFrame:
     """Deal rows out to all cores ahead of costly parsing, if their scan is too small to use them all.
 
-    A large input already has enough splits and is not shuffled.
+    A large input already has enough splits and is not shuffled. Large means ``core_bytes`` for each
+    core, by default a whole split.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * split_bytes(rows) else rows
+    is_small = estimated_bytes(rows) < cores * (core_bytes or split_bytes(rows))
+    return rows.repartition(cores) if is_small else rows
 
 
 def _settings(rows: DataFrame):

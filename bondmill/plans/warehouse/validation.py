@@ -13,6 +13,7 @@ from bondmill.functions.dates import parse_iso_date
 from bondmill.functions.money import overflows
 from bondmill.functions.text import clean_text, trimmed
 from bondmill.model import CUSTOMERS, MONEY, Delivery, Entity, by_generation
+from bondmill.operators.frames import union_all
 from bondmill.operators.joins import absent_from, lookup
 from bondmill.sources.scratch import materialize
 from bondmill.sources.store import Release
@@ -75,6 +76,7 @@ def check_delivery(release: Release, delivery: Delivery) -> dict[Entity, Checked
     A parent is known if it is stored or on an accepted record of this delivery.
     """
     checked: dict[Entity, Checked] = {}
+    unknown_ids: dict[Entity, DataFrame] = {}
 
     def check(entity: Entity, records: DataFrame) -> Checked:
         reason = invalid_reason(entity)
@@ -82,12 +84,14 @@ def check_delivery(release: Release, delivery: Delivery) -> dict[Entity, Checked
         if entity.parent is None:
             return Checked(valid, _with_reason(records, reason))
         key = [entity.parent_key]
-        unknown = _unknown_parents(release, entity, records, checked.get(entity.parent))
+        unknown = unknown_ids[entity.parent].toDF(*key)
         marked = lookup(records, unknown.withColumn("is_orphan", F.lit(True)), key)
         rejected = _with_reason(marked, reason.when(F.col("is_orphan"), UNKNOWN_PARENT))
         return Checked(lookup(valid, unknown, key, "left_anti"), rejected.drop("is_orphan"))
 
     for generation in by_generation(delivery):
+        for parent in {entity.parent for entity in generation if entity.parent}:
+            unknown_ids[parent] = _unknown_parents(release, parent, generation, checked.get(parent))
         checked.update(for_each_frame(generation, check))
     return checked
 
@@ -96,12 +100,17 @@ def _with_reason(records: DataFrame, reason: Column) -> DataFrame:
     return records.withColumn("reason", reason).dropna(subset=["reason"])
 
 
-def _unknown_parents(
-    release: Release, entity: Entity, records: DataFrame, parents: Checked | None
-) -> DataFrame:
-    """Only distinct ids are shuffled here. Few are unknown, so the records usually need not be."""
-    wanted = records.select(F.col(entity.parent_key).alias("id")).dropna().distinct()
-    unknown = absent_from(wanted, release.read(entity.parent.table), ["id"])
-    if parents is not None:
-        unknown = unknown.join(parents.accepted.select("id").distinct(), "id", "left_anti")
-    return materialize(unknown.toDF(entity.parent_key))
+def _unknown_parents(release: Release, parent: Entity, delivery: Delivery, sent: Checked | None) -> DataFrame:
+    """The unknown ids that any kind of child refers to, so that the parent's ids are shuffled only once.
+
+    Only distinct ids are shuffled here. Few are unknown, so the records usually need not be.
+    """
+    wanted = union_all(
+        records.select(F.col(child.parent_key).alias("id"))
+        for child, records in delivery.items()
+        if child.parent is parent
+    )
+    unknown = absent_from(wanted.dropna().distinct(), release.read(parent.table), ["id"])
+    if sent is not None:
+        unknown = unknown.join(sent.accepted.select("id").distinct(), "id", "left_anti")
+    return materialize(unknown)

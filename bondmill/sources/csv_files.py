@@ -27,9 +27,9 @@ _READING = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "multiLine":
 _WRITING = {**_DIALECT, "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write a new folder of part files that reads back unchanged, but for empty text as null."""
-    rows.write.options(**_WRITING, maxRecordsPerFile=_PART_RECORDS).csv(folder)
+    rows.write.options(**_WRITING, maxRecordsPerFile=_PART_RECORDS).csv(folder, compression=compression)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondmill.functions.text import empty_to_null, is_written_as
+from bondmill.sources import scratch
 from bondmill.sources.csv_text import split_fields
 from bondmill.sources.files import FileSystem
-from bondmill.sources.scratch import materialize, scratch_path
 
 _CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _CLOSED_LINE = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
@@ -37,6 +38,9 @@ _OPENING_LAYOUT = f"{_SPLIT_LAYOUT}, is_plain boolean, opening int, in_file long
 # From the narrowest; a column that fits none stays text.
 _INFERRED_TYPES = ("int", "bigint", "double", "date")
 
+# The scratch tables here hold whole lines of text, which the default codec packs poorly.
+materialize = partial(scratch.materialize, compression="zstd")
+
 
 @dataclass(frozen=True)
 class CsvRecords:
@@ -188,7 +192,7 @@ def _openings(splits: Iterable[Row]) -> Iterator[dict]:
 
 def _per_split(spark: SparkSession, rows: Iterable[dict], layout: str) -> DataFrame:
     """A table to broadcast, which has no more rows than the scan had splits."""
-    path = f"{scratch_path(spark, 'splits')}/splits.json"
+    path = f"{scratch.scratch_path(spark, 'splits')}/splits.json"
     FileSystem(spark, path).create_text(path, "\n".join(map(json.dumps, rows)))
     return F.broadcast(spark.read.schema(layout).json(path))
 

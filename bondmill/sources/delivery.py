@@ -22,9 +22,11 @@ log = logging.getLogger(__name__)
 _ANY_AMOUNT = "decimal(38,2)"
 
 
-def write_delivery(delivery: Mapping[Entity, DataFrame], folder: str) -> None:
+def write_delivery(delivery: Mapping[Entity, DataFrame], folder: str, compression: str | None = None) -> None:
     """Write each entity's records as a folder of CSV parts under its file name."""
-    for_each_frame(delivery, lambda entity, rows: write_csv(rows, f"{folder}/{entity.file_name}"))
+    for_each_frame(
+        delivery, lambda entity, rows: write_csv(rows, f"{folder}/{entity.file_name}", compression)
+    )
 
 
 def read_delivery(

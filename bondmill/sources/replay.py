@@ -14,14 +14,17 @@ from bondmill.sources.delivery import write_delivery
 from bondmill.sources.scratch import scratch_path, scratch_scope
 
 REPLAY_PARTS = 3
+# Writing a record costs about as much as shuffling it, so only the smallest tables gain by being dealt out.
+_CORE_BYTES = 2**19
 
 
 @contextmanager
 def delivered_files(spark: SparkSession, delivery: Delivery) -> Iterator[str]:
-    """A scratch folder with the records as CSV files. The block is a scratch scope."""
+    """A scratch folder with the records as CSV files in gzipped parts. The block is a scratch scope."""
     with scratch_scope():
         folder = scratch_path(spark, "delivery")
-        write_delivery({entity: spread_if_small(rows) for entity, rows in delivery.items()}, folder)
+        spread = {entity: spread_if_small(rows, _CORE_BYTES) for entity, rows in delivery.items()}
+        write_delivery(spread, folder, compression="gzip")
         yield folder
 
 

@@ -46,14 +46,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None, *, by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    *,
+    by: str | None = None,
+    compression: str | None = None,
+) -> DataFrame:
     """Compute the rows once and read them back, in ``spark`` if given, else in their session.
 
-    A filter on the column ``by`` then reads only the files of its values.
+    A filter on the column ``by`` then reads only the files of its values. ``compression`` names another
+    Parquet codec than the session's.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path, partitionBy=by)
+    rows.write.parquet(path, partitionBy=by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

held_records_load: reuse what a load has already read

Symptom: A load that holds orphans read the stored ids up to three times and derived its rejected records twice; listing what it inserted then compared whole tables.
Evidence: At ten times sf0.1 it read 66.4 million rows in 147 scans and 159 stages and shuffled 370 MB. The listing alone read 19.9 million rows, and deciding what stays held 10.8 million.
Fix: One pass over each table's ids now serves the parent check, the held records and the insert. Rejected children are written once for both the pending tables and the quarantine, and two releases are compared only in the folders they do not share.
Effect: at 1 GB of input CPU 1190 -> 967 s, shuffle 3.74 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 2.85 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 570 -> 319 MB; at 6 GB of input CPU 4141 -> 3087 s, shuffle 23.26 -> 14.41 GB, spill 1.01 -> 1.20 GB, read 30.46 -> 17.05 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1141 -> 1007 MB; with hot keys, at 1 GB of input CPU 1225 -> 941 s, shuffle 3.63 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.86 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 604 -> 319 MB.

@@ -140,7 +140,7 @@ def load_in_installments(
         rebuild_kpi(release)
     installment = F.pmod(F.xxhash64("id"), F.lit(installments)) + 1
     for entity, records in checked.items():
-        new = _new_rows(release.read(entity.table), entity, records.accepted, cdi)
+        new = _new_rows(release.read(entity.table), entity, records, cdi)
         new = materialize(new.withColumn("installment", installment), by="installment")
         for number in range(1, installments + 1):
             inserted = release.append(entity.table, new.where(F.col("installment") == number))
@@ -166,7 +166,7 @@ def insert_contract_feed(release: Release, records: DataFrame) -> DataFrame:
             held = release.read(table).where(near_values_of(checked.rejected, "linha"))
             return release.append(table, newly_rejected(held, {CONTRACTS: checked}))
         stored = release.read(table).where(near_values_of(checked.accepted, "id"))
-        return release.append(table, _new_rows(stored, CONTRACTS, checked.accepted))
+        return release.append(table, _new_rows(stored, CONTRACTS, checked))
 
     inserted = for_each(records.sparkSession, (CONTRACTS.table, QUARANTINE), append)[CONTRACTS.table]
     if KPI_TABLE in release.tables:
@@ -179,19 +179,18 @@ def _write(release: Release, checked: Mapping[Entity, Checked], cdi: DataFrame |
     alongside = {QUARANTINE: newly_rejected(release.read(QUARANTINE), checked)}
     for generation in by_generation(checked):
         new = {
-            entity.table: _new_rows(release.read(entity.table), entity, records.accepted, cdi)
+            entity.table: _new_rows(release.read(entity.table), entity, records, cdi)
             for entity, records in generation.items()
         }
         for_each_frame(new | alongside, release.append)
         alongside = {}
 
 
-def _new_rows(
-    stored: DataFrame, entity: Entity, accepted: DataFrame, cdi: DataFrame | None = None
-) -> DataFrame:
-    arrival = [name for name in ("delivery", "linha") if name in accepted.columns]
-    first = first_per_key(accepted.drop("enviado_em"), ["id"], arrival)
-    rows = cleaned(absent_from(first, stored, ["id"]), entity)
+def _new_rows(stored: DataFrame, entity: Entity, records: Checked, cdi: DataFrame | None = None) -> DataFrame:
+    arrival = [name for name in ("delivery", "linha") if name in records.accepted.columns]
+    first = first_per_key(records.accepted.drop("enviado_em"), ["id"], arrival)
+    taken = records.ids.resent if records.ids else stored
+    rows = cleaned(absent_from(first, taken, ["id"]), entity)
     if entity is CONTRACTS and cdi is not None:
         rows = with_estimated_yield(rows, cdi)
     return rows.withColumnsRenamed({"linha": SOURCE_LINE, "delivery": SOURCE_DELIVERY})

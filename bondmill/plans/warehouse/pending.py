@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +31,17 @@ def check_holding_orphans(release: Release, delivery: Delivery) -> dict[Entity,
         release.ensure(pending_table(entity), {**entity.raw_layout, "delivery": "int"})
         held = release.read(pending_table(entity)).where(~is_resent)
         offered[entity] = delivery[entity].unionByName(held) if entity in delivery else held
-    checked = check_delivery(release, offered)
+    checked = check_delivery(release, offered, holding=True)
     is_orphan = F.col("reason") == UNKNOWN_PARENT
 
     def hold(entity: Entity, rejected: DataFrame) -> None:
-        orphans = materialize(rejected.where(is_orphan))
-        loading = checked[entity].accepted.select("id").distinct()
-        known = release.read(entity.table).select("id").union(loading)
-        lacking = materialize(absent_from(orphans.select("id").distinct(), known, ["id"]))
+        waiting = lookup(rejected.where(is_orphan), checked[entity].ids.unknown, ["id"], "left_semi")
         release.truncate(pending_table(entity))
-        release.append(pending_table(entity), lookup(orphans, lacking, ["id"], "left_semi"))
+        release.append(pending_table(entity), waiting)
 
     for_each_frame({entity: checked[entity].rejected for entity in FACTS}, hold)
     return {
-        entity: Checked(found.accepted, found.rejected.where(~is_orphan)) for entity, found in checked.items()
+        entity: replace(found, rejected=found.rejected.where(~is_orphan)) for entity, found in checked.items()
     }
 
 

@@ -211,9 +211,9 @@ def held_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_outcomes(number: int, entity: Entity, before: Release, after: Release) -> DataFrame:
-    delivered = after.read(entity.table).dropna(subset=[SOURCE_LINE])
+    delivered = after.read_unshared(entity.table, before).dropna(subset=[SOURCE_LINE])
     records = (
-        absent_from(delivered, before.read(entity.table), ["id"])
+        absent_from(delivered, before.read_unshared(entity.table, after), ["id"])
         .withColumnsRenamed({SOURCE_DELIVERY: "delivery", SOURCE_LINE: "linha"})
         .withColumn("outcome", F.when(F.col("delivery") == number, "loaded").otherwise("released"))
     )

@@ -14,7 +14,7 @@ from bondmill.functions.money import overflows
 from bondmill.functions.text import clean_text, trimmed
 from bondmill.model import CUSTOMERS, MONEY, Delivery, Entity, by_generation
 from bondmill.operators.frames import union_all
-from bondmill.operators.joins import absent_from, lookup
+from bondmill.operators.joins import lookup, narrowed_to
 from bondmill.sources.scratch import materialize
 from bondmill.sources.store import Release
 
@@ -26,12 +26,24 @@ AMOUNT_OVERFLOW = "overflow"
 UNKNOWN_PARENT = "unknown_parent"
 
 
+@dataclass(frozen=True)
+class ComparedIds:
+    """Ids that a delivery names: ``resent`` ones are both stored and accepted, ``unknown`` ones neither."""
+
+    resent: DataFrame
+    unknown: DataFrame
+
+
 @dataclass(frozen=True)
 class Checked:
-    """An entity's records as delivered, split in two. The rejected ones have a ``reason``."""
+    """An entity's records as delivered, split in two. The rejected ones have a ``reason``.
+
+    If the check had to read the entity's table, ``ids`` spares later steps from reading it again.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    ids: ComparedIds | None = None
 
 
 def cleaned(
@@ -70,24 +82,34 @@ def check_storable(records: DataFrame, entity: Entity) -> Checked:
     return Checked(storable(records, entity), _with_reason(records, unstorable_reason(entity)))
 
 
-def check_delivery(release: Release, delivery: Delivery) -> dict[Entity, Checked]:
+def check_delivery(release: Release, delivery: Delivery, *, holding: bool = False) -> dict[Entity, Checked]:
     """Check keys, column domains and parents of the whole delivery, parents first.
 
-    A parent is known if it is stored or on an accepted record of this delivery.
+    A parent is known if it is stored or on an accepted record of this delivery. For a load that is
+    ``holding`` orphans, rejected children are computed once and their own ids are compared too.
     """
     checked: dict[Entity, Checked] = {}
     unknown_ids: dict[Entity, DataFrame] = {}
 
-    def check(entity: Entity, records: DataFrame) -> Checked:
+    def split(entity: Entity, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         reason = invalid_reason(entity)
         valid = records.where(reason.isNull())
         if entity.parent is None:
-            return Checked(valid, _with_reason(records, reason))
+            return valid, _with_reason(records, reason)
         key = [entity.parent_key]
         unknown = unknown_ids[entity.parent].toDF(*key)
         marked = lookup(records, unknown.withColumn("is_orphan", F.lit(True)), key)
         rejected = _with_reason(marked, reason.when(F.col("is_orphan"), UNKNOWN_PARENT))
-        return Checked(lookup(valid, unknown, key, "left_anti"), rejected.drop("is_orphan"))
+        return lookup(valid, unknown, key, "left_anti"), rejected.drop("is_orphan")
+
+    def check(entity: Entity, records: DataFrame) -> Checked:
+        accepted, rejected = split(entity, records)
+        wanted = _references_to(entity, delivery)
+        if holding and entity.parent:
+            rejected = materialize(rejected)
+            wanted.append(rejected.select("id"))
+        ids = _compared_ids(release, entity, wanted, accepted) if wanted else None
+        return Checked(accepted, rejected, ids)
 
     for generation in by_generation(delivery):
         for parent in {entity.parent for entity in generation if entity.parent}:
@@ -100,17 +122,39 @@ def _with_reason(records: DataFrame, reason: Column) -> DataFrame:
     return records.withColumn("reason", reason).dropna(subset=["reason"])
 
 
-def _unknown_parents(release: Release, parent: Entity, delivery: Delivery, sent: Checked | None) -> DataFrame:
-    """The unknown ids that any kind of child refers to, so that the parent's ids are shuffled only once.
-
-    Only distinct ids are shuffled here. Few are unknown, so the records usually need not be.
-    """
-    wanted = union_all(
+def _references_to(parent: Entity, delivery: Delivery) -> list[DataFrame]:
+    return [
         records.select(F.col(child.parent_key).alias("id"))
         for child, records in delivery.items()
         if child.parent is parent
+    ]
+
+
+def _unknown_parents(release: Release, parent: Entity, delivery: Delivery, sent: Checked | None) -> DataFrame:
+    """The unknown ids that any kind of child refers to. If parents were sent, their check has found them."""
+    ids = sent.ids if sent else _compared_ids(release, parent, _references_to(parent, delivery))
+    return ids.unknown
+
+
+def _compared_ids(
+    release: Release, entity: Entity, wanted: list[DataFrame], accepted: DataFrame | None = None
+) -> ComparedIds:
+    """Look up the wanted ids and those of the accepted records in one pass over the entity's table.
+
+    Only distinct ids are shuffled here. Few are unknown, so the records usually need not be. The unknown
+    ids are written on their own, because a join is planned by the size of their files.
+    """
+    sent = [] if accepted is None else [accepted.select("id", F.lit(True).alias("is_sent"))]
+    named = (
+        union_all([*sent, *(ids.dropna().withColumn("is_sent", F.lit(False)) for ids in wanted)])
+        .groupBy("id")
+        .agg(F.max("is_sent").alias("is_sent"))
+    )
+    stored = narrowed_to(release.read(entity.table).select("id"), named, ["id"]).toDF("stored_id")
+    is_sent, is_stored = F.col("is_sent"), F.col("stored_id").isNotNull()
+    matched = named.join(stored, F.col("id") == F.col("stored_id"), "left")
+    both_or_neither = materialize(matched.where(is_sent == is_stored).select("id", "is_sent"))
+    return ComparedIds(
+        resent=both_or_neither.where(is_sent).select("id"),
+        unknown=materialize(both_or_neither.where(~is_sent).select("id")),
     )
-    unknown = absent_from(wanted.dropna().distinct(), release.read(parent.table), ["id"])
-    if sent is not None:
-        unknown = unknown.join(sent.accepted.select("id").distinct(), "id", "left_anti")
-    return materialize(unknown)

@@ -126,6 +126,11 @@ class Release:
             raise FileNotFoundError(f"No table {name} in {self.store.root}")
         return self._read(self.tables[name], self.tables[name].folders)
 
+    def read_unshared(self, name: str, other: Release) -> DataFrame:
+        """The table's rows outside the folders that it shares with ``other``: all that can differ."""
+        table, shared = self.tables[name], set(other.tables[name].folders)
+        return self._read(table, [folder for folder in table.folders if folder not in shared])
+
     def ensure(self, name: str, layout: Layout) -> None:
         """Create the table if absent, and add the columns it lacks; old rows are null in them."""
         table = self.tables.setdefault(name, Table({}))

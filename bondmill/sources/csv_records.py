@@ -33,7 +33,7 @@ _CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _CLOSED_LINE = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
 _STATES = _OUTSIDE, _INSIDE = 0, 1
 _SPLIT = ["file", "start"]
-_SPLIT_LAYOUT = "file string, start long"
+_SPLIT_LAYOUT = "file string, start long, last long"
 _OPENING_LAYOUT = f"{_SPLIT_LAYOUT}, is_plain boolean, opening int, in_file long, offset long, base long"
 # From the narrowest; a column that fits none stays text.
 _INFERRED_TYPES = ("int", "bigint", "double", "date")
@@ -62,18 +62,21 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     """
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"No such CSV file: {path}")
-    lines = materialize(_lines(spark, path))
+    scanned, text = _lines(spark, path), F.col("value")
+    top_line, top_fields = scanned.select(text, _fields(text)).first() or (None, [])
+    lines = materialize(scanned.withColumn("is_top_line", text.eqNullSafe(top_line)))
     splits, traced = _surveyed(lines)
     openings = list(_openings(splits))
     placed = _placed(lines, traced, _per_split(spark, openings, _OPENING_LAYOUT))
 
     def records(chosen: Column) -> DataFrame:
         texts = placed.where(chosen) if traced is None else _joined(placed.where(chosen))
-        return texts.select("record_no", _fields(F.col("value")).alias("fields"))
+        return texts.select("record_no", _fields(text).alias("fields"))
 
     # Being a header implies this, but this reaches the scan.
     early = F.col("start") <= max((split["start"] for split in openings if split["in_file"] <= 1), default=0)
-    header, fields = _header(records(early & F.col("is_header")), path), F.col("fields")
+    agreed = top_fields if all(split.opens_with_top_line for split in splits if split.start == 0) else None
+    header, fields = _header(records(early & F.col("is_header")), path, agreed), F.col("fields")
     complaint = F.concat(F.lit(f"{path}: not {len(header)} fields in record "), "record_no")
     complete = F.when(F.size(fields) == len(header), fields).otherwise(F.raise_error(complaint))
     return CsvRecords(header, records(~F.col("is_header")).select("record_no", complete.alias("fields")))
@@ -117,27 +120,31 @@ def _surveyed(lines: DataFrame) -> tuple[list[Row], DataFrame | None]:
     """One row per split of the scan, and the traced lines of those that are not plain, if there are any.
 
     A row has the split's ``last`` position and, by opening state, its ``records`` and the state ``after``.
+    It ``opens_with_top_line`` if its first line is a whole record and equals the first line of the scan.
     """
     position, last = F.col("position"), F.max("position")
+    is_record = ~F.col("blank") & (F.col(f"after_{_OUTSIDE}") == _OUTSIDE)
     # A plain split that opens inside a field has a record on every line after the one that closes it.
     closing = F.coalesce(F.min(F.when(F.col(f"after_{_INSIDE}") == _OUTSIDE, position)), last)
     splits = lines.groupBy(*_SPLIT).agg(
-        F.every(~F.col("blank") & (F.col(f"after_{_OUTSIDE}") == _OUTSIDE)).alias("is_plain"),
+        F.every(is_record).alias("is_plain"),
+        F.min_by(is_record & F.col("is_top_line"), position).alias("opens_with_top_line"),
         last.alias("last"),
         F.array(F.count("*"), last - closing).alias("records"),
         F.array(F.lit(_OUTSIDE), F.min(f"after_{_INSIDE}")).alias("after"),
     ).collect()
-    others = [{name: split[name] for name in _SPLIT} for split in splits if not split.is_plain]
+    others = {split.last: split.asDict() for split in splits if not split.is_plain}
     if not others:
         return splits, None
-    traced = materialize(_traced(lines.join(_per_split(lines.sparkSession, others, _SPLIT_LAYOUT), _SPLIT)))
-    ends = traced.groupBy(*_SPLIT).agg(
-        F.lit(False).alias("is_plain"),
-        last.alias("last"),
+    chosen = lines.join(_per_split(lines.sparkSession, others.values(), _SPLIT_LAYOUT), _SPLIT)
+    # Its last position identifies a split too, and a file's name is often longer than its lines.
+    traced = materialize(_traced(chosen.drop(*_SPLIT, "is_top_line")))
+    ends = traced.groupBy("last").agg(
         F.array(*(F.max(f"records_{state}") for state in _STATES)).alias("records"),
         F.array(*(F.max_by(f"after_{state}", position) for state in _STATES)).alias("after"),
     )
-    return [split for split in splits if split.is_plain] + ends.collect(), traced
+    corrected = [Row(**(others[end.last] | end.asDict())) for end in ends.collect()]
+    return [split for split in splits if split.is_plain] + corrected, traced
 
 
 def _traced(lines: DataFrame) -> DataFrame:
@@ -146,7 +153,7 @@ def _traced(lines: DataFrame) -> DataFrame:
     The state after a line is the one that the latest setting line left, or else the opening one, flipped
     by each flipping line since.
     """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    in_split = Window.partitionBy("last").orderBy("position")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     from_outside, from_inside, flips = F.col(f"after_{_OUTSIDE}"), F.col(f"after_{_INSIDE}"), F.col("flips")
     setting = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True)
@@ -178,6 +185,7 @@ def _openings(splits: Iterable[Row]) -> Iterator[dict]:
             yield {
                 "file": file,
                 "start": split.start,
+                "last": split.last,
                 "is_plain": split.is_plain,
                 "opening": state,
                 "in_file": in_file,
@@ -219,7 +227,7 @@ def _placed(lines: DataFrame, traced: DataFrame | None, openings: DataFrame) ->
     if traced is None:
         return plain
     before, after, records = map(as_opened, ("before", "after", "records"))
-    counting = traced.join(openings, _SPLIT).where((before == _INSIDE) | ~F.col("blank"))
+    counting = traced.join(openings, "last").where((before == _INSIDE) | ~F.col("blank"))
     return plain.union(numbered(counting, records, (before == _OUTSIDE) & (after == _OUTSIDE)))
 
 
@@ -234,8 +242,11 @@ def _joined(lines: DataFrame) -> DataFrame:
     return lines.where("is_whole").select("record_no", "value").union(continued)
 
 
-def _header(headers: DataFrame, path: str) -> list[str]:
-    lowest, highest = headers.agg(F.min("fields"), F.max("fields")).first()
+def _header(headers: DataFrame, path: str, agreed: list[str] | None) -> list[str]:
+    """The header of all parts. The lines are searched only if the parts' first lines have not ``agreed``."""
+    lowest = highest = agreed
+    if agreed is None:
+        lowest, highest = headers.agg(F.min("fields"), F.max("fields")).first()
     if lowest != highest:
         raise ValueError(f"{path}: the parts have different headers, {lowest} and {highest}")
     if any("\r" in name.replace("\r\n", "") for name in lowest or ()):

@@ -59,12 +59,12 @@ def _typed(entity: Entity, records: CsvRecords, other_names: Mapping[str, str])
         return empty_table(records.rows.sparkSession, layout)
     if dropped := [name for name in records.header if name not in sources.values()]:
         log.warning("%s: the columns %s are not read", entity.file_name, dropped)
-    columns = {
-        name: _strict_cast(records.field(source), name, layout[name], entity)
-        for name, source in sources.items()
-    }
+    # A cast uses its field four times. Extracting it each time can make the code too long to be JIT-compiled.
+    fields = (records.field(source).alias(name) for name, source in sources.items())
+    texts = records.rows.select("record_no", *fields)
+    columns = {name: _strict_cast(F.col(name), name, layout[name], entity) for name in sources}
     columns.setdefault("linha", F.col("record_no"))
-    typed = records.rows.select(*(value.alias(name) for name, value in columns.items()))
+    typed = texts.select(*(value.alias(name) for name, value in columns.items()))
     return conform(materialize(typed), layout)
 
 

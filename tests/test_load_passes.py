@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from decimal import Decimal
 
@@ -13,7 +14,11 @@ from bondmill.plans.warehouse.load import load_delivery
 from bondmill.plans.warehouse.quarantine import QUARANTINE
 from bondmill.plans.warehouse.queries import held_records_load
 from bondmill.plans.warehouse.schema import SOURCE_LINE, import_tables, pending_table, trial_warehouse
+from bondmill.session import temporary_settings
+from bondmill.sources import csv_records
 from bondmill.sources.dataset import Dataset
+from bondmill.sources.delivery import read_delivery
+from bondmill.sources.scratch import materialize
 from tests.compare import assert_same_rows, fetch
 from tests.tables import delivery_of, records, stored
 
@@ -95,3 +100,56 @@ def test_children_sent_on_their_own_are_checked_against_the_stored_parents(spark
     load_delivery(store, {PRIZES: prizes})
     assert fetch(store.read(PRIZES.table).select("id")) == [(1,)]
     assert fetch(store.read(QUARANTINE).select("id", "reason")) == [(2, "unknown_parent")]
+
+
+def read_parts(spark, folder, *parts: str) -> csv_records.CsvRecords:
+    for number, text in enumerate(parts):
+        (folder / str(number)).write_bytes(text.encode())
+    return csv_records.read_records(spark, str(folder))
+
+
+def test_parts_that_open_with_the_same_line_are_not_searched_for_their_headers(spark, tmp_path):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        found = read_parts(spark, tmp_path, "id,nome\n1,Ana\n", "id,nome\n", "id,nome\nid,nome\n")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One line is read, all are copied, and the copy is summed up in two stages.
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) <= 4
+    assert found.header == ["id", "nome"]
+    assert sorted(fetch(found.rows)) == [(1, ["1", "Ana"]), (2, ["id", "nome"])]
+
+
+@pytest.mark.parametrize("opening", ["id,nome\r\n", '"id",nome\n', " \nid,nome\n", "\ufeffid,nome\n"])
+def test_parts_may_write_the_same_header_differently(spark, tmp_path, opening):
+    found = read_parts(spark, tmp_path, "id,nome\n1,\n", "", f"{opening}2,Bia\n")
+    assert found.header == ["id", "nome"]
+    assert sorted(fetch(found.rows)) == [(1, ["1", ""]), (2, ["2", "Bia"])]
+
+
+def test_lines_are_shuffled_without_the_name_of_their_file(spark, tmp_path, monkeypatch):
+    copies = []
+
+    def noted(rows):
+        copies.append(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(csv_records, "materialize", noted)
+    found = read_parts(spark, tmp_path, 'id,nome\n1,"A\nB"\n', 'id,nome\n\n2,"C\nD"\n')
+    assert sorted(fetch(found.rows)) == [(1, ["1", "A\nB"]), (2, ["2", "C\nD"])]
+    assert ["file" in columns for columns in copies] == [True, False]
+
+
+@pytest.mark.parametrize("entity", [CUSTOMERS, CONTRACTS], ids=repr)
+def test_records_are_typed_by_code_that_the_jvm_compiles(spark, tmp_path, monkeypatch, capsys, entity):
+    def explained(rows):
+        rows.explain("codegen")
+        return rows
+
+    monkeypatch.setattr("bondmill.sources.delivery.materialize", explained)
+    (tmp_path / entity.file_name).write_text(",".join(entity.raw_layout))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        read_delivery(spark, str(tmp_path), [entity])
+    # HotSpot only interprets methods of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000

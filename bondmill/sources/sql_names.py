@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from bondmill.sources.store import Release, Table
+from bondmill.sources.store import Release
 
 
 def publish_view(release: Release, table: str, database: str, name: str, columns: str = "*") -> str:
@@ -13,32 +13,43 @@ def publish_view(release: Release, table: str, database: str, name: str, columns
     Replacing a view is one step in the catalog, so a reader sees the old rows or the new, never a mix.
     """
     spark, layout = release.store.spark, release.tables[table].layout
+    # Folders written before a column was added lack it. Its name then resolves to the null alias before it.
+    nulls = ", ".join(f"NULL AS {_quoted(c)}" for c in layout)
+    values = ", ".join(f"CAST({_quoted(c)} AS {layout[c]}) AS _{n}" for n, c in enumerate(layout))
+    names = ", ".join(f"_{n} AS {_quoted(c)}" for n, c in enumerate(layout))
 
-    def select(present: list[str], source: str) -> str:
-        values = (
-            f"CAST({_quoted(c) if c in present else 'NULL'} AS {kind}) AS {_quoted(c)}"
-            for c, kind in layout.items()
-        )
-        return f"SELECT {', '.join(values)} {source}"
-
-    # Folders written before a column was added lack it.
-    paths = _paths(release.tables[table])
-    parts = [select(spark.read.parquet(path).columns, f"FROM parquet.{_quoted(path)}") for path in paths]
-    rows = " UNION ALL ".join(parts) or select([], "WHERE false")
+    def select(source: str) -> str:
+        return f"SELECT {names} FROM (SELECT {nulls}, {values} {source})"
+
+    parts = [select(f"FROM parquet.{_quoted(path)}") for path in _paths(release, table)]
+    rows = " UNION ALL ".join(parts) or select("WHERE false")
     qualified = f"{_quoted(database)}.{_quoted(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT {columns} FROM ({rows})")
     return qualified
 
 
-def _paths(table: Table) -> list[str]:
-    """The table's folders, with the partitions of one write as a single pattern."""
-    if table.partitioned_by is None:
-        return table.folders
-    writes = defaultdict(list)
-    for parent, _, partition in (folder.rpartition("/") for folder in table.folders):
-        writes[parent].append(partition)
-    return [f"{parent}/{{{','.join(partitions)}}}" for parent, partitions in writes.items()]
+def _paths(release: Release, name: str) -> list[str]:
+    """The table's folders, with those that are known to have the same columns as a single pattern.
+
+    Columns are only ever added, so once an appended folder has all of them, every later one has too.
+    """
+    store, table = release.store, release.tables[name]
+    if table.partitioned_by is not None:
+        return _patterns(table.folders)
+    for index, folder in enumerate(table.folders[:-1]):
+        is_appended = folder.rpartition("/")[0] == f"{store.root}/{name}"
+        if is_appended and dict(store.spark.read.parquet(folder).dtypes) == table.layout:
+            return table.folders[:index] + _patterns(table.folders[index:])
+    return table.folders
+
+
+def _patterns(folders: list[str]) -> list[str]:
+    """One pattern for the folders under each parent."""
+    siblings = defaultdict(list)
+    for parent, _, child in (folder.rpartition("/") for folder in folders):
+        siblings[parent].append(child)
+    return [f"{parent}/{{{','.join(children)}}}" for parent, children in siblings.items()]
 
 
 def _quoted(identifier: str) -> str:

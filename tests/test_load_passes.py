@@ -19,6 +19,7 @@ from bondmill.sources import csv_records
 from bondmill.sources.dataset import Dataset
 from bondmill.sources.delivery import read_delivery
 from bondmill.sources.scratch import materialize
+from bondmill.sources.sql_names import publish_view
 from tests.compare import assert_same_rows, fetch
 from tests.tables import delivery_of, records, stored
 
@@ -153,3 +154,28 @@ def test_records_are_typed_by_code_that_the_jvm_compiles(spark, tmp_path, monkey
         read_delivery(spark, str(tmp_path), [entity])
     # HotSpot only interprets methods of more than 8,000 bytes.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
+
+
+def test_a_name_reads_the_rows_of_many_loads_in_one_scan(spark, store, capsys):
+    release = store.latest()
+    release.ensure("t", {"id": "bigint"})
+    for count in range(4):
+        release.append("t", spark.range(count))
+    rows = spark.table(publish_view(release, "t", "passes", "loads"))
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert sorted(fetch(rows)) == [(0,), (0,), (0,), (1,), (1,), (2,)]
+
+
+def test_a_name_shows_nulls_repeats_and_columns_added_between_loads(spark, store, tmp_path):
+    spark.createDataFrame([(None,), (1,), (1,)], "id bigint").write.parquet(str(tmp_path / "adopted"))
+    release = store.latest()
+    release.adopt("t", str(tmp_path / "adopted"), {"id": "bigint"})
+    release.append("t", spark.range(2, 3))
+    release.ensure("t", {"o nome": "string"})
+    for number in (3, 4):
+        release.append("t", spark.range(number, number + 1).selectExpr("id", "'Ana' AS `o nome`"))
+    rows = spark.table(publish_view(release, "t", "passes", "grown"))
+    assert rows.dtypes == [("id", "bigint"), ("o nome", "string")]
+    assert_same_rows(fetch(rows), [(None, None), (1, None), (1, None), (2, None), (3, "Ana"), (4, "Ana")])
+    assert sorted(fetch(rows.where("`o nome` = 'Ana'").select("id"))) == [(3,), (4,)]
